@@ -109,7 +109,7 @@ def step_duration_stats(steps: DataFrame) -> DataFrame:
         )
     )
     return (
-        cumulate(histogram, day, "seconds", "timed")
+        cumulate(histogram, day, ["seconds"], "timed")
         .groupBy(*day)
         .agg(
             *named(

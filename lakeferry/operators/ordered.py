@@ -101,9 +101,11 @@ class OrderedGroups:
         return looked.where(f"_block = {own}").drop(*helpers)
 
 
-def cumulate(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Prepare a histogram, one row per group and value, for the quantile aggregates below."""
-    return OrderedGroups.of(histogram, keys, [value]).running("sum", _rank=weight).rows
+def cumulate(
+    histogram: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
+) -> DataFrame:
+    """Prepare a histogram for the quantile aggregates below; ``order`` starts with the value."""
+    return OrderedGroups.of(histogram, keys, order).running("sum", _rank=weight).rows
 
 
 def percentile(value: str, percent: int) -> str:

@@ -41,7 +41,7 @@ def price_outliers(bookings: DataFrame, factor: int = 10, min_group_rows: int =
     priced = materialize(priced, "nightly-prices")
     histogram = priced.groupBy(*group, "nightly_price").agg(*named(copies="count(*)"))
     medians = (
-        cumulate(histogram, group, "nightly_price", "copies")
+        cumulate(histogram, group, ["nightly_price"], "copies")
         .groupBy(*group)
         .agg(*named(median_price=median("nightly_price"), group_rows="sum(copies)"))
         .where(f"group_rows >= {min_group_rows}")
