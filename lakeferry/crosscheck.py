@@ -18,7 +18,12 @@ def has_cross_check(query: Callable) -> bool:
     return _sql_file(query).is_file()
 
 
-def cross_check_sql(query: Callable) -> str:
-    """The query's SQL as one self-contained statement."""
+def with_layers(sql: str) -> str:
+    """One self-contained statement from SQL that uses the layers."""
     layers = (files("lakeferry.plans") / "sql" / "travel_layers.sql").read_text("utf-8")
-    return f"{layers}SELECT * FROM (\n{_sql_file(query).read_text('utf-8')})"
+    return f"{layers}SELECT * FROM (\n{sql})"
+
+
+def cross_check_sql(query: Callable) -> str:
+    """The statement whose rows the query has to return."""
+    return with_layers(_sql_file(query).read_text("utf-8"))

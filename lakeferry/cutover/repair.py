@@ -105,7 +105,7 @@ def dedupe_staging(warehouse: Warehouse, spec: TableSpec) -> None:
 
     # Quarantine comes first, so a stop loses nothing; its progress keeps a retry from doubling it.
     set_aside = judged.where("quarantine_reason IS NOT NULL")
-    quarantine_table(warehouse, spec).append(set_aside, progress=staging.next_batch())
+    quarantine_table(warehouse, spec).append(set_aside, staging_batch=staging.next_batch())
     LoadHistory(staging, FILE_RESULT).replace_rows(judged.where("quarantine_reason IS NULL"))
 
 
@@ -125,9 +125,10 @@ def replay_rejected_customers(warehouse: Warehouse) -> DataFrame:
         .select("*", *named(outcome=outcome))
     )
     if batches:
-        recovered = judged.where(f"outcome = 'recovered' AND batch_id > {staging.progress()}")
+        served = staging.progress("error_batch")
+        recovered = judged.where(f"outcome = 'recovered' AND batch_id > {served}")
         recovered = recovered.withColumn("signup_date", recovered["recovered_date"])
-        LoadHistory(staging, FILE_RESULT).append_rows(recovered, progress=batches[-1])
+        staging.append(recovered, error_batch=batches[-1])
         unresolved = judged.where("outcome IS DISTINCT FROM 'recovered'")
         LoadHistory(errors, FILE_RESULT).replace_rows(unresolved)
     return judged.where("error_reason = 'invalid_date_format'").select(

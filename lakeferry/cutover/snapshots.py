@@ -95,7 +95,7 @@ def apply_snapshots(history: BatchTable, snapshots: DataFrame) -> None:
     A version lasts while consecutive snapshots hold the hotel unchanged. Snapshots up to the
     last one applied are skipped, so applying one twice changes nothing.
     """
-    applied = history.progress()
+    applied = history.progress("snapshot_day")
     dates = [day for day in snapshot_dates(snapshots) if day.toordinal() > applied]
     if not dates:
         log.info("%s: no snapshot is newer than those applied", history.path)
@@ -118,7 +118,7 @@ def apply_snapshots(history: BatchTable, snapshots: DataFrame) -> None:
         .drop("run")
     )
     closed = stored.where("NOT is_current")
-    history.replace(closed.unionByName(versions), progress=dates[-1].toordinal())
+    history.replace(closed.unionByName(versions), snapshot_day=dates[-1].toordinal())
 
 
 def hotels_at_check_in(bookings: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def _publish(table: BatchTable, decoded: DataFrame, result: DataFrame, unit: str
     saved = history.read([batch]).drop("batch_id")
     refused = saved.where("status <> 'LOADED'").select(unit)
     table.stage(file_rows(spread_join(decoded, refused, [unit], "left_anti"), "file_id"), batch)
-    table.publish(batch)
+    history.publish(batch)
     return saved
 
 

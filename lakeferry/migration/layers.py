@@ -1,14 +1,15 @@
 """The warehouse's raw, staging and error tables, and where in the lake each is loaded from."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lakeferry.functions.sql import Schema, literal, named
+from lakeferry.functions.sql import Schema
 from lakeferry.migration.load import LoadResult, load_folder
 from lakeferry.plans.spec import TableSpec
-from lakeferry.sources.frames import union_all
+from lakeferry.session import concurrently
+from lakeferry.sources.frames import from_records
 from lakeferry.sources.lake import Lake, Stage
 from lakeferry.sources.warehouse import CatalogTable, Warehouse
 
@@ -71,11 +72,14 @@ def load_errors(
     return load_folder(table, folder, skip_bad_files=True, replace=replace)
 
 
-def census(warehouse: Warehouse, tables: Iterable[LayerTable]) -> DataFrame:
-    """``layer``, ``table_name`` and ``table_rows`` of each table; only footers are read."""
-    weighted = []
-    for table in tables:
-        label = named(layer=literal(table.layer), table_name=literal(table.name))
-        weighted.append(warehouse.spark.range(0, 1, 1, 1).select(*label, *named(weight="0")))
-        weighted.append(table.open(warehouse).read().select(*label, *named(weight="1")))
-    return union_all(weighted).groupBy("layer", "table_name").agg(*named(table_rows="sum(weight)"))
+def row_counts(warehouse: Warehouse, tables: Sequence[LayerTable]) -> dict[tuple[str, str], int]:
+    """The rows of each table, by layer and name; only footers are read."""
+    counts = concurrently(warehouse.spark, [table.open(warehouse).count for table in tables])
+    return {(table.layer, table.name): count for table, count in zip(tables, counts)}
+
+
+def census(warehouse: Warehouse, tables: Sequence[LayerTable]) -> DataFrame:
+    """``row_counts`` as rows of ``layer``, ``table_name`` and ``table_rows``."""
+    schema = {"layer": "string", "table_name": "string", "table_rows": "bigint"}
+    counts = row_counts(warehouse, tables)
+    return from_records(warehouse.spark, (dict(zip(schema, (*k, n))) for k, n in counts.items()), schema)

@@ -185,7 +185,7 @@ def load_folder(
     rows_loaded = load.stage_in_one_pass()
     if rows_loaded is None:
         rows_loaded = load.stage_file_by_file(skip_bad_files)
-    table.publish(load.batch, replace=replace)
+    load.history.publish(load.batch, replace)
     log.info(
         "%s: loaded %d rows from %s; status and rows per file are in %s",
         table.path,

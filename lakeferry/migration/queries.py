@@ -192,7 +192,7 @@ def load_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
             "table_name": spec.name,
             "first_load_rows": layers.load_raw(warehouse, lake.raw, spec).rows_loaded,
             "second_load_rows": layers.load_raw(warehouse, lake.raw, spec).rows_loaded,
-            "table_rows": layers.raw_table(spec).open(warehouse).read().count(),
+            "table_rows": layers.raw_table(spec).open(warehouse).count(),
         }
 
     loads = concurrently(spark, [partial(load_twice, spec) for spec in TRAVEL_TABLES])
@@ -200,6 +200,18 @@ def load_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
     return from_records(spark, loads, schema)
 
 
+def load_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the exports into the raw tables and list the status and the rows of each file."""
+    warehouse = Warehouse.scratch(spark)
+
+    def files(spec: TableSpec) -> DataFrame:
+        result = layers.load_raw(warehouse, _exports(folder), spec)
+        file = named(table_name=literal(spec.name), file_name="substring_index(file_path, '/', -1)")
+        return result.files.select(*file, "status", "skip_reason", "rows_loaded")
+
+    return union_all(concurrently(spark, [partial(files, spec) for spec in TRAVEL_TABLES]))
+
+
 def _transform_and_load(warehouse: Warehouse, lake: Lake, folder: str, spec: TableSpec) -> None:
     transform(warehouse.spark, spec, lake, source=_exports(folder))
     loads = (layers.load_staging, layers.load_errors)
@@ -230,6 +242,22 @@ def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(warehouse)
 
 
+def layer_census(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run: count the ten tables that the migration would leave, without writing any."""
+    now, contents = datetime.now(UTC), [(WIDE_TABLE, enrich_exports(spark, folder))]
+    for spec in TRAVEL_TABLES:
+        raw = read_table(spark, folder, spec.name)
+        contents += [
+            (layers.raw_table(spec), raw),
+            (layers.staging_table(spec), routing.clean_rows(raw, spec)),
+            (layers.error_table(spec), routing.error_rows(raw, spec, now)),
+        ]
+    return union_all(
+        rows.agg(*named(layer=literal(table.layer), table_name=literal(table.name), table_rows="count(*)"))
+        for table, rows in contents
+    )
+
+
 def migrate(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole migration and count the ten tables that it leaves."""
     warehouse = Warehouse.scratch(spark)
@@ -243,7 +271,6 @@ def migrate_restart(spark: SparkSession, folder: str) -> DataFrame:
     migration = Migration(folder, _scratch_lake(spark), warehouse)
     migration.run(stop_after="load_staging_hotels")
     migration.resume()
-    # A census names the batches that are current when it is made, so the rerun can't change it.
     restarted = layers.census(warehouse, _ALL_TABLES)
     migration.run()
     rerun = layers.census(warehouse, _ALL_TABLES)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from lakeferry.functions.sql import named
 from lakeferry.migration.enrich import WIDE_TABLE
 from lakeferry.migration.journal import Journal
-from lakeferry.migration.layers import census, error_table, layer_tables
+from lakeferry.migration.layers import error_table, layer_tables, row_counts
 from lakeferry.monitoring.audit import save_counts, save_dashboard_series, save_gate_records
 from lakeferry.operators.gates import ERROR_RATE, ROW_RATIO, gate_records, slo_verdict
 from lakeferry.plans.spec import TableSpec, Thresholds
@@ -29,8 +29,7 @@ def layer_counts(
     warehouse: Warehouse, specs: Sequence[TableSpec], journal: Journal, feed_id: int = 0
 ) -> DataFrame:
     """Each table's source, staging and error counts as a run report, plus ``analytics_rows``."""
-    counted = census(warehouse, [*layer_tables(specs), WIDE_TABLE]).collect()
-    rows = {(row.layer, row.table_name): row.table_rows for row in counted}
+    rows = row_counts(warehouse, [*layer_tables(specs), WIDE_TABLE])
     # Ids rise with the clock, so a run that is reconciled again overrides its earlier report.
     first_count_id = time.time_ns() // 1000
     reports = [

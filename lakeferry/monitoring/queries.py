@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeferry.functions.sql import named
 from lakeferry.monitoring import audit, runs
 from lakeferry.operators import gates
 from lakeferry.sources.exports import read_table
@@ -22,6 +23,11 @@ def gate_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(*_REPORT, "error_rate", "verdict")
 
 
+def slo_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every logged report, superseded ones included, its service-level verdict."""
+    return read_table(spark, folder, "run_counts").select(*_REPORT, *named(slo=gates.slo_verdict()))
+
+
 def gate_log(spark: SparkSession, folder: str) -> DataFrame:
     """Write an audit record of both reconciliation gates for every logged run and table."""
     warehouse = Warehouse.scratch(spark)

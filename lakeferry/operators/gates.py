@@ -15,8 +15,8 @@ ERROR_RATE = "try_divide(error_rows, source_rows)"
 # The names and message formats of the two reconciliation gates in the audit log.
 RATIO_GATE = "QG3-ratio"
 ERROR_GATE = "QG3-error"
-RATIO_MESSAGE = "ratio=%.2f (min={limit}) — source=%d, target=%d"
-ERROR_MESSAGE = "error_rate=%.2f (max={limit}) — errors=%d, total=%d"
+RATIO_MESSAGE = "ratio=%s (min={limit}) — source=%d, target=%d"
+ERROR_MESSAGE = "error_rate=%s (max={limit}) — errors=%d, total=%d"
 
 
 class GateFailed(Exception):
@@ -91,7 +91,8 @@ def gate_records(counts: DataFrame, thresholds: Thresholds = Thresholds()) -> Da
     """Two audit records for each row of counts: what each gate measured and what it decided."""
 
     def record(gate: str, measured: str, limit: float, holds: str, message: str, shown: str):
-        text = f"format_string({literal(message.format(limit=limit))}, {measured}, {shown})"
+        rounded = f"format_number({measured}, '0.00')"
+        text = f"format_string({literal(message.format(limit=limit))}, {rounded}, {shown})"
         excuse = "if(source_rows = 0, 'the source is empty', 'a row count is missing')"
         return {
             "gate": literal(gate),

@@ -15,11 +15,13 @@ from lakeferry.sources.filesystem import list_names, publish_text, read_text
 from lakeferry.sources.frames import from_records
 from lakeferry.sources.scratch import write_measured
 
-NO_PROGRESS = -1
-
 
 class BatchTable:
-    """A table whose rows are appended or replaced in whole batches."""
+    """A table whose rows are appended or replaced in whole batches.
+
+    A write may name how far into its input it has come, as in ``append(rows, stream_batch=7)``.
+    That number is saved with the batch's marker, so a restarted writer can't repeat itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark = spark
@@ -29,26 +31,30 @@ class BatchTable:
     def _markers(self) -> list[str]:
         return list_names(self.spark, f"{self.path}/_markers")
 
-    def batches(self) -> list[int]:
-        """The batches that make up the table: the last replacement and all appended since."""
+    def batches(self, with_history: bool = False) -> list[int]:
+        """The last replacement and all batches appended since, or only those with a history."""
         live = []
         for marker in self._markers():
-            number, mode = marker.split(".")
-            if mode == "replace":
+            number, *flags = marker.split(".")
+            if "replace" in flags:
                 live.clear()
-            live.append(int(number))
+            if "history" in flags or not with_history:
+                live.append(int(number))
         return live
 
     def next_batch(self) -> int:
         """The number under which the next rows are written."""
         return max(self.batches(), default=-1) + 1
 
-    def progress(self) -> int:
-        """How far into its input the table's writer has come, such as a stream's batch id."""
+    def _all_progress(self) -> dict[str, int]:
         markers = self._markers()
         if not markers:
-            return NO_PROGRESS
-        return json.loads(read_text(self.spark, f"{self.path}/_markers/{markers[-1]}"))["progress"]
+            return {}
+        return json.loads(read_text(self.spark, f"{self.path}/_markers/{markers[-1]}"))
+
+    def progress(self, name: str) -> int:
+        """The last number that a write gave under this name, or -1."""
+        return self._all_progress().get(name, -1)
 
     def folder(self, batch: int) -> str:
         """Where one batch's files are."""
@@ -59,24 +65,27 @@ class BatchTable:
         columns = [f"CAST({quote(n)} AS {kind}) AS {quote(n)}" for n, kind in self.schema.items()]
         return write_measured(rows.selectExpr(*columns), self.folder(batch), **measures)
 
-    def publish(self, batch: int, *, replace: bool = False, progress: int | None = None) -> None:
+    def publish(
+        self, batch: int, *, replace: bool = False, has_history: bool = False, **progress: int
+    ) -> None:
         """Make a staged batch visible, beside the earlier ones or in their place."""
-        note = {"progress": self.progress() if progress is None else progress}
-        marker = f"{batch:012d}.{'replace' if replace else 'append'}"
-        publish_text(self.spark, f"{self.path}/_markers/{marker}", json.dumps(note))
-
-    def append(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Add rows, unless the table has already come as far as ``progress``."""
-        if progress is None or progress > self.progress():
+        marker = f"{self.path}/_markers/{batch:012d}.{'replace' if replace else 'append'}"
+        if has_history:
+            marker += ".history"
+        publish_text(self.spark, marker, json.dumps(self._all_progress() | progress))
+
+    def append(self, rows: DataFrame, **progress: int) -> None:
+        """Add rows, unless the table has already come that far."""
+        if all(reached > self.progress(name) for name, reached in progress.items()):
             batch = self.next_batch()
             self.stage(rows, batch)
-            self.publish(batch, progress=progress)
+            self.publish(batch, **progress)
 
-    def replace(self, rows: DataFrame, progress: int | None = None) -> int:
+    def replace(self, rows: DataFrame, **progress: int) -> int:
         """Replace all rows, which may be derived from the table itself; returns their count."""
         batch = self.next_batch()
         measured = self.stage(rows, batch, row_count="count(*)")
-        self.publish(batch, replace=True, progress=progress)
+        self.publish(batch, replace=True, **progress)
         return measured["row_count"]
 
     def read_batches(self, batches: list[int]) -> DataFrame:
@@ -91,6 +100,10 @@ class BatchTable:
         """The table's rows as of now; later writes don't change the result."""
         return self.read_batches(self.batches()).drop("batch_id")
 
+    def count(self) -> int:
+        """The number of rows, from the files' footers."""
+        return self.read().count()
+
 
 class KeyedTable:
     """A table in which rows saved for a key take the place of all earlier rows of that key.
@@ -106,9 +119,9 @@ class KeyedTable:
         self.key = key
         self.max_batches = max_batches
 
-    def upsert(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Save rows under their keys, unless the table has already come as far as ``progress``."""
-        self.revisions.append(rows, progress)
+    def upsert(self, rows: DataFrame, **progress: int) -> None:
+        """Save rows under their keys, unless the table has already come that far."""
+        self.revisions.append(rows, **progress)
         if len(self.revisions.batches()) > self.max_batches:
             self.revisions.replace(self.read())
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, uri: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -53,6 +53,12 @@ def publish_text(spark: SparkSession, uri: str, text: str) -> None:
         raise FileExistsError(f"{uri} was already written; is another job writing here?")
 
 
+def create_folder(spark: SparkSession, uri: str) -> None:
+    """Create a folder unless it is there."""
+    filesystem, path = _resolve(spark, uri)
+    filesystem.mkdirs(path)
+
+
 def create_temporary_folder(spark: SparkSession, uri: str) -> None:
     """Create a new folder that is removed again when this application ends."""
     filesystem, path = _resolve(spark, uri)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import Schema
 from lakeferry.sources.batches import BatchTable
-from lakeferry.sources.filesystem import list_names
 
 
 class LoadHistory:
@@ -26,22 +25,22 @@ class LoadHistory:
         """Write the results that belong to a batch which the table has yet to publish."""
         return self._results.stage(results, batch, **measures)
 
+    def publish(self, batch: int, replace: bool = False) -> None:
+        """Make a staged batch and its results visible together."""
+        self._table.publish(batch, replace=replace, has_history=True)
+
     def read(self, batches: list[int] | None = None) -> DataFrame:
         """The results of the given loads, or of all that the table holds, with their batch."""
-        written = set(list_names(self._table.spark, self._results.path))
-        wanted = self._table.batches() if batches is None else batches
-        return self._results.read_batches([b for b in wanted if f"batch_id={b}" in written])
-
-    def append_rows(self, rows: DataFrame, progress: int) -> None:
-        """Add rows that come from no file, clearing what a stopped load left under their batch."""
-        batch = self._table.next_batch()
-        self.stage(self.read([]), batch)
-        self._table.stage(rows, batch)
-        self._table.publish(batch, progress=progress)
+        if batches is None:
+            batches = self._table.batches(with_history=True)
+        return self._results.read_batches(batches)
 
     def replace_rows(self, rows: DataFrame) -> None:
         """Replace the table's rows but remember its files, so that they aren't loaded again."""
+        if not self._table.batches(with_history=True):
+            self._table.replace(rows)
+            return
         batch = self._table.next_batch()
         self.stage(self.read(), batch)
         self._table.stage(rows, batch)
-        self._table.publish(batch, replace=True)
+        self.publish(batch, replace=True)

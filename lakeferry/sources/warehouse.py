@@ -1,12 +1,13 @@
 """The warehouse: one catalog database per layer, holding typed Parquet tables."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from lakeferry.functions.sql import Schema, ddl, literal, quote
 from lakeferry.sources.batches import BatchTable
+from lakeferry.sources.filesystem import create_folder
 from lakeferry.sources.scratch import scratch_folder
 
 
@@ -19,6 +20,7 @@ class CatalogTable(BatchTable):
 
     def register(self) -> None:
         """Create the catalog entry if it is absent, and bring its partitions up to date."""
+        create_folder(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.schema)}, batch_id bigint) "
             f"USING parquet PARTITIONED BY (batch_id) LOCATION {literal(self.path)}"
@@ -26,8 +28,8 @@ class CatalogTable(BatchTable):
         if self.batches():
             self._sync_partitions()
 
-    def publish(self, batch: int, *, replace: bool = False, progress: int | None = None) -> None:
-        super().publish(batch, replace=replace, progress=progress)
+    def publish(self, batch: int, **how) -> None:
+        super().publish(batch, **how)
         self._sync_partitions()
 
     def _sync_partitions(self) -> None:
@@ -48,6 +50,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     prefix: str = ""
+    _opened: dict[str, CatalogTable] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -61,9 +64,11 @@ class Warehouse:
     def table(self, layer: str, table: str, schema: Schema) -> CatalogTable:
         """Open a table, creating it and its layer's database if they are absent."""
         database = quote(self.prefix + layer)
-        location = literal(f"{self.root}/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
         name = f"{database}.{quote(table)}"
-        opened = CatalogTable(self.spark, self.folder(layer, table), schema, name)
-        opened.register()
-        return opened
+        if name not in self._opened:
+            location = literal(f"{self.root}/{layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+            opened = CatalogTable(self.spark, self.folder(layer, table), schema, name)
+            opened.register()
+            self._opened[name] = opened
+        return self._opened[name]

@@ -31,7 +31,7 @@ _CHANGE = {"change_id": "bigint", "changed_at": "timestamp"}
 
 def _append(log: BatchTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """Add a batch to a log and read it back; if it comes again, it reads back the same."""
-    log.append(rows, progress=batch_id)
+    log.append(rows, stream_batch=batch_id)
     return log.read_batches(log.batches()[-1:]).drop("batch_id")
 
 
@@ -69,8 +69,8 @@ class MergeChanges(StreamJob):
         return latest_changes(stream)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.bookings.revisions.progress():
-            self.bookings.upsert(batch, batch_id)
+        if batch_id > self.bookings.revisions.progress("stream_batch"):
+            self.bookings.upsert(batch, stream_batch=batch_id)
         else:
             # The state store only saves a batch that has been read to its end.
             batch.write.format("noop").mode("append").save()
@@ -110,8 +110,8 @@ class EnrichNewBookings(StreamJob):
         concurrently(
             self.warehouse.spark,
             [
-                lambda: self.enriched.append(joined.where("error_reason IS NULL"), batch_id),
-                lambda: self.set_aside.append(set_aside, batch_id),
+                lambda: self.enriched.append(joined.where("error_reason IS NULL"), stream_batch=batch_id),
+                lambda: self.set_aside.append(set_aside, stream_batch=batch_id),
             ],
         )
 
@@ -165,7 +165,7 @@ class ErrorRateGate(StreamJob):
             .where("touched")
             .select("*", *named(error_rate=ERROR_RATE, slo=slo_verdict(self.thresholds)))
         )
-        self.verdicts.upsert(revised, batch_id)
+        self.verdicts.upsert(revised, stream_batch=batch_id)
 
 
 class PendingTimeouts(StreamJob):
@@ -209,7 +209,7 @@ class PendingTimeouts(StreamJob):
             affected = arrived.select("booking_id").union(expired.select("booking_id")).distinct()
             affected = materialize(affected, "affected")
             signals = spread_join(signals, affected, ["booking_id"], "left_semi")
-        self.outcomes.upsert(self._outcomes(signals, overdue), batch_id)
+        self.outcomes.upsert(self._outcomes(signals, overdue), stream_batch=batch_id)
 
     def _outcomes(self, signals: DataFrame, overdue: str) -> DataFrame:
         pending = earliest(signals.where("signal = 'PENDING'"), ["booking_id"], CHANGE_ORDER)

@@ -65,5 +65,5 @@ class Transform(StreamJob):
             (self.errors, routing.error_rows(batch, self.spec, datetime.now(UTC))),
             (self.counts, batch.agg(*counts)),
         ]
-        appends = [partial(table.append, rows, progress=batch_id) for table, rows in outputs]
+        appends = [partial(table.append, rows, stream_batch=batch_id) for table, rows in outputs]
         concurrently(batch.sparkSession, appends)

@@ -1,11 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
-import importlib
-import inspect
 import io
 import math
 import os
-import pkgutil
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
@@ -14,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-import lakeferry
 from lakeferry.crosscheck import cross_check_sql
 from lakeferry.functions.sql import Schema
 from lakeferry.sources.frames import arrow_schema, from_records
@@ -27,18 +23,6 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def all_queries() -> list[Callable]:
-    """Every public function of the packages' ``queries`` modules."""
-    found = pkgutil.walk_packages(lakeferry.__path__, "lakeferry.")
-    modules = [importlib.import_module(m.name) for m in found if m.name.endswith(".queries")]
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def frame(spark, schema: Schema, rows: Iterable[tuple]) -> DataFrame:
     return from_records(spark, (dict(zip(schema, row, strict=True)) for row in rows), schema)
 
@@ -101,8 +85,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, query: Callable, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, query: Callable, folder: str) -> None:
+    result = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(folder, cross_check_sql(query))
-    stated = [c for c in result.columns if c in expected.column_names or c not in UNSTATED_COLUMNS]
-    assert stated == expected.column_names
-    assert_same_rows(result.select(*stated), expected)
+    result = result.drop_columns(UNSTATED_COLUMNS & {*result.column_names} - {*expected.column_names})
+    assert result.column_names == expected.column_names
+    assert_same_rows(result, expected)
