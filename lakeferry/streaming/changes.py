@@ -22,6 +22,7 @@ from lakeferry.plans.spec import ERROR_COLUMNS, Thresholds
 from lakeferry.plans.travel import BOOKINGS
 from lakeferry.session import concurrently
 from lakeferry.sources.batches import BatchTable
+from lakeferry.sources.frames import union_all
 from lakeferry.sources.scratch import materialize
 from lakeferry.sources.warehouse import Warehouse
 from lakeferry.streaming.base import StreamJob
@@ -106,7 +107,11 @@ class EnrichNewBookings(StreamJob):
         joined = materialize(joined, "joined")
         unmatched = joined.where("error_reason IS NOT NULL").select(*self.set_aside.schema)
         rejected = routing.error_rows(inserts, BOOKINGS, now, "change_id")
-        set_aside = unmatched.distinct().unionByName(rejected.select(*self.set_aside.schema))
+        unrouted = routing.unrouted_rows(inserts, BOOKINGS).select(
+            "*", *named(error_reason="'null_' || null_column", error_timestamp=literal(now))
+        )
+        parts = (unmatched.distinct(), rejected, unrouted)
+        set_aside = union_all(part.select(*self.set_aside.schema) for part in parts)
         concurrently(
             self.warehouse.spark,
             [

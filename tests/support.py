@@ -5,6 +5,7 @@ import math
 import os
 from collections.abc import Callable, Iterable
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -43,6 +44,21 @@ def write_file(path: Path, content: bytes | pa.Table) -> None:
     path.write_bytes(content if isinstance(content, bytes) else parquet_bytes(content))
 
 
+def files_under(folder: str) -> dict[str, int]:
+    """The data files of a folder, each with the time it was last written."""
+    paths = Path(folder).rglob("*.parquet")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
+
+
+class Stopped(Exception):
+    """Stands for the job's process being killed."""
+
+
+def stop_at(owner, name: str):
+    """A context in which calling the named function or method stops the job."""
+    return mock.patch.object(owner, name, side_effect=Stopped)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Order by the exact values first, so that rounding noise can't reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
