@@ -112,7 +112,9 @@ OPTIONS = {
     "--lake": {"type": _location, "required": True, "help": "root of the lake"},
     "--warehouse": {"type": _location, "required": True, "help": "root of the warehouse"},
     "--prefix": {"default": "", "help": "start of the warehouse's database names"},
-    "--spec": {**_REPEATED, "type": Path, "help": "a table's JSON file; default: the travel tables"},
+    "--spec": {
+        **_REPEATED, "type": Path, "help": "a table's JSON file; default: the travel tables"
+    },
     "--table": {**_REPEATED, "help": "work on this table only"},
     "--min-rows": {**_REPEATED, "type": _minimum, "metavar": "TABLE=ROWS"},
     "--min-row-ratio": {"type": float, "default": Thresholds.min_row_ratio},
@@ -226,8 +228,8 @@ def _replay_customers(run: Context) -> None:
 def _begin_cutover(run: Context) -> None:
     """Store the migrated bookings and the wide table by month, ready to be kept current."""
     warehouse = run.warehouse
-    bookings_by_month(warehouse).create(layers.raw_table(BOOKINGS).open(warehouse).read())
-    wide_by_month(warehouse).create(WIDE_TABLE.open(warehouse).read())
+    bookings_by_month(warehouse).replace(layers.raw_table(BOOKINGS).open(warehouse).read())
+    wide_by_month(warehouse).replace(WIDE_TABLE.open(warehouse).read())
 
 
 @_command("apply-changes", "--source", *_WAREHOUSE)

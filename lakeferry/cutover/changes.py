@@ -38,7 +38,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """Each booking's last change: the booking's columns, the change's own, and ``is_deleted``."""
     values = {name: f"if({IS_DELETE}, NULL, {name})" for name in BOOKINGS.columns}
     values[BOOKINGS.key] = BOOKINGS.key
-    states = changes.select(*named(**values), "change_id", "changed_at", *named(is_deleted=IS_DELETE))
+    states = changes.select(
+        *named(**values), "change_id", "changed_at", *named(is_deleted=IS_DELETE)
+    )
     return latest(states, [BOOKINGS.key], CHANGE_ORDER)
 
 
@@ -122,7 +124,9 @@ def feed_lag(changes: DataFrame, late_seconds: int = 86_400) -> DataFrame:
         [{"day": "change_date", "step": "changes"}, {"day": "export_date", "step": "-changes"}]
     )
     backlog = (
-        lags.selectExpr("change_date", "greatest(change_date, export_date) AS export_date", "changes")
+        lags.selectExpr(
+            "change_date", "greatest(change_date, export_date) AS export_date", "changes"
+        )
         .selectExpr(movements)
         .groupBy("day")
         .agg(*named(step="sum(step)"))

@@ -26,7 +26,7 @@ def _dimensions(spark: SparkSession, folder: str) -> list[DataFrame]:
 def merge_booking_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the migrated bookings up with the change log and return the merged table."""
     table = bookings_by_month(Warehouse.scratch(spark))
-    table.create(read_table(spark, folder, "bookings"))
+    table.replace(read_table(spark, folder, "bookings"))
     changes.merge_changes(table, read_table(spark, folder, "booking_changes"))
     return table.read().drop(MONTH)
 
@@ -35,7 +35,7 @@ def refresh_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the wide table up to date from the change log, without rebuilding it."""
     warehouse = Warehouse.scratch(spark)
     wide, errors = wide_by_month(warehouse), changes.rejected_changes(warehouse)
-    wide.create(enrich_exports(spark, folder))
+    wide.replace(enrich_exports(spark, folder))
     log = read_table(spark, folder, "booking_changes")
     changes.refresh_wide_table(wide, errors, log, *_dimensions(spark, folder))
     return wide.read().drop(MONTH)
@@ -47,7 +47,7 @@ def backfill_enriched(
     """Correct some months of a wide table built from the faulty mirror, and sum up each month."""
     wide, dimensions = wide_by_month(Warehouse.scratch(spark)), _dimensions(spark, folder)
     mirror = clean_rows(read_table(spark, folder, "bookings_mirror"), BOOKINGS)
-    wide.create(enrich(mirror, *dimensions))
+    wide.replace(enrich(mirror, *dimensions))
     corrected = read_table(spark, folder, "bookings")
     repair.backfill_wide_table(wide, first_month, last_month, corrected, *dimensions)
     summary = named(
@@ -62,7 +62,7 @@ def backfill_enriched(
 def repair_mirror(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a copy of the mirror in line with the source, rewriting only months that differ."""
     table = bookings_by_month(Warehouse.scratch(spark))
-    table.create(read_table(spark, folder, "bookings_mirror"))
+    table.replace(read_table(spark, folder, "bookings_mirror"))
     return repair.repair_months(table, read_table(spark, folder, "bookings"))
 
 

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from lakeferry.functions.dates import recover_date
+from lakeferry.functions.dates import parse_date, restyle_date
 from lakeferry.functions.sql import named
 from lakeferry.functions.values import first_label
 from lakeferry.migration.enrich import enrich
@@ -37,7 +37,7 @@ def _compare_months(table: MonthlyTable, source: DataFrame) -> tuple[DataFrame,
 def repair_months(table: MonthlyTable, source: DataFrame) -> DataFrame:
     """Rewrite the months in which a stored copy differs from its source, then verify it.
 
-    A repair that stopped is simply run again: whatever it left unfinished still differs.
+    The months switch over together, so a repair that stopped is simply run again.
     Returns each month's ``repair_action`` and its rows before and after.
     """
     before, differing = _compare_months(table, source)
@@ -121,7 +121,8 @@ def replay_rejected_customers(warehouse: Warehouse) -> DataFrame:
     outcome = f"if(error_reason = 'invalid_date_format', {first_label(outcomes, 'recovered')}, NULL)"
     judged = (
         errors.read_batches(batches)
-        .select("*", *named(recovered_date=recover_date("signup_date")))
+        .select("*", *named(restyled=restyle_date("signup_date")))
+        .select("*", *named(recovered_date=parse_date("restyled")))
         .select("*", *named(outcome=outcome))
     )
     if batches:

@@ -114,7 +114,11 @@ def apply_snapshots(history: BatchTable, snapshots: DataFrame) -> None:
         still_open.unionByName(new)
         .select("*", *named(run=run))
         .groupBy(*columns, "run")
-        .agg(*named(valid_from="min(snapshot_date)", valid_to=valid_to, is_current=f"{valid_to} IS NULL"))
+        .agg(
+            *named(
+                valid_from="min(snapshot_date)", valid_to=valid_to, is_current=f"{valid_to} IS NULL"
+            )
+        )
         .drop("run")
     )
     closed = stored.where("NOT is_current")

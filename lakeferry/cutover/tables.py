@@ -15,11 +15,11 @@ MONTH_OF_RAW_BOOKING = f"coalesce({month_of_text('check_in')}, '{UNKNOWN_MONTH}'
 
 def bookings_by_month(warehouse: Warehouse) -> MonthlyTable:
     """The warehouse's copy of the legacy bookings, in their raw form."""
-    folder = warehouse.folder("cutover", "bookings")
-    return MonthlyTable(warehouse.spark, folder, schemas.BOOKINGS, MONTH, MONTH_OF_RAW_BOOKING)
+    month = MONTH_OF_RAW_BOOKING
+    return warehouse.monthly_table("cutover", "bookings", schemas.BOOKINGS, MONTH, month)
 
 
 def wide_by_month(warehouse: Warehouse) -> MonthlyTable:
     """The wide table that is kept current instead of being rebuilt."""
-    folder = warehouse.folder("cutover", "bookings_enriched")
-    return MonthlyTable(warehouse.spark, folder, WIDE_COLUMNS, MONTH, month_label("check_in"))
+    month = month_label("check_in")
+    return warehouse.monthly_table("cutover", "bookings_enriched", WIDE_COLUMNS, MONTH, month)

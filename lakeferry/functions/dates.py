@@ -4,22 +4,34 @@ UNKNOWN_MONTH = "unknown"
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
+# Start and length of the parts of yyyyMMdd.
+_YEAR, _MONTH, _DAY = (1, 4), (5, 2), (7, 2)
+
+
+def _hyphenated(text: str, *parts: tuple[int, int]) -> str:
+    """Join parts of a text, given by start and length; bytes cut much faster than characters."""
+    pieces = ", binary('-'), ".join(f"substr(binary({text}), {at}, {size})" for at, size in parts)
+    return f"string(concat({pieces}))"
+
 
 def parse_date(text: str) -> str:
     """The day named by exactly eight ASCII digits as ``yyyyMMdd``, otherwise null.
 
     Padding, other layouts, impossible days and the year zero give null and never an error.
-    The digits are cast as an ISO date, which is about a third faster than a date formatter.
+    A cast is several times faster than a date formatter. It checks every digit but the last,
+    where it would also accept a blank or a ``T``.
     """
-    iso = f"concat(substr({text}, 1, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7, 2))"
-    return rf"CASE WHEN {text} RLIKE r'^(?!0000)[0-9]{{8}}\z' THEN try_cast({iso} AS DATE) END"
+    last = f"substr(binary({text}), 8)"
+    ends_in_digit = f"{last} >= binary('0') AND {last} <= binary('9')"
+    guard = f"octet_length({text}) = 8 AND {text} >= '0001' AND {ends_in_digit}"
+    return f"CASE WHEN {guard} THEN try_cast({_hyphenated(text, _YEAR, _MONTH, _DAY)} AS DATE) END"
 
 
-def recover_date(text: str) -> str:
-    """Like ``parse_date``, but also reads padded text, yyyy/MM/dd, yyyy-MM-dd and dd-MM-yyyy."""
+def restyle_date(text: str) -> str:
+    """Trim text and rewrite yyyy/MM/dd, yyyy-MM-dd or dd-MM-yyyy as ``parse_date`` reads it."""
     year_first = r"r'^([0-9]{4})([/-])([0-9]{2})\2([0-9]{2})\z', '$1$3$4'"
     day_first = r"r'^([0-9]{2})-([0-9]{2})-([0-9]{4})\z', '$3$2$1'"
-    return parse_date(f"regexp_replace(regexp_replace(trim({text}), {year_first}), {day_first})")
+    return f"regexp_replace(regexp_replace(trim({text}), {year_first}), {day_first})"
 
 
 def days_between(first: str, last: str) -> str:
@@ -34,8 +46,7 @@ def month_label(day: str) -> str:
 
 def month_of_text(text: str) -> str:
     """The ``yyyy-MM`` of valid date text, otherwise null."""
-    label = f"concat(substr({text}, 1, 4), '-', substr({text}, 5, 2))"
-    return f"CASE WHEN {parse_date(text)} IS NOT NULL THEN {label} END"
+    return f"CASE WHEN {parse_date(text)} IS NOT NULL THEN {_hyphenated(text, _YEAR, _MONTH)} END"
 
 
 def utc_day(instant: str) -> str:

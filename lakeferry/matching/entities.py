@@ -29,7 +29,9 @@ def _account_links(customers: DataFrame) -> DataFrame:
     email = f"if(endswith(email, '{PLACEHOLDER_DOMAIN}'), NULL, 'email ' || email)"
     person = f"if({parse_date('signup_date')} IS NULL, NULL, signup_date || ' ' || name)"
     traits = (
-        customers.select("customer_id", "signup_date", *named(name=folded("name"), email=folded("email")))
+        customers.select(
+            "customer_id", "signup_date", *named(name=folded("name"), email=folded("email"))
+        )
         .select("customer_id", *named(trait=f"explode(array({email}, {person}))"))
         .where("trait IS NOT NULL")
     )
@@ -77,7 +79,9 @@ def similar_hotels(raw_hotels: DataFrame, max_edits: int = 2) -> DataFrame:
     return (
         spread_join(others, halves, ["block", "other_text"], condition="hotel_id <> other_id")
         .select(
-            *named(hotel_id="least(hotel_id, other_id)", other_hotel_id="greatest(hotel_id, other_id)"),
+            *named(
+                hotel_id="least(hotel_id, other_id)", other_hotel_id="greatest(hotel_id, other_id)"
+            ),
             "edits",
         )
         .groupBy("hotel_id", "other_hotel_id")

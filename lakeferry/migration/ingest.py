@@ -54,7 +54,9 @@ def copy_to_raw(export: DataFrame, lake: Lake, table: str) -> int:
     """Replace a table's raw folder with the export's rows and return their count."""
     started, target = time.monotonic(), lake.raw.folder(table)
     copied = write_measured(export, target, row_count="count(*)")["row_count"]
-    log.info("%s: copied %d rows to %s in %.2f s", table, copied, target, time.monotonic() - started)
+    log.info(
+        "%s: copied %d rows to %s in %.2f s", table, copied, target, time.monotonic() - started
+    )
     return copied
 
 

@@ -82,4 +82,6 @@ def census(warehouse: Warehouse, tables: Sequence[LayerTable]) -> DataFrame:
     """``row_counts`` as rows of ``layer``, ``table_name`` and ``table_rows``."""
     schema = {"layer": "string", "table_name": "string", "table_rows": "bigint"}
     counts = row_counts(warehouse, tables)
-    return from_records(warehouse.spark, (dict(zip(schema, (*k, n))) for k, n in counts.items()), schema)
+    return from_records(
+        warehouse.spark, (dict(zip(schema, (*k, n))) for k, n in counts.items()), schema
+    )

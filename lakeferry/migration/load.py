@@ -131,7 +131,9 @@ class _Load:
         """Per file: whether Spark reads all the rows it declares, and a null that it breaks on."""
         # The checksum makes the reader decode every column, as the load itself will.
         read = self.rows.groupBy("file_path").agg(
-            *named(rows_read="count(*)", problem=f"min({self.violation})", checksum="max(hash(row))")
+            *named(
+                rows_read="count(*)", problem=f"min({self.violation})", checksum="max(hash(row))"
+            )
         )
         inspected = self._declared_rows().join(read, "file_path", "left")
         return materialize(inspected.selectExpr("*", "rows_read <=> row_count AS whole"), "files")
@@ -146,7 +148,9 @@ class _Load:
         decoded = materialize(decoded, "decoded")
 
         problem = f"if(whole, problem, {literal(parquet_bytes.UNREADABLE)}) AS problem"
-        settled = inspected.where(f"NOT ({doubtful})").selectExpr(*FILE_IDENTITY, problem, "row_count")
+        settled = inspected.where(f"NOT ({doubtful})").selectExpr(
+            *FILE_IDENTITY, problem, "row_count"
+        )
         verdicts = settled.unionByName(parquet_bytes.file_verdicts(decoded))
         bad = verdicts.where("problem IS NOT NULL").drop("row_count")
         if not skip_bad_files and not bad.isEmpty():
@@ -154,7 +158,9 @@ class _Load:
 
         sound = settled.where("problem IS NULL").select("file_path")
         rows = spread_join(self.rows, sound, ["file_path"], "left_semi").select("row.*")
-        written, expected = self._stage(rows.unionByName(parquet_bytes.file_rows(decoded)), verdicts)
+        written, expected = self._stage(
+            rows.unionByName(parquet_bytes.file_rows(decoded)), verdicts
+        )
         if written["row_count"] != expected["row_count"] or written["violations"]:
             raise OSError(f"Files under {self.folder} changed or failed while they were loaded")
         return written["row_count"]

@@ -253,7 +253,11 @@ def layer_census(spark: SparkSession, folder: str) -> DataFrame:
             (layers.error_table(spec), routing.error_rows(raw, spec, now)),
         ]
     return union_all(
-        rows.agg(*named(layer=literal(table.layer), table_name=literal(table.name), table_rows="count(*)"))
+        rows.agg(
+            *named(
+                layer=literal(table.layer), table_name=literal(table.name), table_rows="count(*)"
+            )
+        )
         for table, rows in contents
     )
 

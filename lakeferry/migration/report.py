@@ -97,7 +97,9 @@ def reconcile(
     )
     for record in gate_records(counts, thresholds).collect():
         level = logging.INFO if record.status == "PASSED" else logging.WARNING
-        log.log(level, "%s %s %s: %s", record.table_name, record.status, record.gate, record.message)
+        log.log(
+            level, "%s %s %s: %s", record.table_name, record.status, record.gate, record.message
+        )
 
     report = counts.select(
         "table_name",

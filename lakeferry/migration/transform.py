@@ -55,7 +55,9 @@ def transform(
 
     nulls = ", ".join(f"count_if({quote(name)} IS NULL)" for name in raw.columns)
     observation = Observation()
-    observed = raw.observe(observation, *named(nulls=f"array({nulls})", **routing.route_counts(spec)))
+    observed = raw.observe(
+        observation, *named(nulls=f"array({nulls})", **routing.route_counts(spec))
+    )
     clean = routing.clean_rows(observed, spec)
     errors = routing.error_rows(raw, spec, run_at or datetime.now(UTC))
     concurrently(

@@ -27,7 +27,9 @@ _RIDGE = 1e-4
 def _regress(rows: DataFrame, label: str, features: Sequence[str], binary: bool) -> list[float]:
     """The intercept, followed by one coefficient per feature."""
     columns = {f"x{position}": f"double({sql})" for position, sql in enumerate(features)}
-    cells = rows.groupBy(*named(**columns)).agg(*named(label=f"avg({label})", weight="double(count(*))"))
+    cells = rows.groupBy(*named(**columns)).agg(
+        *named(label=f"avg({label})", weight="double(count(*))")
+    )
     cells, seen = materialize_measured(
         cells,
         "cells",

@@ -49,7 +49,9 @@ class Segmentation:
             " + ".join(f"pow({x} - {literal(c)}, 2)" for x, c in zip(self.point(), centre))
             for centre in self.centres
         )
-        options = ", ".join(f"struct({sql} AS d, {n} AS segment)" for n, sql in enumerate(distances))
+        options = ", ".join(
+            f"struct({sql} AS d, {n} AS segment)" for n, sql in enumerate(distances)
+        )
         return customers.select("*", *named(segment=f"array_min(array({options})).segment"))
 
 
@@ -62,7 +64,9 @@ def _centres(customers: DataFrame, point: list[str], segments: int, seed: int) -
         return [[0.0] * len(point)]
     cells = cells.select(array_to_vector(F.col("centroid")).alias("features"), "weight")
     starts = [
-        partial(KMeans(k=segments, weightCol="weight", tol=0.005, maxIter=60, seed=seed + n).fit, cells)
+        partial(
+            KMeans(k=segments, weightCol="weight", tol=0.005, maxIter=60, seed=seed + n).fit, cells
+        )
         for n in range(_STARTS)
     ]
     best = min(concurrently(cells.sparkSession, starts), key=lambda m: m.summary.trainingCost)
@@ -75,7 +79,9 @@ def segment_customers(
     """Group customers by their confirmed stays; ``folder`` receives the model and assignments."""
     confirmed = "booking_status = 1 AND price IS NOT NULL AND customer_id IS NOT NULL"
     habits = distinct_stays(raw_bookings.where(confirmed)).groupBy("customer_id").agg(
-        *named(stays="count(*)", mean_nights="avg(stay_duration)", last_day="max(unix_date(check_in))")
+        *named(
+            stays="count(*)", mean_nights="avg(stay_duration)", last_day="max(unix_date(check_in))"
+        )
     )
     # Recency counts from the last check-in of all, which only shifts its mean.
     unshifted = (*FEATURES[:2], "-last_day")
@@ -87,10 +93,14 @@ def segment_customers(
         deviations=f"array({', '.join(f'coalesce(stddev_pop({x}), 0)' for x in unshifted)})",
     )
     today = measured["today"]
-    customers = habits.select("customer_id", "stays", "mean_nights", *named(recency_days=f"{today} - last_day"))
+    customers = habits.select(
+        "customer_id", "stays", "mean_nights", *named(recency_days=f"{today} - last_day")
+    )
     means = [*measured["means"][:2], measured["means"][2] + today]
     scaling = Segmentation(means, measured["deviations"], centres=[])
-    model = Segmentation(means, scaling.deviations, _centres(customers, scaling.point(), segments, seed))
+    model = Segmentation(
+        means, scaling.deviations, _centres(customers, scaling.point(), segments, seed)
+    )
 
     spark, assignments = habits.sparkSession, model.assign(customers)
     write_text(spark, f"{folder}/model.json", json.dumps(asdict(model), indent=2))

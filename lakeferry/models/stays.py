@@ -39,7 +39,9 @@ def with_hotel(bookings: DataFrame, raw_hotels: DataFrame) -> DataFrame:
     """Add one ``city`` and ``star_rating``, so that repeated hotels never multiply bookings."""
     rating = "if(star_rating BETWEEN 1 AND 5, star_rating, NULL)"
     hotels = raw_hotels.select("hotel_id", "city", *named(star_rating=rating, hotel_listed="true"))
-    return spread_join(bookings, latest(hotels, ["hotel_id"], ["star_rating"]), ["hotel_id"], "left")
+    return spread_join(
+        bookings, latest(hotels, ["hotel_id"], ["star_rating"]), ["hotel_id"], "left"
+    )
 
 
 def typical_nightly_prices(priced: DataFrame) -> str:
@@ -109,7 +111,11 @@ def classifier_quality(scores: DataFrame, label: str, probability: str) -> dict:
     bins = (
         scores.where(f"{label} IS NOT NULL")
         .groupBy(*named(bin=f"floor({probability} * {_SCORE_BINS})"))
-        .agg(*named(yes=f"count_if({label})", no=f"count_if(NOT {label})", mass=f"sum({probability})"))
+        .agg(
+            *named(
+                yes=f"count_if({label})", no=f"count_if(NOT {label})", mass=f"sum({probability})"
+            )
+        )
     )
     ranked = bins.select("*", *named(outranked="sum(no) OVER (ORDER BY bin) - no / 2"))
     quality = named(

@@ -23,29 +23,26 @@ from lakeferry.plans.travel import CURRENCIES, IS_PLAUSIBLE_STAY
 from lakeferry.sources.scratch import materialize
 
 _CAN_BE_PRICED = f"{IS_PLAUSIBLE_STAY} AND {one_of('currency', CURRENCIES)}"
-_USES_OF_CURRENCY = "CASE currency " + " ".join(f"WHEN '{c}' THEN uses_{c}" for c in CURRENCIES) + " END"
+_USES_OF_OWN_CURRENCY = " + ".join(f"if(currency = '{c}', uses_{c}, 0)" for c in CURRENCIES)
+_PRICE_RATIO = "try_divide(price, coalesce(expected_price, price))"
 
-# Every aspect has few bins: they are logarithmic, calendar months, or a handful of labels.
+# The number of a booking's bin in each aspect; what can't be worked out shares a bin of its own.
+# Bins are logarithmic, calendar months or yes and no, so every aspect has a bounded number.
 ASPECTS = {
-    "price": f"if({is_positive('price')}, string(rint(3 * ln(price / coalesce(expected_price, price))) + 0), 'none')",
-    "stay": "string(sign(stay_duration) * rint(2 * log1p(abs(stay_duration))))",
-    "date": "string(year(check_in) * 12 + month(check_in))",
-    "currency": first_label(
-        {
-            "unknown": f"({one_of('currency', CURRENCIES)}) IS NOT TRUE",
-            "out_of_habit": f"{_USES_OF_CURRENCY} * 4 < customer_bookings",
-        },
-        "usual",
-    ),
-    "customer": first_label(
-        {"unknown": "customer_listed IS NOT TRUE", "before_signup": "check_in < signed_up"}, "usual"
-    ),
-    "hotel": first_label({"unknown": "hotel_listed IS NULL"}, "usual"),
+    "price": f"if({is_positive(_PRICE_RATIO)} AND price > 0, rint(3 * ln({_PRICE_RATIO})), NULL)",
+    "stay": "sign(stay_duration) * rint(2 * log1p(abs(stay_duration)))",
+    "date": "year(check_in) * 12 + month(check_in)",
+    "currency": f"nullif({_USES_OF_OWN_CURRENCY}, 0) * 4 < customer_bookings",
+    "customer": "if(customer_listed, (check_in < signed_up) IS TRUE, NULL)",
+    "hotel": "hotel_listed",
 }
+_NO_BIN = -(2**31)
 
 
 def _customer_habits(bookings: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    accounts = raw_customers.select("customer_id", *named(signed_up=parse_date("signup_date"), listed="true"))
+    accounts = raw_customers.select(
+        "customer_id", *named(signed_up=parse_date("signup_date"), listed="true")
+    )
     uses = {f"uses_{code}": f"count_if(currency = {literal(code)})" for code in CURRENCIES}
     return (
         bookings.select("customer_id", "currency")
@@ -80,7 +77,9 @@ def score_unusual(
     habits = _customer_habits(stays, raw_customers)
     shown = ["booking_id", "customer_id", "hotel_id", "check_in", "stay_duration"]
     shown += ["currency", "price", "expected_price"]
-    bins = named(**{f"{aspect}_bin": f"coalesce({sql}, 'none')" for aspect, sql in ASPECTS.items()})
+    bins = named(
+        **{f"{aspect}_bin": f"coalesce(int({sql}), {_NO_BIN})" for aspect, sql in ASPECTS.items()}
+    )
     binned = spread_join(priced, habits, ["customer_id"], "left", keys_like=stays)
     binned = materialize(binned.select(*shown, *bins), "binned")
 
@@ -91,7 +90,9 @@ def score_unusual(
     scored = binned
     for aspect in ASPECTS:
         own = surprises.where(f"aspect = {literal(aspect)}").drop("aspect")
-        scored = scored.join(F.broadcast(own.toDF(f"{aspect}_bin", f"{aspect}_surprise")), f"{aspect}_bin")
+        scored = scored.join(
+            F.broadcast(own.toDF(f"{aspect}_bin", f"{aspect}_surprise")), f"{aspect}_bin"
+        )
 
     parts = [f"{aspect}_surprise" for aspect in ASPECTS]
     largest = f"nullif(greatest({', '.join(parts)}), 0)"

@@ -40,7 +40,9 @@ def trace_roots(links: DataFrame) -> DataFrame:
         known = union_all([*finished, walks])
         for _ in range(_LEAPS_WHEN_SMALL if is_small(known) else 1):
             walks = _leap(walks, known)
-        walks, counts = materialize_measured(walks, "walks", ended="count_if(ended)", all="count(*)")
+        walks, counts = materialize_measured(
+            walks, "walks", ended="count_if(ended)", all="count(*)"
+        )
         if counts["ended"] in (0, counts["all"]):
             break
         finished.append(walks.where("ended"))

@@ -8,6 +8,7 @@ is just as exact, until every bucket is sparse. No candidate is ever dropped.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.functions.sql import named, one_row_each
 from lakeferry.operators.skew import spread_join
@@ -39,7 +40,9 @@ def _cuts(max_edits: int) -> str:
 def _split(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry into one finer bucket per piece, with that piece cut out of its ``rest``."""
     size = "(length(rest) - coalesce(longer_by, 0))"
-    start, end = (f"int({size} * {n} DIV {max_edits + 1}) + shift" for n in ("piece", "(piece + 1)"))
+    start, end = (
+        f"int({size} * {n} DIV {max_edits + 1}) + shift" for n in ("piece", "(piece + 1)")
+    )
     return (
         entries.selectExpr("*", _cuts(max_edits))
         .where("as_longer_by <=> longer_by")
@@ -69,6 +72,23 @@ def _crowded_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
     return divisible.groupBy("bucket").agg(*named(crowded=crowded)).where("crowded").drop("crowded")
 
 
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the start and the end that a whole bucket shares, which changes no distance.
+
+    Splitting would remove a long shared part only a piece at a time, copying the bucket each time.
+    """
+
+    def shared(text: str) -> str:
+        agree = f"n -> left(min({text}), n) = left(max({text}), n)"
+        return f"size(filter(sequence(0, {shortest}), {agree})) - 1"
+
+    shortest = "min(length(rest) - coalesce(longer_by, 0))"
+    tail = f"least({shared('reverse(rest)')}, {shortest} - ({shared('rest')}))"
+    ends = entries.groupBy("bucket").agg(*named(head=shared("rest"), tail=tail))
+    middle = F.expr("substr(rest, head + 1, length(rest) - head - tail)")
+    return spread_join(entries, ends, ["bucket"]).withColumn("rest", middle).drop("head", "tail")
+
+
 def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     """From distinct ``block`` and ``text``: each pair ``text``, ``other_text`` with its ``edits``.
 
@@ -85,16 +105,20 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
             break
         sparse.append(spread_join(entries, crowded, ["bucket"], "left_anti"))
         entries = materialize(spread_join(entries, crowded, ["bucket"], "left_semi"), "entries")
+        entries = materialize(_without_shared_ends(entries), "entries")
 
     entries = union_all([*sparse, entries])
-    shorter = entries.where("longer_by IS NULL").select("bucket", "block", "text")
+    shorter = entries.where("longer_by IS NULL").drop("longer_by")
     longer = entries.where("longer_by IS NOT NULL")
-    longer = longer.select("bucket", "block", "longer_by", *named(other_text="text"))
+    longer = longer.withColumnsRenamed({"text": "other_text", "rest": "other_rest"})
+    # A match meets in some bucket where its rests match as well, and those are quicker to compare.
+    rests_match = f"levenshtein(rest, other_rest, {max_edits}) >= 0"
+    is_candidate = f"(longer_by > 0 OR text < other_text) AND {rests_match}"
+    edits = f"if({is_candidate}, levenshtein(text, other_text, {max_edits}), -1)"
     # Entries far outnumber the texts that Spark estimates sizes from, so neither is broadcast.
     return (
         longer.join(shorter.hint("merge"), ["bucket", "block"])
-        .where("longer_by > 0 OR text < other_text")
-        .select("block", "text", "other_text", *named(edits=f"levenshtein(text, other_text, {max_edits})"))
+        .select("block", "text", "other_text", *named(edits=edits))
         .where("edits > 0")
         .distinct()
     )

@@ -54,7 +54,9 @@ def gate_row_ratio(
     counts: DataFrame, min_ratio: float = 0.95, max_ratio: float | None = None
 ) -> DataFrame:
     """Add ``row_ratio``, ``row_gap`` and a ``verdict``; only ``max_ratio`` catches double loads."""
-    failures = {"NO_RATIO": f"{ROW_RATIO} IS NULL", "TOO_FEW": f"{ROW_RATIO} < {literal(min_ratio)}"}
+    failures = {
+        "NO_RATIO": f"{ROW_RATIO} IS NULL", "TOO_FEW": f"{ROW_RATIO} < {literal(min_ratio)}"
+    }
     if max_ratio is not None:
         failures["TOO_MANY"] = f"{ROW_RATIO} > {literal(max_ratio)}"
     verdict = first_label(failures, "PASSED")

@@ -9,8 +9,12 @@ from lakeferry.functions.sql import listed, named, quote
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(*named(_row=f"{extreme}(struct({listed([*order, *others])}))"))
-    return winners.selectExpr(*(quote(n) if n in keys else f"_row.{quote(n)}" for n in rows.columns))
+    winners = rows.groupBy(*keys).agg(
+        *named(_row=f"{extreme}(struct({listed([*order, *others])}))")
+    )
+    return winners.selectExpr(
+        *(quote(n) if n in keys else f"_row.{quote(n)}" for n in rows.columns)
+    )
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -45,10 +45,14 @@ def with_draws(rows: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
     many = (
         counted.where(f"_copies > {_COPIES_PER_TASK}")
         .selectExpr("*", f"explode(sequence(0, _copies - 1, {_COPIES_PER_TASK})) AS _first")
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_first", *columns)
+        .repartition(
+            int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_first", *columns
+        )
     )
     last = f"least(_first + {_COPIES_PER_TASK}, _copies) - 1"
-    copies = few.unionByName(many).selectExpr(*columns, f"explode(sequence(_first, {last})) AS _copy")
+    copies = few.unionByName(many).selectExpr(
+        *columns, f"explode(sequence(_first, {last})) AS _copy"
+    )
     identity = [*rows.columns, "_copy"]
     draws = {
         name: f"named_struct('high', {row_hash(identity, seed, name, 'high')}, "

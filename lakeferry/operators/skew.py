@@ -9,46 +9,60 @@ from pyspark.sql import functions as F
 from lakeferry.functions.sql import listed, named, quote
 from lakeferry.functions.values import one_of
 
-# Keys are counted by hash slot, so finding the hot ones takes the same memory on any input.
-SLOTS = 65_536
 # A slot is hot above a quarter of a partition's fair share, and at most this many slots can be.
-MAX_HOT_SLOTS = 1_000
 PIECES_PER_PARTITION = 4
+MAX_HOT_SLOTS = 1_000
+# Keys are counted by hash slot, so finding the hot ones takes the same memory on any input.
+# With this many slots to a piece, salting adds at most a sixteenth to the lookup.
+SLOTS_PER_PIECE = 16
+# The counts only steer the salting, so a sample of a large input is enough.
+SAMPLED_BYTES = 256 * 2**20
+MIN_SAMPLED_SHARE = 1e-4
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold; runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def slot_of(keys: Sequence[str]) -> str:
-    """The hash slot of a key."""
-    return f"pmod(xxhash64({listed(keys)}), {SLOTS})"
+def slot_of(keys: Sequence[str], slots: int) -> str:
+    """SQL for the hash slot of a key."""
+    return f"pmod(xxhash64({listed(keys)}), {slots})"
 
 
-def hot_slots(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The slots that would overload a task, hottest first, with the pieces each should become."""
-    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(*named(slot=slot_of(keys))).groupBy("slot").count().toArrow()
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """SQL for how many pieces a key's rows should be cut into, or None if no key is hot."""
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
+    slot = slot_of(keys, SLOTS_PER_PIECE * pieces)
+    key_columns = rows.select(*keys)
+    share = min(max(SAMPLED_BYTES / (_estimated_bytes(key_columns) + 1), MIN_SAMPLED_SHARE), 1.0)
+    counts = key_columns.sample(share, seed=0).groupBy(*named(slot=slot)).count().toArrow()
     sizes = dict(zip(counts["slot"].to_pylist(), counts["count"].to_pylist()))
     total = sum(sizes.values())
-    hot = [slot for slot, size in sizes.items() if size * min(pieces, MAX_HOT_SLOTS) > total]
+    hot = [number for number, size in sizes.items() if size * min(pieces, MAX_HOT_SLOTS) > total]
+    if not hot:
+        return None
     hot.sort(key=sizes.get, reverse=True)
-    return {slot: math.ceil(pieces * sizes[slot] / total) for slot in hot}
+    table = ", ".join(f"{number}L, {math.ceil(pieces * sizes[number] / total)}" for number in hot)
+    return f"if({one_of(slot, hot)}, element_at(map({table}), {slot}), 1)"
 
 
-def _salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: dict[int, int]
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of hot slots over salts, and give each salt a copy of their lookup rows.
+def _salted(rows: DataFrame, lookup: DataFrame, pieces: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of hot keys over salts, and give each salt a copy of their lookup rows.
 
     The salt comes from the input partition. Unlike a hash of the row it also separates exact
     copies, and unlike a random number it is the same when a lost task is run again.
     """
-    slot = slot_of(keys)
-    table = ", ".join(f"{number}L, {pieces}" for number, pieces in hot.items())
-    pieces = f"if({one_of(slot, hot)}, element_at(map({table}), {slot}), 1)"
     return (
         rows.selectExpr("*", f"pmod(spark_partition_id(), {pieces}) AS _salt"),
         lookup.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt"),
@@ -79,11 +93,11 @@ def spread_join(
         raise ValueError(f"A {how} join would repeat the lookup rows of hot keys")
     keys = list(keys)
     if not is_small(lookup):
-        hot = hot_slots(rows if keys_like is None else keys_like, keys)
-        if hot:
+        pieces = _pieces_per_key(rows if keys_like is None else keys_like, keys)
+        if pieces:
             if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
                 raise TypeError(f"The join keys {keys} have different types on the two sides")
-            rows, lookup = _salted(rows, lookup, keys, hot)
+            rows, lookup = _salted(rows, lookup, pieces)
             keys.append("_salt")
     partners = {key: f"_lookup_{key}" for key in keys}
     terms = [f"{quote(key)} = {quote(partner)}" for key, partner in partners.items()]

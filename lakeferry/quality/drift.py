@@ -16,7 +16,9 @@ def monthly_drift(rows: DataFrame, day: str, columns: Sequence[str]) -> DataFram
     ``day`` is SQL for a row's date; rows without one are left out, and so are months whose
     predecessor has no rows. Null is a value like any other.
     """
-    values = one_row_each({"column_name": literal(c), "value": f"string({quote(c)})"} for c in columns)
+    values = one_row_each(
+        {"column_name": literal(c), "value": f"string({quote(c)})"} for c in columns
+    )
     # A value's count stands in its own month as the current one and in the next as the previous.
     roles = one_row_each(
         [

@@ -61,9 +61,11 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.002
     """
     total = rows.count()
     heavy = f"estimated_rows >= {total} * {min_share!r}BD"
-    ids = one_row_each({"column_name": literal(c), "key_id": f"bigint({quote(c)})"} for c in columns)
+    ids = one_row_each(
+        {"column_name": literal(c), "key_id": f"bigint({quote(c)})"} for c in columns
+    )
     slotted = rows.selectExpr(ids).where("key_id IS NOT NULL")
-    slotted = slotted.select("*", *named(slot=slot_of(["key_id"])))
+    slotted = slotted.select("*", *named(slot=slot_of(["key_id"], round(16 / min_share))))
     slots = slotted.groupBy("column_name", "slot").agg(*named(estimated_rows="count(*)"))
     return (
         slotted.join(F.broadcast(slots.where(heavy)), ["column_name", "slot"], "left_semi")

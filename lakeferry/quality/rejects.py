@@ -64,5 +64,7 @@ def slo_by_slice(
                 error_rows=counts["error_rows"],
             )
         )
-        .select("*", *named(row_ratio=ROW_RATIO, error_rate=ERROR_RATE, slo=slo_verdict(thresholds)))
+        .select(
+            "*", *named(row_ratio=ROW_RATIO, error_rate=ERROR_RATE, slo=slo_verdict(thresholds))
+        )
     )

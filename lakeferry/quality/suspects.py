@@ -32,21 +32,22 @@ def price_outliers(bookings: DataFrame, factor: int = 10, min_group_rows: int =
     """Staged bookings whose nightly price is ``factor`` times off their hotel's exact median.
 
     Such prices are mostly unit errors. Medians are per currency, and only groups of at least
-    ``min_group_rows`` have one.
+    ``min_group_rows`` have one. Most groups' prices lie too close together to hold an outlier,
+    which their extremes show; only the other groups are sorted.
     """
     group = ["hotel_id", "currency"]
     comparable = f"{is_positive('price')} AND {IS_PLAUSIBLE_STAY}"
     priced = bookings.dropna(subset=group).where(comparable)
     priced = priced.select("booking_id", *group, *named(nightly_price="price / stay_duration"))
+    is_spread = f"count(*) >= {min_group_rows} AND max(nightly_price) * 1.01 > min(nightly_price) * {factor}"
+    spread = priced.groupBy(*group).agg(*named(is_spread=is_spread)).where("is_spread")
+    priced = spread_join(
+        priced, materialize(spread.select(*group), "spread-groups"), group, "left_semi"
+    )
     priced = materialize(priced, "nightly-prices")
     histogram = priced.groupBy(*group, "nightly_price").agg(*named(copies="count(*)"))
-    medians = (
-        cumulate(histogram, group, ["nightly_price"], "copies")
-        .groupBy(*group)
-        .agg(*named(median_price=median("nightly_price"), group_rows="sum(copies)"))
-        .where(f"group_rows >= {min_group_rows}")
-        .drop("group_rows")
-    )
+    cumulated = cumulate(histogram, group, ["nightly_price"], "copies")
+    medians = cumulated.groupBy(*group).agg(*named(median_price=median("nightly_price")))
     directions = {
         "high": f"nightly_price > median_price * {factor}",
         "low": f"nightly_price < median_price / {factor}",

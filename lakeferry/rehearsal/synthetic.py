@@ -107,7 +107,9 @@ def sound_bookings(ids: DataFrame, seed: int = 42) -> DataFrame:
 
 def hotel_defects(rows: int) -> list[Defect]:
     """Null cities in 6% of the rows and a rating of 0 in 4%."""
-    return [Defect("city", "city", rows * 6 // 100), Defect("rating", "star_rating", rows // 25, (0,))]
+    return [
+        Defect("city", "city", rows * 6 // 100), Defect("rating", "star_rating", rows // 25, (0,))
+    ]
 
 
 def customer_defects(rows: int) -> list[Defect]:
@@ -120,7 +122,9 @@ def customer_defects(rows: int) -> list[Defect]:
 
 def booking_defects(rows: int) -> list[Defect]:
     """The invalid status in 4% of the rows and null prices in 2%."""
-    return [Defect("status", "booking_status", rows // 25, (4,)), Defect("price", "price", rows // 50)]
+    return [
+        Defect("status", "booking_status", rows // 25, (4,)), Defect("price", "price", rows // 50)
+    ]
 
 
 def write_exports(
@@ -146,7 +150,11 @@ def write_exports(
     booking_ids = ids("booking_id", bookings).select("*", *partners)
     exports = [
         ("hotels", sound_hotels(ids("hotel_id", hotels), seed), hotel_defects(hotels)),
-        ("customers", sound_customers(ids("customer_id", customers), seed), customer_defects(customers)),
+        (
+            "customers",
+            sound_customers(ids("customer_id", customers), seed),
+            customer_defects(customers),
+        ),
         ("bookings", sound_bookings(booking_ids, seed), booking_defects(bookings)),
     ]
     concurrently(spark, [partial(write, *export) for export in exports])

@@ -62,7 +62,9 @@ def in_dollars(bookings: DataFrame, rates: DataFrame) -> DataFrame:
     """
     usable = rates.where(f"{is_positive('usd_per_unit')} AND currency <> '{BASE_CURRENCY}'")
     daily = latest(usable, ["currency", "rate_date"], ["rate_id"]).drop("rate_id")
-    priced = bookings.select("booking_id", "check_in", *named(currency="upper(trim(currency))"), "price")
+    priced = bookings.select(
+        "booking_id", "check_in", *named(currency="upper(trim(currency))"), "price"
+    )
     rate = f"if(currency = '{BASE_CURRENCY}', 1D, usd_per_unit)"
     return as_of_join(priced, daily, ["currency"], "check_in", "rate_date", period_days=4).select(
         *priced.columns, "rate_date", *named(usd_per_unit=rate, price_usd=f"price * {rate}")

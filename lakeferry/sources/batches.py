@@ -5,14 +5,12 @@ marker has changed nothing, and its retry overwrites the same folder. One job wr
 a time.
 """
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.sql import Schema, ddl, named, quote
 from lakeferry.operators.skew import spread_join
-from lakeferry.sources.filesystem import list_names, publish_text, read_text
 from lakeferry.sources.frames import from_records
+from lakeferry.sources.markers import Markers
 from lakeferry.sources.scratch import write_measured
 
 
@@ -27,39 +25,28 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-
-    def _markers(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/_markers")
+        self._markers = Markers(spark, path)
 
     def batches(self, with_history: bool = False) -> list[int]:
         """The last replacement and all batches appended since, or only those with a history."""
-        live = []
-        for marker in self._markers():
-            number, *flags = marker.split(".")
-            if "replace" in flags:
-                live.clear()
-            if "history" in flags or not with_history:
-                live.append(int(number))
-        return live
+        return self._markers.last().get("with_history" if with_history else "batches", [])
 
     def next_batch(self) -> int:
         """The number under which the next rows are written."""
-        return max(self.batches(), default=-1) + 1
-
-    def _all_progress(self) -> dict[str, int]:
-        markers = self._markers()
-        if not markers:
-            return {}
-        return json.loads(read_text(self.spark, f"{self.path}/_markers/{markers[-1]}"))
+        return self._markers.count()
 
     def progress(self, name: str) -> int:
         """The last number that a write gave under this name, or -1."""
-        return self._all_progress().get(name, -1)
+        return self._markers.last().get("progress", {}).get(name, -1)
 
     def folder(self, batch: int) -> str:
         """Where one batch's files are."""
         return f"{self.path}/batch_id={batch}"
 
+    def retired_folders(self) -> list[str]:
+        """The folders of replaced batches, for a retention job to remove once readers are done."""
+        return [self.folder(batch) for batch in range(min(self.batches(), default=0))]
+
     def stage(self, rows: DataFrame, batch: int, **measures: str) -> dict:
         """Write a batch that readers can't see yet, and return aggregates to judge it by."""
         columns = [f"CAST({quote(n)} AS {kind}) AS {quote(n)}" for n, kind in self.schema.items()]
@@ -69,10 +56,14 @@ class BatchTable:
         self, batch: int, *, replace: bool = False, has_history: bool = False, **progress: int
     ) -> None:
         """Make a staged batch visible, beside the earlier ones or in their place."""
-        marker = f"{self.path}/_markers/{batch:012d}.{'replace' if replace else 'append'}"
-        if has_history:
-            marker += ".history"
-        publish_text(self.spark, marker, json.dumps(self._all_progress() | progress))
+        last = self._markers.last()
+        kept = {} if replace else last
+        description = {
+            "batches": [*kept.get("batches", []), batch],
+            "with_history": kept.get("with_history", []) + ([batch] if has_history else []),
+            "progress": last.get("progress", {}) | progress,
+        }
+        self._markers.add(batch, description)
 
     def append(self, rows: DataFrame, **progress: int) -> None:
         """Add rows, unless the table has already come that far."""

@@ -1,5 +1,9 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files match a glob pattern; their names are not fetched."""
+    filesystem, path = _resolve(spark, pattern)
+    return len(filesystem.globStatus(path))
+
+
 def read_text(spark: SparkSession, uri: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = _resolve(spark, uri)
@@ -59,10 +69,20 @@ def create_folder(spark: SparkSession, uri: str) -> None:
     filesystem.mkdirs(path)
 
 
-def create_temporary_folder(spark: SparkSession, uri: str) -> None:
-    """Create a new folder that is removed again when this application ends."""
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name, which is removed again when this application ends."""
+    uri = f"{parent}/lakeferry-{uuid.uuid4().hex}"
     filesystem, path = _resolve(spark, uri)
-    if filesystem.exists(path):
-        raise FileExistsError(uri)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    return uri
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Like ``create_temporary_folder``, but the folder lasts only as long as the context."""
+    uri = create_temporary_folder(spark, parent)
+    yield uri
+    filesystem, path = _resolve(spark, uri)
+    filesystem.delete(path, True)
+    filesystem.cancelDeleteOnExit(path)

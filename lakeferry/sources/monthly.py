@@ -1,109 +1,109 @@
-"""A Parquet table with one folder per month, which is corrected a few months at a time."""
+"""A table partitioned by month, which is corrected a few months at a time.
+
+New content for some months is written to ``batch_id=N/<month>``, and one marker then switches
+those months over. No folder in use is ever overwritten, so the content may be derived from the
+table itself, and a job that stops has changed nothing.
+"""
 
-import json
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.sql import Schema, ddl, named
-from lakeferry.operators.skew import spread_join
+from lakeferry.operators.skew import is_small, spread_join
 from lakeferry.session import concurrently
-from lakeferry.sources.filesystem import exists, list_names, publish_text, read_text
+from lakeferry.sources.external import create_external_table, set_partitions
+from lakeferry.sources.filesystem import list_names
+from lakeferry.sources.frames import from_records
+from lakeferry.sources.markers import Markers
 from lakeferry.sources.scratch import materialize_measured
 
 
 class MonthlyTable:
-    """An ordinary partitioned table that any Parquet reader can open.
-
-    The calendar bounds the number of months, so lists of them are always small.
+    """A catalog table with one partition per month. The calendar bounds every list of months.
 
     Attributes:
         column: the partition column.
         month: SQL that gives a row's value for it, never null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, column: str, month: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, name: str, column: str, month: str
+    ):
+        self.spark, self.path, self.schema, self.name = spark, path, schema, name
         self.column, self.month = column, month
-        self._staged_rows = f"{path}_staged/rows"
-        self._staged_log = f"{path}_staged/log"
+        self._markers = Markers(spark, path)
+        self._partitioning = {"batch_id": "bigint", column: "string"}
+        create_external_table(spark, name, path, schema, self._partitioning)
+        set_partitions(spark, name, self.folders().values())
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema, *named(**{self.column: self.month}))
+    def folders(self) -> dict[str, str]:
+        """The folder, under the table's path, that holds each month now."""
+        return self._markers.last()
 
-    def _in_months(self, rows: DataFrame, months: Collection[str]) -> DataFrame:
-        return rows.where(F.col(self.column).isin(list(months)))
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather small months into few files, and split large ones over many tasks."""
-        return rows.hint("rebalance", self.column)
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl({**self.schema, self.column: "string"})).parquet(path)
-
-    def create(self, rows: DataFrame) -> None:
-        """Store rows as the whole table."""
-        self._finish_staged()
-        writer = self._balanced(self._with_month(rows)).write.partitionBy(self.column)
-        writer.mode("overwrite").parquet(self.path)
+    def retired_folders(self) -> list[str]:
+        """The folders of replaced months, for a retention job to remove once readers are done."""
+        batches, current = range(self._markers.count()), set(self.folders().values())
+        written = (folder for batch in batches for folder in self._written(batch).values())
+        return [f"{self.path}/{folder}" for folder in written if folder not in current]
 
     def read(self) -> DataFrame:
-        """All rows with their month, once any rewrite that was stopped has been completed."""
-        self._finish_staged()
-        return self._scan(self.path)
+        """All rows with their month, as of now; later writes don't change the result."""
+        schema = {**self.schema, **self._partitioning}
+        paths = [f"{self.path}/{folder}" for folder in self.folders().values()]
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+        rows = reader.parquet(*paths) if paths else from_records(self.spark, [], schema)
+        return rows.drop("batch_id")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store rows as the whole table."""
+        self._switch(self._balanced(self._with_month(rows)), self.folders())
 
     def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Give the months the rows that belong to them, or none; other months aren't touched.
-
-        The rows must come from outside this table. A call that stopped can then be repeated.
-        """
-        self._finish_staged()
-        if months:
-            self._overwrite(self._balanced(self._in_months(self._with_month(rows), months)), months)
-
-    def _overwrite(self, rows: DataFrame, months: Collection[str]) -> None:
-        written = Observation()
-        writer = rows.observe(written, *named(months=f"collect_set({self.column})")).write
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.column)
-        writer.mode("overwrite").parquet(self.path)
-        # A dynamic overwrite passes over the months that it has no rows for.
-        for month in set(months) - set(written.get["months"]):
-            folder = f"{self.path}/{self.column}={month}"
-            if exists(self.spark, folder):
-                rows.drop(self.column).limit(0).write.mode("overwrite").parquet(folder)
+        """Give the months the rows that belong to them, or none; other months aren't touched."""
+        self._switch(self._balanced(self._in_months(self._with_month(rows), months)), months)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Swap all rows of the given distinct keys for ``rows``; return the keys that had rows.
 
-        Only months that lose or gain a row are rewritten. Their new content depends on the old,
-        so it is written aside in full before any month is overwritten.
+        Only the months that lose or gain a row are rewritten.
         """
-        current, months = self.read(), f"collect_set({self.column})"
-        stored = spread_join(current.select(*keys.columns, self.column), keys, keys.columns, "left_semi")
+        current, key, months = self.read(), keys.columns, f"collect_set({self.column})"
+        stored = spread_join(current.select(*key, self.column), keys, key, "left_semi").distinct()
         (stored, losing), (rows, gaining) = concurrently(
             self.spark,
             [
-                lambda: materialize_measured(stored.distinct(), "stored-keys", months=months),
+                lambda: materialize_measured(stored, "stored-keys", months=months),
                 lambda: materialize_measured(self._with_month(rows), "new-rows", months=months),
             ],
         )
-        touched = sorted({*losing["months"], *gaining["months"]})
-        if touched:
-            kept = spread_join(self._in_months(current, touched), keys, keys.columns, "left_anti")
-            writer = self._balanced(kept.unionByName(rows)).write.partitionBy(self.column)
-            writer.mode("overwrite").parquet(self._staged_rows)
-            self._log("staged", touched)
-            self._finish_staged()
-        return stored.select(*keys.columns).distinct()
-
-    def _log(self, event: str, months: list[str]) -> None:
-        number = len(list_names(self.spark, self._staged_log))
-        publish_text(self.spark, f"{self._staged_log}/{number:012d}.{event}", json.dumps(months))
-
-    def _finish_staged(self) -> None:
-        events = list_names(self.spark, self._staged_log)
-        if events and events[-1].endswith(".staged"):
-            months = json.loads(read_text(self.spark, f"{self._staged_log}/{events[-1]}"))
-            self._overwrite(self._scan(self._staged_rows), months)
-            self._log("applied", months)
+        touched = {*losing["months"], *gaining["months"]}
+        kept = spread_join(self._in_months(current, touched), keys, key, "left_anti")
+        # When the keys are broadcast, the rows that stay are still grouped by month.
+        kept = kept if is_small(keys) else self._balanced(kept)
+        self._switch(kept.unionByName(self._balanced(rows)), touched)
+        return stored.select(*key).distinct()
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema, *named(**{self.column: self.month}))
+
+    def _in_months(self, rows: DataFrame, months: Collection[str]) -> DataFrame:
+        return rows.where(F.col(self.column).isin(sorted(months)))
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gather small months into few files, and split large ones over many tasks."""
+        return rows.hint("rebalance", self.column)
+
+    def _written(self, batch: int) -> dict[str, str]:
+        names = list_names(self.spark, f"{self.path}/batch_id={batch}")
+        return {name.removeprefix(f"{self.column}="): f"batch_id={batch}/{name}" for name in names}
+
+    def _switch(self, rows: DataFrame, replaced: Collection[str]) -> None:
+        batch = self._markers.count()
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(self.column).parquet(f"{self.path}/batch_id={batch}")
+        folders = {month: at for month, at in self.folders().items() if month not in replaced}
+        folders |= self._written(batch)
+        self._markers.add(batch, folders)
+        set_partitions(self.spark, self.name, folders.values())

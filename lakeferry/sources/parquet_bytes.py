@@ -55,7 +55,9 @@ def _convert(values: pa.Array, target: pa.DataType) -> pa.Array:
         return values.cast(target)
     if found == "string" or pa.types.is_decimal(values.type):
         values = values.cast(pa.string())
-        if found == "string" and not pc.all(pc.match_substring_regex(values, _PLAIN_DECIMAL)).as_py():
+        if found == "string" and not pc.all(
+            pc.match_substring_regex(values, _PLAIN_DECIMAL)
+        ).as_py():
             raise pa.ArrowInvalid("Text that is no plain decimal")
         if wanted == "integer":
             values = values.cast(pa.decimal128(38, 0))
@@ -201,4 +203,6 @@ def read_footers(files: DataFrame) -> DataFrame:
     tail = f"substr(content, int(greatest(length(content) - {footer_length} - 7, 1))) AS content"
     others = [name for name in files.columns if name != "content"]
     added = "declared_rows bigint, columns array<struct<column_name string, type_family string>>"
-    return files.selectExpr(*others, tail).mapInArrow(_describe, f"{_other_columns(files)}, {added}")
+    return files.selectExpr(*others, tail).mapInArrow(
+        _describe, f"{_other_columns(files)}, {added}"
+    )

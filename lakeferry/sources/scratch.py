@@ -3,13 +3,17 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from lakeferry.functions.sql import named
-from lakeferry.sources.filesystem import create_temporary_folder
+from lakeferry.sources.filesystem import create_temporary_folder, temporary_folder
 
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _lock = threading.Lock()
 
 
@@ -23,15 +27,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     with _lock:
-        if shared not in _own_folders:
-            own = f"{shared}/lakeferry-{uuid.uuid4().hex}"
-            create_temporary_folder(spark, own)
-            _own_folders[shared] = own
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+        if shared not in _application_folders:
+            _application_folders[shared] = create_temporary_folder(spark, shared)
+        return _application_folders[shared]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that every executor can reach and that lasts until the application ends."""
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give up the scratch space taken inside the context at its end, for jobs that run on."""
+    with temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def write_measured(rows: DataFrame, path: str, **measures: str) -> dict:

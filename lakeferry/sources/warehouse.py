@@ -1,13 +1,14 @@
 """The warehouse: one catalog database per layer, holding typed Parquet tables."""
 
+import threading
 import uuid
-from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from lakeferry.functions.sql import Schema, ddl, literal, quote
+from lakeferry.functions.sql import Schema, literal, quote
 from lakeferry.sources.batches import BatchTable
-from lakeferry.sources.filesystem import create_folder
+from lakeferry.sources.external import create_external_table, set_partitions
+from lakeferry.sources.monthly import MonthlyTable
 from lakeferry.sources.scratch import scratch_folder
 
 
@@ -17,40 +18,30 @@ class CatalogTable(BatchTable):
     def __init__(self, spark: SparkSession, path: str, schema: Schema, name: str):
         super().__init__(spark, path, schema)
         self.name = name
-
-    def register(self) -> None:
-        """Create the catalog entry if it is absent, and bring its partitions up to date."""
-        create_folder(self.spark, self.path)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.schema)}, batch_id bigint) "
-            f"USING parquet PARTITIONED BY (batch_id) LOCATION {literal(self.path)}"
-        )
-        if self.batches():
-            self._sync_partitions()
+        create_external_table(spark, name, path, schema, {"batch_id": "bigint"})
+        self._show_batches()
 
     def publish(self, batch: int, **how) -> None:
         super().publish(batch, **how)
-        self._sync_partitions()
+        self._show_batches()
 
-    def _sync_partitions(self) -> None:
-        wanted = {f"batch_id={batch}" for batch in self.batches()}
-        present = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        # The table is external, so dropping a partition leaves its files where they are.
-        for action, partitions in (("DROP", present - wanted), ("ADD", wanted - present)):
-            if partitions:
-                separator = ", " if action == "DROP" else " "
-                clauses = separator.join(f"PARTITION ({partition})" for partition in partitions)
-                self.spark.sql(f"ALTER TABLE {self.name} {action} {clauses}")
+    def _show_batches(self) -> None:
+        if batches := self.batches():
+            set_partitions(self.spark, self.name, (f"batch_id={batch}" for batch in batches))
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """Layers stored under ``root`` and known to the catalog as ``<prefix><layer>.<table>``."""
+    """Layers stored under ``root`` and known to the catalog as ``<prefix><layer>.<table>``.
+
+    The folders are the truth. Opening a table creates it if it is absent and tells the catalog
+    about it, so a lasting metastore is welcome but not needed.
+    """
 
-    spark: SparkSession
-    root: str
-    prefix: str = ""
-    _opened: dict[str, CatalogTable] = field(default_factory=dict, init=False, repr=False)
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        self.spark, self.root, self.prefix = spark, root, prefix
+        self._layers: set[str] = set()
+        self._tables: dict[tuple[str, str], CatalogTable] = {}
+        self._lock = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -62,13 +53,25 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     def table(self, layer: str, table: str, schema: Schema) -> CatalogTable:
-        """Open a table, creating it and its layer's database if they are absent."""
+        """Open a table that is written in batches."""
+        if (layer, table) not in self._tables:
+            name, folder = self._qualify(layer, table), self.folder(layer, table)
+            self._tables[layer, table] = CatalogTable(self.spark, folder, schema, name)
+        return self._tables[layer, table]
+
+    def monthly_table(
+        self, layer: str, table: str, schema: Schema, column: str, month: str
+    ) -> MonthlyTable:
+        """Open a table that is partitioned by the SQL expression ``month``."""
+        name, folder = self._qualify(layer, table), self.folder(layer, table)
+        return MonthlyTable(self.spark, folder, schema, name, column, month)
+
+    def _qualify(self, layer: str, table: str) -> str:
+        """A table's full name, in a database that exists."""
         database = quote(self.prefix + layer)
-        name = f"{database}.{quote(table)}"
-        if name not in self._opened:
-            location = literal(f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-            opened = CatalogTable(self.spark, self.folder(layer, table), schema, name)
-            opened.register()
-            self._opened[name] = opened
-        return self._opened[name]
+        with self._lock:
+            if layer not in self._layers:
+                location = literal(f"{self.root}/{layer}")
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+                self._layers.add(layer)
+        return f"{database}.{quote(table)}"

@@ -9,6 +9,7 @@ from lakeferry.functions.sql import Schema, ddl
 from lakeferry.sources import schemas
 from lakeferry.sources.batches import BatchTable, KeyedTable
 from lakeferry.sources.exports import export_path
+from lakeferry.sources.scratch import scratch_scope
 from lakeferry.sources.warehouse import Warehouse
 
 # A backlog is worked off in steps of this size, so a restart repeats a bounded amount of work.
@@ -52,7 +53,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self._folder("checkpoint"))
-            .foreachBatch(self.write)
+            .foreachBatch(self._write_in_scope)
             .trigger(**trigger)
             .start()
         )
@@ -61,6 +62,10 @@ class StreamJob(ABC):
         """Process everything that has arrived, then return."""
         self.start(stream).awaitTermination()
 
+    def _write_in_scope(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.warehouse.spark):
+            self.write(batch, batch_id)
+
     def _folder(self, part: str) -> str:
         return self.warehouse.folder("streams", f"{self.name}/{part}")
 

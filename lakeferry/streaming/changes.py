@@ -100,7 +100,9 @@ class EnrichNewBookings(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         inserts, now = _first_deliveries(self.inserts, batch, batch_id), datetime.now(UTC)
         clean = routing.clean_rows(inserts, BOOKINGS, *_CHANGE)
-        gaps = {"no_clean_customer": "customer_email IS NULL", "no_clean_hotel": "hotel_city IS NULL"}
+        gaps = {
+            "no_clean_customer": "customer_email IS NULL", "no_clean_hotel": "hotel_city IS NULL"
+        }
         joined = join_dimensions(clean, self.customers, self.hotels, "left").select(
             "*", *named(error_reason=first_label(gaps), error_timestamp=literal(now))
         )
@@ -115,7 +117,9 @@ class EnrichNewBookings(StreamJob):
         concurrently(
             self.warehouse.spark,
             [
-                lambda: self.enriched.append(joined.where("error_reason IS NULL"), stream_batch=batch_id),
+                lambda: self.enriched.append(
+                    joined.where("error_reason IS NULL"), stream_batch=batch_id
+                ),
                 lambda: self.set_aside.append(set_aside, stream_batch=batch_id),
             ],
         )
@@ -161,7 +165,10 @@ class ErrorRateGate(StreamJob):
             _first_deliveries(self.counted, batch, batch_id)
             .groupBy(F.window("changed_at", self.length, self.slide))
             .agg(*named(**counts))
-            .select(*named(window_start="window.start", window_end="window.end", touched="true"), *counts)
+            .select(
+                *named(window_start="window.start", window_end="window.end", touched="true"),
+                *counts,
+            )
         )
         revised = (
             added.unionByName(self.verdicts.read(), allowMissingColumns=True)
@@ -218,7 +225,9 @@ class PendingTimeouts(StreamJob):
 
     def _outcomes(self, signals: DataFrame, overdue: str) -> DataFrame:
         pending = earliest(signals.where("signal = 'PENDING'"), ["booking_id"], CHANGE_ORDER)
-        pending = pending.select("booking_id", *named(pending_at="changed_at", pending_id="change_id"))
+        pending = pending.select(
+            "booking_id", *named(pending_at="changed_at", pending_id="change_id")
+        )
         in_time = (
             "(changed_at > pending_at OR changed_at = pending_at AND change_id > pending_id) "
             f"AND {micros_between('pending_at', 'changed_at')} <= {self.timeout_micros}"

@@ -55,7 +55,9 @@ def _landings(folder: str) -> list[Landing]:
     for landing in landings:
         try:
             landing.footer = pq.ParquetFile(pa.BufferReader(landing.content))
-            records = [{k.lower(): v for k, v in r.items()} for r in landing.footer.read().to_pylist()]
+            records = [
+                {k.lower(): v for k, v in r.items()} for r in landing.footer.read().to_pylist()
+            ]
             landing.rows = [tuple(_converted(r.get(c), c) for c in COLUMNS) for r in records]
         except (pa.ArrowException, OSError):
             landing.problem = "unreadable"
@@ -145,7 +147,9 @@ def gate_columns(result, folder):
 
 def schema_drift(result, folder):
     def family(kind: str) -> str:
-        return "integer" if "int" in kind else {"double": "float", "string": "string"}.get(kind, "other")
+        return "integer" if "int" in kind else {
+            "double": "float", "string": "string"
+        }.get(kind, "other")
 
     sightings = defaultdict(list)
     for file in _landings(folder):
@@ -181,7 +185,9 @@ def approx_distinct_profile(result, folder):
     for row in result.to_pylist():
         for side, table in (("source", "bookings"), ("target", "bookings_mirror")):
             name = row["column_name"]
-            [(values, distinct)] = _rows(folder, f"SELECT count({name}), count(DISTINCT {name}) FROM {table}")
+            [(values, distinct)] = _rows(
+                folder, f"SELECT count({name}), count(DISTINCT {name}) FROM {table}"
+            )
             assert row[f"{side}_values"] == values
             assert _is_close_count(row[f"{side}_distinct"], distinct)
 
@@ -197,7 +203,9 @@ def approx_price_quantiles(result, folder):
         assert percents == (1, 25, 50, 75, 99) and set(counts) == {len(prices)}
         assert list(values) == sorted(values) and set(values) <= set(prices)
         for percent, value in zip(percents, values):
-            assert np.mean(prices < value) - 0.005 <= percent / 100 <= np.mean(prices <= value) + 0.005
+            assert np.mean(prices < value) - 0.005 <= percent / 100 <= np.mean(
+                prices <= value
+            ) + 0.005
 
 
 def approx_guest_counts(result, folder):
@@ -294,7 +302,9 @@ def forecast_arrivals(result, folder):
         counts = [arrivals[city, day] for day in days]
         if any(counts[:730]):
             fitted = design @ np.linalg.lstsq(design[:730], counts[:730])[0]
-            expected += [(city, days[t], max(float(fitted[t]), 0.0), counts[t]) for t in range(730, 758)]
+            expected += [
+                (city, days[t], max(float(fitted[t]), 0.0), counts[t]) for t in range(730, 758)
+            ]
     assert_same_rows(result, expected)
 
 
@@ -338,7 +348,9 @@ def segment_customers(result, folder):
     assert_same_rows(result.drop_columns("segment"), _rows(folder, habits))
     segments = result["segment"].to_numpy()
     assert set(segments) <= set(range(5))
-    points = np.column_stack([np.log(result["stays"]), np.log(result["mean_nights"]), result["recency_days"]])
+    points = np.column_stack(
+        [np.log(result["stays"]), np.log(result["mean_nights"]), result["recency_days"]]
+    )
     if len(np.unique(points, axis=0)) >= 100:
         assert set(segments) == set(range(5))
         points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -28,7 +28,9 @@ FAR_DATES = ["00010101", "15821010", "19000101", "20240229", "99991231"]
 def damaged_parquet(table: pa.Table) -> bytes:
     """A file whose footer and first half are sound and whose second half is not."""
     content = bytearray(parquet_bytes(table, row_group_size=max(table.num_rows // 2, 1)))
-    last = pq.read_metadata(pa.BufferReader(bytes(content))).row_group(1).column(table.num_columns - 1)
+    last = pq.read_metadata(
+        pa.BufferReader(bytes(content))
+    ).row_group(1).column(table.num_columns - 1)
     start = last.dictionary_page_offset or last.data_page_offset
     content[start : start + 12] = b"\xff" * 12
     return bytes(content)
@@ -55,7 +57,13 @@ class OddRows:
         pick = self.random.choice
         return (
             self.mostly(self.random.randint(1, 30), None, 2**62, 2**62 + 1),
-            self.mostly(pick(["Sol", "Sal", "Salt", "Mar Sol"]) + pick([" Inn", " inn", "Inn"]), None, "", "é😀", "e"),
+            self.mostly(
+                pick(["Sol", "Sal", "Salt", "Mar Sol"]) + pick([" Inn", " inn", "Inn"]),
+                None,
+                "",
+                "é😀",
+                "e",
+            ),
             self.mostly(pick(["Aville", "Aville", "Btown"]), None, "", " aville ", "ÅBY"),
             self.mostly(self.random.randint(1, 4), None, 2**31 - 1, 2**31, -(2**31) - 1),
             self.mostly(self.random.randint(1, 5), None, 0, 0, 6, -1),
@@ -65,8 +73,16 @@ class OddRows:
         signup = date(2022, 11, 1) + timedelta(30 * self.random.randrange(5))
         return (
             self.mostly(self.random.randint(1, 120), None, -5, 2**62),
-            self.mostly(f"Guest {self.random.randrange(150)}", None, " ", " GUEST 1 ", "Émile", "éMILE"),
-            self.mostly(f"g{self.random.randrange(400)}@example.com", None, "", "x@desk.INVALID", " G1@example.com"),
+            self.mostly(
+                f"Guest {self.random.randrange(150)}", None, " ", " GUEST 1 ", "Émile", "éMILE"
+            ),
+            self.mostly(
+                f"g{self.random.randrange(400)}@example.com",
+                None,
+                "",
+                "x@desk.INVALID",
+                " G1@example.com",
+            ),
             self.mostly(signup.strftime("%Y%m%d"), *BAD_DATES, *FAR_DATES),
         )
 
@@ -82,7 +98,9 @@ class OddRows:
             self.mostly(check_in.strftime("%Y%m%d"), *BAD_DATES, *FAR_DATES),
             self.mostly(check_out.strftime("%Y%m%d"), None, "20230230", "99991231"),
             self.mostly(price, None, None, None, 0.0, -10.5, price * 100, price / 100),
-            self.mostly(self.random.choice(["USD", "EUR", "EUR", "JPY"]), None, "", " eur ", "usd", "XTS"),
+            self.mostly(
+                self.random.choice(["USD", "EUR", "EUR", "JPY"]), None, "", " eur ", "usd", "XTS"
+            ),
             self.mostly(self.random.choice([1, 1, 1, 2, 3]), None, 4, 4, 0, 9),
         )
 
@@ -100,7 +118,9 @@ class OddRows:
         variants = [
             table,
             table.rename_columns([name.upper() for name in table.column_names]),
-            table.select(table.column_names[::-1]).append_column("note", pa.array([True] * len(table))),
+            table.select(table.column_names[::-1]).append_column(
+                "note", pa.array([True] * len(table))
+            ),
             table.drop_columns(["price", "hotel_id"]),
             table.set_column(7, "booking_status", table["booking_status"].cast(pa.int16())),
             table.set_column(5, "price", pa.array(prices, pa.string())),
@@ -119,9 +139,14 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rows = OddRows(seed)
     pick, mostly = rows.random.choice, rows.mostly
     bookings = rows.repeated([rows.booking() for _ in range(700)])
-    bookings += [(1000 + n, 2, 2, "20230105", "20230106", p, "GBP", 1) for n, p in enumerate([math.nan, math.inf])]
+    bookings += [
+        (1000 + n, 2, 2, "20230105", "20230106", p, "GBP", 1)
+        for n, p in enumerate([math.nan, math.inf])
+    ]
     mirror = [
-        mostly(row, (*row[:5], None, *row[6:]), (*row[:6], "", 1), (row[0], 3, *row[2:])) if (row[3] or "") < "202312" else row
+        mostly(
+            row, (*row[:5], None, *row[6:]), (*row[:6], "", 1), (row[0], 3, *row[2:])
+        ) if (row[3] or "") < "202312" else row
         for row in bookings
         if not (row[3] or "").startswith("202302")
     ]
@@ -132,26 +157,56 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     steps = []
     for attempt_id in range(150):
         start = rows.instant(2)
-        end = mostly(start + timedelta(seconds=pick([1, 2.5, 60, 61])), None, start, start - timedelta(1))
+        end = mostly(
+            start + timedelta(seconds=pick([1, 2.5, 60, 61])), None, start, start - timedelta(1)
+        )
         outcome = mostly("success", None, "failed", "FAILED")
-        steps.append((attempt_id, pick(range(55, 70)), pick(["load", "Load"]), mostly(1, 2), start, end, outcome))
+        steps.append(
+            (
+                attempt_id,
+                pick(range(55, 70)),
+                pick(["load", "Load"]),
+                mostly(1, 2),
+                start,
+                end,
+                outcome,
+            )
+        )
     shipped = datetime(1995, 1, 1)
     return {
         "hotels": rows.repeated([rows.hotel() for _ in range(42)]),
-        "customers": rows.repeated([rows.customer() for _ in range(160)]) + [(1, "Agency", "a@example.com", "20220101")],
+        "customers": rows.repeated([rows.customer() for _ in range(160)]) + [
+            (1, "Agency", "a@example.com", "20220101")
+        ],
         "bookings": bookings,
         "bookings_mirror": mirror,
         "booking_changes": rows.repeated([rows.change(change_id) for change_id in range(300)]),
         "hotel_snapshots": rows.repeated(
-            [(*mostly(hotel, rows.hotel(), (*hotel[:4], 2)), day) for day in snapshot_days for hotel in steady]
+            [
+                (*mostly(hotel, rows.hotel(), (*hotel[:4], 2)), day)
+                for day in snapshot_days
+                for hotel in steady
+            ]
         ),
         "booking_files": [
-            (file_id, pick(range(30)), f"in/{pick('aAb')}.parquet", rows.instant(30), pick(contents))
+            (
+                file_id,
+                pick(range(30)),
+                f"in/{pick('aAb')}.parquet",
+                rows.instant(30),
+                pick(contents),
+            )
             for file_id in range(90)
         ],
         "run_counts": [
             (
-                *(count_id, pick(range(60)), mostly(1, 2), rows.instant(8), pick(["hotels", "Hotels"])),
+                *(
+                    count_id,
+                    pick(range(60)),
+                    mostly(1, 2),
+                    rows.instant(8),
+                    pick(["hotels", "Hotels"]),
+                ),
                 mostly(100, None, 0, 49, 50, 150, 151, -100),
                 mostly(pick([90, 95, 100]), None, 0, 89, 101),
                 mostly(pick([0, 10]), None, 11),
@@ -161,12 +216,32 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "run_steps": rows.repeated(steps),
         "countries": [(1, "AAA", "Aland"), (2, None, "Beland"), (2**31, "BIG", "Bigland")],
         "fx_rates": [
-            (rate_id, date(2022, 12, 24) + timedelta(pick(range(50))), pick(["EUR", "JPY", "eur"]), mostly(1 + rate_id / 100, None, 0.0, -1.0, math.nan, math.inf))
+            (
+                rate_id,
+                date(2022, 12, 24) + timedelta(pick(range(50))),
+                pick(["EUR", "JPY", "eur"]),
+                mostly(1 + rate_id / 100, None, 0.0, -1.0, math.nan, math.inf),
+            )
             for rate_id in range(90)
         ],
-        "orders": [(n, 1, mostly(pick("OFP"), None, "p"), mostly(9.5, None), shipped, "LOW") for n in range(120)],
+        "orders": [
+            (n, 1, mostly(pick("OFP"), None, "p"), mostly(9.5, None), shipped, "LOW")
+            for n in range(120)
+        ],
         "lineitem": [
-            (n // 2, 1, 1, 1, 1.0, mostly(9.5, None), 0.0, mostly(0.1, 0.0, None), mostly(pick("ANR"), None), "O", shipped)
+            (
+                n // 2,
+                1,
+                1,
+                1,
+                1.0,
+                mostly(9.5, None),
+                0.0,
+                mostly(0.1, 0.0, None),
+                mostly(pick("ANR"), None),
+                "O",
+                shipped,
+            )
             for n in range(200)
         ],
     }

@@ -50,6 +50,11 @@ def files_under(folder: str) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
+def month_files(table) -> dict[str, dict[str, int]]:
+    """The files that hold each month of a monthly table."""
+    return {month: files_under(f"{table.path}/{at}") for month, at in table.folders().items()}
+
+
 class Stopped(Exception):
     """Stands for the job's process being killed."""
 
@@ -101,9 +106,15 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _layout(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, query: Callable, folder: str) -> None:
     result = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(folder, cross_check_sql(query))
-    result = result.drop_columns(UNSTATED_COLUMNS & {*result.column_names} - {*expected.column_names})
-    assert result.column_names == expected.column_names
+    result = result.drop_columns(
+        UNSTATED_COLUMNS & {*result.column_names} - {*expected.column_names}
+    )
+    assert _layout(result) == _layout(expected)
     assert_same_rows(result, expected)

@@ -19,8 +19,8 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
-    files_under,
     frame,
+    month_files,
     run_sql,
     stop_at,
     tuples,
@@ -37,22 +37,31 @@ def dimensions(spark, odd_folder):
     return [read_clean(spark, odd_folder, spec) for spec in (CUSTOMERS, HOTELS)]
 
 
+def changed_months(before, table):
+    after = month_files(table)
+    return {month for month in {*before, *after} if before.get(month) != after.get(month)}
+
+
 def test_a_merge_counts_its_ids_and_can_be_repeated(warehouse, odd, odd_folder):
     table = bookings_by_month(warehouse)
-    table.create(odd("bookings"))
+    table.replace(odd("bookings"))
     sql = "SELECT change_type = 'delete', (booking_id IN (SELECT booking_id FROM bookings)) IS TRUE FROM last_changes"
     ids = Counter(tuples(run_sql(odd_folder, with_layers(sql))))
     inserted, updated, deleted = ids[False, False], ids[False, True], ids[True, True]
     assert min(inserted, updated, deleted) > 0
 
-    assert changes.merge_changes(table, odd("booking_changes")) == changes.Merged(inserted, updated, deleted)
-    assert changes.merge_changes(table, odd("booking_changes")) == changes.Merged(0, inserted + updated, 0)
+    assert changes.merge_changes(
+        table, odd("booking_changes")
+    ) == changes.Merged(inserted, updated, deleted)
+    assert changes.merge_changes(
+        table, odd("booking_changes")
+    ) == changes.Merged(0, inserted + updated, 0)
     assert_matches_sql(table.read().drop(MONTH), queries.merge_booking_changes, odd_folder)
 
 
 def test_a_refresh_logs_rejected_changes_once(spark, warehouse, odd, odd_folder, dimensions):
     wide, errors = wide_by_month(warehouse), changes.rejected_changes(warehouse)
-    wide.create(enrich_exports(spark, odd_folder))
+    wide.replace(enrich_exports(spark, odd_folder))
     for _ in range(2):
         changes.refresh_wide_table(wide, errors, odd("booking_changes"), *dimensions)
     assert_matches_sql(wide.read().drop(MONTH), queries.refresh_enriched, odd_folder)
@@ -64,17 +73,18 @@ def test_a_refresh_logs_rejected_changes_once(spark, warehouse, odd, odd_folder,
 
 def test_a_backfill_leaves_other_months_files_alone(spark, warehouse, odd, odd_folder, dimensions):
     wide = wide_by_month(warehouse)
-    wide.create(enrich_exports(spark, odd_folder))
-    rows, others = tuples(wide.read().where(f"{MONTH} <> '2023-02'")), files_under(wide.path)
+    wide.replace(enrich_exports(spark, odd_folder))
+    rows, before = tuples(wide.read().where(f"{MONTH} <> '2023-02'")), month_files(wide)
     corrected = odd("bookings").where("check_in NOT LIKE '202302%'")
     for _ in range(2):
         repair.backfill_wide_table(wide, "2023-01", "2023-06", corrected, *dimensions)
     assert_same_rows(wide.read(), rows)
-    rewritten = {name.split("/")[0] for name in others.keys() ^ files_under(wide.path).keys()}
-    assert rewritten == {f"{MONTH}=2023-01", f"{MONTH}=2023-02"}
+    assert changed_months(before, wide) == {"2023-01", "2023-02"}
 
 
-@pytest.mark.parametrize("months", [("2023-02", "2023-01"), ("2023-1", "2023-02"), ("2023-01", "../x")])
+@pytest.mark.parametrize(
+    "months", [("2023-02", "2023-01"), ("2023-1", "2023-02"), ("2023-01", "../x")]
+)
 def test_a_backfill_needs_a_real_range(months):
     with pytest.raises(ValueError):
         repair.month_range(*months)
@@ -82,26 +92,31 @@ def test_a_backfill_needs_a_real_range(months):
 
 def test_a_repair_restores_the_source_and_then_keeps_every_month(warehouse, odd):
     table = bookings_by_month(warehouse)
-    table.create(odd("bookings_mirror"))
-    before = files_under(table.path)
-    actions = dict(repair.repair_months(table, odd("bookings")).select(MONTH, "repair_action").collect())
+    table.replace(odd("bookings_mirror"))
+    before = month_files(table)
+    actions = dict(
+        repair.repair_months(table, odd("bookings")).select(MONTH, "repair_action").collect()
+    )
     assert set(actions.values()) == {"kept", "added", "removed", "replaced"}
     assert_same_rows(table.read().drop(MONTH), odd("bookings"))
-    rewritten = {name.split("/")[0] for name in before.keys() ^ files_under(table.path).keys()}
-    assert rewritten == {f"{MONTH}={month}" for month, action in actions.items() if action != "kept"}
-    assert {row.repair_action for row in repair.repair_months(table, odd("bookings")).collect()} == {"kept"}
+    assert changed_months(before, table) == {month for month in actions if actions[month] != "kept"}
+    assert {
+        row.repair_action for row in repair.repair_months(table, odd("bookings")).collect()
+    } == {"kept"}
 
 
 def test_a_repair_that_has_no_effect_is_noticed(warehouse, odd, monkeypatch):
     table = bookings_by_month(warehouse)
-    table.create(odd("bookings_mirror"))
+    table.replace(odd("bookings_mirror"))
     monkeypatch.setattr(table, "replace_months", lambda rows, months: None)
     with pytest.raises(GateFailed, match="still differs"):
         repair.repair_months(table, odd("bookings"))
 
 
 def test_dedupe_accounts_for_every_row_despite_a_stop(spark, warehouse, odd_folder):
-    staging, clean = staging_table(BOOKINGS).open(warehouse), read_clean(spark, odd_folder, BOOKINGS)
+    staging, clean = staging_table(BOOKINGS).open(warehouse), read_clean(
+        spark, odd_folder, BOOKINGS
+    )
     staging.append(clean.union(clean))
     with stop_at(staging, "publish"), pytest.raises(Stopped):
         repair.dedupe_staging(warehouse, BOOKINGS)
@@ -110,20 +125,31 @@ def test_dedupe_accounts_for_every_row_despite_a_stop(spark, warehouse, odd_fold
     assert_matches_sql(staging.read(), queries.dedupe_staging_bookings, odd_folder)
     quarantined = repair.quarantine_table(warehouse, BOOKINGS).read().collect()
     assert {row.quarantine_reason for row in quarantined} == {"null_id", "conflicting_versions"}
-    assert sum(row.copies for row in quarantined) == 2 * clean.join(staging.read(), "booking_id", "anti").count()
+    assert sum(row.copies for row in quarantined) == 2 * clean.join(
+        staging.read(), "booking_id", "anti"
+    ).count()
 
 
 def test_a_replay_moves_each_recovered_row_once_despite_a_stop(spark, warehouse):
     recoverable = (1, "A", "a@example.com", "2023/01/31")
-    rows = [recoverable, recoverable, (2, "B", None, "2023-01-31"), (3, "C", "c@example.com", "30-02-2023")]
+    rows = [
+        recoverable,
+        recoverable,
+        (2, "B", None, "2023-01-31"),
+        (3, "C", "c@example.com", "30-02-2023"),
+    ]
     staging, errors = (define(CUSTOMERS).open(warehouse) for define in (staging_table, error_table))
-    rejected = routing.error_rows(frame(spark, CUSTOMERS.columns, rows), CUSTOMERS, datetime.now(UTC))
+    rejected = routing.error_rows(
+        frame(spark, CUSTOMERS.columns, rows), CUSTOMERS, datetime.now(UTC)
+    )
     errors.append(rejected)
     with stop_at(errors, "publish"), pytest.raises(Stopped):
         repair.replay_rejected_customers(warehouse)
     for _ in range(2):
         repair.replay_rejected_customers(warehouse)
-    assert tuples(staging.read().selectExpr("customer_id", "string(signup_date)")) == [(1, "2023-01-31")] * 2
+    assert tuples(
+        staging.read().selectExpr("customer_id", "string(signup_date)")
+    ) == [(1, "2023-01-31")] * 2
     assert tuples(errors.read().select("customer_id")) == [(2,), (2,), (3,)]
 
     errors.append(rejected)

@@ -32,10 +32,21 @@ def test_parse_date_refuses_every_other_layout(spark):
     assert set(evaluate(spark, dates.parse_date("x"), "string", [*BAD_DATES, "2023011T"])) == {None}
 
 
-def test_recover_date_reads_four_layouts_and_no_more(spark):
+def test_parse_date_takes_no_stray_character_in_any_place(spark):
+    characters = "01 T-+\n"
+    digit = f"substr({literal(characters)}, int(id DIV {{}} % {len(characters)}) + 1, 1)"
+    text = f"concat({', '.join(digit.format(len(characters) ** place) for place in range(8))})"
+    texts = spark.range(len(characters) ** 8).selectExpr(f"explode(array({text})) AS x")
+    accepted = [row.x for row in texts.where(f"{dates.parse_date('x')} IS NOT NULL").collect()]
+    assert all(text.isdigit() for text in accepted) and len(accepted) == 15 * 3 * 3
+
+
+def test_restyle_date_reads_four_layouts_and_no_more(spark):
     readable = ["20230131", "  20230131 ", "2023/01/31", "2023-01-31", " 31-01-2023"]
     unreadable = ["2023/01-31", "2023-1-31", "01-31-2023", "31/01/2023", "\t20230131", "30-02-2023"]
-    recovered = evaluate(spark, dates.recover_date("x"), "string", readable + unreadable)
+    recovered = evaluate(
+        spark, dates.parse_date(dates.restyle_date("x")), "string", readable + unreadable
+    )
     assert recovered == [date(2023, 1, 31)] * len(readable) + [None] * len(unreadable)
 
 
@@ -51,7 +62,17 @@ def test_utc_day_ignores_the_session_zone(cluster_like):
 
 @pytest.mark.parametrize(
     "value",
-    ["it's", "back\\slash", "two\nlines", "${env:HOME}", "%_", -0.1, math.inf, 2**62, date(1, 2, 3)],
+    [
+        "it's",
+        "back\\slash",
+        "two\nlines",
+        "${env:HOME}",
+        "%_",
+        -0.1,
+        math.inf,
+        2**62,
+        date(1, 2, 3),
+    ],
 )
 def test_literals_come_back_unchanged(spark, value):
     assert spark.sql(f"SELECT {literal(value)}").first()[0] == value
@@ -77,6 +98,15 @@ def test_is_positive_refuses_nan_and_infinity(spark):
 
 
 def test_row_hash_tells_where_values_and_nulls_are(spark):
-    rows = [(None, "a"), ("a", None), ("", "a"), ("a", ""), (None, None), ("", ""), ("ab", "c"), ("a", "bc")]
+    rows = [
+        (None, "a"),
+        ("a", None),
+        ("", "a"),
+        ("a", ""),
+        (None, None),
+        ("", ""),
+        ("ab", "c"),
+        ("a", "bc"),
+    ]
     hashed = frame(spark, {"p": "string", "q": "string"}, rows).selectExpr(values.row_hash("pq"))
     assert hashed.distinct().count() == len(rows)

@@ -58,7 +58,9 @@ def test_two_columns_for_one_name_are_refused(spark):
 def test_no_damage_to_a_file_fails_the_job(spark):
     sound = parquet_bytes(pa.table({"x": range(50), "y": ["text", None] * 25}))
     flipped = [sound[:at] + bytes([sound[at] ^ 0xA5]) + sound[at + 1 :] for at in range(len(sound))]
-    contents = [*flipped, *(sound[:end] for end in range(0, len(sound), 7)), b"\xff\xff\xff\xffPAR1"]
+    contents = [
+        *flipped, *(sound[:end] for end in range(0, len(sound), 7)), b"\xff\xff\xff\xffPAR1"
+    ]
     verdicts, rows = decode(spark, contents, {"x": "bigint", "y": "string"})
     assert len(verdicts) == len(contents) and len(rows) == sum(verdict[2] for verdict in verdicts)
     assert decoding.read_footers(frame(spark, FILES, enumerate(contents))).count() == len(contents)
@@ -72,7 +74,9 @@ def test_no_damage_to_a_file_fails_the_job(spark):
         (load.load_new_files, "file_id"),
     ],
 )
-def test_the_table_holds_exactly_what_the_result_calls_loaded(spark, warehouse, odd_folder, policy, unit):
+def test_the_table_holds_exactly_what_the_result_calls_loaded(
+    spark, warehouse, odd_folder, policy, unit
+):
     table, files = load.landed_bookings(warehouse), read_table(spark, odd_folder, "booking_files")
     with stop_at(table, "publish"), pytest.raises(Stopped):
         policy(table, files)
@@ -81,5 +85,7 @@ def test_the_table_holds_exactly_what_the_result_calls_loaded(spark, warehouse,
     result = policy(table, files)
     loaded = files.join(result.where("status = 'LOADED'"), unit, "semi").select(*FILES)
     schema = {name: kind for name, kind in table.schema.items() if name != "file_id"}
-    assert_same_rows(table.read(), decoding.file_rows(decoding.decode_files(loaded, schema), "file_id"))
+    assert_same_rows(
+        table.read(), decoding.file_rows(decoding.decode_files(loaded, schema), "file_id")
+    )
     assert 0 < table.count() == sum(row.rows_loaded for row in result.collect())

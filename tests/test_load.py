@@ -15,7 +15,9 @@ SOUND_ROWS = tuples(SOUND)
 
 BAD_FILES = {
     "junk": (b"not a data file", "unreadable"),
-    "damaged": (damaged_parquet(pa.table({"id": range(20_000), "price": [1.0] * 20_000})), "unreadable"),
+    "damaged": (
+        damaged_parquet(pa.table({"id": range(20_000), "price": [1.0] * 20_000})), "unreadable"
+    ),
     "comma": (pa.table({"id": [5, 6], "price": ["1.50", "1,50"]}), "bad_value"),
     "null": (pa.table({"id": [5, 6], "price": [1.0, None]}), "null_price"),
     "absent": (pa.table({"id": [5, 6]}), "null_price"),
@@ -42,7 +44,9 @@ def outcomes(result):
 
 def test_each_file_is_loaded_once_also_by_a_later_session(spark, warehouse, table, folder):
     assert load_folder(table, str(folder)).rows_loaded == 3
-    reopened = Warehouse(spark, warehouse.root, warehouse.prefix + "later_").table("raw", "prices", SCHEMA)
+    reopened = Warehouse(
+        spark, warehouse.root, warehouse.prefix + "later_"
+    ).table("raw", "prices", SCHEMA)
     again = load_folder(reopened, str(folder))
     assert (again.rows_loaded, outcomes(again)) == (0, {})
 
@@ -59,7 +63,10 @@ def test_new_content_under_an_old_name_is_loaded(table, folder):
 
 
 def test_columns_match_by_name_and_values_convert(table, folder):
-    write_file(folder / "a.parquet", pa.table({"note": ["x"], "PRICE": [3.0], "Id": pa.array([3], pa.int16())}))
+    write_file(
+        folder / "a.parquet",
+        pa.table({"note": ["x"], "PRICE": [3.0], "Id": pa.array([3], pa.int16())}),
+    )
     write_file(folder / "b.parquet", pa.table({"id": ["4"], "price": ["4.25"]}))
     write_file(folder / "c.parquet", pa.table({"price": [5.0]}))
     write_file(folder / "d.parquet", SOUND.slice(0, 0))

@@ -45,7 +45,9 @@ def exports(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def migrated(spark, exports, tmp_path_factory):
-    migration = Migration(exports, Lake(str(tmp_path_factory.mktemp("lake"))), Warehouse.scratch(spark))
+    migration = Migration(
+        exports, Lake(str(tmp_path_factory.mktemp("lake"))), Warehouse.scratch(spark)
+    )
     return migration, migration.run()
 
 
@@ -86,7 +88,9 @@ def test_a_run_leaves_gate_records_dashboard_data_and_a_readable_report(migrated
         ("QG3-error", "PASSED"): 3,
     }
     series = audit.run_history(migration.warehouse).read().where(this_run).collect()
-    assert Counter(row.series for row in series) == {"Source": 3, "Staging": 3, "Errors": 3, "Duration": 14}
+    assert Counter(row.series for row in series) == {
+        "Source": 3, "Staging": 3, "Errors": 3, "Duration": 14
+    }
     assert all(row.amount > 0 for row in series)
     reports = Path(migration.warehouse.folder("audit", "reports"))
     text = (reports / f"{journal.run_at:%Y-%m-%d_%H-%M-%S}.txt").read_text()
@@ -105,14 +109,19 @@ def test_a_failed_verdict_is_reported_and_monitoring_reads_the_runs_own_logs(mig
     ("customers", "status", "source_rows"),
     [(None, "MISSING", None), (b"", "EMPTY", 0), (0, "EMPTY", 0), (149, "TOO_FEW", 149)],
 )
-def test_the_first_failed_gate_stops_the_ingest(spark, lake, tmp_path, customers, status, source_rows):
+def test_the_first_failed_gate_stops_the_ingest(
+    spark, lake, tmp_path, customers, status, source_rows
+):
     source = tmp_path / "source"
     write_file(source / "hotels.parquet", pa.table({"hotel_id": range(40)}))
     write_file(source / "bookings.parquet", pa.table({"booking_id": range(400)}))
     if customers == b"":
         write_file(source / "customers" / "_SUCCESS", b"")
     elif customers is not None:
-        write_file(source / "customers" / "a.parquet", pa.table({"id": pa.array(range(customers), pa.int32())}))
+        write_file(
+            source / "customers" / "a.parquet",
+            pa.table({"id": pa.array(range(customers), pa.int32())}),
+        )
     write_file(Path(lake.raw.folder("customers")) / "earlier.parquet", pa.table({"id": [1]}))
     before = files_under(lake.raw.folder("customers"))
 
@@ -127,17 +136,27 @@ def test_the_first_failed_gate_stops_the_ingest(spark, lake, tmp_path, customers
 def test_a_transform_accounts_for_its_input_and_replaces_its_outputs(spark, lake):
     rows = [(1, "A", "Aville", 2**40, 3), (2, None, None, 1, 0), (3, "C", "Aville", 1, None)]
     write_file(Path(lake.raw.folder("hotels")) / "a.parquet", arrow_table(HOTELS.columns, rows[:1]))
-    write_file(Path(lake.raw.folder("hotels")) / "x" / "b.parquet", arrow_table(HOTELS.columns, rows[1:]))
+    write_file(
+        Path(lake.raw.folder("hotels")) / "x" / "b.parquet", arrow_table(HOTELS.columns, rows[1:])
+    )
     transform(spark, HOTELS, lake)
     result = transform(spark, HOTELS, lake)
-    assert result.null_counts == {"hotel_id": 0, "name": 1, "city": 1, "country_code": 0, "star_rating": 1}
-    assert (result.input_rows, result.clean_rows, result.error_rows, result.unrouted_rows) == (3, 1, 2, 1)
-    assert tuples(spark.read.parquet(lake.staging.folder("hotels"))) == [(1, "A", "Aville", None, 3)]
+    assert result.null_counts == {
+        "hotel_id": 0, "name": 1, "city": 1, "country_code": 0, "star_rating": 1
+    }
+    assert (
+        result.input_rows, result.clean_rows, result.error_rows, result.unrouted_rows
+    ) == (3, 1, 2, 1)
+    assert tuples(
+        spark.read.parquet(lake.staging.folder("hotels"))
+    ) == [(1, "A", "Aville", None, 3)]
     assert spark.read.parquet(lake.errors.folder("hotels")).count() == 2
 
 
 def test_a_transform_writes_nothing_if_columns_are_missing(spark, lake):
-    write_file(Path(lake.raw.folder("hotels")) / "a.parquet", pa.table({"hotel_id": [1], "City": ["A"]}))
+    write_file(
+        Path(lake.raw.folder("hotels")) / "a.parquet", pa.table({"hotel_id": [1], "City": ["A"]})
+    )
     with pytest.raises(MissingColumns, match="name, city, country_code, star_rating"):
         transform(spark, HOTELS, lake)
     assert not Path(lake.staging.url).exists()

@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, frame, tuples
 def skewed(cluster_like):
     """A third of the rows are copies of one row, and a sixth have no key."""
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 = 1 THEN NULL ELSE id % 500 END"
-    return cluster_like.range(0, 6000, 1, 24).selectExpr(f"{key} AS k", "if(id % 3 = 0, 0, id) AS v")
+    return cluster_like.range(0, 6000, 1, 24).selectExpr(
+        f"{key} AS k", "if(id % 3 = 0, 0, id) AS v"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -33,31 +35,47 @@ def test_spread_join_equals_a_plain_join(cluster_like, skewed, how):
 
 def test_spread_join_divides_copies_of_a_hot_row_among_tasks(cluster_like, skewed):
     joined = spread_join(skewed, cluster_like.range(500).toDF("k"), ["k"])
-    tasks = Counter(task for v, task in joined.selectExpr("v", "spark_partition_id()").collect() if v == 0)
+    tasks = Counter(
+        task for v, task in joined.selectExpr("v", "spark_partition_id()").collect() if v == 0
+    )
     assert len(tasks) > 1 and tasks.total() == 2000
 
 
 def test_running_totals_and_look_backs_cross_range_and_block_bounds(cluster_like, monkeypatch):
     monkeypatch.setattr(ordered, "LOOK_BACK_BLOCK_ROWS", 10)
-    rows = cluster_like.range(900).selectExpr("if(id % 4 > 0, NULL, id % 40) AS k", "id", "nullif(id * 7 % 11, 3) AS v")
+    rows = cluster_like.range(900).selectExpr(
+        "if(id % 4 > 0, NULL, id % 40) AS k", "id", "nullif(id * 7 % 11, 3) AS v"
+    )
     groups = ordered.OrderedGroups.of(rows, ["k"], ["id"])
     assert groups.rows.where("k IS NULL").select("_range").distinct().count() > 1
 
     over = "OVER (PARTITION BY k ORDER BY id"
     totals = groups.running("sum", s="v").running("max", m="s - id").rows
     plain = rows.selectExpr("*", f"sum(v) {over}) AS s", "sum(v) OVER (PARTITION BY k) AS s_total")
-    assert tuples(totals.select("id", "s", "s_total", "m")) == tuples(plain.selectExpr("id", "s", "s_total", f"max(s - id) {over})"))
+    assert tuples(totals.select("id", "s", "s_total", "m")) == tuples(
+        plain.selectExpr("id", "s", "s_total", f"max(s - id) {over})")
+    )
     recent = f"collect_list(v) {over} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"
     assert tuples(groups.look_back("v", 7, "recent")) == tuples(rows.selectExpr("*", recent))
 
 
 def test_quantiles_are_exact(cluster_like):
     draw = random.Random(3)
-    groups = {k: [float(draw.randrange(400)) for _ in range(size)] for k, size in enumerate([1, 2, 20, 21, 3000])}
-    rows = frame(cluster_like, {"k": "int", "v": "double"}, [(k, v) for k in groups for v in groups[k]])
+    groups = {
+        k: [float(draw.randrange(400)) for _ in range(size)]
+        for k, size in enumerate([1, 2, 20, 21, 3000])
+    }
+    rows = frame(
+        cluster_like, {"k": "int", "v": "double"}, [(k, v) for k in groups for v in groups[k]]
+    )
     cumulated = ordered.cumulate(rows.groupBy("k", "v").count(), ["k"], ["v"], "count")
-    result = cumulated.groupBy("k").agg(*named(median=ordered.median("v"), p95=ordered.percentile("v", 95)))
-    expected = [(k, statistics.median(vs), sorted(vs)[-(-len(vs) * 95 // 100) - 1]) for k, vs in groups.items()]
+    result = cumulated.groupBy("k").agg(
+        *named(median=ordered.median("v"), p95=ordered.percentile("v", 95))
+    )
+    expected = [
+        (k, statistics.median(vs), sorted(vs)[-(-len(vs) * 95 // 100) - 1])
+        for k, vs in groups.items()
+    ]
     assert tuples(result) == expected
 
 
@@ -73,7 +91,10 @@ def test_as_of_join_takes_the_latest_version_so_far(cluster_like, period_days):
     )
     assert_same_rows(
         joined,
-        [(k, day, max((s for v, s in versions if v == k and day and s <= day), default=None)) for k, day in rows],
+        [
+            (k, day, max((s for v, s in versions if v == k and day and s <= day), default=None))
+            for k, day in rows
+        ],
     )
 
 
@@ -81,21 +102,29 @@ def test_components_over_many_tasks_and_passes(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
     draw = random.Random(5)
     links = [(n, n + 1) for n in range(300)] + [(2**62, n) for n in range(1000, 1300)]
-    links += [(-draw.randrange(1, 500), -draw.randrange(1, 500)) for _ in range(250)] + [(5000, 5000)]
+    links += [
+        (-draw.randrange(1, 500), -draw.randrange(1, 500)) for _ in range(250)
+    ] + [(5000, 5000)]
     groups = {}
     for left, right in links:
         merged = groups.get(left, frozenset([left])) | groups.get(right, frozenset([right]))
         groups.update(dict.fromkeys(merged, merged))
 
-    labels = components.connected_components(frame(spark, {"left": "bigint", "right": "bigint"}, links * 2))
+    labels = components.connected_components(
+        frame(spark, {"left": "bigint", "right": "bigint"}, links * 2)
+    )
     found = labels.groupBy("component").agg(*named(nodes="collect_list(node)")).collect()
-    assert sorted(sorted(row.nodes) for row in found) == sorted(sorted(g) for g in set(groups.values()) if len(g) > 1)
+    assert sorted(sorted(row.nodes) for row in found) == sorted(
+        sorted(g) for g in set(groups.values()) if len(g) > 1
+    )
 
 
 def test_chains_of_any_depth_and_loops(spark):
     deep = [(n, n - 1) for n in range(1, 1501)]
     loop_with_tail = [(2000, 2002), *((n, n - 1) for n in range(2001, 2040))]
-    links = frame(spark, {"node": "bigint", "parent": "bigint"}, [*deep, *loop_with_tail, (3000, 3000)])
+    links = frame(
+        spark, {"node": "bigint", "parent": "bigint"}, [*deep, *loop_with_tail, (3000, 3000)]
+    )
     expected = [(node, parent, 0, node) for node, parent in deep]
     expected += [(*link, None, None) for link in (*loop_with_tail, (3000, 3000))]
     assert_same_rows(trace_roots(links), expected)
@@ -111,19 +140,30 @@ def edit_distance(left: str, right: str) -> int:
 
 
 @pytest.mark.parametrize(("pairs_per_entry", "max_edits"), [(10**6, 2), (1, 2), (1, 1)])
-def test_similar_texts_finds_every_pair_also_in_crowded_buckets(spark, monkeypatch, pairs_per_entry, max_edits):
+def test_similar_texts_finds_every_pair_also_in_crowded_buckets(
+    spark, monkeypatch, pairs_per_entry, max_edits
+):
     monkeypatch.setattr(edit_join, "PAIRS_PER_ENTRY", pairs_per_entry)
     draw = random.Random(7)
     words = ["".join(draw.choices("ab😀é", k=draw.randint(1, 7))) for _ in range(330)]
-    texts = {("short", word) for word in words[:150]} | {("framed", f"grand {w} hotel") for w in words[150:]}
-    texts |= {("framed", text) for text in ("grund aa hotl", "rand b hotel!", "grand aa hotel", "grand b hotel")}
+    texts = {("short", word) for word in words[:150]} | {
+        ("framed", f"grand {w} hotel") for w in words[150:]
+    }
+    texts |= {
+        ("framed", text)
+        for text in ("grund aa hotl", "rand b hotel!", "grand aa hotel", "grand b hotel")
+    }
     expected = [
         (block, text, other, edits)
         for (block, text), (other_block, other) in itertools.combinations(sorted(texts), 2)
         if block == other_block and (edits := edit_distance(text, other)) <= max_edits
     ]
-    pairs = edit_join.similar_texts(frame(spark, {"block": "string", "text": "string"}, texts), max_edits)
-    assert_same_rows([(block, *sorted(pair), edits) for block, *pair, edits in pairs.collect()], expected)
+    pairs = edit_join.similar_texts(
+        frame(spark, {"block": "string", "text": "string"}, texts), max_edits
+    )
+    assert_same_rows(
+        [(block, *sorted(pair), edits) for block, *pair, edits in pairs.collect()], expected
+    )
 
 
 def test_fingerprints_ignore_order_and_notice_everything_else(spark):

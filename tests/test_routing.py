@@ -46,7 +46,9 @@ def test_a_row_takes_its_route(spark, spec, row, routes):
 
 
 def test_clean_bookings_get_dates_labels_and_signed_durations(spark):
-    rows = [booking(), booking(check_out="20221231", status=9), booking(check_in="2023-01-01", status=3)]
+    rows = [
+        booking(), booking(check_out="20221231", status=9), booking(check_in="2023-01-01", status=3)
+    ]
     clean = routing.clean_rows(frame(spark, BOOKINGS.columns, rows), BOOKINGS)
     assert clean.select("check_in", "stay_duration", "status_label").collect() == [
         (date(2023, 1, 1), 3, "CONFIRMED"),
@@ -69,7 +71,9 @@ def test_outputs_have_the_declared_schemas_and_specs_survive_json(spark, spec):
     assert TableSpec.from_json(spec.to_json()) == spec
 
 
-@pytest.mark.parametrize("mistake", [{"mode": "any"}, {"required": ("stars",)}, {"not_null": ("town",)}])
+@pytest.mark.parametrize(
+    "mistake", [{"mode": "any"}, {"required": ("stars",)}, {"not_null": ("town",)}]
+)
 def test_a_mistaken_spec_is_refused(mistake):
     with pytest.raises(ValueError):
         replace(HOTELS, **mistake)

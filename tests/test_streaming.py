@@ -11,7 +11,15 @@ from lakeferry.streaming import changes, loads, queries
 from lakeferry.streaming.base import stream_table
 from tests import expectations
 from tests.odd_tables import MARCH, SCHEMAS
-from tests.support import Stopped, arrow_table, assert_matches_sql, assert_same_rows, run_sql, tuples, write_file
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    tuples,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -27,7 +35,9 @@ def run_with_a_stop(spark, odd_folder, monkeypatch):
                 raise Stopped
 
         stream = stream_table(spark, odd_folder, table, maxFilesPerTrigger="1")
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="Stopped"
+        ):
             patch.setattr(BatchTable, "publish", publish_and_stop)
             make_job().catch_up(stream)
         job = make_job()
@@ -63,14 +73,20 @@ def test_merge_changes(run_with_a_stop, warehouse, odd_folder):
 @pytest.mark.parametrize("stop_after", ["inserts", "new_bookings"])
 def test_enrich_new_bookings(spark, run_with_a_stop, warehouse, odd_folder, stop_after):
     dimensions = [read_clean(spark, odd_folder, spec) for spec in (CUSTOMERS, HOTELS)]
-    job = run_with_a_stop(lambda: changes.EnrichNewBookings(warehouse, *dimensions), "booking_changes", stop_after)
+    job = run_with_a_stop(
+        lambda: changes.EnrichNewBookings(warehouse, *dimensions), "booking_changes", stop_after
+    )
     assert_matches_sql(job.enriched.read(), queries.stream_enrich_new_bookings, odd_folder)
     set_aside = job.set_aside.read()
-    accounted = job.enriched.read().select("change_id").distinct().union(set_aside.select("change_id"))
+    accounted = job.enriched.read().select("change_id").distinct().union(
+        set_aside.select("change_id")
+    )
     inserts = "SELECT DISTINCT change_id FROM booking_changes WHERE change_type = 'insert'"
     assert_same_rows(accounted, run_sql(odd_folder, inserts))
     reasons = {row.error_reason for row in set_aside.collect()}
-    assert reasons == {"invalid_status", "null_price", "null_booking_status", "no_clean_customer", "no_clean_hotel"}
+    assert reasons == {
+        "invalid_status", "null_price", "null_booking_status", "no_clean_customer", "no_clean_hotel"
+    }
 
 
 @pytest.mark.parametrize("stop_after", ["counted", "verdicts"])

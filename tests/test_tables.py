@@ -1,23 +1,26 @@
 """Stored tables and scratch space."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from lakeferry.session import concurrently
 from lakeferry.sources.batches import BatchTable, KeyedTable
-from lakeferry.sources.monthly import MonthlyTable
-from lakeferry.sources.scratch import materialize, scratch_folder
-from tests.support import Stopped, files_under, frame, stop_at, tuples
+from lakeferry.sources.filesystem import exists
+from lakeferry.sources.markers import Markers
+from lakeferry.sources.scratch import materialize, scratch_folder, scratch_scope
+from tests.support import Stopped, frame, month_files, stop_at, tuples
 
 SCHEMA = {"id": "bigint", "day": "string"}
-JANUARY, FEBRUARY, MARCH = [(1, "01-10"), (2, "01-11")], [(3, "02-10")], [(4, "03-10"), (None, "03-11")]
+JANUARY, FEBRUARY, MARCH = [(1, "01-10"), (2, "01-11")], [(3, "02-10")], [
+    (4, "03-10"), (None, "03-11")
+]
 
 
 @pytest.fixture
-def monthly(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path / "table"), SCHEMA, "month", "left(day, 2)")
-    table.create(frame(spark, SCHEMA, JANUARY + FEBRUARY + MARCH))
+def monthly(spark, warehouse):
+    table = warehouse.monthly_table("raw", "days", SCHEMA, "month", "left(day, 2)")
+    table.replace(frame(spark, SCHEMA, JANUARY + FEBRUARY + MARCH))
     return table
 
 
@@ -26,6 +29,14 @@ def test_scratch_space_is_in_the_sessions_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_gives_up_only_its_own_scratch_space(spark):
+    outside = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        [inside] = concurrently(spark, [lambda: materialize(spark.range(3), "numbers")])
+    assert not exists(spark, inside.inputFiles()[0])
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -39,6 +50,7 @@ def test_a_writer_cannot_repeat_itself_or_disturb_another(spark, tmp_path):
     table.append(rows, error_batch=1)
     assert table.replace(table.read()) == 3
     assert (table.progress("stream_batch"), table.progress("error_batch")) == (5, 1)
+    assert table.retired_folders() == [f"{tmp_path}/batch_id={batch}" for batch in range(3)]
 
 
 def test_a_batch_cannot_be_published_twice(spark, tmp_path):
@@ -50,7 +62,9 @@ def test_a_batch_cannot_be_published_twice(spark, tmp_path):
 
 def test_upserts_replace_all_rows_of_their_keys_across_compaction(cluster_like, tmp_path):
     table = KeyedTable(cluster_like, str(tmp_path), SCHEMA, "id", max_batches=3)
-    upserts = [[(1, "a"), (1, "b"), (2, "a")], [(1, "c")], [], [(1, "d"), (3, "a")], [(2, "b"), (2, "b")]]
+    upserts = [
+        [(1, "a"), (1, "b"), (2, "a")], [(1, "c")], [], [(1, "d"), (3, "a")], [(2, "b"), (2, "b")]
+    ]
     expected = []
     for rows in upserts:
         table.upsert(frame(cluster_like, SCHEMA, rows))
@@ -59,28 +73,34 @@ def test_upserts_replace_all_rows_of_their_keys_across_compaction(cluster_like,
     assert len(table.revisions.batches()) == 2
 
 
-def test_replacing_months_empties_those_without_rows_and_spares_the_rest(spark, monthly):
-    untouched = files_under(f"{monthly.path}/month=03")
+def assert_holds(table, rows):
+    by_name = table.spark.table(table.name)
+    assert tuples(table.read().select(*SCHEMA)) == tuples(by_name.select(*SCHEMA)) == tuples(rows)
+
+
+def test_replacing_months_drops_those_without_rows_and_spares_the_rest(spark, monthly):
+    untouched = month_files(monthly)["03"]
     rows = frame(spark, SCHEMA, [(9, "01-20"), (8, "03-20"), (7, "04-20")])
     monthly.replace_months(rows, ["01", "02", "04", "05"])
-    assert tuples(spark.read.parquet(monthly.path).drop("month")) == tuples([(9, "01-20"), *MARCH, (7, "04-20")])
-    assert files_under(f"{monthly.path}/month=03") == untouched
+    assert_holds(monthly, [(9, "01-20"), *MARCH, (7, "04-20")])
+    assert sorted(monthly.folders()) == ["01", "03", "04"]
+    assert monthly.retired_folders() == [f"{monthly.path}/batch_id=0/month=0{n}" for n in (1, 2)]
+    assert month_files(monthly)["03"] == untouched
 
 
 def test_replacing_keys_rewrites_only_the_months_concerned(spark, monthly):
-    untouched = files_under(f"{monthly.path}/month=03")
+    untouched = month_files(monthly)["03"]
     keys = frame(spark, {"id": "bigint"}, [(1,), (3,), (5,)])
     stored = monthly.replace_keys(keys, frame(spark, SCHEMA, [(1, "04-01"), (5, "01-01")]))
     assert tuples(stored) == [(1,), (3,)]
-    assert tuples(monthly.read().drop("month")) == tuples([(1, "04-01"), (2, "01-11"), (5, "01-01"), *MARCH])
-    assert files_under(f"{monthly.path}/month=03") == untouched
-
-
-def test_a_rewrite_that_stops_with_a_month_half_gone_is_completed(spark, monthly):
-    keys, rows = frame(spark, {"id": "bigint"}, [(1,)]), frame(spark, SCHEMA, [(1, "01-31")])
-    with stop_at(monthly, "_overwrite"), pytest.raises(Stopped):
-        monthly.replace_keys(keys, rows)
-    # Stands for an overwrite that had destroyed the old month and not yet put the new one there.
-    for file in Path(monthly.path, "month=01").glob("*.parquet"):
-        file.write_bytes(b"")
-    assert tuples(monthly.read().drop("month")) == tuples([(1, "01-31"), (2, "01-11"), *FEBRUARY, *MARCH])
+    assert_holds(monthly, [(1, "04-01"), (2, "01-11"), (5, "01-01"), *MARCH])
+    assert month_files(monthly)["03"] == untouched
+
+
+def test_a_rewrite_that_stops_has_changed_nothing_and_leaves_nothing_behind(spark, monthly):
+    keys = frame(spark, {"id": "bigint"}, [(1,)])
+    with stop_at(Markers, "add"), pytest.raises(Stopped):
+        monthly.replace_keys(keys, frame(spark, SCHEMA, [(1, "02-01")]))
+    assert_holds(monthly, JANUARY + FEBRUARY + MARCH)
+    monthly.replace_keys(keys, frame(spark, SCHEMA, [(1, "01-31")]))
+    assert_holds(monthly, [(1, "01-31"), (2, "01-11"), *FEBRUARY, *MARCH])
