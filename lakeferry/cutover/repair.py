@@ -118,7 +118,8 @@ def replay_rejected_customers(warehouse: Warehouse) -> DataFrame:
     staging, errors = (define(CUSTOMERS).open(warehouse) for define in (staging_table, error_table))
     batches = errors.batches()
     outcomes = {"invalid_date_format": "recovered_date IS NULL", "null_email": "email IS NULL"}
-    outcome = f"if(error_reason = 'invalid_date_format', {first_label(outcomes, 'recovered')}, NULL)"
+    is_date_error = "error_reason = 'invalid_date_format'"
+    outcome = f"if({is_date_error}, {first_label(outcomes, 'recovered')}, NULL)"
     judged = (
         errors.read_batches(batches)
         .select("*", *named(restyled=restyle_date("signup_date")))
@@ -132,7 +133,7 @@ def replay_rejected_customers(warehouse: Warehouse) -> DataFrame:
         staging.append(recovered, error_batch=batches[-1])
         unresolved = judged.where("outcome IS DISTINCT FROM 'recovered'")
         LoadHistory(errors, FILE_RESULT).replace_rows(unresolved)
-    return judged.where("error_reason = 'invalid_date_format'").select(
+    return judged.where(is_date_error).select(
         "customer_id",
         "email",
         *named(signup_text="signup_date", signup_date="recovered_date"),

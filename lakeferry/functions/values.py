@@ -13,13 +13,15 @@ def value_map(value: str, mapping: Mapping) -> str:
 
 def one_of(value: str, allowed: Iterable) -> str:
     """Whether the value is among the given constants."""
-    return f"{value} IN ({', '.join(literal(item) for item in allowed)})"
+    items = ", ".join(map(literal, allowed))
+    return f"{value} IN ({items})" if items else "false"
 
 
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The label of the first condition that holds. A null condition doesn't hold."""
     cases = " ".join(f"WHEN {sql} THEN {literal(label)}" for label, sql in conditions.items())
-    return f"CASE {cases} ELSE {literal(otherwise)} END"
+    default = f"string({literal(otherwise)})"
+    return f"CASE {cases} ELSE {default} END" if cases else default
 
 
 def all_labels(conditions: Mapping[str, str]) -> str:

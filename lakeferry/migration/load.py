@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import literal, named, quote
-from lakeferry.functions.values import first_label
+from lakeferry.functions.values import first_label, one_of
 from lakeferry.operators.gates import GateFailed
-from lakeferry.operators.skew import spread_join
+from lakeferry.operators.skew import slot_of, spread_join
 from lakeferry.session import concurrently
 from lakeferry.sources import parquet_bytes
 from lakeferry.sources.batches import BatchTable
@@ -34,8 +34,11 @@ FILE_RESULT = {
     "rows_loaded": "bigint",
 }
 
-# A file that Spark's reader refuses gets a second opinion if it fits in one binary value.
+# Spark's reader also refuses files whose values merely need converting, and gives nothing for
+# files without rows. Arrow takes a second look at those that fit in one binary value.
 _MAX_BINARY_BYTES = 2**31 - 16
+_UNREADABLE = literal(parquet_bytes.UNREADABLE)
+_PATH_SLOT = slot_of(["file_path"], 2**16)
 _IDENTITY_OF_ROW = [f"_metadata.{name}" for name in FILE_IDENTITY]
 
 
@@ -56,6 +59,24 @@ class LoadAborted(GateFailed):
         self.files = files
 
 
+class _FileSet:
+    """Some of a folder's files, kept as a table of paths however many they are."""
+
+    def __init__(self, files: DataFrame):
+        self.paths, measured = materialize_measured(
+            files.select("file_path"), "paths", slots=f"collect_set({_PATH_SLOT})"
+        )
+        self.slots = measured["slots"]
+
+    def narrow(self, scan: DataFrame) -> DataFrame:
+        """The part of a scan that comes from these files.
+
+        Spark applies the filter on hash slots to its listing, so it opens hardly any others.
+        """
+        listed = scan.where(one_of(_PATH_SLOT, self.slots))
+        return spread_join(listed, self.paths, ["file_path"], "left_semi")
+
+
 class _Load:
     """One attempt to bring a folder's new files into a table's next batch."""
 
@@ -69,23 +90,13 @@ class _Load:
         # The reader stops quietly where a file is damaged; comparing with footers reveals that.
         rows = scan_parquet(table.spark, folder, table.schema, ignoreCorruptFiles="true")
         self.rows = rows.selectExpr("struct(*) AS row", *_IDENTITY_OF_ROW)
-        nulls = {f"null_{name}": f"row.{quote(name)} IS NULL" for name in not_null}
-        self.violation = first_label(nulls) if nulls else "string(NULL)"
 
     def leave_out_known_files(self) -> bool:
         """Narrow the load to files that no earlier one saw, and tell whether there are any."""
-        unseen = self.files.drop("content").join(self.history.read(), list(FILE_IDENTITY), "anti")
-        unseen, found = materialize_measured(
-            unseen, "new-files", oldest="min(unix_micros(file_modification_time))"
-        )
-        if found["oldest"] is None:
-            return False
-        # This filter is applied to the listing, so older files are never opened.
-        recent = f"file_modification_time >= timestamp_micros({found['oldest']})"
-        paths = unseen.select("file_path")
-        self.files = spread_join(self.files.where(recent), paths, ["file_path"], "left_semi")
-        self.rows = spread_join(self.rows.where(recent), paths, ["file_path"], "left_semi")
-        return True
+        listed, known = self.files.drop("content"), self.history.read()
+        unseen = _FileSet(listed.join(known, list(FILE_IDENTITY), "left_anti"))
+        self.files, self.rows = unseen.narrow(self.files), unseen.narrow(self.rows)
+        return bool(unseen.slots)
 
     def _declared_rows(self) -> DataFrame:
         """Each file's row count by its footer, 0 without one; no column is read."""
@@ -128,39 +139,36 @@ class _Load:
         return written["row_count"] if whole and not written["violations"] else None
 
     def _inspect(self) -> DataFrame:
-        """Per file: whether Spark reads all the rows it declares, and a null that it breaks on."""
+        """Per file: its declared ``row_count``, and the ``problem`` that Spark's reader has."""
+        nulls = {f"null_{name}": f"row.{quote(name)} IS NULL" for name in self.not_null}
         # The checksum makes the reader decode every column, as the load itself will.
-        read = self.rows.groupBy("file_path").agg(
-            *named(
-                rows_read="count(*)", problem=f"min({self.violation})", checksum="max(hash(row))"
-            )
+        findings = named(
+            rows_read="count(*)", violation=f"min({first_label(nulls)})", checksum="max(hash(row))"
         )
-        inspected = self._declared_rows().join(read, "file_path", "left")
-        return materialize(inspected.selectExpr("*", "rows_read <=> row_count AS whole"), "files")
+        read = self.rows.groupBy("file_path").agg(*findings)
+        problem = f"if(rows_read = row_count, violation, {_UNREADABLE}) AS problem"
+        inspected = self._declared_rows().join(read, "file_path", "left").selectExpr("*", problem)
+        return materialize(inspected, "files").select(*FILE_IDENTITY, "problem", "row_count")
 
     def stage_file_by_file(self, skip_bad_files: bool) -> int:
         """Judge each file, stage the sound ones and return their row count."""
         inspected = self._inspect()
-        doubtful = f"NOT whole AND file_size <= {_MAX_BINARY_BYTES}"
-        contents = self.files.where(f"file_size <= {_MAX_BINARY_BYTES}")
-        contents = contents.join(inspected.where(doubtful).select("file_path"), "file_path", "semi")
+        fits = f"file_size <= {_MAX_BINARY_BYTES}"
+        doubtful = f"problem <=> {_UNREADABLE} AND {fits}"
+        contents = _FileSet(inspected.where(doubtful)).narrow(self.files.where(fits))
         decoded = parquet_bytes.decode_files(contents, self.table.schema, self.not_null)
         decoded = materialize(decoded, "decoded")
 
-        problem = f"if(whole, problem, {literal(parquet_bytes.UNREADABLE)}) AS problem"
-        settled = inspected.where(f"NOT ({doubtful})").selectExpr(
-            *FILE_IDENTITY, problem, "row_count"
-        )
-        verdicts = settled.unionByName(parquet_bytes.file_verdicts(decoded))
+        verdicts = inspected.where(f"NOT ({doubtful})")
+        verdicts = verdicts.unionByName(parquet_bytes.file_verdicts(decoded))
         bad = verdicts.where("problem IS NOT NULL").drop("row_count")
         if not skip_bad_files and not bad.isEmpty():
             raise LoadAborted(self.folder, bad)
 
-        sound = settled.where("problem IS NULL").select("file_path")
-        rows = spread_join(self.rows, sound, ["file_path"], "left_semi").select("row.*")
-        written, expected = self._stage(
-            rows.unionByName(parquet_bytes.file_rows(decoded)), verdicts
-        )
+        refused = inspected.where("problem IS NOT NULL").select("file_path")
+        rows = spread_join(self.rows, materialize(refused, "paths"), ["file_path"], "left_anti")
+        rows = rows.select("row.*").unionByName(parquet_bytes.file_rows(decoded))
+        written, expected = self._stage(rows, verdicts)
         if written["row_count"] != expected["row_count"] or written["violations"]:
             raise OSError(f"Files under {self.folder} changed or failed while they were loaded")
         return written["row_count"]

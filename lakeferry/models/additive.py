@@ -1,4 +1,4 @@
-"""A regression on a few features, plus one shrunken effect per hotel, city or customer.
+"""A regression on a few features, plus one shrunken effect per hotel or customer.
 
 The features take few distinct values, so rows are first summed into weighted cells and MLlib
 iterates over those alone. Ids are too many to be features; their effects are tables that are
@@ -24,6 +24,11 @@ from lakeferry.sources.scratch import materialize_measured
 _RIDGE = 1e-4
 
 
+def _constant(total: float, weight: float, binary: bool) -> float:
+    """The score when the features explain nothing; finite even without rows or with one class."""
+    return math.log((total + 1) / (weight - total + 1)) if binary else total / max(weight, 1)
+
+
 def _regress(rows: DataFrame, label: str, features: Sequence[str], binary: bool) -> list[float]:
     """The intercept, followed by one coefficient per feature."""
     columns = {f"x{position}": f"double({sql})" for position, sql in enumerate(features)}
@@ -39,8 +44,7 @@ def _regress(rows: DataFrame, label: str, features: Sequence[str], binary: bool)
         varying=f"array({', '.join(f'min({name}) < max({name})' for name in columns)})",
     )
     if not seen["varies"]:
-        odds = (seen["total"] + 1) / (seen["weight"] - seen["total"] + 1) if binary else None
-        return [math.log(odds) if binary else seen["total"] / max(seen["weight"], 1)]
+        return [_constant(seen["total"], seen["weight"], binary), *(0.0 for _ in columns)]
     used = [name for name, varies in zip(columns, seen["varying"]) if varies]
     regression = GeneralizedLinearRegression(
         family="binomial" if binary else "gaussian", weightCol="weight", regParam=_RIDGE, tol=1e-3

@@ -6,12 +6,13 @@ few enough rows break it. The draft is for a person to review: no profile can kn
 frequent code means "invalid".
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from lakeferry.functions.dates import parse_date
 from lakeferry.functions.sql import literal, named, quote
@@ -31,6 +32,9 @@ ERROR_MARGIN = 1.5
 
 _EMAIL = r"r'^[^@\s]+@[^@\s]+\.[^@\s]+\z'"
 
+# The kind of a rule, the SQL condition that breaks it, and the evidence for it.
+_Candidate = tuple[str, str, str]
+
 
 @dataclass(frozen=True)
 class Suggestion:
@@ -61,7 +65,7 @@ def _profile(rows: DataFrame, total: int) -> dict[str, Row]:
         return f"sum(if({condition}, row_count, 0))"
 
     common = f"NOT is_null AND row_count >= {max(total * COMMON_SHARE, 2)}"
-    day = parse_date("text")
+    day, finite = parse_date("text"), f"if({is_finite('number')}, number, NULL)"
     measures = named(
         filled=rows_where("NOT is_null"),
         distinct_values="count_if(NOT is_null)",
@@ -69,55 +73,83 @@ def _profile(rows: DataFrame, total: int) -> dict[str, Row]:
         emails=rows_where(f"text RLIKE {_EMAIL}"),
         common=f"collect_list(if({common}, struct(row_count, whole, text), NULL))",
         day_quartiles=f"percentile_approx({day}, array(0.25, 0.75), 1000)",
-        number_quartiles=f"percentile_approx(if({is_finite('number')}, number, NULL), array(0.25, 0.99), 1000)",
+        number_quantiles=f"percentile_approx({finite}, array(0.25, 0.99), 1000)",
         usual_length="percentile_approx(length(text), 0.9, 1000)",
     )
     profiled = value_counts(rows).groupBy("column_name").agg(*measures).collect()
     return {row.column_name: row for row in profiled}
 
 
-def _candidates(field: StructField, seen: Row, tolerance: float) -> Iterator[tuple[str, str, str]]:
-    """The rules worth counting for a column, as name, reject condition and evidence."""
+def _date_rules(column: str, seen: Row) -> Iterator[_Candidate]:
+    first, last = seen.day_quartiles
+    reach = 3 * (last.year - first.year + 1)
+    malformed = f"{column} IS NOT NULL AND {parse_date(column)} IS NULL"
+    yield "malformed", malformed, "the text is nearly always a yyyyMMdd date"
+    far_off = f"year({parse_date(column)}) NOT BETWEEN {first.year - reach} AND {last.year + reach}"
+    yield "out_of_range", far_off, f"half of the days lie from {first} to {last}"
+
+
+def _code_rules(column: str, codes: dict) -> Iterator[_Candidate]:
+    unknown = f"NOT {one_of(column, sorted(codes))}"
+    yield "unknown", unknown, f"{len(codes)} codes cover nearly all rows"
+    if len(codes) > 3 and min(codes, key=codes.get) == 0:
+        yield "sentinel", f"{column} = 0", "0 is the rarest code, and often stands for unknown"
+
+
+def _text_rules(column: str, seen: Row, most: float) -> Iterator[_Candidate]:
+    yield "blank", f"trim({column}) = ''", "the text is nearly never blank"
+    yield "padded", f"trim({column}) NOT IN ({column}, '')", "the text is nearly never padded"
+    overlong = f"length({column}) > {4 * max(seen.usual_length, 1)}"
+    yield "overlong", overlong, f"nine in ten values have up to {seen.usual_length} characters"
+    if seen.emails >= most:
+        malformed = f"trim({column}) <> '' AND NOT trim({column}) RLIKE {_EMAIL}"
+        yield "malformed", malformed, "the text is nearly always an email address"
+    shared = sorted(v.text for v in seen.common if v.row_count >= 10 and v.text.strip())
+    if shared and seen.distinct_values >= most:
+        yield "placeholder", one_of(column, shared), "other values hardly ever repeat"
+
+
+def _number_rules(field: StructField, seen: Row) -> Iterator[_Candidate]:
+    column, (low, high) = quote(field.name), seen.number_quantiles
+    if not isinstance(field.dataType, IntegralType):
+        yield "not_finite", f"NOT {is_finite(column)}", "amounts have to be finite"
+    if low > 0:
+        yield "not_positive", f"{column} <= 0", "the number is nearly always positive"
+    # Ids keep growing, so they get no ceiling.
+    if low > 0 and not field.name.lower().endswith(("id", "key")):
+        ceiling = f"1e{min(math.ceil(math.log10(high)) + 1, 308)}"
+        yield "out_of_range", f"{column} > {ceiling}", f"99% of values are up to {high:g}"
+
+
+def _column_rules(field: StructField, seen: Row, tolerance: float) -> Iterator[_Candidate]:
+    """The rules worth counting for a column, by the kind of values that it mostly holds."""
     column, most = quote(field.name), (1 - tolerance) * seen.filled
-    is_text = isinstance(field.dataType, StringType)
     yield "null", f"{column} IS NULL", "the column is nearly always filled"
     if not seen.filled:
         return
-
-    common = {v.text if is_text else v.whole: v.row_count for v in seen.common}
-    common.pop(None, None)
-    codes = sorted(value for value, count in common.items() if count >= CODE_SHARE * seen.filled)
+    is_text = isinstance(field.dataType, StringType)
+    frequent = (value for value in seen.common if value.row_count >= CODE_SHARE * seen.filled)
+    codes = {value.text if is_text else value.whole: value.row_count for value in frequent}
     if seen.dates >= most:
-        first, last = seen.day_quartiles
-        reach = 3 * (last.year - first.year + 1)
-        years = f"{first.year - reach} AND {last.year + reach}"
-        malformed = f"{column} IS NOT NULL AND {parse_date(column)} IS NULL"
-        yield "malformed", malformed, "the text is nearly always a yyyyMMdd date"
-        far_off = f"year({parse_date(column)}) NOT BETWEEN {years}"
-        yield "out_of_range", far_off, f"half of the days lie from {first} to {last}"
-    elif len(codes) <= MAX_CODES and sum(common[code] for code in codes) >= most:
-        yield "unknown", f"NOT {one_of(column, codes)}", f"{len(codes)} codes cover nearly all rows"
-        if 0 in codes and len(codes) > 3 and min(codes, key=common.get) == 0:
-            yield "sentinel", f"{column} = 0", "0 is the rarest code, and often stands for unknown"
+        yield from _date_rules(column, seen)
+    elif None not in codes and len(codes) <= MAX_CODES and sum(codes.values()) >= most:
+        yield from _code_rules(column, codes)
     elif is_text:
-        yield "blank", f"trim({column}) = ''", "the text is nearly never blank"
-        yield "padded", f"trim({column}) NOT IN ({column}, '')", "the text is nearly never padded"
-        longest = 4 * max(seen.usual_length, 1)
-        yield "overlong", f"length({column}) > {longest}", f"usually up to {seen.usual_length} long"
-        if seen.emails >= most:
-            malformed = f"trim({column}) <> '' AND NOT trim({column}) RLIKE {_EMAIL}"
-            yield "malformed", malformed, "the text is nearly always an email address"
-        shared = sorted(value for value, count in common.items() if count >= 10 and value.strip())
-        if shared and seen.distinct_values >= most:
-            yield "placeholder", one_of(column, shared), "other values hardly ever repeat"
-    elif isinstance(field.dataType, NumericType) and seen.number_quartiles:
-        if not isinstance(field.dataType, IntegralType):
-            yield "not_finite", f"NOT {is_finite(column)}", "amounts have to be finite"
-        low, high = seen.number_quartiles
-        if low > 0:
-            yield "not_positive", f"{column} <= 0", "the number is nearly always positive"
-            ceiling = 10.0 ** min(math.ceil(math.log10(high)) + 1, 308)
-            yield "out_of_range", f"{column} > {literal(ceiling)}", f"99% of values are up to {high:g}"
+        yield from _text_rules(column, seen, most)
+    elif seen.number_quantiles:
+        yield from _number_rules(field, seen)
+
+
+def _candidates(rows: DataFrame, total: int, tolerance: float) -> Iterator[Suggestion]:
+    profile = _profile(rows, total)
+    for field in rows.schema:
+        for kind, condition, evidence in _column_rules(field, profile[field.name], tolerance):
+            yield Suggestion(field.name, f"{kind}_{field.name}", condition, evidence)
+    dated = [name for name in rows.columns if profile[name].dates > (1 - tolerance) * total]
+    for earlier, later in itertools.permutations(dated, 2):
+        out_of_order = f"{parse_date(quote(later))} <= {parse_date(quote(earlier))}"
+        evidence = f"the day nearly always follows {earlier}"
+        yield Suggestion(later, f"{later}_not_after_{earlier}", out_of_order, evidence)
 
 
 def suggest_spec(rows: DataFrame, name: str, tolerance: float = 0.10) -> Draft:
@@ -126,12 +158,7 @@ def suggest_spec(rows: DataFrame, name: str, tolerance: float = 0.10) -> Draft:
     spec = TableSpec(name, dict(rows.dtypes), mode="first")
     if not total:
         return Draft(spec, Thresholds(), 0, [])
-    profile = _profile(rows, total)
-    candidates = [
-        Suggestion(field.name, f"{kind}_{field.name}", condition, evidence)
-        for field in rows.schema
-        for kind, condition, evidence in _candidates(field, profile[field.name], tolerance)
-    ]
+    candidates = list(_candidates(rows, total, tolerance))
     counts = rows.selectExpr(*(f"count_if({c.reject_when})" for c in candidates)).first()
     rules = [
         replace(candidate, violating_rows=count)

@@ -1,7 +1,7 @@
 """Segments of customers by how often, how long and how recently they stay."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -13,7 +13,7 @@ from lakeferry.functions.sql import literal, named
 from lakeferry.models.stays import distinct_stays
 from lakeferry.session import concurrently
 from lakeferry.sources.filesystem import read_text, write_text
-from lakeferry.sources.scratch import materialize_measured
+from lakeferry.sources.scratch import materialize_measured, save
 
 FEATURES = ("ln(stays)", "ln(mean_nights)", "recency_days")
 
@@ -63,46 +63,34 @@ def _centres(customers: DataFrame, point: list[str], segments: int, seed: int) -
     if measured["cell_count"] < 2:
         return [[0.0] * len(point)]
     cells = cells.select(array_to_vector(F.col("centroid")).alias("features"), "weight")
-    starts = [
-        partial(
-            KMeans(k=segments, weightCol="weight", tol=0.005, maxIter=60, seed=seed + n).fit, cells
-        )
-        for n in range(_STARTS)
+    fits = [
+        partial(KMeans(k=segments, weightCol="weight", tol=0.01, maxIter=60, seed=start).fit, cells)
+        for start in range(seed, seed + _STARTS)
     ]
-    best = min(concurrently(cells.sparkSession, starts), key=lambda m: m.summary.trainingCost)
+    best = min(concurrently(cells.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
+def _habits(raw_bookings: DataFrame) -> DataFrame:
+    """Per customer: confirmed ``stays``, ``mean_nights``, and days since the last check-in."""
+    confirmed = "booking_status = 1 AND price IS NOT NULL AND customer_id IS NOT NULL"
+    summary = named(stays="count(*)", mean_nights="avg(stay_duration)", last_day="max(check_in)")
+    habits = distinct_stays(raw_bookings.where(confirmed)).groupBy("customer_id").agg(*summary)
+    habits, measured = materialize_measured(habits, "habits", today="max(unix_date(last_day))")
+    recency = f"{literal(measured['today'])} - unix_date(last_day)"
+    return habits.select("*", *named(recency_days=recency)).drop("last_day")
+
+
 def segment_customers(
     raw_bookings: DataFrame, folder: str, segments: int = 5, seed: int = 42
 ) -> DataFrame:
     """Group customers by their confirmed stays; ``folder`` receives the model and assignments."""
-    confirmed = "booking_status = 1 AND price IS NOT NULL AND customer_id IS NOT NULL"
-    habits = distinct_stays(raw_bookings.where(confirmed)).groupBy("customer_id").agg(
-        *named(
-            stays="count(*)", mean_nights="avg(stay_duration)", last_day="max(unix_date(check_in))"
-        )
-    )
-    # Recency counts from the last check-in of all, which only shifts its mean.
-    unshifted = (*FEATURES[:2], "-last_day")
-    habits, measured = materialize_measured(
-        habits,
-        "habits",
-        today="coalesce(max(last_day), 0)",
-        means=f"array({', '.join(f'coalesce(avg({x}), 0)' for x in unshifted)})",
-        deviations=f"array({', '.join(f'coalesce(stddev_pop({x}), 0)' for x in unshifted)})",
-    )
-    today = measured["today"]
-    customers = habits.select(
-        "customer_id", "stays", "mean_nights", *named(recency_days=f"{today} - last_day")
+    spark, customers = raw_bookings.sparkSession, _habits(raw_bookings)
+    moments = (
+        f"array({', '.join(f'coalesce({moment}({sql}), 0)' for sql in FEATURES)})"
+        for moment in ("avg", "stddev_pop")
     )
-    means = [*measured["means"][:2], measured["means"][2] + today]
-    scaling = Segmentation(means, measured["deviations"], centres=[])
-    model = Segmentation(
-        means, scaling.deviations, _centres(customers, scaling.point(), segments, seed)
-    )
-
-    spark, assignments = habits.sparkSession, model.assign(customers)
+    scaling = Segmentation(*customers.selectExpr(*moments).first(), centres=[])
+    model = replace(scaling, centres=_centres(customers, scaling.point(), segments, seed))
     write_text(spark, f"{folder}/model.json", json.dumps(asdict(model), indent=2))
-    assignments.write.mode("overwrite").parquet(f"{folder}/assignments")
-    return spark.read.schema(assignments.schema).parquet(f"{folder}/assignments")
+    return save(model.assign(customers), f"{folder}/assignments")

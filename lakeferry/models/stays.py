@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from lakeferry.functions.sql import literal, named
 from lakeferry.functions.values import is_positive, one_of, value_map
 from lakeferry.models.additive import AdditiveModel
-from lakeferry.operators.latest import latest
 from lakeferry.operators.routing import staging_form
 from lakeferry.operators.skew import spread_join
 from lakeferry.plans.travel import BOOKINGS, CURRENCIES, IS_PLAUSIBLE_STAY
 from lakeferry.sources.filesystem import write_text
-from lakeferry.sources.scratch import materialize, write_measured
+from lakeferry.sources.scratch import materialize, save, write_measured
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +35,10 @@ def distinct_stays(raw_bookings: DataFrame) -> DataFrame:
 
 
 def with_hotel(bookings: DataFrame, raw_hotels: DataFrame) -> DataFrame:
-    """Add one ``city`` and ``star_rating``, so that repeated hotels never multiply bookings."""
-    rating = "if(star_rating BETWEEN 1 AND 5, star_rating, NULL)"
-    hotels = raw_hotels.select("hotel_id", "city", *named(star_rating=rating, hotel_listed="true"))
-    return spread_join(
-        bookings, latest(hotels, ["hotel_id"], ["star_rating"]), ["hotel_id"], "left"
-    )
+    """Add ``hotel_listed`` and one ``star_rating``; repeated hotels never multiply bookings."""
+    rating = "max(if(star_rating BETWEEN 1 AND 5, star_rating, NULL))"
+    hotels = raw_hotels.groupBy("hotel_id").agg(*named(star_rating=rating, hotel_listed="true"))
+    return spread_join(bookings, hotels, ["hotel_id"], "left")
 
 
 def typical_nightly_prices(priced: DataFrame) -> str:
@@ -80,7 +77,7 @@ def propose_prices(
     median relative error with that of nights times the currency's median. Staging isn't touched.
     """
     stays = distinct_stays(raw_bookings.where(one_of("currency", CURRENCIES)))
-    stays = materialize(with_hotel(stays, raw_hotels).drop("city", "check_out"), "stays")
+    stays = materialize(with_hotel(stays, raw_hotels).drop("check_out"), "stays")
     held_out = f"check_in >= {literal(holdout_from)}"
     training = stays.where(f"NOT {held_out} AND {is_positive('price')}")
     typical = typical_nightly_prices(training)
@@ -137,7 +134,7 @@ def score_cancellations(
     stays = with_hotel(distinct_stays(raw_bookings.where("price IS NOT NULL")), raw_hotels)
     cancelled = "if(status_label = 'PENDING', NULL, status_label = 'CANCELLED')"
     stays = stays.select("*", *named(cancelled=cancelled))
-    stays = materialize(stays.drop("city", "check_out", "price", "status_label"), "stays")
+    stays = materialize(stays.drop("check_out", "price", "status_label"), "stays")
     held_out = f"check_in >= {literal(holdout_from)}"
     model = AdditiveModel.fit(
         stays.where(f"NOT {held_out} AND cancelled IS NOT NULL"),
@@ -150,7 +147,6 @@ def score_cancellations(
     scores = model.predict(stays.where(held_out)).select(
         "booking_id", "hotel_id", "check_in", "cancelled", *named(probability="prediction")
     )
-    scores.write.mode("overwrite").parquet(f"{folder}/scores")
-    scores = model.spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+    scores = save(scores, f"{folder}/scores")
     _report(model, folder, classifier_quality(scores, "cancelled", "probability"))
     return scores

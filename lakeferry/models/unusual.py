@@ -67,7 +67,7 @@ def score_unusual(
     A ``score`` of 0 is as ordinary as can be, and each 2.3 more is ten times rarer. The price
     model is saved in ``folder``.
     """
-    stays = with_hotel(bookings, raw_hotels).drop("city", "check_out", "status_label")
+    stays = with_hotel(bookings, raw_hotels).drop("check_out", "status_label")
     stays = materialize(stays, "stays")
     training = stays.where(f"{_CAN_BE_PRICED} AND {is_positive('price')}")
     model = fit_price_model(training, typical_nightly_prices(training), folder)

@@ -40,6 +40,7 @@ def _cuts(max_edits: int) -> str:
 def _split(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry into one finer bucket per piece, with that piece cut out of its ``rest``."""
     size = "(length(rest) - coalesce(longer_by, 0))"
+    cut_out = "substr(rest, cut_from + 1, cut_to - cut_from)"
     start, end = (
         f"int({size} * {n} DIV {max_edits + 1}) + shift" for n in ("piece", "(piece + 1)")
     )
@@ -53,7 +54,7 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
             "text",
             "longer_by",
             *named(
-                bucket="xxhash64(bucket, size, piece, substr(rest, cut_from + 1, cut_to - cut_from))",
+                bucket=f"xxhash64(bucket, size, piece, {cut_out})",
                 rest="concat(left(rest, cut_from), substr(rest, cut_to + 1))",
             ),
         )

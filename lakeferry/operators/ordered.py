@@ -45,7 +45,7 @@ class OrderedGroups:
         return cls(materialize(ranged, "ranges"), keys, order, in_ranges=True)
 
     def running(self, aggregate: str, **values: str) -> "OrderedGroups":
-        """Add the ``sum`` or ``max`` of each value up to this row, and ``<name>_total`` over all."""
+        """Add each value's ``sum`` or ``max`` so far, and as ``<name>_total`` the whole group's."""
         window = _partition_by([*self.keys, "_range"] if self.in_ranges else self.keys)
         columns = {}
         for name, sql in values.items():

@@ -80,6 +80,5 @@ def error_rows(raw: DataFrame, spec: TableSpec, run_at: datetime, *carried: str)
 
 def unrouted_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that are in neither output, whole, with the ``null_column`` that kept them out."""
-    causes = {name: f"{quote(name)} IS NULL" for name in spec.required}
-    cause = first_label(causes) if causes else "string(NULL)"
+    cause = first_label({name: f"{quote(name)} IS NULL" for name in spec.required})
     return raw.where(is_unrouted(spec)).selectExpr("*", f"{cause} AS null_column")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.sql import named, quote
 from lakeferry.functions.values import row_hash
+from lakeferry.operators.skew import shuffle_partitions
 
 _COPIES_PER_TASK = 10_000
 _BITS_PER_PASS = 14
@@ -32,12 +33,11 @@ def sample_exactly(rows: DataFrame, size: int, total: int, seed: int) -> DataFra
     return drawn.orderBy("_draw").limit(size).drop("_draw")
 
 
-def with_draws(rows: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
-    """Add an independent uniform draw under each name, for ``smallest_draws`` to choose by.
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``_copy``, which counts from 0 among equal rows.
 
-    A draw depends on the row's values and on which copy of the row it is, so the outcome is the
-    same however the input is ordered or split. Copies are counted and dealt out again, a limited
-    number per task, instead of being numbered in one window.
+    Copies are counted and then made again, those of a very frequent row by many tasks. A window
+    would number them all in one.
     """
     columns = [quote(name) for name in rows.columns]
     counted = rows.groupBy(*columns).agg(*named(_copies="count(*)"))
@@ -45,21 +45,25 @@ def with_draws(rows: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
     many = (
         counted.where(f"_copies > {_COPIES_PER_TASK}")
         .selectExpr("*", f"explode(sequence(0, _copies - 1, {_COPIES_PER_TASK})) AS _first")
-        .repartition(
-            int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_first", *columns
-        )
-    )
-    last = f"least(_first + {_COPIES_PER_TASK}, _copies) - 1"
-    copies = few.unionByName(many).selectExpr(
-        *columns, f"explode(sequence(_first, {last})) AS _copy"
+        .repartition(shuffle_partitions(rows), "_first", *columns)
     )
+    numbers = f"sequence(_first, least(_first + {_COPIES_PER_TASK}, _copies) - 1)"
+    return few.unionByName(many).selectExpr(*columns, f"explode({numbers}) AS _copy")
+
+
+def with_draws(rows: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
+    """Add an independent uniform draw under each name, for ``smallest_draws`` to choose by.
+
+    A draw depends on the row's values and on which copy of the row it is, so the outcome is the
+    same however the input is ordered or split. With 128 bits, no two draws are equal.
+    """
     identity = [*rows.columns, "_copy"]
-    draws = {
-        name: f"named_struct('high', {row_hash(identity, seed, name, 'high')}, "
-        f"'low', {row_hash(identity, seed, name, 'low')})"
-        for name in names
-    }
-    return copies.select(*columns, *named(**draws))
+
+    def draw(name: str) -> str:
+        high, low = (row_hash(identity, seed, name, half) for half in ("high", "low"))
+        return f"named_struct('high', {high}, 'low', {low})"
+
+    return _number_copies(rows).select("*", *named(**{n: draw(n) for n in names})).drop("_copy")
 
 
 def smallest_draws(drawn: DataFrame, name: str, count: int) -> str:

@@ -39,7 +39,9 @@ def price_outliers(bookings: DataFrame, factor: int = 10, min_group_rows: int =
     comparable = f"{is_positive('price')} AND {IS_PLAUSIBLE_STAY}"
     priced = bookings.dropna(subset=group).where(comparable)
     priced = priced.select("booking_id", *group, *named(nightly_price="price / stay_duration"))
-    is_spread = f"count(*) >= {min_group_rows} AND max(nightly_price) * 1.01 > min(nightly_price) * {factor}"
+    low, high = "min(nightly_price)", "max(nightly_price)"
+    far_apart = f"{high} > {low} * {factor} OR {low} < {high} / {factor}"
+    is_spread = f"count(*) >= {min_group_rows} AND ({far_apart})"
     spread = priced.groupBy(*group).agg(*named(is_spread=is_spread)).where("is_spread")
     priced = spread_join(
         priced, materialize(spread.select(*group), "spread-groups"), group, "left_semi"

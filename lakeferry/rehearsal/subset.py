@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.migration.ingest import read_export
 from lakeferry.operators.sampling import key_is_chosen
 from lakeferry.operators.skew import spread_join
+from lakeferry.sources.scratch import save
 
 
 def write_subset(
@@ -16,17 +17,15 @@ def write_subset(
     the sample is joined. Dirt and repeats stay. Returns the three exports as written.
     """
     is_chosen = key_is_chosen("bigint(customer_id)", share, seed)
-    written = {}
 
-    def write(table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{target}/{table}")
-        written[table] = spark.read.schema(rows.schema).parquet(f"{target}/{table}")
-
-    def related(rows: DataFrame, table: str, key: str) -> DataFrame:
-        return spread_join(rows, written[table].select(key).distinct(), [key], "left_semi")
-
-    write("customers", read_export(spark, source, "customers").where(is_chosen))
-    bookings = read_export(spark, source, "bookings").where(is_chosen)
-    write("bookings", related(bookings, "customers", "customer_id"))
-    write("hotels", related(read_export(spark, source, "hotels"), "bookings", "hotel_id"))
-    return written
+    def related(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+        return spread_join(rows, chosen.select(key).distinct(), [key], "left_semi")
+
+    customers, bookings, hotels = (
+        read_export(spark, source, table) for table in ("customers", "bookings", "hotels")
+    )
+    customers = save(customers.where(is_chosen), f"{target}/customers")
+    bookings = related(bookings.where(is_chosen), customers, "customer_id")
+    bookings = save(bookings, f"{target}/bookings")
+    hotels = save(related(hotels, bookings, "hotel_id"), f"{target}/hotels")
+    return {"customers": customers, "bookings": bookings, "hotels": hotels}

@@ -9,7 +9,7 @@ from lakeferry.sources.filesystem import exists
 
 def export_path(spark: SparkSession, folder: str, table: str) -> str:
     """``<folder>/<table>.parquet`` if that exists, otherwise ``<folder>/<table>``."""
-    path = f"{folder.rstrip('/')}/{table}"
+    path = f"{str(folder).rstrip('/')}/{table}"
     return f"{path}.parquet" if exists(spark, f"{path}.parquet") else path
 
 

@@ -60,6 +60,12 @@ def write_measured(rows: DataFrame, path: str, **measures: str) -> dict:
     return observation.get if measures else {}
 
 
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a Parquet folder and return the rows as written."""
+    write_measured(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(rows: DataFrame, label: str, **measures: str) -> tuple[DataFrame, dict]:
     """``materialize`` the rows and take aggregates of them in the same pass."""
     spark = rows.sparkSession
@@ -74,4 +80,4 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     A written table outlives lost executors, is read column by column, and tells the optimizer
     its real size.
     """
-    return materialize_measured(rows, label)[0]
+    return save(rows, scratch_folder(rows.sparkSession, label))

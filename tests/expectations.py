@@ -219,7 +219,8 @@ def approx_guest_counts(result, folder):
 
 
 def sampled_error_rate(result, folder):
-    sql = """SELECT 'hotels', count(*), count(*) FILTER (city IS NULL OR star_rating = 0) FROM hotels
+    sql = """SELECT 'hotels', count(*), count(*) FILTER (city IS NULL OR star_rating = 0)
+        FROM hotels
         UNION ALL SELECT 'bookings', count(*), count(error_reason) FROM source_bookings
         UNION ALL SELECT 'customers', count(*),
             count(*) FILTER (email IS NULL OR signup_date IS NOT NULL AND signup_day IS NULL)

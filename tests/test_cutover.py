@@ -45,7 +45,8 @@ def changed_months(before, table):
 def test_a_merge_counts_its_ids_and_can_be_repeated(warehouse, odd, odd_folder):
     table = bookings_by_month(warehouse)
     table.replace(odd("bookings"))
-    sql = "SELECT change_type = 'delete', (booking_id IN (SELECT booking_id FROM bookings)) IS TRUE FROM last_changes"
+    sql = """SELECT change_type = 'delete', EXISTS (FROM bookings WHERE booking_id = c.booking_id)
+        FROM last_changes AS c"""
     ids = Counter(tuples(run_sql(odd_folder, with_layers(sql))))
     inserted, updated, deleted = ids[False, False], ids[False, True], ids[True, True]
     assert min(inserted, updated, deleted) > 0

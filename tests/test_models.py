@@ -120,6 +120,7 @@ def test_a_suggested_spec_runs_and_rejects_exactly_the_planted_defects(spark):
         "not_positive_price": {"price": -5.0},
         "out_of_range_price": {"price": 1e12},
         "not_finite_price": {"price": math.nan},
+        "check_out_not_after_check_in": {"check_out": "20221231"},
         "unknown_currency": {"currency": "usd"},
         "unknown_booking_status": {"booking_status": 9},
     }
