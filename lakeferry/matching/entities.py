@@ -28,10 +28,9 @@ def _account_links(customers: DataFrame) -> DataFrame:
     """Link every account to the lowest one with the same trait, and not to all of them."""
     email = f"if(endswith(email, '{PLACEHOLDER_DOMAIN}'), NULL, 'email ' || email)"
     person = f"if({parse_date('signup_date')} IS NULL, NULL, signup_date || ' ' || name)"
+    comparable = named(name=folded("name"), email=folded("email"))
     traits = (
-        customers.select(
-            "customer_id", "signup_date", *named(name=folded("name"), email=folded("email"))
-        )
+        customers.select("customer_id", "signup_date", *comparable)
         .select("customer_id", *named(trait=f"explode(array({email}, {person}))"))
         .where("trait IS NOT NULL")
     )
@@ -76,17 +75,9 @@ def similar_hotels(raw_hotels: DataFrame, max_edits: int = 2) -> DataFrame:
 
     others = listings.select(*named(other_id="hotel_id"), "block", *named(other_text="text"))
     halves = spread_join(listings, matches, name)
-    return (
-        spread_join(others, halves, ["block", "other_text"], condition="hotel_id <> other_id")
-        .select(
-            *named(
-                hotel_id="least(hotel_id, other_id)", other_hotel_id="greatest(hotel_id, other_id)"
-            ),
-            "edits",
-        )
-        .groupBy("hotel_id", "other_hotel_id")
-        .agg(*named(edits="min(edits)"))
-    )
+    pairs = spread_join(others, halves, ["block", "other_text"], condition="hotel_id <> other_id")
+    ids = named(hotel_id="least(hotel_id, other_id)", other_hotel_id="greatest(hotel_id, other_id)")
+    return pairs.groupBy(*ids).agg(*named(edits="min(edits)"))
 
 
 def rebooking_chains(changes: DataFrame) -> DataFrame:

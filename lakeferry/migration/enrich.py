@@ -35,24 +35,19 @@ WIDE_COLUMNS = {
 WIDE_TABLE = LayerTable("analytics", "bookings_enriched", WIDE_COLUMNS)
 
 
-def _prefixed(dimension: DataFrame, prefix: str) -> DataFrame:
-    key = f"{prefix}_id"
-    return dimension.toDF(*(c if c == key else f"{prefix}_{c}" for c in dimension.columns))
-
-
-def join_dimensions(
-    bookings: DataFrame, customers: DataFrame, hotels: DataFrame, how: str = "inner"
-) -> DataFrame:
+def join_dimensions(bookings: DataFrame, customers: DataFrame, hotels: DataFrame) -> DataFrame:
     """Add ``customer_*`` and ``hotel_*`` columns; a repeated customer or hotel multiplies rows.
 
-    Neither dimension is assumed to be small, and a hot hotel or an agency customer is spread
+    Neither dimension is assumed to be small, and an id that is hot on either side is spread
     over many tasks. Customers go first: that join is the likelier one to shuffle, and the
     bookings are still narrow then.
     """
-    with_customer = spread_join(bookings, _prefixed(customers, "customer"), ["customer_id"], how)
-    return spread_join(
-        with_customer, _prefixed(hotels, "hotel"), ["hotel_id"], how, keys_like=bookings
-    )
+    joined = bookings
+    for prefix, dimension in (("customer", customers), ("hotel", hotels)):
+        key = f"{prefix}_id"
+        renamed = dimension.toDF(*(c if c == key else f"{prefix}_{c}" for c in dimension.columns))
+        joined = spread_join(joined, renamed, [key], keys_like=bookings, lookup_repeats=True)
+    return joined
 
 
 def enrich(bookings: DataFrame, customers: DataFrame, hotels: DataFrame) -> DataFrame:

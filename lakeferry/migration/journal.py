@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import ddl
 from lakeferry.sources import schemas
-from lakeferry.sources.filesystem import exists, list_names, publish_text
+from lakeferry.sources.filesystem import exists, list_names, publish_text, write_text
 from lakeferry.sources.frames import from_records
 from lakeferry.sources.warehouse import Warehouse
 
@@ -40,13 +40,6 @@ class Journal:
         self.run_id = run_id or int(datetime.now(UTC).strftime(_RUN_ID_FORMAT)[:-3])
         self.folder = f"{_runs_folder(warehouse)}/{self.run_id}"
 
-    @classmethod
-    def start(cls, warehouse: Warehouse) -> "Journal":
-        """Begin a new run, which from now on is the one that a restart continues."""
-        journal = cls(warehouse)
-        publish_text(warehouse.spark, f"{journal.folder}/_started", "")
-        return journal
-
     @classmethod
     def latest(cls, warehouse: Warehouse) -> "Journal | None":
         """The most recent run, finished or not."""
@@ -58,6 +51,10 @@ class Journal:
         """When the run began; a restart keeps this time."""
         return datetime.strptime(str(self.run_id), _RUN_ID_FORMAT).replace(tzinfo=UTC)
 
+    def begin(self) -> None:
+        """Note the run, so that it is the one that a restart continues."""
+        write_text(self.warehouse.spark, f"{self.folder}/_started", "")
+
     def _entries(self) -> list[list[str]]:
         return [name.rsplit(".", 3) for name in list_names(self.warehouse.spark, self.folder)]
 

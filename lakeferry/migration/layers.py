@@ -48,6 +48,14 @@ def layer_tables(specs: Sequence[TableSpec]) -> list[LayerTable]:
     return [define(spec) for define in (raw_table, staging_table, error_table) for spec in specs]
 
 
+def create_layers(warehouse: Warehouse, specs: Sequence[TableSpec]) -> list[CatalogTable]:
+    """Create the databases and typed tables that are absent; existing rows stay.
+
+    This also makes an existing warehouse known to a session without a lasting metastore.
+    """
+    return [table.open(warehouse) for table in layer_tables(specs)]
+
+
 def load_raw(
     warehouse: Warehouse, stage: Stage, spec: TableSpec, replace: bool = False
 ) -> LoadResult:

@@ -56,11 +56,11 @@ class Migration:
 
     def run(self, stop_after: str | None = None) -> Journal:
         """Start a new run. It can be halted after a named step, for instance to inspect it."""
-        return self._proceed(Journal.start(self.warehouse), stop_after)
+        return self._proceed(Journal(self.warehouse), stop_after)
 
     def resume(self, stop_after: str | None = None) -> Journal:
         """Continue the latest run without redoing its finished steps, or start the first."""
-        journal = Journal.latest(self.warehouse) or Journal.start(self.warehouse)
+        journal = Journal.latest(self.warehouse) or Journal(self.warehouse)
         return self._proceed(journal, stop_after)
 
     def _phases(self, journal: Journal) -> list[Steps]:
@@ -86,6 +86,7 @@ class Migration:
         phases, finished = self._phases(journal), journal.finished_steps()
         if stop_after and not any(stop_after in phase for phase in phases):
             raise ValueError(f"There is no step named {stop_after}")
+        journal.begin()
         for phase in phases:
             names = list(phase)
             if stop_after in phase:

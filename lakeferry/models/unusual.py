@@ -22,6 +22,7 @@ from lakeferry.operators.skew import spread_join
 from lakeferry.plans.travel import CURRENCIES, IS_PLAUSIBLE_STAY
 from lakeferry.sources.scratch import materialize
 
+_SHOWN = ("booking_id", "customer_id", "hotel_id", "check_in", "stay_duration", "currency", "price")
 _CAN_BE_PRICED = f"{IS_PLAUSIBLE_STAY} AND {one_of('currency', CURRENCIES)}"
 _USES_OF_OWN_CURRENCY = " + ".join(f"if(currency = '{c}', uses_{c}, 0)" for c in CURRENCIES)
 _PRICE_RATIO = "try_divide(price, coalesce(expected_price, price))"
@@ -40,6 +41,7 @@ _NO_BIN = -(2**31)
 
 
 def _customer_habits(bookings: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Per customer id: whether and since when it is listed, and its bookings per currency."""
     accounts = raw_customers.select(
         "customer_id", *named(signed_up=parse_date("signup_date"), listed="true")
     )
@@ -59,42 +61,42 @@ def _customer_habits(bookings: DataFrame, raw_customers: DataFrame) -> DataFrame
     )
 
 
-def score_unusual(
-    bookings: DataFrame, raw_customers: DataFrame, raw_hotels: DataFrame, folder: str
-) -> DataFrame:
-    """Every staged booking with its surprise per aspect, their sum and the ``main_cause``.
-
-    A ``score`` of 0 is as ordinary as can be, and each 2.3 more is ten times rarer. The price
-    model is saved in ``folder``.
-    """
-    stays = with_hotel(bookings, raw_hotels).drop("check_out", "status_label")
-    stays = materialize(stays, "stays")
+def _with_expected_price(stays: DataFrame, folder: str) -> DataFrame:
     training = stays.where(f"{_CAN_BE_PRICED} AND {is_positive('price')}")
     model = fit_price_model(training, typical_nightly_prices(training), folder)
-    priced = with_estimated_price(model, stays).select(
-        "*", *named(expected_price=f"if({_CAN_BE_PRICED}, estimated_price, NULL)")
-    )
-    habits = _customer_habits(stays, raw_customers)
-    shown = ["booking_id", "customer_id", "hotel_id", "check_in", "stay_duration"]
-    shown += ["currency", "price", "expected_price"]
-    bins = named(
-        **{f"{aspect}_bin": f"coalesce(int({sql}), {_NO_BIN})" for aspect, sql in ASPECTS.items()}
-    )
-    binned = spread_join(priced, habits, ["customer_id"], "left", keys_like=stays)
-    binned = materialize(binned.select(*shown, *bins), "binned")
+    expected = named(expected_price=f"if({_CAN_BE_PRICED}, estimated_price, NULL)")
+    return with_estimated_price(model, stays).select("*", *expected)
+
 
+def _with_surprises(binned: DataFrame) -> DataFrame:
+    """Add ``<aspect>_surprise`` for each ``<aspect>_bin``; one pass counts all bins."""
     per_aspect = one_row_each({"aspect": literal(a), "bin": f"{a}_bin"} for a in ASPECTS)
     counts = binned.selectExpr(per_aspect).groupBy("aspect", "bin").agg(*named(n="count(*)"))
     surprise = "ln(max(n) OVER (PARTITION BY aspect) / n)"
     surprises = materialize(counts.select("aspect", "bin", *named(surprise=surprise)), "surprises")
-    scored = binned
     for aspect in ASPECTS:
         own = surprises.where(f"aspect = {literal(aspect)}").drop("aspect")
-        scored = scored.join(
-            F.broadcast(own.toDF(f"{aspect}_bin", f"{aspect}_surprise")), f"{aspect}_bin"
-        )
+        own = own.toDF(f"{aspect}_bin", f"{aspect}_surprise")
+        binned = binned.join(F.broadcast(own), f"{aspect}_bin")
+    return binned
+
+
+def score_unusual(
+    bookings: DataFrame, raw_customers: DataFrame, raw_hotels: DataFrame, folder: str
+) -> DataFrame:
+    """Every staged booking with its surprise per aspect, their sum and the ``main_cause``.
+
+    A ``score`` of 0 is as ordinary as can be, and each 2.3 more is ten times rarer. The price
+    model is saved in ``folder``.
+    """
+    stays = materialize(with_hotel(bookings.select(*_SHOWN), raw_hotels), "stays")
+    priced, habits = _with_expected_price(stays, folder), _customer_habits(stays, raw_customers)
+    in_context = spread_join(priced, habits, ["customer_id"], "left", keys_like=stays)
+    bins = {f"{aspect}_bin": f"coalesce(int({sql}), {_NO_BIN})" for aspect, sql in ASPECTS.items()}
+    binned = materialize(in_context.select(*_SHOWN, "expected_price", *named(**bins)), "binned")
 
     parts = [f"{aspect}_surprise" for aspect in ASPECTS]
     largest = f"nullif(greatest({', '.join(parts)}), 0)"
     cause = first_label({aspect: f"{aspect}_surprise = {largest}" for aspect in ASPECTS})
-    return scored.select(*shown, *parts, *named(score=" + ".join(parts), main_cause=cause))
+    verdict = named(score=" + ".join(parts), main_cause=cause)
+    return _with_surprises(binned).select(*_SHOWN, "expected_price", *parts, *verdict)

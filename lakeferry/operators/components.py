@@ -22,7 +22,7 @@ from lakeferry.sources.scratch import materialize, materialize_measured
 # The functions below travel with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINKS_PER_TASK = 500_000
+LINKS_PER_TASK = 250_000
 
 
 def _lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

@@ -5,6 +5,9 @@ match, at nearly the same place (Li et al., "Pass-Join", VLDB 2012). Texts there
 buckets of equal pieces. A common piece, such as a word that all names end in, would still give a
 crowded bucket. There the piece is cut out and what is left of the texts is split again, which
 is just as exact, until every bucket is sparse. No candidate is ever dropped.
+
+An *entry* is a text in one bucket with the ``rest`` that is left of it there. Its ``longer_by``
+says how much longer it is than the partners it looks for, and is null where it is the shorter.
 """
 
 from pyspark.sql import DataFrame
@@ -41,9 +44,8 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry into one finer bucket per piece, with that piece cut out of its ``rest``."""
     size = "(length(rest) - coalesce(longer_by, 0))"
     cut_out = "substr(rest, cut_from + 1, cut_to - cut_from)"
-    start, end = (
-        f"int({size} * {n} DIV {max_edits + 1}) + shift" for n in ("piece", "(piece + 1)")
-    )
+    start = f"int({size} * piece DIV {max_edits + 1}) + shift"
+    end = f"int({size} * (piece + 1) DIV {max_edits + 1}) + shift"
     return (
         entries.selectExpr("*", _cuts(max_edits))
         .where("as_longer_by <=> longer_by")
@@ -118,7 +120,7 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     edits = f"if({is_candidate}, levenshtein(text, other_text, {max_edits}), -1)"
     # Entries far outnumber the texts that Spark estimates sizes from, so neither is broadcast.
     return (
-        longer.join(shorter.hint("merge"), ["bucket", "block"])
+        spread_join(longer, shorter.hint("merge"), ["bucket", "block"])
         .select("block", "text", "other_text", *named(edits=edits))
         .where("edits > 0")
         .distinct()

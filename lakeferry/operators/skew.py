@@ -57,15 +57,17 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
     return f"if({one_of(slot, hot)}, element_at(map({table}), {slot}), 1)"
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, pieces: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of hot keys over salts, and give each salt a copy of their lookup rows.
+def _salted(
+    dealt: DataFrame, copied: DataFrame, pieces: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal one side's rows of hot keys over salts, and give each salt a copy of their partners.
 
     The salt comes from the input partition. Unlike a hash of the row it also separates exact
     copies, and unlike a random number it is the same when a lost task is run again.
     """
     return (
-        rows.selectExpr("*", f"pmod(spark_partition_id(), {pieces}) AS _salt"),
-        lookup.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt"),
+        dealt.selectExpr("*", f"pmod(spark_partition_id(), {pieces}) AS {salt}"),
+        copied.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {salt}"),
     )
 
 
@@ -77,6 +79,7 @@ def spread_join(
     *,
     condition: str | None = None,
     keys_like: DataFrame | None = None,
+    lookup_repeats: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be heavily skewed, to ``lookup``.
 
@@ -88,20 +91,25 @@ def spread_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         condition: further SQL that a pair has to meet.
         keys_like: a frame with the same spread of keys as ``rows`` that is cheaper to read.
+        lookup_repeats: the lookup may have hot keys of its own; for inner joins only.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would repeat the lookup rows of hot keys")
-    keys = list(keys)
+    if how not in (("inner",) if lookup_repeats else ("inner", "left", "left_semi", "left_anti")):
+        raise ValueError(f"A {how} join would return the copies that salting makes")
+    salts = []
     if not is_small(lookup):
-        pieces = _pieces_per_key(rows if keys_like is None else keys_like, keys)
-        if pieces:
-            if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-                raise TypeError(f"The join keys {keys} have different types on the two sides")
-            rows, lookup = _salted(rows, lookup, pieces)
-            keys.append("_salt")
-    partners = {key: f"_lookup_{key}" for key in keys}
+        if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+            raise TypeError(f"The join keys {keys} have different types on the two sides")
+        hot_in_rows = _pieces_per_key(rows if keys_like is None else keys_like, keys)
+        hot_in_lookup = lookup_repeats and _pieces_per_key(lookup, keys)
+        if hot_in_rows:
+            salts.append("_row_salt")
+            rows, lookup = _salted(rows, lookup, hot_in_rows, salts[-1])
+        if hot_in_lookup:
+            salts.append("_partner_salt")
+            lookup, rows = _salted(lookup, rows, hot_in_lookup, salts[-1])
+    partners = {key: f"_lookup_{key}" for key in (*keys, *salts)}
     terms = [f"{quote(key)} = {quote(partner)}" for key, partner in partners.items()]
     if condition:
         terms.append(f"({condition})")
     joined = rows.join(lookup.withColumnsRenamed(partners), F.expr(" AND ".join(terms)), how)
-    return joined.drop("_salt", *partners.values())
+    return joined.drop(*salts, *partners.values())

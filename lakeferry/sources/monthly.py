@@ -19,6 +19,9 @@ from lakeferry.sources.frames import from_records
 from lakeferry.sources.markers import Markers
 from lakeferry.sources.scratch import materialize_measured
 
+# A month is written by up to this many tasks, and by more once adaptive execution finds it large.
+STRIPES_PER_MONTH = 8
+
 
 class MonthlyTable:
     """A catalog table with one partition per month. The calendar bounds every list of months.
@@ -93,7 +96,9 @@ class MonthlyTable:
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather small months into few files, and split large ones over many tasks."""
-        return rows.hint("rebalance", self.column)
+        stripe = F.spark_partition_id() % STRIPES_PER_MONTH
+        striped = rows.withColumn("_stripe", stripe).hint("rebalance", self.column, "_stripe")
+        return striped.drop("_stripe")
 
     def _written(self, batch: int) -> dict[str, str]:
         names = list_names(self.spark, f"{self.path}/batch_id={batch}")

@@ -40,6 +40,19 @@ def type_family(kind: pa.DataType) -> str:
     return "string" if kind in (pa.string(), pa.large_string(), pa.string_view()) else "other"
 
 
+def _to_number(values: pa.Array, target: pa.DataType) -> pa.Array:
+    family = type_family(values.type)
+    if family in ("integer", "float"):
+        return values.cast(target)
+    if family == "other" and not pa.types.is_decimal(values.type):
+        raise pa.ArrowInvalid(f"{values.type} is no number")
+    digits = values.cast(pa.string())
+    if family == "string" and not pc.all(pc.match_substring_regex(digits, _PLAIN_DECIMAL)).as_py():
+        raise pa.ArrowInvalid("Text that is no plain decimal")
+    exact = digits.cast(pa.decimal128(38, 0)) if pa.types.is_integer(target) else digits
+    return exact.cast(target)
+
+
 def _convert(values: pa.Array, target: pa.DataType) -> pa.Array:
     """Cast without losing anything, or raise."""
     if values.type == target:
@@ -48,21 +61,10 @@ def _convert(values: pa.Array, target: pa.DataType) -> pa.Array:
         return pa.nulls(len(values), target)
     if pa.types.is_dictionary(values.type):
         values = values.dictionary_decode()
-    found, wanted = type_family(values.type), type_family(target)
-    if wanted not in ("integer", "float"):
-        if wanted == "other" and found in ("integer", "float") and not pa.types.is_decimal(target):
-            raise pa.ArrowInvalid(f"A number is no {target}")
-        return values.cast(target)
-    if found == "string" or pa.types.is_decimal(values.type):
-        values = values.cast(pa.string())
-        if found == "string" and not pc.all(
-            pc.match_substring_regex(values, _PLAIN_DECIMAL)
-        ).as_py():
-            raise pa.ArrowInvalid("Text that is no plain decimal")
-        if wanted == "integer":
-            values = values.cast(pa.decimal128(38, 0))
-    elif found == "other":
-        raise pa.ArrowInvalid(f"{values.type} is no number")
+    if type_family(target) in ("integer", "float"):
+        return _to_number(values, target)
+    if pa.types.is_temporal(target) and type_family(values.type) in ("integer", "float"):
+        raise pa.ArrowInvalid(f"A number is no {target}")
     return values.cast(target)
 
 
@@ -201,8 +203,6 @@ def read_footers(files: DataFrame) -> DataFrame:
     length_bytes = ", ".join(f"substr(content, {offset}, 1)" for offset in (-5, -6, -7, -8))
     footer_length = f"coalesce(bigint(conv(hex(concat({length_bytes})), 16, 10)), 0)"
     tail = f"substr(content, int(greatest(length(content) - {footer_length} - 7, 1))) AS content"
-    others = [name for name in files.columns if name != "content"]
+    tails = files.selectExpr(*(name for name in files.columns if name != "content"), tail)
     added = "declared_rows bigint, columns array<struct<column_name string, type_family string>>"
-    return files.selectExpr(*others, tail).mapInArrow(
-        _describe, f"{_other_columns(files)}, {added}"
-    )
+    return tails.mapInArrow(_describe, f"{_other_columns(files)}, {added}")

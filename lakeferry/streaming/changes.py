@@ -20,7 +20,6 @@ from lakeferry.operators.latest import earliest
 from lakeferry.operators.skew import spread_join
 from lakeferry.plans.spec import ERROR_COLUMNS, Thresholds
 from lakeferry.plans.travel import BOOKINGS
-from lakeferry.session import concurrently
 from lakeferry.sources.batches import BatchTable
 from lakeferry.sources.frames import union_all
 from lakeferry.sources.scratch import materialize
@@ -98,31 +97,27 @@ class EnrichNewBookings(StreamJob):
         return stream.where("change_type = 'insert'").select(*self.inserts.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        inserts, now = _first_deliveries(self.inserts, batch, batch_id), datetime.now(UTC)
+        inserts = _first_deliveries(self.inserts, batch, batch_id)
         clean = routing.clean_rows(inserts, BOOKINGS, *_CHANGE)
-        gaps = {
-            "no_clean_customer": "customer_email IS NULL", "no_clean_hotel": "hotel_city IS NULL"
-        }
-        joined = join_dimensions(clean, self.customers, self.hotels, "left").select(
-            "*", *named(error_reason=first_label(gaps), error_timestamp=literal(now))
-        )
-        joined = materialize(joined, "joined")
-        unmatched = joined.where("error_reason IS NOT NULL").select(*self.set_aside.schema)
-        rejected = routing.error_rows(inserts, BOOKINGS, now, "change_id")
-        unrouted = routing.unrouted_rows(inserts, BOOKINGS).select(
-            "*", *named(error_reason="'null_' || null_column", error_timestamp=literal(now))
-        )
-        parts = (unmatched.distinct(), rejected, unrouted)
-        set_aside = union_all(part.select(*self.set_aside.schema) for part in parts)
-        concurrently(
-            self.warehouse.spark,
-            [
-                lambda: self.enriched.append(
-                    joined.where("error_reason IS NULL"), stream_batch=batch_id
-                ),
-                lambda: self.set_aside.append(set_aside, stream_batch=batch_id),
-            ],
+        enriched = join_dimensions(clean, self.customers, self.hotels)
+        unmatched = clean.join(_append(self.enriched, enriched, batch_id), "change_id", "left_anti")
+        self.set_aside.append(self._explained(inserts, unmatched), stream_batch=batch_id)
+
+    def _explained(self, inserts: DataFrame, unmatched: DataFrame) -> DataFrame:
+        """Every insert that gave no enriched row, with the reason."""
+        now = datetime.now(UTC)
+
+        def tagged(rows: DataFrame, reason: str) -> DataFrame:
+            return rows.select("*", *named(error_reason=reason, error_timestamp=literal(now)))
+
+        customers = self.customers.selectExpr("customer_id", "true AS has_customer").distinct()
+        unmatched = spread_join(unmatched, customers, ["customer_id"], "left", keys_like=inserts)
+        parts = (
+            routing.error_rows(inserts, BOOKINGS, now, "change_id"),
+            tagged(routing.unrouted_rows(inserts, BOOKINGS), "'null_' || null_column"),
+            tagged(unmatched, "if(has_customer, 'no_clean_hotel', 'no_clean_customer')"),
         )
+        return union_all(part.select(*self.set_aside.schema) for part in parts)
 
 
 class ErrorRateGate(StreamJob):

@@ -68,6 +68,12 @@ def test_every_layer_is_loaded_and_known_to_sql(spark, exports, migrated):
     assert 0 < WIDE_TABLE.open(warehouse).count() == joined.count() < 470
 
 
+def test_an_existing_warehouse_can_be_registered_anew(spark, migrated):
+    warehouse = Warehouse(spark, migrated[0].warehouse.root, "anew_")
+    tables = layers.create_layers(warehouse, TRAVEL_TABLES)
+    assert [spark.table(table.name).count() for table in tables] == list(SIZES.values())
+
+
 def test_a_stage_can_be_queried_without_loading_it(spark, migrated):
     assert spark.table(migrated[0].lake.errors.create_view(spark, "bookings")).count() == 30
 

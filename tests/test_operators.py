@@ -33,6 +33,15 @@ def test_spread_join_equals_a_plain_join(cluster_like, skewed, how):
     assert tuples(spread_join(skewed, lookup, ["k"], how)) == tuples(skewed.join(lookup, "k", how))
 
 
+def test_spread_join_with_hot_keys_on_both_sides(cluster_like, skewed):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN 8 ELSE id END"
+    lookup = cluster_like.range(0, 60, 1, 6).selectExpr(f"{key} AS k", "id AS w")
+    joined = spread_join(skewed, lookup, ["k"], lookup_repeats=True)
+    assert tuples(joined) == tuples(skewed.join(lookup, "k"))
+    with pytest.raises(ValueError):
+        spread_join(skewed, lookup, ["k"], "left", lookup_repeats=True)
+
+
 def test_spread_join_divides_copies_of_a_hot_row_among_tasks(cluster_like, skewed):
     joined = spread_join(skewed, cluster_like.range(500).toDF("k"), ["k"])
     tasks = Counter(

@@ -50,4 +50,6 @@ def test_dimensions_are_broadcast_only_when_small_and_salted_otherwise(spark, cl
         plan(enrich_exports(s, data_folder("sf0.001")), capsys) for s in (spark, cluster_like)
     )
     assert operators(small).count("BroadcastHashJoin") == 2 and "_salt" not in small
-    assert "Broadcast" not in large and re.search(r"hashpartitioning\(hotel_id\S*, _salt", large)
+    assert "Broadcast" not in large and re.search(
+        r"hashpartitioning\(hotel_id\S*, _row_salt", large
+    )
