@@ -14,8 +14,9 @@ from lakeferry.plans.spec import TableSpec
 from lakeferry.plans.travel import TRAVEL_TABLES
 from lakeferry.session import concurrently
 from lakeferry.sources.exports import export_path
+from lakeferry.sources.filesystem import is_within
 from lakeferry.sources.lake import Lake
-from lakeferry.sources.scratch import write_measured
+from lakeferry.sources.writing import write_measured
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
 def copy_to_raw(export: DataFrame, lake: Lake, table: str) -> int:
     """Replace a table's raw folder with the export's rows and return their count."""
     started, target = time.monotonic(), lake.raw.folder(table)
-    copied = write_measured(export, target, row_count="count(*)")["row_count"]
+    copied = write_measured(export, target, replace=True, row_count="count(*)")["row_count"]
     log.info(
         "%s: copied %d rows to %s in %.2f s", table, copied, target, time.monotonic() - started
     )
@@ -85,6 +86,8 @@ def ingest(
     The gates run in order and read only footers. The first failure leaves that table's folder
     and all later ones alone, and raises ``IngestFailed`` once the earlier tables are copied.
     """
+    if is_within(spark, source, lake.raw.url):
+        raise ValueError(f"Copying from {source} would overwrite it: it is in the raw zone")
     results = [Ingested(spec.name, spec.min_rows) for spec in specs]
     copies = []
     for result in results:

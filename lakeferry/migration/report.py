@@ -22,6 +22,7 @@ from lakeferry.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# How a run's UTC start appears in the title and the file name of its report.
 RUN_STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
 
 

@@ -14,7 +14,7 @@ from lakeferry.plans.spec import TableSpec
 from lakeferry.session import concurrently
 from lakeferry.sources.exports import scan_parquet
 from lakeferry.sources.lake import Lake, Stage
-from lakeferry.sources.scratch import write_measured
+from lakeferry.sources.writing import write_measured
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def quarantine_unrouted(
     """Save the rows that ``transform`` puts in neither output, and return their count."""
     raw = scan_parquet(spark, (source or lake.raw).locate(spark, spec.name))
     require_columns(raw, spec.name, spec.columns)
-    folder = lake.quarantine.folder(spec.name)
-    saved = write_measured(routing.unrouted_rows(raw, spec), folder, row_count="count(*)")
+    unrouted, folder = routing.unrouted_rows(raw, spec), lake.quarantine.folder(spec.name)
+    saved = write_measured(unrouted, folder, replace=True, row_count="count(*)")
     log.info("%s: %d unrouted rows saved to %s", spec.name, saved["row_count"], folder)
     return saved["row_count"]

@@ -83,7 +83,7 @@ class AdditiveModel:
         """Fit the regression, then each id's effect on what is still unexplained, and save all.
 
         ``shrinkage`` maps each id column to the weight of the prior belief in no effect, so an
-        id with few rows gets hardly any. Features must not be null.
+        id with few rows gets hardly any. Features must not be null, and ``folder`` must be new.
         """
         coefficients = dict(zip(["1", *features], _regress(rows, label, features, binary)))
         model = cls(rows.sparkSession, folder, binary, coefficients, {})
@@ -92,7 +92,7 @@ class AdditiveModel:
             effect = f"sum({label} - prediction) / (sum({information}) + {prior}D)"
             residuals = model.predict(rows.where(f"{key} IS NOT NULL"))
             effects = residuals.groupBy(key).agg(*named(effect=effect))
-            effects.write.mode("overwrite").parquet(f"{folder}/{key}")
+            effects.write.parquet(f"{folder}/{key}")
             keys = {**model.effect_keys, key: dict(rows.dtypes)[key]}
             model = cls(model.spark, folder, binary, coefficients, keys)
         saved = {"binary": binary, "coefficients": coefficients, "effect_keys": model.effect_keys}

@@ -13,7 +13,8 @@ from lakeferry.functions.sql import literal, named
 from lakeferry.models.stays import distinct_stays
 from lakeferry.session import concurrently
 from lakeferry.sources.filesystem import read_text, write_text
-from lakeferry.sources.scratch import materialize_measured, save
+from lakeferry.sources.scratch import materialize_measured
+from lakeferry.sources.writing import save
 
 FEATURES = ("ln(stays)", "ln(mean_nights)", "recency_days")
 
@@ -84,7 +85,7 @@ def _habits(raw_bookings: DataFrame) -> DataFrame:
 def segment_customers(
     raw_bookings: DataFrame, folder: str, segments: int = 5, seed: int = 42
 ) -> DataFrame:
-    """Group customers by their confirmed stays; ``folder`` receives the model and assignments."""
+    """Group customers by their confirmed stays; a new ``folder`` gets model and assignments."""
     spark, customers = raw_bookings.sparkSession, _habits(raw_bookings)
     moments = (
         f"array({', '.join(f'coalesce({moment}({sql}), 0)' for sql in FEATURES)})"

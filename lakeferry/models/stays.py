@@ -1,6 +1,7 @@
 """What a stay costs and whether it gets cancelled, learned from earlier stays.
 
-Both models learn from check-ins before a cut-off day and are judged on those after it.
+Both models learn from check-ins before a cut-off day and are judged on those after it. Each
+run writes to a new folder, so a model that is in use is never overwritten.
 """
 
 import json
@@ -16,7 +17,8 @@ from lakeferry.operators.routing import staging_form
 from lakeferry.operators.skew import spread_join
 from lakeferry.plans.travel import BOOKINGS, CURRENCIES, IS_PLAUSIBLE_STAY
 from lakeferry.sources.filesystem import write_text
-from lakeferry.sources.scratch import materialize, save, write_measured
+from lakeferry.sources.scratch import materialize
+from lakeferry.sources.writing import save, save_measured
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +94,7 @@ def propose_prices(
         error = f"if({is_positive('price')}, abs({estimate} / price - 1), NULL)"
         return f"percentile_approx({error}, 0.5, 1000)"
 
-    quality = write_measured(
+    proposals, quality = save_measured(
         proposals,
         f"{folder}/proposals",
         held_out_rows=f"count_if({is_positive('price')})",
@@ -100,7 +102,7 @@ def propose_prices(
         baseline_median_error=median_error(f"nights * {typical}"),
     )
     _report(model, folder, quality)
-    return model.spark.read.schema(proposals.schema).parquet(f"{folder}/proposals")
+    return proposals
 
 
 def classifier_quality(scores: DataFrame, label: str, probability: str) -> dict:

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction.
+"""Connected components by shrinking the graph, pass by pass.
 
 The links are dealt evenly over tasks, whatever nodes they touch. Each task merges what it can
 see into local roots. A node that several tasks saw ties their roots together, and those ties
@@ -51,7 +51,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def _contract(links: DataFrame, link_count: int, depth: int) -> DataFrame:
+def _merge_locally(links: DataFrame, link_count: int, depth: int) -> DataFrame:
     """Each node's sorted ``roots``: at most one from every task."""
     # Fresh draws in each pass keep long chains shrinking, whatever the order of their ids.
     draws = named(left_draw=f"xxhash64(left, {depth})", right_draw=f"xxhash64(right, {depth})")
@@ -72,7 +72,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, measured = materialize_measured(links, "links", link_count="count(*)")
         if not measured["link_count"]:
             break
-        roots = materialize(_contract(links, measured["link_count"], len(levels)), "roots")
+        roots = materialize(_merge_locally(links, measured["link_count"], len(levels)), "roots")
         levels.append(roots.select("node", *named(component="roots[0]")))
         links = roots.select(*named(left="roots[0]", right="explode(roots)"))
     if not levels:

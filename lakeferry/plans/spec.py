@@ -42,6 +42,9 @@ class TableSpec:
     min_rows: int = 1
 
     def __post_init__(self):
+        # The name becomes a folder that is replaced, beside the one that holds all error rows.
+        if not self.name.isidentifier() or self.name == "errors":
+            raise ValueError(f"{self.name!r} can't be the name of a table")
         if self.mode not in ("all", "first"):
             raise ValueError(f"{self.name}: mode must be 'all' or 'first', not {self.mode!r}")
         unknown = [name for name in self.required if name not in self.columns]

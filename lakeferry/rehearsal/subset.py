@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.migration.ingest import read_export
 from lakeferry.operators.sampling import key_is_chosen
 from lakeferry.operators.skew import spread_join
-from lakeferry.sources.scratch import save
+from lakeferry.sources.writing import save
 
 
 def write_subset(
@@ -14,7 +14,8 @@ def write_subset(
     """Write a ``share`` of the customers, all their bookings and the hotels of those bookings.
 
     The choice is a hash of the customer id, so most bookings are dropped at the scan and only
-    the sample is joined. Dirt and repeats stay. Returns the three exports as written.
+    the sample is joined. Dirt and repeats stay. Returns the three exports as written;
+    existing ones are never overwritten.
     """
     is_chosen = key_is_chosen("bigint(customer_id)", share, seed)
 

@@ -135,14 +135,14 @@ def write_exports(
     bookings: int = 500,
     seed: int = 42,
 ) -> None:
-    """Write the three exports under ``target``; bookings refer to any customer and hotel."""
+    """Write three new exports under ``target``; bookings refer to any customer and hotel."""
     draw = _Draws("booking_id", seed)
 
     def ids(key: str, count: int) -> DataFrame:
         return spark.range(1, count + 1).toDF(key)
 
     def write(table: str, sound: DataFrame, defects: list[Defect]) -> None:
-        spoil(sound, defects, seed).write.mode("overwrite").parquet(f"{target}/{table}")
+        spoil(sound, defects, seed).write.parquet(f"{target}/{table}")
 
     partners = named(
         customer_id=draw.whole("customer", 1, customers), hotel_id=draw.whole("hotel", 1, hotels)

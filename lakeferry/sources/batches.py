@@ -8,10 +8,9 @@ a time.
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.sql import Schema, ddl, named, quote
-from lakeferry.operators.skew import spread_join
 from lakeferry.sources.frames import from_records
 from lakeferry.sources.markers import Markers
-from lakeferry.sources.scratch import write_measured
+from lakeferry.sources.writing import write_measured
 
 
 class BatchTable:
@@ -50,7 +49,8 @@ class BatchTable:
     def stage(self, rows: DataFrame, batch: int, **measures: str) -> dict:
         """Write a batch that readers can't see yet, and return aggregates to judge it by."""
         columns = [f"CAST({quote(n)} AS {kind}) AS {quote(n)}" for n, kind in self.schema.items()]
-        return write_measured(rows.selectExpr(*columns), self.folder(batch), **measures)
+        typed = rows.selectExpr(*columns)
+        return write_measured(typed, self.folder(batch), replace=True, **measures)
 
     def publish(
         self, batch: int, *, replace: bool = False, has_history: bool = False, **progress: int
@@ -100,7 +100,8 @@ class KeyedTable:
     """A table in which rows saved for a key take the place of all earlier rows of that key.
 
     An upsert writes only its own rows. Readers set the overtaken rows aside, and once
-    ``max_batches`` upserts have piled up they are folded into one batch. Keys are never null.
+    ``max_batches`` upserts have piled up they are folded into one batch. A key has few rows
+    and is never null.
     """
 
     def __init__(
@@ -124,6 +125,6 @@ class KeyedTable:
         base = self.revisions.read_batches(batches[:1])
         later = self.revisions.read_batches(batches[1:])
         newest = later.groupBy(self.key).agg(*named(batch_id="max(batch_id)"))
-        untouched = spread_join(base, newest.select(self.key), [self.key], "left_anti")
-        revised = spread_join(later, newest, [self.key, "batch_id"], "left_semi")
-        return untouched.unionByName(revised).drop("batch_id")
+        untouched = base.join(newest, self.key, "left_anti")
+        revised = later.join(newest, [self.key, "batch_id"], "left_semi")
+        return untouched.unionByName(revised).select(*self.revisions.schema)

@@ -18,6 +18,16 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_within(spark: SparkSession, uri: str, folder: str) -> bool:
+    """Whether a location is the folder or lies under it, however the two are spelled."""
+
+    def qualified(location: str) -> str:
+        filesystem, path = _resolve(spark, location)
+        return f"{filesystem.makeQualified(path).toString()}/"
+
+    return qualified(uri).startswith(qualified(folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     filesystem, path = _resolve(spark, folder)

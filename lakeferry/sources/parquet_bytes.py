@@ -94,7 +94,7 @@ def _read_batches(content: pa.Buffer) -> Iterator[pa.RecordBatch]:
         raise pa.ArrowInvalid("The file doesn't hold the rows that its footer declares")
 
 
-def _judge(content: pa.Buffer, target: pa.Schema, not_null: Sequence[str]):
+def _examine(content: pa.Buffer, target: pa.Schema, not_null: Sequence[str]):
     """Read a file to its end; return its problem, its row count and its converted chunks.
 
     Only one chunk is held at a time, so a sound file of several chunks is read a second time.
@@ -137,7 +137,7 @@ def _decode(target: pa.Schema, not_null: Sequence[str], batches: Iterator[pa.Rec
         files = batch.drop_columns(["content"])
         pending, held = [], 0
         for position, content in enumerate(batch.column("content")):
-            problem, row_count, chunks = _judge(content.as_buffer(), target, not_null)
+            problem, row_count, chunks = _examine(content.as_buffer(), target, not_null)
             for number, chunk in enumerate(chunks):
                 pending.append((position, problem, row_count, number, chunk))
                 held += len(chunk)

@@ -7,10 +7,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.functions.sql import named
 from lakeferry.sources.filesystem import create_temporary_folder, temporary_folder
+from lakeferry.sources.writing import save, save_measured
 
 _application_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -51,27 +51,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def write_measured(rows: DataFrame, path: str, **measures: str) -> dict:
-    """Replace a Parquet folder and take aggregates of the rows in the same pass."""
-    observation = Observation()
-    if measures:
-        rows = rows.observe(observation, *named(**measures))
-    rows.write.mode("overwrite").parquet(path)
-    return observation.get if measures else {}
-
-
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet folder and return the rows as written."""
-    write_measured(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize_measured(rows: DataFrame, label: str, **measures: str) -> tuple[DataFrame, dict]:
     """``materialize`` the rows and take aggregates of them in the same pass."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    measured = write_measured(rows, path, **measures)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    return save_measured(rows, scratch_folder(rows.sparkSession, label), **measures)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -216,6 +216,7 @@ class PendingTimeouts(StreamJob):
             affected = arrived.select("booking_id").union(expired.select("booking_id")).distinct()
             affected = materialize(affected, "affected")
             signals = spread_join(signals, affected, ["booking_id"], "left_semi")
+            signals = materialize(signals.where("signal IS NOT NULL"), "signals")
         self.outcomes.upsert(self._outcomes(signals, overdue), stream_batch=batch_id)
 
     def _outcomes(self, signals: DataFrame, overdue: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from lakeferry.migration import layers, run
 from lakeferry.migration.enrich import WIDE_TABLE
@@ -18,6 +19,7 @@ from lakeferry.monitoring import audit, runs
 from lakeferry.operators.gates import MissingColumns
 from lakeferry.plans.spec import Thresholds
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS, TRAVEL_TABLES
+from lakeferry.rehearsal.subset import write_subset
 from lakeferry.rehearsal.synthetic import write_exports
 from lakeferry.sources.lake import Lake
 from lakeferry.sources.warehouse import Warehouse
@@ -139,6 +141,16 @@ def test_the_first_failed_gate_stops_the_ingest(
     assert not Path(lake.raw.folder("bookings")).exists()
 
 
+def test_exports_are_never_overwritten(spark, exports, migrated):
+    lake = migrated[0].lake
+    before = files_under(exports), files_under(lake.root)
+    with pytest.raises(ValueError, match="raw zone"):
+        ingest(spark, f"file://{lake.root}/staging/../raw/", lake)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_subset(spark, exports, exports)
+    assert (files_under(exports), files_under(lake.root)) == before
+
+
 def test_a_transform_accounts_for_its_input_and_replaces_its_outputs(spark, lake):
     rows = [(1, "A", "Aville", 2**40, 3), (2, None, None, 1, 0), (3, "C", "Aville", 1, None)]
     write_file(Path(lake.raw.folder("hotels")) / "a.parquet", arrow_table(HOTELS.columns, rows[:1]))

@@ -72,7 +72,14 @@ def test_outputs_have_the_declared_schemas_and_specs_survive_json(spark, spec):
 
 
 @pytest.mark.parametrize(
-    "mistake", [{"mode": "any"}, {"required": ("stars",)}, {"not_null": ("town",)}]
+    "mistake",
+    [
+        {"name": ".."},
+        {"name": "errors"},
+        {"mode": "any"},
+        {"required": ("stars",)},
+        {"not_null": ("town",)},
+    ],
 )
 def test_a_mistaken_spec_is_refused(mistake):
     with pytest.raises(ValueError):
