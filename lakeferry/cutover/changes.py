@@ -38,9 +38,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """Each booking's last change: the booking's columns, the change's own, and ``is_deleted``."""
     values = {name: f"if({IS_DELETE}, NULL, {name})" for name in BOOKINGS.columns}
     values[BOOKINGS.key] = BOOKINGS.key
-    states = changes.select(
-        *named(**values), "change_id", "changed_at", *named(is_deleted=IS_DELETE)
-    )
+    states = changes.select(*CHANGE_ORDER, *named(**values, is_deleted=IS_DELETE))
     return latest(states, [BOOKINGS.key], CHANGE_ORDER)
 
 
@@ -91,45 +89,42 @@ def refresh_wide_table(
     wide.replace_keys(last.select(BOOKINGS.key), refreshed)
 
 
-def feed_lag(changes: DataFrame, late_seconds: int = 86_400) -> DataFrame:
-    """Per UTC day of change: volume, repeats, shipping lag, and the backlog at its end."""
-    per_change = changes.groupBy("change_id", "changed_at", "exported_at").agg(
-        *named(deliveries="count(*)")
-    )
-    lags = per_change.groupBy(
-        *named(
-            change_date=utc_day("changed_at"),
-            lag=as_seconds(micros_between("changed_at", "exported_at")),
-            export_date=utc_day("exported_at"),
-        )
-    ).agg(*named(changes="count(*)", deliveries="sum(deliveries)"))
-    lags = materialize(lags, "lags")
+def _backlog(lags: DataFrame) -> DataFrame:
+    """Per day: the changes made so far that had not been shipped when it ended.
 
-    daily = (
-        cumulate(lags, ["change_date"], ["lag", "export_date"], "changes")
-        .groupBy("change_date")
-        .agg(
-            *named(
-                change_count="sum(changes)",
-                repeated_rows="sum(deliveries - changes)",
-                p95_lag_seconds=percentile("lag", 95),
-                max_lag_seconds="max(lag)",
-                late_changes=f"sum(if(lag > {late_seconds}, changes, 0))",
-            )
-        )
-    )
-    # A change joins the backlog on its own day and leaves it on the day that it is shipped.
-    # The window runs over one row per calendar day.
-    movements = one_row_each(
-        [{"day": "change_date", "step": "changes"}, {"day": "export_date", "step": "-changes"}]
-    )
-    backlog = (
-        lags.selectExpr(
-            "change_date", "greatest(change_date, export_date) AS export_date", "changes"
-        )
-        .selectExpr(movements)
+    A change joins the backlog on its own day and leaves it on the day it is shipped. The window
+    that adds these movements up runs over one row per calendar day.
+    """
+    joins = {"day": "change_date", "step": "changes"}
+    leaves = {"day": "greatest(change_date, export_date)", "step": "-changes"}
+    return (
+        lags.selectExpr(one_row_each([joins, leaves]))
         .groupBy("day")
         .agg(*named(step="sum(step)"))
         .select(*named(change_date="day", backlog="sum(step) OVER (ORDER BY day)"))
     )
-    return daily.join(backlog, "change_date")
+
+
+def feed_lag(changes: DataFrame, late_seconds: int = 86_400) -> DataFrame:
+    """Per UTC day of change: volume, repeats, shipping lag, and the backlog at its end."""
+    timing = named(
+        change_date=utc_day("changed_at"),
+        lag=as_seconds(micros_between("changed_at", "exported_at")),
+        export_date=utc_day("exported_at"),
+    )
+    lags = (
+        changes.groupBy("change_id", "changed_at", "exported_at")
+        .agg(*named(deliveries="count(*)"))
+        .groupBy(*timing)
+        .agg(*named(changes="count(*)", deliveries="sum(deliveries)"))
+    )
+    lags = materialize(lags, "lags")
+    summary = named(
+        change_count="sum(changes)",
+        repeated_rows="sum(deliveries - changes)",
+        p95_lag_seconds=percentile("lag", 95),
+        max_lag_seconds="max(lag)",
+        late_changes=f"sum(if(lag > {late_seconds}, changes, 0))",
+    )
+    days = cumulate(lags, ["change_date"], ["lag", "export_date"], "changes").groupBy("change_date")
+    return days.agg(*summary).join(_backlog(lags), "change_date")

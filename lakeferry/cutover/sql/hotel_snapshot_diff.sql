@@ -24,7 +24,8 @@ compared AS (
             ',',
             CASE WHEN earlier.name IS DISTINCT FROM later.name THEN 'name' END,
             CASE WHEN earlier.city IS DISTINCT FROM later.city THEN 'city' END,
-            CASE WHEN earlier.country_code IS DISTINCT FROM later.country_code THEN 'country_code' END,
+            CASE WHEN earlier.country_code IS DISTINCT FROM later.country_code
+                THEN 'country_code' END,
             CASE WHEN earlier.star_rating IS DISTINCT FROM later.star_rating THEN 'star_rating' END
         ) END AS changed_columns
     FROM kept AS earlier

@@ -1,4 +1,4 @@
-"""Lookups, labels, range checks and row hashes."""
+"""Lookups, labels, number checks and row hashes."""
 
 from collections.abc import Iterable, Mapping
 
@@ -41,15 +41,6 @@ def is_positive(number: str) -> str:
     return f"({number} > 0 AND {is_finite(number)})"
 
 
-def in_range(whole_number: str, low: int, high: int) -> str:
-    """``BETWEEN`` for a value that is costly to compute.
-
-    Spark copies a derived column's expression into each comparison when it pushes a filter
-    down, so naming the value once halves the work.
-    """
-    return f"width_bucket({whole_number}, {low}, {high + 1}, 1) = 1"
-
-
 def folded(text: str) -> str:
     """Text without outer spaces and in lower case; null if nothing is left."""
     return f"nullif(lower(trim({text})), '')"

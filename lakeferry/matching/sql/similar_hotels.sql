@@ -5,7 +5,8 @@ WITH RECURSIVE listings AS (
     WHERE trim(city, ' ') <> '' AND trim(name, ' ') <> ''
 ),
 alignments AS (
-    SELECT a.hotel_id, b.hotel_id AS other_hotel_id, a.name AS rest, b.name AS other_rest, 0 AS edits
+    SELECT
+        a.hotel_id, b.hotel_id AS other_hotel_id, a.name AS rest, b.name AS other_rest, 0 AS edits
     FROM listings AS a JOIN listings AS b ON a.city = b.city AND a.hotel_id < b.hotel_id
     WHERE abs(length(a.name) - length(b.name)) <= 2
     UNION

@@ -4,11 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeferry.functions.sql import one_row_each
 from lakeferry.migration.layers import LayerTable, staging_table
 from lakeferry.operators.routing import clean_rows
 from lakeferry.operators.skew import spread_join
 from lakeferry.plans.spec import TableSpec
-from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS
+from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS, IS_PLAUSIBLE_STAY
 from lakeferry.sources.exports import read_table
 from lakeferry.sources.warehouse import Warehouse
 
@@ -59,6 +60,18 @@ def enrich(bookings: DataFrame, customers: DataFrame, hotels: DataFrame) -> Data
     return join_dimensions(bookings, customers, hotels).select(*WIDE_COLUMNS)
 
 
+def plausible_stays(bookings: DataFrame) -> DataFrame:
+    """The staged or wide rows that have valid dates and last from one night to a year.
+
+    Spark doesn't push a filter through a generator. Passing the dates through one keeps them
+    from being parsed again for the filter, which would be the larger part of the scan.
+    """
+    dates = ("check_in", "check_out", "stay_duration")
+    others = (name for name in bookings.columns if name not in dates)
+    parsed = bookings.selectExpr(*others, one_row_each([dict(zip(dates, dates))]))
+    return parsed.where(IS_PLAUSIBLE_STAY).select(*bookings.columns)
+
+
 def read_clean(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """What staging would hold, taken straight from an export."""
     return clean_rows(read_table(spark, folder, spec.name), spec)

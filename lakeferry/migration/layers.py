@@ -89,7 +89,8 @@ def row_counts(warehouse: Warehouse, tables: Sequence[LayerTable]) -> dict[tuple
 def census(warehouse: Warehouse, tables: Sequence[LayerTable]) -> DataFrame:
     """``row_counts`` as rows of ``layer``, ``table_name`` and ``table_rows``."""
     schema = {"layer": "string", "table_name": "string", "table_rows": "bigint"}
-    counts = row_counts(warehouse, tables)
-    return from_records(
-        warehouse.spark, (dict(zip(schema, (*k, n))) for k, n in counts.items()), schema
-    )
+    records = [
+        {"layer": layer, "table_name": name, "table_rows": rows}
+        for (layer, name), rows in row_counts(warehouse, tables).items()
+    ]
+    return from_records(warehouse.spark, records, schema)

@@ -116,6 +116,7 @@ class _Load:
             result,
             self.batch,
             row_count="coalesce(sum(rows_loaded), 0)",
+            skipped_files="count(skip_reason)",
             files_without_rows="count_if(rows_loaded = 0)",
         )
 
@@ -171,6 +172,8 @@ class _Load:
         written, expected = self._stage(rows, verdicts)
         if written["row_count"] != expected["row_count"] or written["violations"]:
             raise OSError(f"Files under {self.folder} changed or failed while they were loaded")
+        if expected["skipped_files"]:
+            log.warning("Skipping %d bad files in %s", expected["skipped_files"], self.folder)
         return written["row_count"]
 
 

@@ -244,22 +244,19 @@ def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_census(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: count the ten tables that the migration would leave, without writing any."""
-    now, contents = datetime.now(UTC), [(WIDE_TABLE, enrich_exports(spark, folder))]
+
+    def counted(table: layers.LayerTable, rows: DataFrame) -> DataFrame:
+        label = {"layer": literal(table.layer), "table_name": literal(table.name)}
+        return rows.agg(*named(**label, table_rows="count(*)"))
+
+    counts = [counted(WIDE_TABLE, enrich_exports(spark, folder))]
     for spec in TRAVEL_TABLES:
-        raw = read_table(spark, folder, spec.name)
-        contents += [
-            (layers.raw_table(spec), raw),
-            (layers.staging_table(spec), routing.clean_rows(raw, spec)),
-            (layers.error_table(spec), routing.error_rows(raw, spec, now)),
+        counts += [
+            counted(layers.raw_table(spec), read_table(spark, folder, spec.name)),
+            counted(layers.staging_table(spec), read_clean(spark, folder, spec)),
+            counted(layers.error_table(spec), _rejects(spark, folder, spec)),
         ]
-    return union_all(
-        rows.agg(
-            *named(
-                layer=literal(table.layer), table_name=literal(table.name), table_rows="count(*)"
-            )
-        )
-        for table, rows in contents
-    )
+    return union_all(counts)
 
 
 def migrate(spark: SparkSession, folder: str) -> DataFrame:

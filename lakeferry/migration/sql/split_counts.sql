@@ -11,7 +11,8 @@ WITH counted (table_name, input_rows, clean_rows, error_rows, rejected_rows) AS
         count(*) FILTER (email IS NULL OR signup_date IS NOT NULL AND signup_day IS NULL)
     FROM dated_customers
     UNION ALL
-    SELECT 'bookings', count(*), count(*) FILTER (is_clean), count(error_reason), count(error_reason)
+    SELECT
+        'bookings', count(*), count(*) FILTER (is_clean), count(error_reason), count(error_reason)
     FROM source_bookings
 )
 SELECT *, input_rows - clean_rows - rejected_rows AS unrouted_rows FROM counted

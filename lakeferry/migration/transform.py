@@ -5,7 +5,7 @@ import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from lakeferry.functions.sql import named, quote
 from lakeferry.operators import routing
@@ -33,6 +33,12 @@ class Transformed:
     seconds: float
 
 
+def _read_checked(spark: SparkSession, stage: Stage, spec: TableSpec) -> DataFrame:
+    raw = scan_parquet(spark, stage.locate(spark, spec.name))
+    require_columns(raw, spec.name, spec.columns)
+    return raw
+
+
 def transform(
     spark: SparkSession,
     spec: TableSpec,
@@ -50,15 +56,12 @@ def transform(
         source: where the raw files are, if not in the lake's raw zone.
     """
     started = time.monotonic()
-    raw = scan_parquet(spark, (source or lake.raw).locate(spark, spec.name))
-    require_columns(raw, spec.name, spec.columns)
+    raw = _read_checked(spark, source or lake.raw, spec)
 
     nulls = ", ".join(f"count_if({quote(name)} IS NULL)" for name in raw.columns)
+    measures = named(nulls=f"array({nulls})", **routing.route_counts(spec))
     observation = Observation()
-    observed = raw.observe(
-        observation, *named(nulls=f"array({nulls})", **routing.route_counts(spec))
-    )
-    clean = routing.clean_rows(observed, spec)
+    clean = routing.clean_rows(raw.observe(observation, *measures), spec)
     errors = routing.error_rows(raw, spec, run_at or datetime.now(UTC))
     concurrently(
         spark,
@@ -80,8 +83,7 @@ def quarantine_unrouted(
     spark: SparkSession, spec: TableSpec, lake: Lake, source: Stage | None = None
 ) -> int:
     """Save the rows that ``transform`` puts in neither output, and return their count."""
-    raw = scan_parquet(spark, (source or lake.raw).locate(spark, spec.name))
-    require_columns(raw, spec.name, spec.columns)
+    raw = _read_checked(spark, source or lake.raw, spec)
     unrouted, folder = routing.unrouted_rows(raw, spec), lake.quarantine.folder(spec.name)
     saved = write_measured(unrouted, folder, replace=True, row_count="count(*)")
     log.info("%s: %d unrouted rows saved to %s", spec.name, saved["row_count"], folder)

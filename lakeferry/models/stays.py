@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import literal, named
 from lakeferry.functions.values import is_positive, one_of, value_map
+from lakeferry.migration.enrich import plausible_stays
 from lakeferry.models.additive import AdditiveModel
 from lakeferry.operators.routing import staging_form
 from lakeferry.operators.skew import spread_join
-from lakeferry.plans.travel import BOOKINGS, CURRENCIES, IS_PLAUSIBLE_STAY
+from lakeferry.plans.travel import BOOKINGS, CURRENCIES
 from lakeferry.sources.filesystem import write_text
 from lakeferry.sources.scratch import materialize
 from lakeferry.sources.writing import save, save_measured
@@ -32,8 +33,8 @@ _SCORE_BINS = 10_000
 
 def distinct_stays(raw_bookings: DataFrame) -> DataFrame:
     """The distinct confirmed, cancelled and pending bookings with a plausible stay, typed."""
-    known = raw_bookings.where("booking_status IN (1, 2, 3)").distinct()
-    return staging_form(known, BOOKINGS).where(IS_PLAUSIBLE_STAY)
+    known = staging_form(raw_bookings.where("booking_status IN (1, 2, 3)"), BOOKINGS)
+    return plausible_stays(known).drop("check_out").distinct()
 
 
 def with_hotel(bookings: DataFrame, raw_hotels: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def propose_prices(
     median relative error with that of nights times the currency's median. Staging isn't touched.
     """
     stays = distinct_stays(raw_bookings.where(one_of("currency", CURRENCIES)))
-    stays = materialize(with_hotel(stays, raw_hotels).drop("check_out"), "stays")
+    stays = materialize(with_hotel(stays, raw_hotels), "stays")
     held_out = f"check_in >= {literal(holdout_from)}"
     training = stays.where(f"NOT {held_out} AND {is_positive('price')}")
     typical = typical_nightly_prices(training)
@@ -136,7 +137,7 @@ def score_cancellations(
     stays = with_hotel(distinct_stays(raw_bookings.where("price IS NOT NULL")), raw_hotels)
     cancelled = "if(status_label = 'PENDING', NULL, status_label = 'CANCELLED')"
     stays = stays.select("*", *named(cancelled=cancelled))
-    stays = materialize(stays.drop("check_out", "price", "status_label"), "stays")
+    stays = materialize(stays.drop("price", "status_label"), "stays")
     held_out = f"check_in >= {literal(holdout_from)}"
     model = AdditiveModel.fit(
         stays.where(f"NOT {held_out} AND cancelled IS NOT NULL"),

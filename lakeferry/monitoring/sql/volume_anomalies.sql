@@ -4,7 +4,8 @@ WITH reports AS (
 compared AS (
     SELECT
         run_id, table_name, feed_id, source_rows,
-        if(count(*) OVER recent = 7, quantile_disc(source_rows, 0.5) OVER recent, NULL) AS usual_rows
+        if(count(*) OVER recent = 7, quantile_disc(source_rows, 0.5) OVER recent, NULL)
+            AS usual_rows
     FROM reports
     WHERE source_rows IS NOT NULL
     WINDOW recent AS (

@@ -1,7 +1,7 @@
 """The migration plan for hotels, customers and bookings."""
 
 from lakeferry.functions.dates import days_between, parse_date
-from lakeferry.functions.values import in_range, value_map
+from lakeferry.functions.values import value_map
 from lakeferry.plans.spec import TableSpec
 from lakeferry.sources import schemas
 
@@ -15,7 +15,7 @@ MAX_NIGHTS = 365
 
 # Conditions on bookings in staging form, which wide rows share.
 IS_CONFIRMED = "status_label = 'CONFIRMED'"
-IS_PLAUSIBLE_STAY = in_range("stay_duration", 1, MAX_NIGHTS)
+IS_PLAUSIBLE_STAY = f"stay_duration BETWEEN 1 AND {MAX_NIGHTS}"
 
 HOTELS = TableSpec(
     name="hotels",

@@ -1,11 +1,15 @@
+-- A row of nulls is added to each table, so that the columns of an empty one are listed too.
 WITH cells (table_name, column_name, value) AS (
-    SELECT 'hotels', * FROM (SELECT COLUMNS(*)::VARCHAR FROM hotels UNION ALL BY NAME SELECT NULL AS name)
+    SELECT 'hotels', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM hotels UNION ALL BY NAME SELECT NULL AS name)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'customers', * FROM (SELECT COLUMNS(*)::VARCHAR FROM customers UNION ALL BY NAME SELECT NULL AS name)
+    SELECT 'customers', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM customers UNION ALL BY NAME SELECT NULL AS name)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'bookings', * FROM (SELECT COLUMNS(*)::VARCHAR FROM bookings UNION ALL BY NAME SELECT NULL AS price)
+    SELECT 'bookings', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM bookings UNION ALL BY NAME SELECT NULL AS price)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ),
 counted AS (

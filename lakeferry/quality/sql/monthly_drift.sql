@@ -7,7 +7,8 @@ WITH cells AS (
     WHERE in_day IS NOT NULL
 ),
 counted AS (
-    SELECT column_name, month, count(*) FILTER (is_own) AS own, count(*) FILTER (NOT is_own) AS prior
+    SELECT
+        column_name, month, count(*) FILTER (is_own) AS own, count(*) FILTER (NOT is_own) AS prior
     FROM (
         SELECT *, true AS is_own FROM cells
         UNION ALL SELECT * REPLACE (month + INTERVAL 1 MONTH AS month), false FROM cells

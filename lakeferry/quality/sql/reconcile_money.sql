@@ -5,7 +5,8 @@ WITH amounts (place, currency, price) AS (
     UNION ALL SELECT 'staging', currency, price FROM staging_bookings
     UNION ALL SELECT 'wide', currency, price FROM wide
     UNION ALL
-    SELECT 'dropped', currency, price FROM staging_bookings ANTI JOIN wide USING (customer_id, hotel_id)
+    SELECT 'dropped', currency, price
+    FROM staging_bookings ANTI JOIN wide USING (customer_id, hotel_id)
 )
 SELECT
     currency,

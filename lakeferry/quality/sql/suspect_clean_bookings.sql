@@ -8,7 +8,8 @@ SELECT
         CASE WHEN in_day IS NULL OR out_day IS NULL THEN 'bad_date' END,
         CASE WHEN nights NOT BETWEEN 1 AND 365 THEN 'bad_stay' END,
         CASE WHEN price <= 0 OR NOT isfinite(price) THEN 'bad_price' END,
-        CASE WHEN currency IN ('USD', 'EUR', 'GBP', 'JPY', 'AUD') THEN NULL ELSE 'unknown_currency' END,
+        CASE WHEN currency IN ('USD', 'EUR', 'GBP', 'JPY', 'AUD')
+            THEN NULL ELSE 'unknown_currency' END,
         CASE WHEN in_day < signup_day THEN 'before_signup' END
     ])) AS finding
 FROM source_bookings LEFT JOIN signups USING (customer_id)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from lakeferry.functions.dates import parse_date
 from lakeferry.functions.sql import named, one_row_each
 from lakeferry.functions.values import all_labels, first_label, is_positive, one_of
+from lakeferry.migration.enrich import plausible_stays
 from lakeferry.operators.ordered import cumulate, median
 from lakeferry.operators.skew import spread_join
 from lakeferry.plans.travel import CURRENCIES, IS_CONFIRMED, IS_PLAUSIBLE_STAY
@@ -36,8 +37,7 @@ def price_outliers(bookings: DataFrame, factor: int = 10, min_group_rows: int =
     which their extremes show; only the other groups are sorted.
     """
     group = ["hotel_id", "currency"]
-    comparable = f"{is_positive('price')} AND {IS_PLAUSIBLE_STAY}"
-    priced = bookings.dropna(subset=group).where(comparable)
+    priced = plausible_stays(bookings.dropna(subset=group).where(is_positive("price")))
     priced = priced.select("booking_id", *group, *named(nightly_price="price / stay_duration"))
     low, high = "min(nightly_price)", "max(nightly_price)"
     far_apart = f"{high} > {low} * {factor} OR {low} < {high} / {factor}"
@@ -67,7 +67,7 @@ def overlapping_stays(bookings: DataFrame) -> DataFrame:
     """
     span = ["customer_id", "check_in", "check_out"]
     confirmed = bookings.dropna(subset=["booking_id", "customer_id"]).where(IS_CONFIRMED)
-    stays = confirmed.where(IS_PLAUSIBLE_STAY).select("booking_id", *span).distinct()
+    stays = plausible_stays(confirmed).select("booking_id", *span).distinct()
     stays = materialize(stays, "stays")
     ends = one_row_each(
         [{"day": "check_in", "arrives": "true"}, {"day": "check_out", "arrives": "false"}]

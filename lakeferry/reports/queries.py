@@ -5,16 +5,16 @@ They join the exports on the fly, reading only the columns and bookings that a r
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.migration.enrich import enrich_exports, read_clean
+from lakeferry.migration.enrich import enrich_exports, plausible_stays, read_clean
 from lakeferry.operators.routing import is_clean
-from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS, IS_CONFIRMED, IS_PLAUSIBLE_STAY
+from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS, IS_CONFIRMED
 from lakeferry.reports import customers, hotels, revenue
 from lakeferry.sources.exports import read_table
 from lakeferry.sources.warehouse import Warehouse
 
 
 def _confirmed_stays(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich_exports(spark, folder, f"{IS_CONFIRMED} AND {IS_PLAUSIBLE_STAY}")
+    return plausible_stays(enrich_exports(spark, folder, IS_CONFIRMED))
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:

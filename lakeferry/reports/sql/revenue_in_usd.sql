@@ -2,7 +2,8 @@ WITH priced AS (
     SELECT booking_id, check_in, upper(trim(currency, ' ')) AS currency, price FROM staging_bookings
 ),
 rated AS (
-    SELECT priced.*, rate.rate_date, if(priced.currency = 'USD', 1, rate.usd_per_unit) AS usd_per_unit
+    SELECT
+        priced.*, rate.rate_date, if(priced.currency = 'USD', 1, rate.usd_per_unit) AS usd_per_unit
     FROM priced
     LEFT JOIN LATERAL (
         SELECT rate_date, usd_per_unit

@@ -1,6 +1,7 @@
 SELECT
     hotel_city,
-    (row_number() OVER (PARTITION BY hotel_city ORDER BY nights DESC, hotel_id))::INTEGER AS city_rank,
+    (row_number() OVER (PARTITION BY hotel_city ORDER BY nights DESC, hotel_id))::INTEGER
+        AS city_rank,
     hotel_id, nights, booking_rows,
     nights / sum(nights) OVER (PARTITION BY hotel_city) AS city_share
 FROM (

@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One migration, or one batch of a stream, compiles more classes than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Counts taken during a write arrive through this queue, which a large job mustn't overrun.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

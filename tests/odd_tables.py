@@ -55,34 +55,23 @@ class OddRows:
 
     def hotel(self) -> tuple:
         pick = self.random.choice
+        name = pick(["Sol", "Sal", "Salt", "Mar Sol"]) + pick([" Inn", " inn", "Inn"])
         return (
             self.mostly(self.random.randint(1, 30), None, 2**62, 2**62 + 1),
-            self.mostly(
-                pick(["Sol", "Sal", "Salt", "Mar Sol"]) + pick([" Inn", " inn", "Inn"]),
-                None,
-                "",
-                "é😀",
-                "e",
-            ),
+            self.mostly(name, None, "", "é😀", "e"),
             self.mostly(pick(["Aville", "Aville", "Btown"]), None, "", " aville ", "ÅBY"),
             self.mostly(self.random.randint(1, 4), None, 2**31 - 1, 2**31, -(2**31) - 1),
             self.mostly(self.random.randint(1, 5), None, 0, 0, 6, -1),
         )
 
     def customer(self) -> tuple:
+        name = f"Guest {self.random.randrange(150)}"
+        email = f"g{self.random.randrange(400)}@example.com"
         signup = date(2022, 11, 1) + timedelta(30 * self.random.randrange(5))
         return (
             self.mostly(self.random.randint(1, 120), None, -5, 2**62),
-            self.mostly(
-                f"Guest {self.random.randrange(150)}", None, " ", " GUEST 1 ", "Émile", "éMILE"
-            ),
-            self.mostly(
-                f"g{self.random.randrange(400)}@example.com",
-                None,
-                "",
-                "x@desk.INVALID",
-                " G1@example.com",
-            ),
+            self.mostly(name, None, " ", " GUEST 1 ", "Émile", "éMILE"),
+            self.mostly(email, None, "", "x@desk.INVALID", " G1@example.com"),
             self.mostly(signup.strftime("%Y%m%d"), *BAD_DATES, *FAR_DATES),
         )
 
@@ -130,6 +119,47 @@ class OddRows:
         broken = [b"", b"not a data file", parquet_bytes(table)[:-20], damaged_parquet(table)]
         return self.random.choice([*map(parquet_bytes, variants + variants[:3]), *broken])
 
+    def landing(self, file_id: int, contents: list[bytes]) -> tuple:
+        pick = self.random.choice
+        return (file_id, pick(range(30)), f"in/{pick('aAb')}", self.instant(30), pick(contents))
+
+    def mirrored(self, booking: tuple) -> tuple:
+        """A booking as a faulty load left it; from December 2023 on the load was sound."""
+        if (booking[3] or "") >= "202312":
+            return booking
+        lost_price, other_customer = (
+            *booking[:5], None, *booking[6:]
+        ), (booking[0], 3, *booking[2:])
+        return self.mostly(booking, lost_price, other_customer, (*booking[:6], "", 1))
+
+    def run_count(self, count_id: int) -> tuple:
+        pick = self.random.choice
+        run = (pick(range(60)), self.mostly(1, 2), self.instant(8), pick(["hotels", "Hotels"]))
+        source = self.mostly(100, None, 0, 49, 50, 150, 151, -100)
+        staging = self.mostly(pick([90, 95, 100]), None, 0, 89, 101)
+        return (count_id, *run, source, staging, self.mostly(pick([0, 10]), None, 11))
+
+    def run_step(self, attempt_id: int) -> tuple:
+        pick, start = self.random.choice, self.instant(2)
+        step = (pick(range(55, 70)), pick(["load", "Load"]), self.mostly(1, 2))
+        end = start + timedelta(seconds=pick([1, 2.5, 60, 61]))
+        end = self.mostly(end, None, start, start - timedelta(1))
+        return (attempt_id, *step, start, end, self.mostly("success", None, "failed", "FAILED"))
+
+    def rate(self, rate_id: int) -> tuple:
+        day = date(2022, 12, 24) + timedelta(self.random.randrange(50))
+        rate = self.mostly(1 + rate_id / 100, None, 0.0, -1.0, math.nan, math.inf)
+        return (rate_id, day, self.random.choice(["EUR", "JPY", "eur"]), rate)
+
+    def order(self, key: int) -> tuple:
+        status = self.mostly(self.random.choice("OFP"), None, "p")
+        return (key, 1, status, self.mostly(9.5, None), datetime(1995, 1, 1), "LOW")
+
+    def line_item(self, key: int) -> tuple:
+        price, tax = self.mostly(9.5, None), self.mostly(0.1, 0.0, None)
+        flag = self.mostly(self.random.choice("ANR"), None)
+        return (key, 1, 1, 1, 1.0, price, 0.0, tax, flag, "O", datetime(1995, 1, 1))
+
     def repeated(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + self.random.choices(rows, k=len(rows) // 6)
         return self.random.sample(rows, len(rows))
@@ -137,113 +167,33 @@ class OddRows:
 
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rows = OddRows(seed)
-    pick, mostly = rows.random.choice, rows.mostly
+    hot_hotel, hot_customer = (1, "Hub", "Aville", 1, 4), (1, "Agency", "a@example.com", "20220101")
     bookings = rows.repeated([rows.booking() for _ in range(700)])
-    bookings += [
-        (1000 + n, 2, 2, "20230105", "20230106", p, "GBP", 1)
-        for n, p in enumerate([math.nan, math.inf])
-    ]
-    mirror = [
-        mostly(
-            row, (*row[:5], None, *row[6:]), (*row[:6], "", 1), (row[0], 3, *row[2:])
-        ) if (row[3] or "") < "202312" else row
-        for row in bookings
-        if not (row[3] or "").startswith("202302")
-    ]
+    bookings.append((1000, 2, 2, "20230105", "20230106", math.nan, "GBP", 1))
+    bookings.append((1001, 2, 2, "20230105", "20230106", math.inf, "GBP", 1))
+    mirror = [rows.mirrored(row) for row in bookings if not (row[3] or "").startswith("202302")]
     mirror += [(5000, 1, hotel, "20230601", "20230602", 1.0, "USD", 1) for hotel in range(10)]
-    snapshot_days = [date(2022, 12, 25), date(2023, 1, 30), date(2023, 7, 1), date(2024, 1, 2)]
-    steady = [rows.hotel() for _ in range(30)]
+    steady_hotels = [rows.hotel() for _ in range(30)]
+    snapshots = [
+        (*rows.mostly(hotel, rows.hotel(), (*hotel[:4], 2)), day)
+        for day in (date(2022, 12, 25), date(2023, 1, 30), date(2023, 7, 1), date(2024, 1, 2))
+        for hotel in steady_hotels
+    ]
     contents = [rows.file_content() for _ in range(45)]
-    steps = []
-    for attempt_id in range(150):
-        start = rows.instant(2)
-        end = mostly(
-            start + timedelta(seconds=pick([1, 2.5, 60, 61])), None, start, start - timedelta(1)
-        )
-        outcome = mostly("success", None, "failed", "FAILED")
-        steps.append(
-            (
-                attempt_id,
-                pick(range(55, 70)),
-                pick(["load", "Load"]),
-                mostly(1, 2),
-                start,
-                end,
-                outcome,
-            )
-        )
-    shipped = datetime(1995, 1, 1)
     return {
-        "hotels": rows.repeated([rows.hotel() for _ in range(42)]),
-        "customers": rows.repeated([rows.customer() for _ in range(160)]) + [
-            (1, "Agency", "a@example.com", "20220101")
-        ],
+        "hotels": [hot_hotel, *rows.repeated([rows.hotel() for _ in range(42)])],
+        "customers": [hot_customer, *rows.repeated([rows.customer() for _ in range(160)])],
         "bookings": bookings,
         "bookings_mirror": mirror,
         "booking_changes": rows.repeated([rows.change(change_id) for change_id in range(300)]),
-        "hotel_snapshots": rows.repeated(
-            [
-                (*mostly(hotel, rows.hotel(), (*hotel[:4], 2)), day)
-                for day in snapshot_days
-                for hotel in steady
-            ]
-        ),
-        "booking_files": [
-            (
-                file_id,
-                pick(range(30)),
-                f"in/{pick('aAb')}.parquet",
-                rows.instant(30),
-                pick(contents),
-            )
-            for file_id in range(90)
-        ],
-        "run_counts": [
-            (
-                *(
-                    count_id,
-                    pick(range(60)),
-                    mostly(1, 2),
-                    rows.instant(8),
-                    pick(["hotels", "Hotels"]),
-                ),
-                mostly(100, None, 0, 49, 50, 150, 151, -100),
-                mostly(pick([90, 95, 100]), None, 0, 89, 101),
-                mostly(pick([0, 10]), None, 11),
-            )
-            for count_id in range(200)
-        ],
-        "run_steps": rows.repeated(steps),
+        "hotel_snapshots": rows.repeated(snapshots),
+        "booking_files": [rows.landing(file_id, contents) for file_id in range(90)],
+        "run_counts": [rows.run_count(count_id) for count_id in range(200)],
+        "run_steps": rows.repeated([rows.run_step(attempt_id) for attempt_id in range(150)]),
         "countries": [(1, "AAA", "Aland"), (2, None, "Beland"), (2**31, "BIG", "Bigland")],
-        "fx_rates": [
-            (
-                rate_id,
-                date(2022, 12, 24) + timedelta(pick(range(50))),
-                pick(["EUR", "JPY", "eur"]),
-                mostly(1 + rate_id / 100, None, 0.0, -1.0, math.nan, math.inf),
-            )
-            for rate_id in range(90)
-        ],
-        "orders": [
-            (n, 1, mostly(pick("OFP"), None, "p"), mostly(9.5, None), shipped, "LOW")
-            for n in range(120)
-        ],
-        "lineitem": [
-            (
-                n // 2,
-                1,
-                1,
-                1,
-                1.0,
-                mostly(9.5, None),
-                0.0,
-                mostly(0.1, 0.0, None),
-                mostly(pick("ANR"), None),
-                "O",
-                shipped,
-            )
-            for n in range(200)
-        ],
+        "fx_rates": [rows.rate(rate_id) for rate_id in range(90)],
+        "orders": [rows.order(key) for key in range(120)],
+        "lineitem": [rows.line_item(number // 2) for number in range(200)],
     }
 
 

@@ -87,11 +87,6 @@ def test_value_map_gives_null_for_unlisted_values(spark):
     assert mapped == ["one", "two", None, None]
 
 
-def test_in_range_includes_both_ends(spark):
-    inside = evaluate(spark, values.in_range("x", 1, 365), "int", [-1, 0, 1, 365, 366, None])
-    assert inside == [False, False, True, True, False, None]
-
-
 def test_is_positive_refuses_nan_and_infinity(spark):
     numbers = [0.01, 0.0, -1.0, math.nan, math.inf]
     assert evaluate(spark, values.is_positive("x"), "double", numbers) == [True] + [False] * 4

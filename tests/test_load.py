@@ -86,7 +86,7 @@ def test_one_bad_file_aborts_the_load(spark, table, folder, name):
     assert table.count() == spark.table(table.name).count() == 0
 
 
-def test_bad_files_are_skipped_whole(cluster_like, folder):
+def test_bad_files_are_skipped_whole(cluster_like, folder, caplog):
     table = Warehouse.scratch(cluster_like).table("staging", "prices", SCHEMA)
     load_folder(table, str(folder))
     for name, (content, _) in BAD_FILES.items():
@@ -96,6 +96,7 @@ def test_bad_files_are_skipped_whole(cluster_like, folder):
     result = load_folder(table, str(folder), not_null=["price"], skip_bad_files=True)
     skipped = {name: ("SKIPPED", problem, 0) for name, (_, problem) in BAD_FILES.items()}
     assert outcomes(result) == {"second": ("LOADED", None, 3), **skipped}
+    assert "Skipping 5 bad files" in caplog.text
     assert tuples(table.read()) == tuples(SOUND_ROWS * 2)
     assert outcomes(load_folder(table, str(folder), skip_bad_files=True)) == {}
 
