@@ -1,6 +1,7 @@
 """Gate the legacy exports on existence and volume, and copy them into the lake's raw zone."""
 
 import logging
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,10 +17,11 @@ from lakeferry.session import concurrently
 from lakeferry.sources.exports import export_path
 from lakeferry.sources.filesystem import is_within
 from lakeferry.sources.lake import Lake
-from lakeferry.sources.writing import write_measured
 
 log = logging.getLogger(__name__)
 
+MIN_ROWS_PER_FILE = 30_000
+
 # What it means when Spark finds no path, or a folder without data files.
 _STATUS_OF_ERROR = {"PATH_NOT_FOUND": "MISSING", "UNABLE_TO_INFER_SCHEMA": "EMPTY"}
 
@@ -51,13 +53,19 @@ def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(export_path(spark, source, table))
 
 
-def copy_to_raw(export: DataFrame, lake: Lake, table: str) -> int:
-    """Replace a table's raw folder with the export's rows and return their count."""
-    started, target = time.monotonic(), lake.raw.folder(table)
-    copied = write_measured(export, target, replace=True, row_count="count(*)")["row_count"]
-    log.info(
-        "%s: copied %d rows to %s in %.2f s", table, copied, target, time.monotonic() - started
-    )
+def copy_to_raw(export: DataFrame, row_count: int, lake: Lake, table: str) -> int:
+    """Replace a table's raw folder with the export's rows, and count what the folder then holds.
+
+    An export that comes as one large file is cut into a file per core on the way, without a
+    shuffle, so that every later step can use the whole cluster.
+    """
+    spark, started, target = export.sparkSession, time.monotonic(), lake.raw.folder(table)
+    per_core = math.ceil(row_count / spark.sparkContext.defaultParallelism)
+    writer = export.write.option("maxRecordsPerFile", max(per_core, MIN_ROWS_PER_FILE))
+    writer.mode("overwrite").parquet(target)
+    copied = spark.read.schema(export.schema).parquet(target).count()
+    seconds = time.monotonic() - started
+    log.info("%s: copied %d rows to %s in %.2f s", table, copied, target, seconds)
     return copied
 
 
@@ -94,7 +102,7 @@ def ingest(
         export = _gate(spark, source, result)
         if export is None:
             break
-        copies.append(partial(copy_to_raw, export, lake, result.table_name))
+        copies.append(partial(copy_to_raw, export, result.source_rows, lake, result.table_name))
     for result, copied_rows in zip(results, concurrently(spark, copies)):
         result.status, result.copied_rows = "COPIED", copied_rows
     if len(copies) < len(results):

@@ -187,7 +187,8 @@ def load_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
     lake, warehouse = _scratch_lake(spark), Warehouse.scratch(spark)
 
     def load_twice(spec: TableSpec) -> dict:
-        copy_to_raw(read_export(spark, folder, spec.name), lake, spec.name)
+        export = read_export(spark, folder, spec.name)
+        copy_to_raw(export, export.count(), lake, spec.name)
         return {
             "table_name": spec.name,
             "first_load_rows": layers.load_raw(warehouse, lake.raw, spec).rows_loaded,

@@ -141,6 +141,25 @@ def test_the_first_failed_gate_stops_the_ingest(
     assert not Path(lake.raw.folder("bookings")).exists()
 
 
+def test_one_large_file_is_copied_unchanged_into_several(spark, lake, tmp_path):
+    export = pa.table({"hotel_id": [*range(70_000), None, 0]})
+    write_file(tmp_path / "source" / "hotels.parquet", export)
+    for _ in range(2):
+        [result] = ingest(spark, str(tmp_path / "source"), lake, [HOTELS])
+    assert result.copied_rows == len(export)
+    assert tuples(spark.read.parquet(lake.raw.folder("hotels"))) == tuples(export)
+    assert len(files_under(lake.raw.url)) == min(3, spark.sparkContext.defaultParallelism)
+
+
+def test_exports_with_32_bit_ids_are_widened(spark, exports, lake, warehouse, tmp_path):
+    for spec in TRAVEL_TABLES:
+        narrow = {name: kind.replace("bigint", "int") for name, kind in spec.columns.items()}
+        rows = tuples(spark.read.parquet(f"{exports}/{spec.name}"))
+        write_file(tmp_path / "source" / spec.name / "export.parquet", arrow_table(narrow, rows))
+    Migration(str(tmp_path / "source"), lake, warehouse).run(stop_after="load_errors_bookings")
+    assert sizes(warehouse) == SIZES
+
+
 def test_exports_are_never_overwritten(spark, exports, migrated):
     lake = migrated[0].lake
     before = files_under(exports), files_under(lake.root)
