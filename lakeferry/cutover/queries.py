@@ -24,7 +24,7 @@ def _dimensions(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def merge_booking_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Catch the migrated bookings up with the change log and return the merged table."""
+    """The bookings table after each booking's last logged change has been applied to it."""
     table = bookings_by_month(Warehouse.scratch(spark))
     table.replace(read_table(spark, folder, "bookings"))
     changes.merge_changes(table, read_table(spark, folder, "booking_changes"))
@@ -32,7 +32,7 @@ def merge_booking_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the wide table up to date from the change log, without rebuilding it."""
+    """The wide table after swapping in new rows for just the bookings that changed."""
     warehouse = Warehouse.scratch(spark)
     wide, errors = wide_by_month(warehouse), changes.rejected_changes(warehouse)
     wide.replace(enrich_exports(spark, folder))
@@ -60,14 +60,14 @@ def backfill_enriched(
 
 
 def repair_mirror(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring a copy of the mirror in line with the source, rewriting only months that differ."""
+    """Heal a stored copy of the mirror from the source, and say what each month needed."""
     table = bookings_by_month(Warehouse.scratch(spark))
     table.replace(read_table(spark, folder, "bookings_mirror"))
     return repair.repair_months(table, read_table(spark, folder, "bookings"))
 
 
 def dedupe_staging_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """Give staging one row per booking: collapse copies and quarantine conflicting versions."""
+    """Staging with unique ids: copies merge, and ids whose rows disagree go to quarantine."""
     warehouse = Warehouse.scratch(spark)
     staging = staging_table(BOOKINGS).open(warehouse)
     staging.append(read_clean(spark, folder, BOOKINGS))
@@ -90,17 +90,17 @@ def replay_rejected_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_feed_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Track how far the change log runs behind each day, to judge readiness for the switch."""
+    """Daily shipping delay and backlog of the change log, which tell when it is safe to switch."""
     return changes.feed_lag(read_table(spark, folder, "booking_changes"))
 
 
 def hotel_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn the full exports of hotels into a log of inserts, updates and deletes."""
+    """Which hotels appeared, vanished or changed, and in what, from one snapshot to the next."""
     return snapshots.snapshot_changes(read_table(spark, folder, "hotel_snapshots"))
 
 
 def hotel_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the versioned hotel dimension from the past exports, then apply the newest one."""
+    """Every version of every hotel: built from the past snapshots, then updated by the newest."""
     history = snapshots.history_table(Warehouse.scratch(spark))
     exports = read_table(spark, folder, "hotel_snapshots")
     newest = max(snapshots.snapshot_dates(exports), default=None)
@@ -110,6 +110,6 @@ def hotel_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_as_of_check_in(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each clean booking its hotel's city and rating as they were at check-in."""
+    """Clean bookings with the city and rating from their hotel's last snapshot before arrival."""
     bookings = read_clean(spark, folder, BOOKINGS).select("booking_id", "hotel_id", "check_in")
     return snapshots.hotels_at_check_in(bookings, read_table(spark, folder, "hotel_snapshots"))

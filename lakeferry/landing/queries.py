@@ -24,19 +24,19 @@ def _empty_table(spark: SparkSession) -> CatalogTable:
 
 
 def match_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files of differing layouts as one typed table; each row keeps its file's id."""
+    """The bookings inside all sound files, in one schema and each with the id of its file."""
     files = _files(spark, folder).select("file_id", "content")
     return file_rows(decode_files(files, BOOKINGS.columns), "file_id")
 
 
 def load_skip_bad_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load files into a table whose price can't be null, discarding each faulty file whole."""
+    """Per file: loaded, or left out whole as unreadable, unconvertible or lacking a price."""
     files = _files(spark, folder)
     return load.load_skipping_bad_files(_empty_table(spark), files, BOOKINGS.not_null)
 
 
 def load_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
-    """Load each delivery as a unit: one bad file aborts it, and no other delivery."""
+    """Per delivery: loaded in full, or held back in full because one of its files is bad."""
     return load.load_whole_deliveries(_empty_table(spark), _files(spark, folder))
 
 
@@ -55,20 +55,20 @@ def load_new_files(
 
 
 def gate_min_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Check every delivery for existence and minimum volume before it is ingested."""
+    """Per delivery: whether its files' footers promise enough rows to be worth ingesting."""
     return checks.gate_min_rows(_files(spark, folder), BOOKINGS.min_rows)
 
 
 def gate_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Check every file for the expected columns and name all that are missing."""
+    """Per file: which of the booking columns it lacks under their exact names."""
     return checks.gate_columns(_files(spark, folder), BOOKINGS.columns)
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """List the column names and types that files have used, against the expected schema."""
+    """Every column spelling and type that senders have used, with its first and last sighting."""
     return checks.schema_drift(_files(spark, folder), BOOKINGS.columns)
 
 
 def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Find files that landed more than once and would double the source."""
+    """Files whose bytes had landed before, each with the id of the first such file."""
     return checks.duplicate_uploads(_files(spark, folder))

@@ -8,17 +8,17 @@ from lakeferry.sources.warehouse import Warehouse
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the accounts of one person, and store which id survives for each."""
+    """Store for every customer id the lowest id of the same person, which is the one to keep."""
     mapping = entities.identity_table(Warehouse.scratch(spark))
     mapping.replace(entities.identity_clusters(read_table(spark, folder, "customers")))
     return mapping.read()
 
 
 def similar_hotels(spark: SparkSession, folder: str) -> DataFrame:
-    """Find hotels that are listed twice, under nearly the same name in one city."""
+    """Pairs of hotel ids that share a city and whose names differ by two edits at most."""
     return entities.similar_hotels(read_table(spark, folder, "hotels"))
 
 
 def rebooking_chains(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace each rebooked booking back to its original, so that a trip counts once."""
+    """For each rebooking: the booking that started its chain and how far back, or that it loops."""
     return entities.rebooking_chains(read_table(spark, folder, "booking_changes"))

@@ -46,7 +46,7 @@ def _exports(folder: str) -> Stage:
 
 
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate each export on existence and volume and copy it; the first failure stops the rest."""
+    """Copy the exports that are present and large enough, up to the first that isn't."""
     try:
         results = ingest(spark, folder, _scratch_lake(spark))
     except IngestFailed as failure:
@@ -76,23 +76,23 @@ def _both_outputs(
 
 
 def transform_hotels(spark: SparkSession, folder: str) -> DataFrame:
-    """Split hotels into clean rows and those rejected for a null city or a rating of 0."""
+    """Hotels as written to the lake: clean, or rejected for a null city or a rating of 0."""
     return _both_outputs(spark, folder, HOTELS, {})
 
 
 def transform_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Split customers into clean rows and those rejected for a null email or a bad date."""
+    """Customers as written to the lake: clean, or rejected for a null email or a bad date."""
     return _both_outputs(spark, folder, CUSTOMERS, {"signup_date": "signup_text"})
 
 
 def transform_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """Split bookings into labelled, dated rows and those rejected for their status or price."""
+    """Bookings as written to the lake: labelled and dated, or rejected for status or price."""
     text_columns = {"check_in": "check_in_text", "check_out": "check_out_text"}
     return _both_outputs(spark, folder, BOOKINGS, text_columns)
 
 
 def transform_by_spec(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the same transform on an order book, by specification alone, and count each route."""
+    """Rows per route and reason for an order book, which needs no code beyond its plan."""
     lake = _scratch_lake(spark)
 
     def routes(spec: TableSpec) -> DataFrame:
@@ -114,7 +114,7 @@ def transform_by_spec(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every row of each export as clean, rejected or in neither output."""
+    """A balance per export: its rows against the clean, the rejected and the unrouted ones."""
     return union_all(
         read_table(spark, folder, spec.name).agg(
             *named(table_name=literal(spec.name), **routing.route_counts(spec))
@@ -183,7 +183,7 @@ def gate_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the raw zone into the raw tables, and again to show that no file is loaded twice."""
+    """Fill the raw tables, then repeat the load to show that no file is taken twice."""
     lake, warehouse = _scratch_lake(spark), Warehouse.scratch(spark)
 
     def load_twice(spec: TableSpec) -> dict:
@@ -220,7 +220,7 @@ def _transform_and_load(warehouse: Warehouse, lake: Lake, folder: str, spec: Tab
 
 
 def load_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Transform the exports, load the typed staging and error tables, and count them."""
+    """Transform the exports, fill the typed staging and error tables, and count them."""
     lake, warehouse = _scratch_lake(spark), Warehouse.scratch(spark)
     jobs = [partial(_transform_and_load, warehouse, lake, folder, spec) for spec in TRAVEL_TABLES]
     concurrently(spark, jobs)
@@ -229,12 +229,12 @@ def load_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bookings_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the wide table: clean bookings with their customer's and hotel's attributes."""
+    """The table that analysts query: each clean booking beside its customer and its hotel."""
     return replace_wide_table(Warehouse.scratch(spark), enrich_exports(spark, folder))
 
 
 def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all layers, however small the exports, and give each table its verdict."""
+    """Load all layers, however small the exports, and say per table whether enough arrived."""
     lake, warehouse = _scratch_lake(spark), Warehouse.scratch(spark)
     jobs = [partial(_transform_and_load, warehouse, lake, folder, spec) for spec in TRAVEL_TABLES]
     jobs += [partial(layers.load_raw, warehouse, _exports(folder), spec) for spec in TRAVEL_TABLES]
@@ -261,7 +261,7 @@ def layer_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migrate(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole migration and count the ten tables that it leaves."""
+    """Take the exports through every step and count the ten tables that result."""
     warehouse = Warehouse.scratch(spark)
     Migration(folder, _scratch_lake(spark), warehouse).run()
     return layers.census(warehouse, _ALL_TABLES)

@@ -19,30 +19,30 @@ def _raw(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
 
 
 def impute_null_price(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn what stays cost, and propose prices for bookings that were rejected for having none."""
+    """Model prices for stays that have none, and for held-out stays to measure the model by."""
     output = scratch_folder(spark, "prices")
     return stays.propose_prices(*_raw(spark, folder, "bookings", "hotels"), output)
 
 
 def predict_cancellation(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn from settled bookings which get cancelled, and score the recent and pending ones."""
+    """The chance that a stay from 2024 on is cancelled, by a model of the stays before."""
     output = scratch_folder(spark, "cancellations")
     return stays.score_cancellations(*_raw(spark, folder, "bookings", "hotels"), output)
 
 
 def forecast_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit every city's confirmed daily arrivals and forecast four weeks."""
+    """Expected and actual check-ins per city for four weeks, fitted on the two years before."""
     return arrivals.forecast_arrivals(enrich_exports(spark, folder, IS_CONFIRMED))
 
 
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Group customers into five segments by how often, how long and how recently they stay."""
+    """Five k-means groups of customers by number of stays, their length and their recency."""
     bookings = read_table(spark, folder, "bookings")
     return segments.segment_customers(bookings, scratch_folder(spark, "segments"))
 
 
 def score_unusual_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every clean booking by how unusual its price, stay, customer and hotel are together."""
+    """An outlier score and its main cause for every clean booking, to review from the top."""
     bookings, output = read_clean(spark, folder, BOOKINGS), scratch_folder(spark, "price-model")
     return unusual.score_unusual(bookings, *_raw(spark, folder, "customers", "hotels"), output)
 

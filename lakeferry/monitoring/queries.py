@@ -12,13 +12,13 @@ _REPORT = ("count_id", "run_id", "table_name")
 
 
 def gate_row_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate every logged load on its row ratio, catching both lost rows and doubled loads."""
+    """Per logged report: whether staging got too few rows (under 95%) or too many (over 100%)."""
     judged = gates.gate_row_ratio(read_table(spark, folder, "run_counts"), max_ratio=1.0)
     return judged.select(*_REPORT, "row_ratio", "row_gap", "verdict")
 
 
 def gate_error_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate every logged load on the share of its source that was rejected."""
+    """Per logged report: whether more than a tenth of the source was rejected."""
     judged = gates.gate_error_rate(read_table(spark, folder, "run_counts"))
     return judged.select(*_REPORT, "error_rate", "verdict")
 
@@ -29,14 +29,14 @@ def slo_verdict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gate_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Write an audit record of both reconciliation gates for every logged run and table."""
+    """Store what the ratio gate and the error gate measured and decided for each logged report."""
     warehouse = Warehouse.scratch(spark)
     audit.save_gate_records(warehouse, read_table(spark, folder, "run_counts"))
     return audit.gate_log(warehouse).read()
 
 
 def slo_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each run its verdict per table and show how long failures have lasted."""
+    """Each run's final verdict per table, with its feed's failure streak and pass rate so far."""
     return runs.slo_history(read_table(spark, folder, "run_counts"))
 
 
@@ -46,7 +46,7 @@ def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each run's count series, verdicts and step durations in the run history."""
+    """Store the numbers that a run's charts are drawn from: rows per layer and seconds per step."""
     warehouse = Warehouse.scratch(spark)
     counts, steps = (read_table(spark, folder, table) for table in ("run_counts", "run_steps"))
     audit.save_dashboard_series(warehouse, counts, steps)
@@ -54,5 +54,5 @@ def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def step_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Show per day which steps are slow, fail or get retried."""
+    """Attempts, failures, retries and timings of each step on each day."""
     return runs.step_duration_stats(read_table(spark, folder, "run_steps"))

@@ -43,17 +43,17 @@ def _source_and_target(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the nulls in every raw column."""
+    """How many rows, and what share, each raw column leaves null."""
     return _per_table(spark, folder, lambda raw, _: profile.null_profile(raw))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile every column's cardinality, range, length and skew, to choose types and keys by."""
+    """Exact distinct counts, extremes, lengths and skew per column, to choose types and keys by."""
     return _per_table(spark, folder, lambda raw, _: profile.column_profile(raw))
 
 
 def date_pattern_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which shapes the legacy date text really takes, and how much of each parses."""
+    """The layouts found in the date columns, such as 9999/99/99, and how often each is valid."""
 
     def shapes(raw: DataFrame, spec: TableSpec) -> DataFrame:
         return profile.date_pattern_profile(raw, DATE_TEXT_COLUMNS[spec.name])
@@ -62,12 +62,12 @@ def date_pattern_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find repeated ids in each export and tell exact copies from conflicting versions."""
+    """Ids that an export holds more than once, and whether their rows agree."""
     return _per_table(spark, folder, lambda raw, spec: keys.duplicate_keys(raw, spec.key))
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find ids that bookings use but no export holds, and ids that were never booked."""
+    """Customer and hotel ids that only bookings know, or that no booking uses."""
     bookings = read_table(spark, folder, "bookings")
 
     def orphans(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -77,7 +77,7 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Find repeated customers and hotels that multiply bookings in the wide table."""
+    """How many surplus wide rows each repeated customer or hotel causes."""
     bookings = read_clean(spark, folder, BOOKINGS)
 
     def fanout(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -87,12 +87,12 @@ def join_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Explain every clean booking that is missing from the wide table."""
+    """Clean bookings that the wide table's joins drop, with what is wrong on either side."""
     return keys.join_losses(*_raw_star(spark, folder))
 
 
 def reconcile_money(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace booked amounts per currency from the source through staging to the wide table."""
+    """Per currency: how much money was rejected, unrouted, staged, dropped and joined."""
     return keys.money_trail(*_raw_star(spark, folder))
 
 
@@ -105,45 +105,45 @@ def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which columns a load corrupted, comparing booking by booking."""
+    """Per column: how many values the warehouse copy lost, filled in or changed."""
     return compare.column_differences(*_source_and_target(spark, folder), BOOKINGS.key)
 
 
 def reconcile_checksums(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint source and warehouse per check-in month, to find the months that differ."""
+    """A digest of each check-in month on both sides, which locates faults without a row diff."""
     month = f"coalesce({month_of_text('check_in')}, '{UNKNOWN_MONTH}')"
     return compare.group_fingerprints(*_source_and_target(spark, folder), check_in_month=month)
 
 
 def error_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarise the rejected rows by reason, to show what to fix at the source first."""
+    """Rows, ids and shares per error reason, which tell the source's owners where to start."""
     return _per_table(spark, folder, rejects.reason_summary)
 
 
 def slo_by_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the reconciliation gates to bookings per month, hotel and currency."""
+    """The service level of bookings per month, hotel and currency, since a total can hide a lot."""
     slicings = {"month": month_of_text("check_in"), "hotel": "hotel_id", "currency": "currency"}
     return rejects.slo_by_slice(read_table(spark, folder, "bookings"), BOOKINGS, slicings)
 
 
 def suspect_clean_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """List implausible bookings that the reject rules let into staging."""
+    """Staged bookings with an odd status, date, length, price or currency, one row per finding."""
     bookings = read_clean(spark, folder, BOOKINGS)
     return suspects.implausible_bookings(bookings, read_table(spark, folder, "customers"))
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Find likely unit errors: nightly prices far from their hotel's median."""
+    """Nightly prices over ten times off their hotel's median, as when cents pass for dollars."""
     return suspects.price_outliers(read_clean(spark, folder, BOOKINGS))
 
 
 def overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
-    """Find a customer's confirmed stays that overlap, a sign of bookings entered twice."""
+    """Confirmed stays that would put a customer in two rooms at once, and how many they meet."""
     return suspects.overlapping_stays(read_clean(spark, folder, BOOKINGS))
 
 
 def monthly_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how the mix of currencies, statuses and hotels shifts between check-in months."""
+    """How far each month's currencies, statuses and hotels are from the previous month's."""
     bookings = read_table(spark, folder, "bookings")
     columns = ("currency", "booking_status", "hotel_id")
     shifts = drift.monthly_drift(bookings, parse_date("check_in"), columns)
@@ -151,7 +151,7 @@ def monthly_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate every column's cardinality in source and warehouse, as a first check of a load."""
+    """Sketched distinct counts per column on both sides: one scan each, to catch gross faults."""
     source, target = (
         estimates.distinct_estimates(rows).toDF("column_name", f"{side}_values", f"{side}_distinct")
         for side, rows in zip(compare.SIDES, _source_and_target(spark, folder))
@@ -162,7 +162,7 @@ def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate price quantiles per currency on both sides, to see if a load distorted them."""
+    """Five sketched price percentiles per currency on both sides, which should nearly agree."""
     prices = union_all(
         rows.select(*named(side=literal(side)), "currency", "price")
         for side, rows in zip(compare.SIDES, _source_and_target(spark, folder))
@@ -171,10 +171,10 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the hotels and customers that dominate bookings, such as hidden default values."""
+    """Hotel and customer ids with at least 0.2% of all bookings, such as hidden default values."""
     return estimates.heavy_keys(read_table(spark, folder, "bookings"), ["hotel_id", "customer_id"])
 
 
 def sampled_error_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate from a random sample how much of each export would be rejected."""
+    """The rejected share of 10,000 random rows per export, as a forecast of the error gate."""
     return _per_table(spark, folder, estimates.sampled_error_rate)

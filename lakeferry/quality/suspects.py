@@ -50,6 +50,7 @@ def price_outliers(bookings: DataFrame, factor: int = 10, min_group_rows: int =
     histogram = priced.groupBy(*group, "nightly_price").agg(*named(copies="count(*)"))
     cumulated = cumulate(histogram, group, ["nightly_price"], "copies")
     medians = cumulated.groupBy(*group).agg(*named(median_price=median("nightly_price")))
+    medians = materialize(medians, "medians")
     directions = {
         "high": f"nightly_price > median_price * {factor}",
         "low": f"nightly_price < median_price / {factor}",

@@ -47,7 +47,7 @@ def customer_value(stays: DataFrame) -> DataFrame:
             ),
         )
     )
-    return spread_join(customers, ranks, ["nights"])
+    return spread_join(customers, materialize(ranks, "ranks"), ["nights"])
 
 
 def signup_cohorts(wide: DataFrame, customers: DataFrame) -> DataFrame:

@@ -18,28 +18,28 @@ def _confirmed_stays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Report confirmed revenue by currency, city and month, with subtotals."""
+    """Confirmed revenue, rows and customers per currency, broken down by city and then by month."""
     return revenue.revenue_rollup(enrich_exports(spark, folder, IS_CONFIRMED))
 
 
 def revenue_in_usd(spark: SparkSession, folder: str) -> DataFrame:
-    """Convert every clean booking's price at the rate in force on its check-in day."""
+    """Clean bookings priced in dollars, by the last rate published up to the day of arrival."""
     rates = read_table(spark, folder, "fx_rates")
     return revenue.in_dollars(read_clean(spark, folder, BOOKINGS), rates)
 
 
 def cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Break down booking outcomes by star rating and currency."""
+    """How often settled bookings are cancelled, by star rating, currency, both and overall."""
     return revenue.cancellation_rates(enrich_exports(spark, folder))
 
 
 def nightly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the rooms that confirmed stays occupy in each hotel on every night."""
+    """Rooms taken by confirmed stays per hotel and night, with first and last nights."""
     return hotels.nightly_occupancy(_confirmed_stays(spark, folder))
 
 
 def top_hotels_per_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank each city's three busiest hotels by confirmed nights."""
+    """The three hotels that sell the most confirmed nights in each city, and their share of it."""
     return hotels.top_hotels_per_city(_confirmed_stays(spark, folder))
 
 
@@ -51,12 +51,12 @@ def map_country_iso(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum up each customer's confirmed stays and rank all customers by nights."""
+    """Each customer's confirmed stays in figures, with a rank and a cumulative share by nights."""
     return customers.customer_value(_confirmed_stays(spark, folder))
 
 
 def signup_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """Show what share of each signup month's customers has a confirmed stay in later months."""
+    """Retention: how many of a month's new customers have a confirmed stay n months later."""
     confirmed = enrich_exports(spark, folder, IS_CONFIRMED)
     return customers.signup_cohorts(confirmed, read_clean(spark, folder, CUSTOMERS))
 

@@ -13,21 +13,21 @@ from lakeferry.streaming.base import stream_table
 
 
 def stream_load_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load files as they land, each once, and count each path's loaded, repeated and bad ones."""
+    """Feed the raw table from landing files; count each path's loaded, repeated and bad ones."""
     job = loads.LoadFiles(Warehouse.scratch(spark))
     job.catch_up(stream_table(spark, folder, "booking_files"))
     return job.paths()
 
 
 def stream_transform_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean bookings as they arrive, and return the staging table."""
+    """Route arriving bookings to the staging and the error table, and return staging."""
     job = loads.Transform(Warehouse.scratch(spark))
     job.catch_up(stream_table(spark, folder, "bookings"))
     return job.staging.read()
 
 
 def stream_enrich_new_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich newly inserted bookings with their customer's email and their hotel's city."""
+    """Each clean insert of the change stream, once, with its customer's email and hotel's city."""
     dimensions = (read_clean(spark, folder, spec) for spec in (CUSTOMERS, HOTELS))
     job = changes.EnrichNewBookings(Warehouse.scratch(spark), *dimensions)
     job.catch_up(stream_table(spark, folder, "booking_changes"))
@@ -35,21 +35,21 @@ def stream_enrich_new_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Maintain each changed booking's current state from the out-of-order change stream."""
+    """The latest state of every booking in the change stream, deleted ones as markers."""
     job = changes.MergeChanges(Warehouse.scratch(spark))
     job.catch_up(stream_table(spark, folder, "booking_changes"))
     return job.bookings.read()
 
 
 def stream_error_rate_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate six-hour windows of the change stream, so that outages show while they happen."""
+    """An hourly verdict on the last six hours of changes, which late changes revise."""
     job = changes.ErrorRateGate(Warehouse.scratch(spark))
     job.catch_up(stream_table(spark, folder, "booking_changes"))
     return job.verdicts.read()
 
 
 def stream_pending_timeouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow pending bookings and flag those that aren't settled within a day."""
+    """What became of each pending booking within a day: settled, timed out or still open."""
     job = changes.PendingTimeouts(Warehouse.scratch(spark))
     job.catch_up(stream_table(spark, folder, "booking_changes"))
     return job.outcomes.read()

@@ -1,9 +1,11 @@
 """The command line, from generated exports to a cutover."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from lakeferry.catalog import all_queries
 from lakeferry.cli import main
 from lakeferry.cutover import queries as cutover
 from lakeferry.migration.enrich import WIDE_COLUMNS
@@ -64,6 +66,12 @@ def test_step_by_step_migration_and_cutover(run, spark, odd_folder):
     assert_matches_sql(refreshed, cutover.refresh_enriched, odd_folder)
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in guide
+
+
 def test_queries_are_listed_and_run(run, spark, odd_folder, tmp_path, capsys):
     assert run("list") == 0 and "null_profile" in capsys.readouterr().out
     assert run(f"subset --source {odd_folder} --target sample --share 0.5") == 0
