@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import named
 from lakeferry.operators.skew import spread_join
-from lakeferry.sources.scratch import materialize, materialize_measured
+from lakeferry.sources.scratch import materialize, materialize_measured, scratch_scope
 
 # The functions below travel with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LINKS_PER_TASK = 250_000
 
 
-def _lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0: hook roots onto lower roots and flatten, until links agree."""
     root = np.arange(size)
     while not np.array_equal(root[left], root[right]):
@@ -47,7 +47,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)
     by_draw = np.argsort(draws[first_seen], kind="stable")
     nodes, numbers = nodes[by_draw], np.argsort(by_draw)[numbers]
-    root = _lowest_reachable(*np.split(numbers, 2), len(nodes))
+    root = lowest_reachable(*np.split(numbers, 2), len(nodes))
     yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
@@ -66,21 +66,20 @@ def _merge_locally(links: DataFrame, link_count: int, depth: int) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of the ``left``-``right`` links with a member of its ``component``."""
-    levels = []
-    while True:
-        links = links.where("left <> right").distinct()
-        links, measured = materialize_measured(links, "links", link_count="count(*)")
-        if not measured["link_count"]:
-            break
-        roots = materialize(_merge_locally(links, measured["link_count"], len(levels)), "roots")
-        levels.append(roots.select("node", *named(component="roots[0]")))
-        links = roots.select(*named(left="roots[0]", right="explode(roots)"))
-    if not levels:
-        return links.toDF("node", "component")
+    with scratch_scope(links.sparkSession) as keep:
+        levels = []
+        while True:
+            links = links.where("left <> right").distinct()
+            links, measured = materialize_measured(links, "links", link_count="count(*)")
+            if not measured["link_count"]:
+                break
+            roots = materialize(_merge_locally(links, measured["link_count"], len(levels)), "roots")
+            levels.append(roots.select("node", *named(component="roots[0]")))
+            links = roots.select(*named(left="roots[0]", right="explode(roots)"))
 
-    labels = levels.pop()
-    for level in reversed(levels):
-        merged = spread_join(level, labels.toDF("component", "merged_into"), ["component"], "left")
-        labels = merged.select("node", *named(component="coalesce(merged_into, component)"))
-        labels = materialize(labels, "components")
-    return labels
+        labels = levels.pop() if levels else links.toDF("node", "component")
+        for level in reversed(levels):
+            above = labels.toDF("component", "merged_into")
+            merged = spread_join(level, above, ["component"], "left")
+            labels = merged.select("node", *named(component="coalesce(merged_into, component)"))
+        return keep(labels)

@@ -92,7 +92,9 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Like ``create_temporary_folder``, but the folder lasts only as long as the context."""
     uri = create_temporary_folder(spark, parent)
-    yield uri
-    filesystem, path = _resolve(spark, uri)
-    filesystem.delete(path, True)
-    filesystem.cancelDeleteOnExit(path)
+    try:
+        yield uri
+    finally:
+        filesystem, path = _resolve(spark, uri)
+        filesystem.delete(path, True)
+        filesystem.cancelDeleteOnExit(path)

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -41,12 +41,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give up the scratch space taken inside the context at its end, for jobs that run on."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give up the scratch space taken inside the context at its end, even if it fails.
+
+    Yields a function that materializes rows outside the scope, for the results to be kept.
+    """
+    kept = scratch_folder(spark, "kept")
     with temporary_folder(spark, _application_folder(spark)) as folder:
         outer = _scope.set(folder)
         try:
-            yield
+            yield lambda rows: save(rows, f"{kept}/{uuid.uuid4().hex[:12]}")
         finally:
             _scope.reset(outer)
 
