@@ -1,17 +1,17 @@
 """A generative model of noisy voters, fitted on how often each combination of votes occurs.
 
 Given a document's hidden class, each voter fires at its own rate, which may also depend on one
-other voter. The dependencies form a forest, chosen by conditional mutual information as in
-tree-augmented naive Bayes, so voters that repeat each other aren't counted twice. The rates come
-from expectation maximisation (Ratner et al., "Data programming", 2016).
+other voter, so that voters which repeat each other aren't counted twice. The rates come from
+expectation maximisation (Ratner et al., "Data programming", 2016). Dependencies are added one by
+one, strongest correlation first, for as long as they make the votes clearly likelier.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 
-_PSEUDO_COUNT = 0.1
+# Pseudo-counts of firing in class 0 and in class 1, each against one of silence.
+_PSEUDO_VOTES = np.array([0.1, 1.0])[:, None, None]
 _ITERATIONS = 30
 
 
@@ -23,50 +23,80 @@ class LabelModel:
     parents: np.ndarray
     rates: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance of class 1 for each row of a matrix of 0 (silent) and 1 (fired)."""
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """Per class, the log chance of it and of each row of 0 (silent) and 1 (fired)."""
         rates = self.rates[:, np.arange(votes.shape[1]), _parent_votes(votes, self.parents)]
-        negative, positive = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        log_odds = positive - negative + np.log(self.prior / (1 - self.prior))
-        return np.exp(-np.logaddexp(0, -log_odds))
+        priors = np.log([[1 - self.prior], [self.prior]])
+        return priors + np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of class 1 for each row of votes."""
+        negative, positive = self.log_joint(votes)
+        return np.exp(positive - np.logaddexp(negative, positive))
 
 
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return votes[:, parents] * (parents >= 0)
 
 
-def _estimate(votes: np.ndarray, masses: np.ndarray, parents: np.ndarray) -> LabelModel:
-    """The likeliest model if each row stood for ``masses[class, row]`` documents."""
-    given = _parent_votes(votes, parents)
-    seen = np.stack([masses @ (given == vote) for vote in (0, 1)], axis=2)
-    fired = np.stack([masses @ ((given == vote) * votes) for vote in (0, 1)], axis=2)
-    prior = (masses[1].sum() + _PSEUDO_COUNT) / (masses.sum() + 2 * _PSEUDO_COUNT)
-    return LabelModel(prior, parents, (fired + _PSEUDO_COUNT) / (seen + 2 * _PSEUDO_COUNT))
-
-
-def _dependencies(votes: np.ndarray, masses: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the strongest forest whose edges pay for their parameters."""
-    size = votes.shape[1]
-    gain = np.zeros((size, size))
-    for mass in masses:
-        for left in (votes, 1 - votes):
-            for right in (votes, 1 - votes):
-                together = (left.T * mass) @ right + 1e-9
-                by_chance = np.outer(mass @ left, mass @ right) / (mass.sum() + 1e-9) + 1e-9
-                gain += together * np.log(together / by_chance)
-
-    parents, tree_of = np.full(size, -1), np.arange(size)
-    for one, other in sorted(combinations(range(size), 2), key=lambda pair: -gain[pair]):
-        if gain[one, other] > np.log(masses.sum() + 2) and tree_of[one] != tree_of[other]:
-            tree_of[tree_of == tree_of[other]] = tree_of[one]
-            # Hang the other tree under this voter, turning its path to the root around.
-            while other >= 0:
-                parents[other], one, other = one, other, parents[other]
+def _root(parents: np.ndarray, voter: int) -> int:
+    return voter if parents[voter] < 0 else _root(parents, parents[voter])
+
+
+def _linked(parents: np.ndarray, one: int, other: int) -> np.ndarray:
+    """Hang the other voter's tree under one voter, turning its path to the root around."""
+    parents = parents.copy()
+    while other >= 0:
+        parents[other], one, other = one, other, parents[other]
     return parents
 
 
+@dataclass(frozen=True)
+class _Tally:
+    votes: np.ndarray
+    counts: np.ndarray
+    labels: np.ndarray
+    trust: float
+
+    def masses(self, chances: np.ndarray) -> np.ndarray:
+        """How many documents of each class every row stands for."""
+        chances = np.where(np.isnan(self.labels), chances, self.labels)
+        return np.stack([1 - chances, chances]) * self.counts
+
+    def fit(self, chances: np.ndarray, parents: np.ndarray) -> LabelModel:
+        given = _parent_votes(self.votes, parents)
+        for _ in range(_ITERATIONS):
+            masses = self.masses(chances)
+            seen = np.stack([masses @ (given == vote) for vote in (0, 1)], axis=2)
+            fired = np.stack([masses @ ((given == vote) * self.votes) for vote in (0, 1)], axis=2)
+            seen[0] *= 1 + self.trust
+            prior = (masses[1].sum() + 0.5) / (masses.sum() + 2)
+            model = LabelModel(prior, parents, (fired + _PSEUDO_VOTES) / (seen + _PSEUDO_VOTES + 1))
+            chances = model.posterior(self.votes)
+        return model
+
+    def log_likelihood(self, model: LabelModel) -> float:
+        negative, positive = model.log_joint(self.votes)
+        known, either = np.where(self.labels, positive, negative), np.logaddexp(negative, positive)
+        return self.counts @ np.where(np.isnan(self.labels), either, known)
+
+    def correlations(self, model: LabelModel) -> np.ndarray:
+        """Between the voters within a class; 0 for those that the model connects already."""
+        covariance = 1e-9 * np.eye(len(model.parents))
+        for mass in self.masses(model.posterior(self.votes)):
+            centred = self.votes - mass @ self.votes / (mass.sum() + 1e-9)
+            covariance += (centred.T * mass) @ centred
+        roots = np.array([_root(model.parents, voter) for voter in range(len(model.parents))])
+        deviations = np.sqrt(covariance.diagonal())
+        return covariance / np.outer(deviations, deviations) * (roots[:, None] != roots)
+
+
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, first_guess: np.ndarray
+    votes: np.ndarray,
+    counts: np.ndarray,
+    labels: np.ndarray,
+    first_guess: np.ndarray,
+    trust: float = 0.0,
 ) -> LabelModel:
     """Fit the model to distinct rows of votes.
 
@@ -74,14 +104,14 @@ def fit_label_model(
         counts: how many documents each row stands for.
         labels: their class where it is known, else NaN. All may be unknown.
         first_guess: a rough chance of class 1 per row, which decides which class is which.
+        trust: a prior for accurate voters, as further silent documents per document of class 0.
     """
-
-    def masses(chances: np.ndarray) -> np.ndarray:
-        chances = np.where(np.isnan(labels), chances, labels)
-        return np.stack([1 - chances, chances]) * counts
-
-    parents = _dependencies(votes, masses(first_guess))
-    model = _estimate(votes, masses(first_guess), parents)
-    for _ in range(_ITERATIONS):
-        model = _estimate(votes, masses(model.posterior(votes)), parents)
+    tally = _Tally(votes, counts, labels, trust)
+    model = tally.fit(first_guess, np.full(votes.shape[1], -1))
+    while (correlations := tally.correlations(model)).max() > 0:
+        pair = np.unravel_index(correlations.argmax(), correlations.shape)
+        richer = tally.fit(model.posterior(votes), _linked(model.parents, *pair))
+        if tally.log_likelihood(richer) - tally.log_likelihood(model) < np.log(counts.sum() + 2):
+            break
+        model = richer
     return model

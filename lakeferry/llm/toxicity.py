@@ -1,9 +1,10 @@
 """Score toxicity by weak supervision.
 
-Lexicons and patterns vote on every document. A generative label model learns from the counts of
-their joint votes how accurate and how correlated they are, and turns the votes into a posterior
-label. A logistic regression on terms is then trained on those labels, over the whole corpus; it
-also picks up terms that no voter knew. Texts are scanned, but never shuffled.
+Lexicons and patterns vote on every document: given ones, and ones learnt from labels and from the
+company that words keep. A generative label model learns from the counts of their joint
+votes how accurate and how correlated they are, and turns the votes into a posterior label. A
+logistic regression on terms is then trained on those labels, over the whole corpus. Texts are
+scanned, but never shuffled.
 """
 
 import math
@@ -18,91 +19,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.sql import named
-from lakeferry.llm.batches import Frequencies, slices
+from lakeferry.llm.batches import slices
 from lakeferry.llm.documents import keyed
 from lakeferry.llm.label_model import LabelModel, fit_label_model
+from lakeferry.llm.lexicons import Induction, leaning_terms, marking_terms
 from lakeferry.llm.steps import settle, working_space
 from lakeferry.llm.voters import (
     VOTERS,
-    Induction,
     Voter,
-    cast_votes,
-    count_terms,
-    induce_voters,
+    all_terms,
+    cast_ballots,
     listed_terms,
     terms_of,
+    votes_in,
+    with_lexicons,
 )
+from lakeferry.operators.skew import spread_join
 
 # The label model is fitted on distinct combinations of votes, of which there are 2^voters at most.
 MAX_VOTERS = 20
-MAX_LEARNT_TERMS = 2_000
-# A term is learnt if it leans to toxic texts by this many standard deviations.
-_MIN_LEANING = 5
+# From this many on, labelled documents outweigh the unlabelled ones, whatever their number.
+_AMPLE_LABELS, _LABEL_ADVANTAGE = 500, 4
+# Votes alone can't tell a rare kind of abuse from false alarms, so voters get some credit.
+_TRUST_WITHOUT_LABELS = 2.0
 # The penalty on squared weights, against the summed loss of all documents.
-_PENALTY = 0.05
+_PENALTY = 0.02
 
 
-def _ballots(voters: Sequence[Voter], batches: Iterator) -> Iterator[pa.RecordBatch]:
+def _vote(
+    voters: Sequence[Voter], vocabulary: list[str], batches: Iterator
+) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        votes = cast_votes(voters, terms_of(batch["text"]), len(batch))
-        ballots = votes @ (1 << np.arange(len(voters)))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ballot": ballots})
+        found = terms_of(batch["text"], all_terms(voters))
+        ballots = cast_ballots(voters, found, len(batch))
+        terms = listed_terms(found, vocabulary, len(batch))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ballot": ballots, "terms": terms})
 
 
-def _fit_voters(rows: DataFrame, labels: DataFrame, voters: Sequence[Voter]) -> LabelModel:
+def _poll(
+    rows: DataFrame, labels: DataFrame, voters: Sequence[Voter], vocabulary: list[str]
+) -> DataFrame:
+    """Per row: the voters' ``ballot``, its ``terms`` of the vocabulary, and any ``label``."""
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS} voters are supported; merge some lexicons")
-    schema = "doc_id bigint, ballot bigint"
-    ballots = rows.select("doc_id", "text").mapInArrow(partial(_ballots, voters), schema)
-    per_id = ballots.groupBy("doc_id", "ballot").count().join(labels, "doc_id", "left")
-    tally = per_id.groupBy("ballot", "label").agg(*named(texts="sum(count)")).toArrow()
+    schema = "doc_id bigint, ballot bigint, terms array<string>"
+    voted = rows.select("doc_id", "text").mapInArrow(partial(_vote, voters, vocabulary), schema)
+    return settle(spread_join(settle(voted, "ballots"), labels, ["doc_id"], "left"), "polled")
+
+
+def _fit_voters(polled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
+    tally = polled.groupBy("ballot", "label").count().toArrow()
     tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
+    votes, counts = votes_in(tally["ballot"].to_numpy(), len(voters)), tally["count"].to_numpy()
+    labels = tally["label"].cast(pa.float64()).fill_null(np.nan).to_numpy()
 
-    votes = tally["ballot"].to_numpy()[:, None] >> np.arange(len(voters)) & 1
+    labelled = counts[~np.isnan(labels)].sum()
+    weight = max(_LABEL_ADVANTAGE * (counts.sum() - labelled) / max(labelled, _AMPLE_LABELS), 1)
+    counts = counts * np.where(np.isnan(labels), 1, weight)
     majority = votes @ np.array([1 if voter.toxic else -1 for voter in voters]) > 0
-    known = tally["label"].cast(pa.float64()).fill_null(np.nan).to_numpy()
-    return fit_label_model(votes, tally["texts"].to_numpy(), known, majority.astype(float))
+    trust = 0.0 if labelled else _TRUST_WITHOUT_LABELS
+    return fit_label_model(votes, counts, labels, majority.astype(float), trust)
 
 
-def _posteriors(
-    voters: Sequence[Voter], model: LabelModel, batch: pa.RecordBatch, found: Frequencies
-) -> np.ndarray:
-    return model.posterior(cast_votes(voters, found, len(batch)))
+def _with_posterior(polled: DataFrame, model: LabelModel) -> DataFrame:
+    def posterior(ballots: pa.Array) -> pa.Array:
+        return pa.array(model.posterior(votes_in(ballots.to_numpy(), len(model.parents))).round(6))
 
+    return polled.withColumn("posterior", F.arrow_udf(posterior, "double")("ballot"))
 
-def _vocabulary(rows: DataFrame, voters: Sequence[Voter], model: LabelModel) -> list[str]:
-    """The voters' terms, and those that lean most to the texts that they label toxic."""
-    counts = count_terms(rows.select("text"), partial(_posteriors, voters, model))
-    expected = F.col("texts") * float(model.prior)
-    leaning = (F.col("toxic") - expected) / F.sqrt(expected + 1)
-    leaning_terms = counts.where(leaning >= _MIN_LEANING).orderBy(leaning.desc(), "term")
-    learnt = [row.term for row in leaning_terms.limit(MAX_LEARNT_TERMS).collect()]
-    return sorted({*learnt, *(term for voter in voters for term in voter.terms)})
 
-
-def _examples(
-    voters: Sequence[Voter], model: LabelModel, vocabulary: list[str], batches: Iterator
-) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        found = terms_of(batch["text"])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "terms": listed_terms(found, vocabulary, len(batch)),
-                "posterior": _posteriors(voters, model, batch, found).round(6),
-            }
-        )
-
-
-def _classify(examples: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Train on every example, as a row of each class weighted by its posterior, and score it."""
-    size = examples.count()
-    if not size:
-        return examples.select("doc_id", *named(score="posterior"), "posterior")
+def _with_score(examples: DataFrame, size: int, vocabulary: list[str]) -> DataFrame:
+    """Train on every example, as a row of each class weighted by its chance, and score it."""
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    alike = examples.groupBy(*named(terms="sort_array(terms)")).agg(
-        *named(texts="count(*)", toxic="double(sum(CAST(posterior AS decimal(7, 6))))")
-    )
+    chance = "CAST(coalesce(label, posterior) AS decimal(7, 6))"
+    alike = examples.groupBy(*named(terms="sort_array(terms)"))
+    alike = alike.agg(*named(texts="count(*)", toxic=f"double(sum({chance}))"))
     both = "stack(2, 1D, toxic + 1e-6, 0D, texts - toxic + 1e-6) AS (label, weight)"
     training = settle(alike.selectExpr("terms", both).hint("rebalance"), "training")
     learner = LogisticRegression(
@@ -116,8 +107,7 @@ def _classify(examples: DataFrame, vocabulary: list[str]) -> DataFrame:
         margins = np.array([math.fsum(map(weights.get, listed)) for listed in terms.to_pylist()])
         return pa.array(np.exp(-np.logaddexp(0, -intercept - margins)).round(6))
 
-    scores = F.arrow_udf(score, "double")("terms")
-    return examples.select("doc_id", scores.alias("score"), "posterior")
+    return examples.withColumn("score", F.arrow_udf(score, "double")("terms"))
 
 
 def score_toxicity(
@@ -137,15 +127,20 @@ def score_toxicity(
             an id with both labels is toxic.
     """
     rows = keyed(documents)
+    if not (size := rows.count()):
+        return rows.select("doc_id", *named(score="0D", posterior="0D"))
     marked = labels.select(*named(doc_id="bigint(doc_id)", toxic="try_cast(toxic AS int)"))
     marked = marked.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     with working_space(documents.sparkSession) as keep:
         labels = settle(marked.groupBy("doc_id").agg(*named(label="max(toxic)")), "labels")
-        voters = [*voters, *induce_voters(rows, labels, induction)]
-        model = _fit_voters(rows, labels, voters)
-        vocabulary = _vocabulary(rows, voters, model)
-        examples = rows.select("doc_id", "text").mapInArrow(
-            partial(_examples, voters, model, vocabulary),
-            "doc_id bigint, terms array<string>, posterior double",
-        )
-        return keep(_classify(settle(examples, "examples"), vocabulary))
+        learnt = marking_terms(rows, labels, induction)
+        first_voters = with_lexicons(voters, learnt, induction.voters)
+        first_model = _fit_voters(_poll(rows, labels, first_voters, []), first_voters)
+
+        leaning = leaning_terms(rows, size, first_voters, first_model, induction.max_terms)
+        learnt += sorted(term for term, telling in leaning.items() if telling)
+        voters = with_lexicons(voters, learnt, induction.voters)
+        vocabulary = sorted({*leaning, *all_terms(voters)})
+        polled = _poll(rows, labels, voters, vocabulary)
+        examples = _with_posterior(polled, _fit_voters(polled, voters))
+        return keep(_with_score(examples, size, vocabulary).select("doc_id", "score", "posterior"))

@@ -4,24 +4,16 @@ A text's terms are its lower-case words, their first letters as stems ("idio*"),
 the patterns that it matches ("<threat>"). A voter fires if the text has one of its terms.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import named
-from lakeferry.llm.batches import Frequencies, slices, words_of
-from lakeferry.llm.steps import settle_measured
-from lakeferry.sources.frames import union_all
+from lakeferry.llm.batches import Frequencies, words_of
 
-_STEM_CHARS = 4
-# Weights are whole millionths, so that their sums don't depend on the order of adding.
-_UNIT = 1_000_000
+_STEM_LENGTHS = range(4, 9)
 
 # Turns of phrase that go with abuse, as RE2 expressions.
 PATTERNS = {
@@ -41,7 +33,7 @@ class Voter:
     toxic: bool = True
 
 
-# Common English words of abuse and of courtesy. Other languages' come from ``induce_voters``.
+# Common English words of abuse and of courtesy. Those of other languages are learnt.
 VOTERS = (
     Voter("insults", "idiot idiots moron morons imbecile loser losers jerk clown cretin".split()),
     Voter("belittling", "stupid dumb pathetic worthless brainless idiotic".split()),
@@ -56,128 +48,74 @@ def _matching(texts: pa.Array, pattern: str) -> np.ndarray:
     return np.flatnonzero(pc.match_substring_regex(texts, pattern, ignore_case=True))
 
 
-def terms_of(texts: pa.Array) -> Frequencies:
-    """Which text has which term."""
+def _among(terms: pa.Array, listed: Sequence[str]) -> np.ndarray:
+    return np.asarray(pc.is_in(terms, pa.array(listed, pa.string())))
+
+
+def terms_of(texts: pa.Array, known: Sequence[str] | None = None) -> Frequencies:
+    """Which text has which term; with ``known`` terms, the only stems are those among them."""
     rows, words = words_of(texts)
     found = Frequencies.of(rows, words.dictionary_encode())
-    starts = pc.utf8_slice_codeunits(found.terms, 0, _STEM_CHARS)
-    stems = pc.binary_join_element_wise(starts, "*", "").dictionary_encode()
-    rows = [found.row, found.row]
-    numbers = [found.term, len(found.terms) + stems.indices.to_numpy()[found.term]]
+    terms, rows, numbers = [found.terms], [found.row], [found.term]
+
+    lengths = _STEM_LENGTHS if known is None else {len(t) - 1 for t in known if t.endswith("*")}
+    for length in lengths:
+        starts = pc.utf8_slice_codeunits(found.terms, 0, length)
+        stems = pc.binary_join_element_wise(starts, "*", "")
+        fits = np.asarray(pc.utf8_length(stems)) > length if known is None else _among(stems, known)
+        stems, hits = stems.filter(fits).dictionary_encode(), fits[found.term]
+        own = stems.indices.to_numpy()[fits.cumsum()[found.term[hits]] - 1]
+        numbers.append(sum(map(len, terms)) + own)
+        rows.append(found.row[hits])
+        terms.append(stems.dictionary)
 
     suspects = _matching(texts, "|".join(PATTERNS.values()))
-    for number, pattern in enumerate(PATTERNS.values(), len(found.terms) + len(stems.dictionary)):
+    for name, pattern in PATTERNS.items():
         rows.append(suspects[_matching(texts.take(suspects), pattern)])
-        numbers.append(np.full(len(rows[-1]), number))
-    terms = pa.concat_arrays([found.terms, stems.dictionary, pa.array(list(PATTERNS))])
-    occurrences = pa.DictionaryArray.from_arrays(np.concatenate(numbers), terms)
+        numbers.append(np.full(len(rows[-1]), sum(map(len, terms))))
+        terms.append(pa.array([name]))
+    occurrences = pa.DictionaryArray.from_arrays(np.concatenate(numbers), pa.concat_arrays(terms))
     return Frequencies.of(np.concatenate(rows), occurrences)
 
 
-def cast_votes(voters: Sequence[Voter], found: Frequencies, texts: int) -> np.ndarray:
-    """A matrix with a row per text and a 1 for each voter that fires."""
-    votes = np.zeros((texts, len(voters)), np.int8)
-    listed = pa.array([term for voter in voters for term in voter.terms], pa.string())
-    hits = np.asarray(pc.is_in(found.terms, listed))[found.term]
-    rows, terms = found.row[hits], found.terms.take(found.term[hits])
-    for number, voter in enumerate(voters):
-        votes[rows[np.asarray(pc.is_in(terms, pa.array(voter.terms, pa.string())))], number] = 1
-    return votes
+def all_terms(voters: Sequence[Voter]) -> list[str]:
+    """What any of the voters looks for."""
+    return sorted({term for voter in voters for term in voter.terms})
+
 
+def with_lexicons(voters: Sequence[Voter], terms: Sequence[str], lexicons: int) -> list[Voter]:
+    """Deal further terms over new voters, except those that would let one word vote twice."""
+    taken, overlapping, fresh = set(), set(), []
+    given = all_terms(voters)
+    for place, term in enumerate([*given, *terms]):
+        stems = {f"{term[:length]}*" for length in _STEM_LENGTHS if length <= len(term.rstrip("*"))}
+        if place >= len(given):
+            if term in overlapping or stems & taken:
+                continue
+            fresh.append(term)
+        taken.add(term)
+        overlapping |= {term, *stems}
+    hands = range(min(lexicons, len(fresh)))
+    return [*voters, *(Voter(f"learnt {hand}", fresh[hand::lexicons]) for hand in hands)]
 
-def _tally_terms(chances_of: Callable, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        found = terms_of(batch["text"])
-        weights = np.rint(_UNIT * chances_of(batch, found))[found.row]
-        texts = np.bincount(found.term, minlength=len(found.terms))
-        toxic = np.bincount(found.term, weights, len(found.terms)).astype(np.int64)
-        tally = pa.record_batch({"term": found.terms, "texts": texts, "toxic": toxic})
-        yield tally.filter(texts > 0)
 
+def cast_ballots(voters: Sequence[Voter], found: Frequencies, texts: int) -> np.ndarray:
+    """Per text, a number with a bit set for each voter that fires."""
+    ballots = np.zeros(texts, np.int64)
+    hits = _among(found.terms, all_terms(voters))[found.term]
+    rows, terms = found.row[hits], found.terms.take(found.term[hits])
+    for bit, voter in enumerate(voters):
+        ballots[rows[_among(terms, voter.terms)]] |= 1 << bit
+    return ballots
 
-def count_terms(rows: DataFrame, chances_of: Callable) -> DataFrame:
-    """Per ``term``, the ``texts`` that have it and how many of them are expected to be ``toxic``.
 
-    ``chances_of`` gets a batch of the rows and its terms, and gives each row's chance.
-    """
-    schema = "term string, texts bigint, toxic bigint"
-    tallies = rows.mapInArrow(partial(_tally_terms, chances_of), schema)
-    return tallies.groupBy("term").agg(*named(texts="sum(texts)", toxic=f"sum(toxic) / {_UNIT}"))
+def votes_in(ballots: np.ndarray, voters: int) -> np.ndarray:
+    """Ballots as a matrix with a column of 0 and 1 for each voter."""
+    return ballots[:, None] >> np.arange(voters) & 1
 
 
 def listed_terms(found: Frequencies, vocabulary: Sequence[str], texts: int) -> pa.ListArray:
     """Per text, those of its terms that are in the vocabulary."""
-    hits = np.asarray(pc.is_in(found.terms, pa.array(vocabulary, pa.string())))[found.term]
+    hits = _among(found.terms, vocabulary)[found.term]
     bounds = np.searchsorted(found.row[hits], np.arange(texts + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(bounds, found.terms.take(found.term[hits]))
-
-
-@dataclass(frozen=True)
-class Induction:
-    """How lexicons are learnt from labelled documents.
-
-    Attributes:
-        max_per_class: the labelled ids of each class that are used, those with the lowest hash.
-            One of Spark's bitmaps has to hold them, so 32,768 is the most.
-        min_texts: the toxic texts that a term has to add to those of the terms before it.
-        min_ratio: how many times likelier it has to be in toxic texts than in others.
-        max_candidates: how many of the most frequent such terms compete.
-        voters: the lexicons over which the winners are dealt.
-    """
-
-    max_per_class: int = 32_768
-    min_texts: int = 3
-    min_ratio: float = 20.0
-    max_candidates: int = 5_000
-    voters: int = 8
-
-    def __post_init__(self):
-        if not 1 <= self.max_per_class <= 32_768:
-            raise ValueError("Between 1 and 32,768 labelled documents per class can be used")
-
-
-def _greedy_cover(texts_of: dict[str, int], min_texts: int) -> list[str]:
-    """Terms in turn that cover most texts still open, so a mere companion of abuse isn't taken."""
-    chosen = []
-    while texts_of := {t: bits for t, bits in texts_of.items() if bits.bit_count() >= min_texts}:
-        chosen.append(min(texts_of, key=lambda t: (-texts_of[t].bit_count(), len(t), t)))
-        covered = texts_of[chosen[-1]]
-        texts_of = {term: bits & ~covered for term, bits in texts_of.items()}
-    return chosen
-
-
-def induce_voters(rows: DataFrame, labels: DataFrame, rule: Induction) -> list[Voter]:
-    """Lexicons, in any language, of the terms that mark the rows whose ``label`` is 1."""
-    drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
-    sample = union_all(
-        drawn.where(f"label = {label}").orderBy("draw").limit(rule.max_per_class)
-        for label in (0, 1)
-    )
-    number = F.expr("row_number() OVER (PARTITION BY label ORDER BY draw) - 1")
-    sample = rows.join(F.broadcast(sample.withColumn("number", number)), "doc_id")
-    sample, sizes = settle_measured(
-        sample.select("number", "label", "text"),
-        "labelled",
-        toxic="count_if(label = 1)",
-        harmless="count_if(label = 0)",
-    )
-    if not (sizes["toxic"] and sizes["harmless"]):
-        return []
-
-    counts = count_terms(sample, lambda batch, _: batch["label"].to_numpy())
-    ratio = f"toxic / {sizes['toxic']} / ((texts - toxic + 0.5) / {sizes['harmless']})"
-    marking = counts.where(f"toxic >= {rule.min_texts} AND {ratio} >= {rule.min_ratio}")
-    marking = marking.orderBy(F.desc("toxic"), "term").limit(rule.max_candidates)
-    candidates = [row.term for row in marking.collect()]
-
-    def present(batches: Iterator) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            terms = listed_terms(terms_of(batch["text"]), candidates, len(batch))
-            yield pa.record_batch({"number": batch["number"], "terms": terms})
-
-    found = sample.where("label = 1").mapInArrow(present, "number int, terms array<string>")
-    bitmaps = found.select("number", *named(term="explode(terms)")).groupBy("term")
-    bitmaps = bitmaps.agg(F.bitmap_construct_agg("number")).collect()
-    chosen = _greedy_cover({term: int.from_bytes(bits) for term, bits in bitmaps}, rule.min_texts)
-    hands = range(min(rule.voters, len(chosen)))
-    return [Voter(f"induced {hand}", chosen[hand :: rule.voters]) for hand in hands]
