@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.sql import named
 from lakeferry.llm.batches import slices
+from lakeferry.llm.steps import use_small_batches
 
 # Neither is ever null: a null id sorts last, and the version is a hash of the text.
 KEY = ["id", "version"]
@@ -22,6 +23,7 @@ _RANGES = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
 def keyed(documents: DataFrame) -> DataFrame:
     """Each row's ``KEY``, ``doc_id`` and ``text``, and all its columns in the struct ``row``."""
+    use_small_batches(documents.sparkSession)
     return documents.select(
         *named(
             id=f"coalesce(bigint(doc_id), {2**63 - 1})",

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from lakeferry.functions.sql import named
 from lakeferry.llm.batches import slices
 from lakeferry.llm.dom import CONTAINERS, Node, parse
+from lakeferry.llm.steps import use_small_batches
 
 # Tags, ARIA roles and usual class or id words of what surrounds an article.
 _OTHER_TAGS = set("nav menu header footer aside form dialog button select svg template".split())
@@ -181,6 +182,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     is read much as a browser would, and of two equally dense containers the first is the core.
     Ids and addresses pass through, null or repeated, and other columns are ignored.
     """
+    use_small_batches(pages.sparkSession)
     html = "make_valid_utf8(coalesce(string(html), ''))"
     pages = pages.select(*named(page_id="bigint(page_id)", url="string(url)", html=html))
     return pages.mapInArrow(_extract, "page_id bigint, url string, text string")

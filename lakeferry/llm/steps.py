@@ -1,4 +1,4 @@
-"""Finish a step of a long job: write its rows to shared storage and free its shuffle files."""
+"""Keep the steps of a long job within their memory and disk, and safe from lost executors."""
 
 import threading
 from collections import Counter
@@ -9,12 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.sources.scratch import materialize_measured, scratch_scope
 
+ARROW_BATCH_BYTES = 4 * 2**20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _writers: Counter = Counter()
 _before: dict[SparkSession, str] = {}
 _lock = threading.Lock()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's default suits narrow rows. Each task holds a batch several times over, outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Left alone, Spark keeps shuffle files until a garbage collection happens to find them."""
