@@ -64,17 +64,23 @@ def _profile(rows: DataFrame, total: int) -> dict[str, Row]:
     def rows_where(condition: str) -> str:
         return f"sum(if({condition}, row_count, 0))"
 
+    def quantiles(value: str, shares: str) -> str:
+        """Weighted by rows. Days, lengths and numbers of three digits are few enough to hold."""
+        return f"percentile({value}, {shares}, row_count)"
+
     common = f"NOT is_null AND row_count >= {max(total * COMMON_SHARE, 2)}"
-    day, finite = parse_date("text"), f"if({is_finite('number')}, number, NULL)"
+    day = parse_date("text")
+    rounded = f"if({is_finite('number')}, double(format_string('%.2e', number)), NULL)"
+    middle_days = quantiles(f"unix_date({day})", "array(0.25, 0.75)")
     measures = named(
         filled=rows_where("NOT is_null"),
         distinct_values="count_if(NOT is_null)",
         dates=rows_where(f"{day} IS NOT NULL"),
         emails=rows_where(f"text RLIKE {_EMAIL}"),
         common=f"collect_list(if({common}, struct(row_count, whole, text), NULL))",
-        day_quartiles=f"percentile_approx({day}, array(0.25, 0.75), 1000)",
-        number_quantiles=f"percentile_approx({finite}, array(0.25, 0.99), 1000)",
-        usual_length="percentile_approx(length(text), 0.9, 1000)",
+        day_quartiles=f"transform({middle_days}, day -> date_from_unix_date(int(day)))",
+        number_quantiles=quantiles(rounded, "array(0.25, 0.99)"),
+        usual_length=f"int({quantiles('length(text)', '0.9')})",
     )
     profiled = value_counts(rows).groupBy("column_name").agg(*measures).collect()
     return {row.column_name: row for row in profiled}

@@ -18,9 +18,6 @@ from lakeferry.sources.writing import save
 
 FEATURES = ("ln(stays)", "ln(mean_nights)", "recency_days")
 
-# k-means iterates over a grid of this many cells per standard deviation, weighted by their
-# customers. Its cost thus doesn't grow with the customers, who are assigned one by one afterwards.
-_CELLS_PER_DEVIATION = 10
 _STARTS = 3
 
 
@@ -57,18 +54,17 @@ class Segmentation:
 
 
 def _centres(customers: DataFrame, point: list[str], segments: int, seed: int) -> list[list[float]]:
-    cell = {f"cell{axis}": f"floor({x} * {_CELLS_PER_DEVIATION})" for axis, x in enumerate(point)}
-    centroid = f"array({', '.join(f'avg({x})' for x in point)})"
-    cells = customers.groupBy(*named(**cell)).agg(*named(centroid=centroid, weight="count(*)"))
-    cells, measured = materialize_measured(cells, "cells", cell_count="count(*)")
-    if measured["cell_count"] < 2:
+    """The best of several k-means fits on the distinct points, weighted by their customers."""
+    alike = customers.groupBy("stays", "mean_nights", "recency_days").agg(*named(weight="count(*)"))
+    points = alike.select(*named(point=f"array({', '.join(point)})"), "weight")
+    points, measured = materialize_measured(points, "points", point_count="count(*)")
+    if measured["point_count"] < 2:
         return [[0.0] * len(point)]
-    cells = cells.select(array_to_vector(F.col("centroid")).alias("features"), "weight")
-    fits = [
-        partial(KMeans(k=segments, weightCol="weight", tol=0.01, maxIter=60, seed=start).fit, cells)
-        for start in range(seed, seed + _STARTS)
-    ]
-    best = min(concurrently(cells.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    points = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
+    # Each step of the seeding may be spent on one far outlier, so the usual two are too few.
+    settings = {"k": segments, "weightCol": "weight", "initSteps": segments, "maxIter": 50}
+    fits = [partial(KMeans(seed=seed + start, **settings).fit, points) for start in range(_STARTS)]
+    best = min(concurrently(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

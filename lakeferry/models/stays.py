@@ -24,6 +24,8 @@ from lakeferry.sources.writing import save, save_measured
 log = logging.getLogger(__name__)
 
 HOLDOUT_FROM = date(2024, 1, 1)
+# A price further off its currency's median is taken for a unit error; infinity keeps them all.
+MAX_PRICE_FACTOR = 20.0
 
 _CURRENCY = [f"currency <=> {literal(code)}" for code in CURRENCIES[1:]]
 _RATING = [f"star_rating <=> {stars}" for stars in (1, 2, 4, 5)]
@@ -52,10 +54,13 @@ def typical_nightly_prices(priced: DataFrame) -> str:
     return value_map("currency", medians) if medians else "double(NULL)"
 
 
-def fit_price_model(priced: DataFrame, typical: str, folder: str) -> AdditiveModel:
-    """Learn the log of the nightly price, ignoring prices that are twenty times off ``typical``."""
+def fit_price_model(
+    priced: DataFrame, typical: str, folder: str, max_factor: float = MAX_PRICE_FACTOR
+) -> AdditiveModel:
+    """Learn the log of the nightly price from those within ``max_factor`` of ``typical``."""
     nightly = "price / stay_duration"
-    credible = priced.where(f"try_divide({nightly}, {typical}) BETWEEN 0.05 AND 20")
+    bounds = f"{literal(1 / max_factor)} AND {literal(max_factor)}"
+    credible = priced.where(f"try_divide({nightly}, {typical}) BETWEEN {bounds}")
     features = [*_CURRENCY, *_RATING, *_SEASON, "ln(stay_duration)"]
     return AdditiveModel.fit(credible, folder, f"ln({nightly})", features, {"hotel_id": 0.5})
 
@@ -72,7 +77,11 @@ def _report(model: AdditiveModel, folder: str, quality: dict) -> None:
 
 
 def propose_prices(
-    raw_bookings: DataFrame, raw_hotels: DataFrame, folder: str, holdout_from: date = HOLDOUT_FROM
+    raw_bookings: DataFrame,
+    raw_hotels: DataFrame,
+    folder: str,
+    holdout_from: date = HOLDOUT_FROM,
+    max_factor: float = MAX_PRICE_FACTOR,
 ) -> DataFrame:
     """Estimate prices for stays without one, and for held-out stays to judge the estimates by.
 
@@ -84,7 +93,7 @@ def propose_prices(
     held_out = f"check_in >= {literal(holdout_from)}"
     training = stays.where(f"NOT {held_out} AND {is_positive('price')}")
     typical = typical_nightly_prices(training)
-    model = fit_price_model(training, typical, f"{folder}/model")
+    model = fit_price_model(training, typical, f"{folder}/model", max_factor)
 
     proposals = with_estimated_price(model, stays.where(f"{held_out} OR price IS NULL"))
     proposals = proposals.withColumnRenamed("stay_duration", "nights").select(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from lakeferry.functions.sql import named
-from lakeferry.models import stays
+from lakeferry.models import queries, stays
 from lakeferry.models.additive import AdditiveModel
 from lakeferry.models.rules import suggest_spec
 from lakeferry.models.segments import Segmentation, segment_customers
@@ -19,8 +19,9 @@ from lakeferry.operators.gates import slo_verdict
 from lakeferry.plans.spec import TableSpec
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS
 from lakeferry.reports.customers import guest_counts, guest_summaries
+from tests import expectations
 from tests.expectations import area_under_roc
-from tests.odd_tables import MARCH
+from tests.odd_tables import MARCH, SCHEMAS, write_tables
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -92,6 +93,21 @@ def test_saved_segments_assign_customers_alike(spark, tmp_path):
     assert assigned.select("segment").distinct().count() == 5
 
 
+def test_a_placeholder_date_does_not_collapse_the_segments(spark, tmp_path):
+    days = [date(2023, 1, 1) + timedelta(n) for n in range(200)] + [date(1900, 1, 1)]
+    bookings = [
+        (n, n, 1, f"{day:%Y%m%d}", f"{day + timedelta(2):%Y%m%d}", 9.0, "USD", 1)
+        for n, day in enumerate(days)
+    ]
+    folder = write_tables(tmp_path, dict.fromkeys(SCHEMAS, []) | {"bookings": bookings})
+    expectations.segment_customers(queries.segment_customers(spark, folder).toArrow(), folder)
+
+
+def test_suggested_limits_follow_the_rows_and_not_the_rare_values(spark):
+    amounts = spark.range(20_000).selectExpr("if(id < 90, 1e9 + id, 1 + id % 200 / 10D) AS amount")
+    assert max(found.violating_rows or 0 for found in suggest_spec(amounts, "t").suggestions) == 90
+
+
 def test_planted_corruption_scores_highest_and_for_the_right_cause(spark, hotels, tmp_path):
     ordinary = (0, 1, 1, "20230610", "20230612", 72.0, "USD", 1)
     planted = {
