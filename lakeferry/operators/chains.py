@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import named
-from lakeferry.operators.skew import is_small, spread_join
+from lakeferry.operators.skew import spread_join
 from lakeferry.sources.frames import union_all
-from lakeferry.sources.scratch import materialize, materialize_measured
-
-# While the walks can be broadcast, a further leap costs far less than a further pass.
-_LEAPS_WHEN_SMALL = 3
+from lakeferry.sources.scratch import materialize, materialize_measured, scratch_scope
 
 
 def _leap(walks: DataFrame, known: DataFrame) -> DataFrame:
@@ -27,19 +24,16 @@ def _leap(walks: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def trace_roots(links: DataFrame) -> DataFrame:
-    """For one ``parent`` per ``node``: the ``root`` and the ``hops`` to it, both null on a loop.
+def _walk_to_ends(links: DataFrame) -> DataFrame:
+    """Every pass doubles the length of the open walks.
 
-    Every pass at least doubles the length of the open walks. Depths have no gaps, so when a
-    pass ends no walk, none of the rest will ever end.
+    Depths have no gaps, so when a pass ends no walk, none of the rest will ever end.
     """
     first_hop = named(reached="parent", hops="1L", ended="false")
     walks = materialize(links.select("node", "parent", *first_hop), "walks")
     finished = []
     while True:
-        known = union_all([*finished, walks])
-        for _ in range(_LEAPS_WHEN_SMALL if is_small(known) else 1):
-            walks = _leap(walks, known)
+        walks = _leap(walks, union_all([*finished, walks]))
         walks, counts = materialize_measured(
             walks, "walks", ended="count_if(ended)", all="count(*)"
         )
@@ -49,3 +43,9 @@ def trace_roots(links: DataFrame) -> DataFrame:
         walks = walks.where("NOT ended")
     ends = named(root="if(ended, reached, NULL)", hops="if(ended, hops, NULL)")
     return union_all([*finished, walks]).select("node", "parent", *ends)
+
+
+def trace_roots(links: DataFrame) -> DataFrame:
+    """For one ``parent`` per ``node``: the ``root`` and the ``hops`` to it, both null on a loop."""
+    with scratch_scope(links.sparkSession) as keep:
+        return keep(_walk_to_ends(links))

@@ -6,17 +6,18 @@ buckets of equal pieces. A common piece, such as a word that all names end in, w
 crowded bucket. There the piece is cut out and what is left of the texts is split again, which
 is just as exact, until every bucket is sparse. No candidate is ever dropped.
 
-An *entry* is a text in one bucket with the ``rest`` that is left of it there. Its ``longer_by``
-says how much longer it is than the partners it looks for, and is null where it is the shorter.
+An *entry* is a text's ``id`` in one bucket with the ``rest`` that is left of it there. Its
+``longer_by`` says how much longer it is than the partners it looks for, and is null where it is
+the shorter.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.sql import named, one_row_each
-from lakeferry.operators.skew import spread_join
+from lakeferry.operators.skew import HotKeys, spread_join
 from lakeferry.sources.frames import union_all
-from lakeferry.sources.scratch import materialize, materialize_measured
+from lakeferry.sources.scratch import materialize, materialize_measured, scratch_scope
 
 # A bucket is crowded when it would give more candidate pairs than this per entry.
 PAIRS_PER_ENTRY = 32
@@ -52,8 +53,7 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
         .select("*", *named(size=size, cut_from=start, cut_to=end))
         .where("size >= 0 AND cut_from >= 0 AND cut_to <= length(rest)")
         .select(
-            "block",
-            "text",
+            "id",
             "longer_by",
             *named(
                 bucket=f"xxhash64(bucket, size, piece, {cut_out})",
@@ -81,24 +81,34 @@ def _without_shared_ends(entries: DataFrame) -> DataFrame:
     Splitting would remove a long shared part only a piece at a time, copying the bucket each time.
     """
 
-    def shared(text: str) -> str:
-        agree = f"n -> left(min({text}), n) = left(max({text}), n)"
-        return f"size(filter(sequence(0, {shortest}), {agree})) - 1"
-
-    shortest = "min(length(rest) - coalesce(longer_by, 0))"
-    tail = f"least({shared('reverse(rest)')}, {shortest} - ({shared('rest')}))"
-    ends = entries.groupBy("bucket").agg(*named(head=shared("rest"), tail=tail))
+    def shared(first: str, last: str, most: str) -> str:
+        """How far two texts agree, by binary search."""
+        further = "n + shiftleft(1, bit)"
+        agree = f"{further} <= {most} AND startswith({last}, left({first}, {further}))"
+        return f"aggregate(sequence(29, 0), 0, (n, bit) -> if({agree}, {further}, n))"
+
+    extremes = named(
+        shortest="min(length(rest) - coalesce(longer_by, 0))",
+        lowest="min(rest)",
+        highest="max(rest)",
+        lowest_back="min(reverse(rest))",
+        highest_back="max(reverse(rest))",
+    )
+    ends = (
+        entries.groupBy("bucket")
+        .agg(*extremes)
+        .select("*", *named(head=shared("lowest", "highest", "shortest")))
+        .select("*", *named(tail=shared("lowest_back", "highest_back", "shortest - head")))
+        .select("bucket", "head", "tail")
+    )
     middle = F.expr("substr(rest, head + 1, length(rest) - head - tail)")
     return spread_join(entries, ends, ["bucket"]).withColumn("rest", middle).drop("head", "tail")
 
 
-def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
-    """From distinct ``block`` and ``text``: each pair ``text``, ``other_text`` with its ``edits``.
-
-    An edit inserts, deletes or replaces one code point.
-    """
+def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The distinct pairs of ``id`` and ``other_id`` whose rests match in some bucket."""
     roles = f"explode(array_append(sequence(0, {max_edits}), int(NULL)))"
-    entries = texts.select("*", *named(longer_by=roles, bucket="xxhash64(block)", rest="text"))
+    entries = texts.select("id", *named(longer_by=roles, bucket="xxhash64(block)", rest="text"))
     sparse = []
     while True:
         entries = _split(entries, max_edits)
@@ -113,15 +123,28 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     entries = union_all([*sparse, entries])
     shorter = entries.where("longer_by IS NULL").drop("longer_by")
     longer = entries.where("longer_by IS NOT NULL")
-    longer = longer.withColumnsRenamed({"text": "other_text", "rest": "other_rest"})
+    longer = longer.withColumnsRenamed({"id": "other_id", "rest": "other_rest"})
     # A match meets in some bucket where its rests match as well, and those are quicker to compare.
     rests_match = f"levenshtein(rest, other_rest, {max_edits}) >= 0"
-    is_candidate = f"(longer_by > 0 OR text < other_text) AND {rests_match}"
-    edits = f"if({is_candidate}, levenshtein(text, other_text, {max_edits}), -1)"
+    matches = f"(longer_by > 0 OR id < other_id) AND {rests_match}"
     # Entries far outnumber the texts that Spark estimates sizes from, so neither is broadcast.
-    return (
-        spread_join(longer, shorter.hint("merge"), ["bucket", "block"])
-        .select("block", "text", "other_text", *named(edits=edits))
-        .where("edits > 0")
-        .distinct()
-    )
+    pairs = spread_join(longer, shorter.hint("merge"), ["bucket"], salt_by=["other_id"])
+    return pairs.where(matches).select("id", "other_id").distinct()
+
+
+def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
+    """From distinct ``block`` and ``text``: each pair ``text``, ``other_text`` with its ``edits``.
+
+    An edit inserts, deletes or replaces one code point.
+    """
+    with scratch_scope(texts.sparkSession) as keep:
+        ids = named(id="unhex(md5(to_json(struct(block, text))))")
+        texts = materialize(texts.select("block", "text", *ids), "texts")
+        others = texts.toDF("other_block", "other_text", "other_id")
+        pairs = materialize(_candidates(texts, max_edits), "candidates")
+        hot = HotKeys(pairs, ["id"], ["other_id"])
+        pairs = spread_join(pairs, texts, ["id"], keys_like=hot, salt_by=["other_id"])
+        pairs = spread_join(pairs, others, ["other_id"], keys_like=hot, salt_by=["id"])
+        edits = f"explode(array(levenshtein(text, other_text, {max_edits})))"
+        measured = pairs.where("block = other_block").withColumn("edits", F.expr(edits))
+        return keep(measured.where("edits > 0").select("block", "text", "other_text", "edits"))

@@ -1,19 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import listed, named, quote
+from lakeferry.functions.sql import listed, quote
 from lakeferry.functions.values import one_of
 
-# A slot is hot above a quarter of a partition's fair share, and at most this many slots can be.
+# A slot is hot above a quarter of a partition's fair share.
 PIECES_PER_PARTITION = 4
-MAX_HOT_SLOTS = 1_000
 # Keys are counted by hash slot, so finding the hot ones takes the same memory on any input.
-# With this many slots to a piece, salting adds at most a sixteenth to the lookup.
+# With this many slots to a piece, salting adds at most an eighth to the lookup.
 SLOTS_PER_PIECE = 16
 # The counts only steer the salting, so a sample of a large input is enough.
 SAMPLED_BYTES = 256 * 2**20
@@ -40,33 +41,51 @@ def slot_of(keys: Sequence[str], slots: int) -> str:
     return f"pmod(xxhash64({listed(keys)}), {slots})"
 
 
-def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """SQL for how many pieces a key's rows should be cut into, or None if no key is hot."""
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
-    slot = slot_of(keys, SLOTS_PER_PIECE * pieces)
-    key_columns = rows.select(*keys)
-    share = min(max(SAMPLED_BYTES / (_estimated_bytes(key_columns) + 1), MIN_SAMPLED_SHARE), 1.0)
-    counts = key_columns.sample(share, seed=0).groupBy(*named(slot=slot)).count().toArrow()
-    sizes = dict(zip(counts["slot"].to_pylist(), counts["count"].to_pylist()))
-    total = sum(sizes.values())
-    hot = [number for number, size in sizes.items() if size * min(pieces, MAX_HOT_SLOTS) > total]
-    if not hot:
-        return None
-    hot.sort(key=sizes.get, reverse=True)
-    table = ", ".join(f"{number}L, {math.ceil(pieces * sizes[number] / total)}" for number in hot)
-    return f"if({one_of(slot, hot)}, element_at(map({table}), {slot}), 1)"
+def _pieces_sql(slot: str, sizes: dict[int, int], pieces: int) -> str | None:
+    """Hot slots are grouped by a power of two, so any number of them takes a few set lookups."""
+    total, tiers = sum(sizes.values()), defaultdict(list)
+    for number, size in sizes.items():
+        if size * pieces > total:
+            tiers[2 ** math.ceil(math.log2(pieces * size / total))].append(number)
+    cases = " ".join(f"WHEN {one_of(slot, tiers[n])} THEN {n}" for n in sorted(tiers, reverse=True))
+    return f"CASE {cases} ELSE 1 END" if tiers else None
+
+
+class HotKeys:
+    """Which keys of some rows are hot. One pass, made when first needed, serves all their joins."""
+
+    def __init__(self, rows: DataFrame, *key_lists: Sequence[str]):
+        self._rows, self._key_lists = rows, [tuple(keys) for keys in key_lists]
+
+    def pieces(self, keys: Sequence[str]) -> str | None:
+        """SQL for how many pieces a key's rows should be cut into, or None if no key is hot."""
+        return self._found[self._key_lists.index(tuple(keys))]
+
+    @cached_property
+    def _found(self) -> list[str | None]:
+        pieces = PIECES_PER_PARTITION * shuffle_partitions(self._rows)
+        slots = [slot_of(keys, SLOTS_PER_PIECE * pieces) for keys in self._key_lists]
+        columns = self._rows.select(*sorted({key for keys in self._key_lists for key in keys}))
+        share = min(max(SAMPLED_BYTES / (_estimated_bytes(columns) + 1), MIN_SAMPLED_SHARE), 1.0)
+        sampled = columns.sample(share, seed=0).selectExpr(f"posexplode(array({', '.join(slots)}))")
+        counts = sampled.groupBy("pos", "col").count().toArrow()
+        sizes = [{} for _ in slots]
+        for position, number, size in zip(*(column.to_pylist() for column in counts.columns)):
+            sizes[position][number] = size
+        return [_pieces_sql(slot, counted, pieces) for slot, counted in zip(slots, sizes)]
 
 
 def _salted(
-    dealt: DataFrame, copied: DataFrame, pieces: str, salt: str
+    dealt: DataFrame, copied: DataFrame, pieces: str, salt: str, salt_by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Deal one side's rows of hot keys over salts, and give each salt a copy of their partners.
 
-    The salt comes from the input partition. Unlike a hash of the row it also separates exact
-    copies, and unlike a random number it is the same when a lost task is run again.
+    The salt comes from the input partition, which also separates exact copies, and from the
+    ``salt_by`` columns. Unlike a random number it is the same when a lost task is run again.
     """
+    source = "spark_partition_id()" + (f" + bigint(hash({listed(salt_by)}))" if salt_by else "")
     return (
-        dealt.selectExpr("*", f"pmod(spark_partition_id(), {pieces}) AS {salt}"),
+        dealt.selectExpr("*", f"int(pmod({source}, {pieces})) AS {salt}"),
         copied.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {salt}"),
     )
 
@@ -78,7 +97,8 @@ def spread_join(
     how: str = "inner",
     *,
     condition: str | None = None,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
+    salt_by: Sequence[str] | None = None,
     lookup_repeats: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be heavily skewed, to ``lookup``.
@@ -90,7 +110,10 @@ def spread_join(
         keys: columns of the same names and types on both sides. Nulls match nothing.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         condition: further SQL that a pair has to meet.
-        keys_like: a frame with the same spread of keys as ``rows`` that is cheaper to read.
+        keys_like: a frame with the same spread of keys as ``rows`` that is cheaper to read, or
+            its ``HotKeys``.
+        salt_by: columns that tell apart the rows of a hot key, even if an earlier shuffle gathered
+            them in one partition. By default the first other column of 64-bit numbers.
         lookup_repeats: the lookup may have hot keys of its own; for inner joins only.
     """
     if how not in (("inner",) if lookup_repeats else ("inner", "left", "left_semi", "left_anti")):
@@ -99,11 +122,14 @@ def spread_join(
     if not is_small(lookup):
         if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
             raise TypeError(f"The join keys {keys} have different types on the two sides")
-        hot_in_rows = _pieces_per_key(rows if keys_like is None else keys_like, keys)
-        hot_in_lookup = lookup_repeats and _pieces_per_key(lookup, keys)
-        if hot_in_rows:
+        if not isinstance(keys_like, HotKeys):
+            keys_like = HotKeys(rows if keys_like is None else keys_like, keys)
+        if salt_by is None:
+            salt_by = [n for n, kind in rows.dtypes if kind == "bigint" and n not in keys][:1]
+        hot_in_lookup = lookup_repeats and HotKeys(lookup, keys).pieces(keys)
+        if hot_in_rows := keys_like.pieces(keys):
             salts.append("_row_salt")
-            rows, lookup = _salted(rows, lookup, hot_in_rows, salts[-1])
+            rows, lookup = _salted(rows, lookup, hot_in_rows, salts[-1], salt_by)
         if hot_in_lookup:
             salts.append("_partner_salt")
             lookup, rows = _salted(lookup, rows, hot_in_lookup, salts[-1])

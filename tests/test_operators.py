@@ -50,6 +50,13 @@ def test_spread_join_divides_copies_of_a_hot_row_among_tasks(cluster_like, skewe
     assert len(tasks) > 1 and tasks.total() == 2000
 
 
+def test_spread_join_divides_a_hot_key_that_a_shuffle_has_gathered(cluster_like):
+    rows = cluster_like.range(3000).selectExpr("if(id % 3 = 0, 7, id) AS k", "id").repartition("k")
+    joined = spread_join(rows, cluster_like.range(500).toDF("k"), ["k"])
+    tasks = joined.selectExpr("k", "spark_partition_id()").collect()
+    assert len({task for k, task in tasks if k == 7}) > 1
+
+
 def test_running_totals_and_look_backs_cross_range_and_block_bounds(cluster_like, monkeypatch):
     monkeypatch.setattr(ordered, "LOOK_BACK_BLOCK_ROWS", 10)
     rows = cluster_like.range(900).selectExpr(
