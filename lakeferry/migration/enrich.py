@@ -1,15 +1,17 @@
 """The wide analytics table: clean bookings with their customer's and hotel's attributes."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.sql import one_row_each
 from lakeferry.migration.layers import LayerTable, staging_table
 from lakeferry.operators.routing import clean_rows
-from lakeferry.operators.skew import spread_join
+from lakeferry.operators.skew import HotKeys, spread_join
 from lakeferry.plans.spec import TableSpec
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS, IS_PLAUSIBLE_STAY
+from lakeferry.session import concurrently
 from lakeferry.sources.exports import read_table
 from lakeferry.sources.warehouse import Warehouse
 
@@ -43,11 +45,14 @@ def join_dimensions(bookings: DataFrame, customers: DataFrame, hotels: DataFrame
     over many tasks. Customers go first: that join is the likelier one to shuffle, and the
     bookings are still narrow then.
     """
-    joined = bookings
-    for prefix, dimension in (("customer", customers), ("hotel", hotels)):
+    joined, hot = bookings, HotKeys(bookings, ["customer_id"], ["hotel_id"])
+    sides = (("customer", customers, "hotel_id"), ("hotel", hotels, "customer_id"))
+    for prefix, dimension, other_key in sides:
         key = f"{prefix}_id"
         renamed = dimension.toDF(*(c if c == key else f"{prefix}_{c}" for c in dimension.columns))
-        joined = spread_join(joined, renamed, [key], keys_like=bookings, lookup_repeats=True)
+        joined = spread_join(
+            joined, renamed, [key], keys_like=hot, salt_by=[other_key], lookup_repeats=True
+        )
     return joined
 
 
@@ -72,17 +77,21 @@ def plausible_stays(bookings: DataFrame) -> DataFrame:
     return parsed.where(IS_PLAUSIBLE_STAY).select(*bookings.columns)
 
 
-def read_clean(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """What staging would hold, taken straight from an export."""
-    return clean_rows(read_table(spark, folder, spec.name), spec)
+def read_clean(
+    spark: SparkSession, folder: str, spec: TableSpec, condition: str = "true"
+) -> DataFrame:
+    """What staging would hold of an export. A ``condition`` on raw columns reaches the scan."""
+    return clean_rows(read_table(spark, folder, spec.name).where(condition), spec)
+
+
+def read_dimensions(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The clean customers and hotels of the exports."""
+    return concurrently(spark, [partial(read_clean, spark, folder, s) for s in (CUSTOMERS, HOTELS)])
 
 
 def enrich_exports(spark: SparkSession, folder: str, condition: str = "true") -> DataFrame:
-    """Wide rows straight from the exports, for the clean bookings that meet ``condition``."""
-    bookings, customers, hotels = (
-        read_clean(spark, folder, spec) for spec in (BOOKINGS, CUSTOMERS, HOTELS)
-    )
-    return enrich(bookings.where(condition), customers, hotels)
+    """Wide rows straight from the exports, for the clean bookings whose raw row meets a test."""
+    return enrich(read_clean(spark, folder, BOOKINGS, condition), *read_dimensions(spark, folder))
 
 
 def replace_wide_table(warehouse: Warehouse, wide: DataFrame) -> DataFrame:

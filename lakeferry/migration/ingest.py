@@ -10,11 +10,12 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.operators.gates import GateFailed
+from lakeferry.functions.sql import Schema
+from lakeferry.operators.gates import GateFailed, require_columns
 from lakeferry.plans.spec import TableSpec
 from lakeferry.plans.travel import TRAVEL_TABLES
 from lakeferry.session import concurrently
-from lakeferry.sources.exports import export_path
+from lakeferry.sources.exports import export_path, scan_parquet
 from lakeferry.sources.filesystem import is_within
 from lakeferry.sources.lake import Lake
 
@@ -48,9 +49,9 @@ class IngestFailed(GateFailed):
         self.results = results
 
 
-def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """An export as it is, including columns that it holds as ``name=value`` folders."""
-    return spark.read.parquet(export_path(spark, source, table))
+def read_export(spark: SparkSession, source: str, table: str, hints: Schema = {}) -> DataFrame:
+    """An export as it is: the columns of all its files, and those of ``name=value`` folders."""
+    return scan_parquet(spark, export_path(spark, source, table), hints)
 
 
 def copy_to_raw(export: DataFrame, row_count: int, lake: Lake, table: str) -> int:
@@ -69,10 +70,10 @@ def copy_to_raw(export: DataFrame, row_count: int, lake: Lake, table: str) -> in
     return copied
 
 
-def _gate(spark: SparkSession, source: str, result: Ingested) -> DataFrame | None:
+def _gate(spark: SparkSession, source: str, spec: TableSpec, result: Ingested) -> DataFrame | None:
     """Note the verdict in ``result`` and return the export if it passed."""
     try:
-        export = read_export(spark, source, result.table_name)
+        export = read_export(spark, source, spec.name, spec.columns)
     except AnalysisException as error:
         if error.getCondition() not in _STATUS_OF_ERROR:
             raise
@@ -87,21 +88,31 @@ def _gate(spark: SparkSession, source: str, result: Ingested) -> DataFrame | Non
 
 
 def ingest(
-    spark: SparkSession, source: str, lake: Lake, specs: Sequence[TableSpec] = TRAVEL_TABLES
+    spark: SparkSession,
+    source: str,
+    lake: Lake,
+    specs: Sequence[TableSpec] = TRAVEL_TABLES,
+    check_columns: bool = False,
 ) -> list[Ingested]:
     """Copy the exports under ``source`` that hold at least their spec's ``min_rows``.
 
     The gates run in order and read only footers. The first failure leaves that table's folder
     and all later ones alone, and raises ``IngestFailed`` once the earlier tables are copied.
+    Nothing at all is copied if an export's files disagree on a type.
+
+    Args:
+        check_columns: also copy nothing if a spec's column is in no file and no folder name.
     """
     if is_within(spark, source, lake.raw.url):
         raise ValueError(f"Copying from {source} would overwrite it: it is in the raw zone")
     results = [Ingested(spec.name, spec.min_rows) for spec in specs]
     copies = []
-    for result in results:
-        export = _gate(spark, source, result)
+    for spec, result in zip(specs, results):
+        export = _gate(spark, source, spec, result)
         if export is None:
             break
+        if check_columns:
+            require_columns(export, spec.name, spec.columns)
         copies.append(partial(copy_to_raw, export, result.source_rows, lake, result.table_name))
     for result, copied_rows in zip(results, concurrently(spark, copies)):
         result.status, result.copied_rows = "COPIED", copied_rows

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import ddl
 from lakeferry.sources import schemas
-from lakeferry.sources.filesystem import exists, list_names, publish_text, write_text
+from lakeferry.sources.filesystem import exists, list_names, publish_text, read_text, write_text
 from lakeferry.sources.frames import from_records
 from lakeferry.sources.warehouse import Warehouse
 
@@ -62,6 +62,16 @@ class Journal:
         """The steps that have succeeded."""
         return {step for step, _, outcome, _ in self._entries() if outcome == "success"}
 
+    def durations(self) -> dict[str, float]:
+        """The seconds that each step's successful attempt took, in the order of their start."""
+        paths = (f"{self.folder}/{'.'.join(e)}" for e in self._entries() if e[2] == "success")
+        attempts = [json.loads(read_text(self.warehouse.spark, path)) for path in paths]
+        durations = {}
+        for attempt in sorted(attempts, key=lambda attempt: attempt["started_at"]):
+            start, end = (datetime.fromisoformat(attempt[at]) for at in ("started_at", "ended_at"))
+            durations[attempt["step_name"]] = (end - start).total_seconds()
+        return durations
+
     def record(self, step: str, started_at: datetime, outcome: str) -> None:
         """Save an attempt that has just ended as ``success`` or ``failed``."""
         attempt = 1 + sum(entry[0] == step for entry in self._entries())

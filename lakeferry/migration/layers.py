@@ -1,18 +1,25 @@
 """The warehouse's raw, staging and error tables, and where in the lake each is loaded from."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from lakeferry.functions.sql import Schema
-from lakeferry.migration.load import LoadResult, load_folder
+from lakeferry.functions.sql import Schema, literal, named
+from lakeferry.migration.load import FILE_RESULT, LoadResult, load_folder
 from lakeferry.plans.spec import TableSpec
 from lakeferry.session import concurrently
-from lakeferry.sources.frames import from_records
+from lakeferry.sources.folders import MixedLayout
+from lakeferry.sources.frames import from_records, union_all
+from lakeferry.sources.history import LoadHistory
 from lakeferry.sources.lake import Lake, Stage
 from lakeferry.sources.warehouse import CatalogTable, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LayerTable:
@@ -56,28 +63,54 @@ def create_layers(warehouse: Warehouse, specs: Sequence[TableSpec]) -> list[Cata
     return [table.open(warehouse) for table in layer_tables(specs)]
 
 
+def _name_stage(warehouse: Warehouse, stage: Stage, spec: TableSpec) -> None:
+    try:
+        stage.create_view(warehouse.spark, spec.name, ignoreCorruptFiles="true")
+    except (AnalysisException, MixedLayout) as reason:
+        log.warning("SQL can't read %s in %s as one table: %s", spec.name, stage.name, reason)
+
+
+def _load(
+    warehouse: Warehouse, table: LayerTable, stage: Stage, spec: TableSpec, **how: bool
+) -> LoadResult:
+    """Load a stage's new files, or all of them if it was rewritten, and name it for SQL."""
+    folder = stage.locate(warehouse.spark, spec.name)
+    load = partial(load_folder, table.open(warehouse), folder, not_null=table.not_null, mirror=True)
+    jobs = [partial(load, **how), partial(_name_stage, warehouse, stage, spec)]
+    return concurrently(warehouse.spark, jobs)[0]
+
+
 def load_raw(
     warehouse: Warehouse, stage: Stage, spec: TableSpec, replace: bool = False
 ) -> LoadResult:
     """Load raw files. One bad file aborts the load, because raw has to mirror the source."""
-    folder = stage.locate(warehouse.spark, spec.name)
-    return load_folder(raw_table(spec).open(warehouse), folder, replace=replace)
+    return _load(warehouse, raw_table(spec), stage, spec, replace=replace)
 
 
 def load_staging(
     warehouse: Warehouse, lake: Lake, spec: TableSpec, replace: bool = False
 ) -> LoadResult:
     """Load clean files, skipping whole any that is damaged or breaks a not-null constraint."""
-    table, folder = staging_table(spec).open(warehouse), lake.staging.folder(spec.name)
-    return load_folder(table, folder, not_null=spec.not_null, skip_bad_files=True, replace=replace)
+    table = staging_table(spec)
+    return _load(warehouse, table, lake.staging, spec, skip_bad_files=True, replace=replace)
 
 
 def load_errors(
     warehouse: Warehouse, lake: Lake, spec: TableSpec, replace: bool = False
 ) -> LoadResult:
     """Load files of rejected rows, skipping whole any that is damaged."""
-    table, folder = error_table(spec).open(warehouse), lake.errors.folder(spec.name)
-    return load_folder(table, folder, skip_bad_files=True, replace=replace)
+    table = error_table(spec)
+    return _load(warehouse, table, lake.errors, spec, skip_bad_files=True, replace=replace)
+
+
+def loaded_files(warehouse: Warehouse, tables: Sequence[LayerTable]) -> DataFrame:
+    """The stored result of every file that the tables' loads took or skipped."""
+    return union_all(
+        LoadHistory(table.open(warehouse), FILE_RESULT)
+        .read()
+        .select(*named(layer=literal(table.layer), table_name=literal(table.name)), *FILE_RESULT)
+        for table in tables
+    )
 
 
 def row_counts(warehouse: Warehouse, tables: Sequence[LayerTable]) -> dict[tuple[str, str], int]:

@@ -1,30 +1,34 @@
 """Load a folder of Parquet files into a table: each file once, and whole or not at all.
 
-A load writes its rows and its per-file result as an unpublished batch, checks them, and then
-publishes both with one marker. A stop at any point therefore neither loses nor doubles rows.
+Footers come first. They group the files by their column types, so that each group is read as it
+is stored and converted by value, and they single out the files whose values need a look. The rows
+and the per-file result are then written as an unpublished batch, checked, and published with one
+marker. A stop at any point therefore neither loses nor doubles rows.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal, named, quote
+from lakeferry.functions.conversions import converted, read_type, safe_sources
+from lakeferry.functions.sql import ddl, literal, named, quote
 from lakeferry.functions.values import first_label, one_of
 from lakeferry.operators.gates import GateFailed
 from lakeferry.operators.skew import slot_of, spread_join
 from lakeferry.session import concurrently
-from lakeferry.sources import parquet_bytes
 from lakeferry.sources.batches import BatchTable
-from lakeferry.sources.exports import scan_parquet
+from lakeferry.sources.folders import FILE_IDENTITY, Folder
+from lakeferry.sources.frames import from_records, union_all
 from lakeferry.sources.history import LoadHistory
-from lakeferry.sources.scratch import materialize, materialize_measured
+from lakeferry.sources.parquet_bytes import BAD_VALUE, UNREADABLE
+from lakeferry.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
-# A file that is rewritten under its old name counts as a new file.
-FILE_IDENTITY = ("file_path", "file_size", "file_modification_time")
 FILE_RESULT = {
     "file_path": "string",
     "file_size": "bigint",
@@ -33,13 +37,13 @@ FILE_RESULT = {
     "skip_reason": "string",
     "rows_loaded": "bigint",
 }
+# A table with a column of this name gets each row's file path in it.
+SOURCE_FILE = "source_file"
 
-# Spark's reader also refuses files whose values merely need converting, and gives nothing for
-# files without rows. Arrow takes a second look at those that fit in one binary value.
-_MAX_BINARY_BYTES = 2**31 - 16
-_UNREADABLE = literal(parquet_bytes.UNREADABLE)
 _PATH_SLOT = slot_of(["file_path"], 2**16)
-_IDENTITY_OF_ROW = [f"_metadata.{name}" for name in FILE_IDENTITY]
+_HAS_ROWS = "problem IS NULL AND row_count > 0"
+# An empty file is a marker. It is reported, but it fails nothing.
+_IS_BAD = "problem IS NOT NULL AND file_size > 0"
 
 
 @dataclass(frozen=True)
@@ -59,122 +63,125 @@ class LoadAborted(GateFailed):
         self.files = files
 
 
-class _FileSet:
-    """Some of a folder's files, kept as a table of paths however many they are."""
+class _Load:
+    """One attempt to bring all or some of a folder's files into a table's next batch."""
 
-    def __init__(self, files: DataFrame):
-        self.paths, measured = materialize_measured(
-            files.select("file_path"), "paths", slots=f"collect_set({_PATH_SLOT})"
+    def __init__(
+        self, table: BatchTable, folder: Folder, files: DataFrame | None, not_null: Sequence[str]
+    ):
+        self.table, self.folder, self.not_null = table, folder, not_null
+        self.history, self.batch = LoadHistory(table, FILE_RESULT), table.next_batch()
+        self._takes_all = files is None
+        self._note(self._judged_by_footer(folder.footers(files)))
+
+    def _note(self, files: DataFrame) -> None:
+        self.files, self.totals = materialize_measured(
+            files.select(*FILE_IDENTITY, "row_count", "layout", "problem", "doubtful"),
+            "files",
+            files="count(*)",
+            bad=f"count_if({_IS_BAD})",
+            doubtful=f"count_if(doubtful AND {_HAS_ROWS})",
+            row_count=f"coalesce(sum(if({_HAS_ROWS}, row_count, 0)), 0)",
+            layouts="collect_set(layout)",
         )
-        self.slots = measured["slots"]
 
-    def narrow(self, scan: DataFrame) -> DataFrame:
-        """The part of a scan that comes from these files.
+    def _judged_by_footer(self, footers: DataFrame) -> DataFrame:
+        """Add each file's ``layout``, any plain ``problem``, and whether it is ``doubtful``."""
+        schema = {name.lower(): kind for name, kind in self.table.schema.items()}
+        safe = [f"{name} {source}" for name in schema for source in safe_sources(schema[name])]
+        fits = one_of("concat_ws(' ', lower(c.name), c.type)", safe)
+        doubts = [f"NOT forall(used, c -> {fits})"]
+        doubts += [
+            f"NOT exists(used, c -> lower(c.name) = {literal(name.lower())} AND c.nulls <=> 0)"
+            for name in self.not_null
+        ]
+        ambiguous = "size(array_distinct(transform(used, c -> lower(c.name)))) < size(used)"
+        problems = {
+            UNREADABLE: "columns IS NULL",
+            BAD_VALUE: f"{ambiguous} OR exists(used, c -> c.type IS NULL)",
+        }
+        used = named(used=f"filter(columns, c -> {one_of('lower(c.name)', schema)})")
+        return footers.select("*", *used).select(
+            "*",
+            *named(
+                layout="to_json(sort_array(transform(used, c -> array(c.name, c.type))))",
+                problem=first_label(problems),
+                doubtful=" OR ".join(doubts),
+            ),
+        )
 
-        Spark applies the filter on hash slots to its listing, so it opens hardly any others.
-        """
-        listed = scan.where(one_of(_PATH_SLOT, self.slots))
-        return spread_join(listed, self.paths, ["file_path"], "left_semi")
+    def _read_as(self, layout: str) -> DataFrame:
+        """The folder read in one layout: ``file_path``, the converted ``row`` and its ``fault``."""
+        stored = {name.lower(): (name, kind) for name, kind in json.loads(layout)}
+        stored |= {name.lower(): (name, "string") for name in self.folder.partitioning}
+        asked, values, lost = {}, {}, ["false"]
+        for name, kind in self.table.schema.items():
+            values[name] = "_metadata.file_path" if name == SOURCE_FILE else f"CAST(NULL AS {kind})"
+            if name.lower() in stored:
+                column, source = stored[name.lower()]
+                asked[column] = read_type(source, kind)
+                values[name] = converted(quote(column), asked[column], kind)
+                lost.append(f"{quote(column)} IS NOT NULL AND {values[name]} IS NULL")
+        faults = {BAD_VALUE: " OR ".join(lost)}
+        faults |= {f"null_{name}": f"{values[name]} IS NULL" for name in self.not_null}
+        row = ", ".join(f"{sql} AS {quote(name)}" for name, sql in values.items())
 
+        # The reader stops quietly where a file is damaged; comparing with footers reveals that.
+        reader = self.table.spark.read.options(ignoreCorruptFiles="true", **self.folder.options)
+        scan = reader.schema(ddl(asked or {"_none": "int"})).parquet(self.folder.path)
+        findings = named(row=f"struct({row})", fault=first_label(faults))
+        return scan.select("_metadata.file_path", *findings)
 
-class _Load:
-    """One attempt to bring a folder's new files into a table's next batch."""
+    def _rows(self, condition: str = "true") -> DataFrame:
+        """The rows of the sound files that meet a condition.
 
-    def __init__(self, table: BatchTable, folder: str, not_null: Sequence[str]):
-        self.table, self.folder, self.not_null = table, folder, not_null
-        self.history = LoadHistory(table, FILE_RESULT)
-        self.batch = table.next_batch()
-        reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        # Listing reads no content, and Spark leaves out markers: empty files and names like _x.
-        self.files = reader.load(folder).selectExpr(*_IDENTITY_OF_ROW, "content")
-        # The reader stops quietly where a file is damaged; comparing with footers reveals that.
-        rows = scan_parquet(table.spark, folder, table.schema, ignoreCorruptFiles="true")
-        self.rows = rows.selectExpr("struct(*) AS row", *_IDENTITY_OF_ROW)
-
-    def leave_out_known_files(self) -> bool:
-        """Narrow the load to files that no earlier one saw, and tell whether there are any."""
-        listed, known = self.files.drop("content"), self.history.read()
-        unseen = _FileSet(listed.join(known, list(FILE_IDENTITY), "left_anti"))
-        self.files, self.rows = unseen.narrow(self.files), unseen.narrow(self.rows)
-        return bool(unseen.slots)
-
-    def _declared_rows(self) -> DataFrame:
-        """Each file's row count by its footer, 0 without one; no column is read."""
-        listed = self.files.selectExpr(*FILE_IDENTITY, "0 AS weight")
-        counted = self.rows.selectExpr(*FILE_IDENTITY, "1 AS weight")
-        per_file = listed.unionByName(counted).groupBy(*FILE_IDENTITY)
-        return per_file.agg(*named(row_count="sum(weight)"))
-
-    def _stage_result(self, verdicts: DataFrame) -> dict:
-        result = verdicts.selectExpr(
+        Spark applies the filter on hash slots to its listing, so it opens hardly any other file.
+        """
+        layouts = self.totals["layouts"]
+        if self._takes_all and condition == "true" and len(layouts) == 1 and not self.totals["bad"]:
+            return self._read_as(layouts[0])
+        files = self.files.where(f"{_HAS_ROWS} AND {condition}")
+        row = f"struct<{ddl(self.table.schema)}>"
+        nothing = {"file_path": "string", "row": row, "fault": "string"}
+        parts = [from_records(self.table.spark, [], nothing)]
+        groups = files.groupBy("layout").agg(*named(slots=f"collect_set({_PATH_SLOT})"))
+        for layout, slots in groups.collect():
+            paths = files.where(F.col("layout") == layout).select("file_path")
+            scan = self._read_as(layout).where(one_of(_PATH_SLOT, slots))
+            parts.append(spread_join(scan, paths, ["file_path"], "left_semi"))
+        return union_all(parts)
+
+    def inspect(self, condition: str = "true") -> None:
+        """Read the files that meet a condition to their end, and note what is wrong with them."""
+        # The checksum makes the reader decode every column, as the load itself will.
+        findings = named(rows_read="count(*)", fault="min(fault)", checksum="max(hash(row))")
+        read = self._rows(condition).groupBy("file_path").agg(*findings)
+        found = f"if(rows_read = row_count AND checksum IS NOT NULL, fault, {literal(UNREADABLE)})"
+        problem = F.expr(f"if({_HAS_ROWS} AND {condition}, {found}, problem)")
+        self._note(self.files.join(read, "file_path", "left").withColumn("problem", problem))
+
+    def stage(self, skip_bad_files: bool) -> bool:
+        """Write the sound files' rows and the result, and tell whether they agree."""
+        if self.totals["bad"] and not skip_bad_files:
+            bad = self.files.where(_IS_BAD).select(*FILE_IDENTITY, "problem")
+            raise LoadAborted(self.folder.path, bad)
+        rows = self._rows().where("fault IS NULL").select("row.*")
+        result = self.files.select(
             *FILE_IDENTITY,
-            "if(problem IS NULL, 'LOADED', 'SKIPPED') AS status",
-            "problem AS skip_reason",
-            "if(problem IS NULL, row_count, 0) AS rows_loaded",
-        )
-        return self.history.stage(
-            result,
-            self.batch,
-            row_count="coalesce(sum(rows_loaded), 0)",
-            skipped_files="count(skip_reason)",
-            files_without_rows="count_if(rows_loaded = 0)",
+            *named(
+                status="if(problem IS NULL, 'LOADED', 'SKIPPED')",
+                skip_reason="problem",
+                rows_loaded="if(problem IS NULL, row_count, 0)",
+            ),
         )
-
-    def _stage(self, rows: DataFrame, verdicts: DataFrame) -> tuple[dict, dict]:
-        broken = " OR ".join(f"{quote(name)} IS NULL" for name in self.not_null) or "false"
-        measures = {"row_count": "count(*)", "violations": f"count_if({broken})"}
-        written, expected = concurrently(
+        written, _ = concurrently(
             self.table.spark,
             [
-                lambda: self.table.stage(rows, self.batch, **measures),
-                lambda: self._stage_result(verdicts),
+                lambda: self.table.stage(rows, self.batch, row_count="count(*)"),
+                lambda: self.history.stage(result, self.batch),
             ],
         )
-        return written, expected
-
-    def stage_in_one_pass(self) -> int | None:
-        """Stage every file; return the row count, or None if any file may be bad."""
-        verdicts = self._declared_rows().selectExpr("*", "string(NULL) AS problem")
-        written, expected = self._stage(self.rows.select("row.*"), verdicts)
-        whole = written["row_count"] == expected["row_count"] and not expected["files_without_rows"]
-        return written["row_count"] if whole and not written["violations"] else None
-
-    def _inspect(self) -> DataFrame:
-        """Per file: its declared ``row_count``, and the ``problem`` that Spark's reader has."""
-        nulls = {f"null_{name}": f"row.{quote(name)} IS NULL" for name in self.not_null}
-        # The checksum makes the reader decode every column, as the load itself will.
-        findings = named(
-            rows_read="count(*)", violation=f"min({first_label(nulls)})", checksum="max(hash(row))"
-        )
-        read = self.rows.groupBy("file_path").agg(*findings)
-        problem = f"if(rows_read = row_count, violation, {_UNREADABLE}) AS problem"
-        inspected = self._declared_rows().join(read, "file_path", "left").selectExpr("*", problem)
-        return materialize(inspected, "files").select(*FILE_IDENTITY, "problem", "row_count")
-
-    def stage_file_by_file(self, skip_bad_files: bool) -> int:
-        """Judge each file, stage the sound ones and return their row count."""
-        inspected = self._inspect()
-        fits = f"file_size <= {_MAX_BINARY_BYTES}"
-        doubtful = f"problem <=> {_UNREADABLE} AND {fits}"
-        contents = _FileSet(inspected.where(doubtful)).narrow(self.files.where(fits))
-        decoded = parquet_bytes.decode_files(contents, self.table.schema, self.not_null)
-        decoded = materialize(decoded, "decoded")
-
-        verdicts = inspected.where(f"NOT ({doubtful})")
-        verdicts = verdicts.unionByName(parquet_bytes.file_verdicts(decoded))
-        bad = verdicts.where("problem IS NOT NULL").drop("row_count")
-        if not skip_bad_files and not bad.isEmpty():
-            raise LoadAborted(self.folder, bad)
-
-        refused = inspected.where("problem IS NOT NULL").select("file_path")
-        rows = spread_join(self.rows, materialize(refused, "paths"), ["file_path"], "left_anti")
-        rows = rows.select("row.*").unionByName(parquet_bytes.file_rows(decoded))
-        written, expected = self._stage(rows, verdicts)
-        if written["row_count"] != expected["row_count"] or written["violations"]:
-            raise OSError(f"Files under {self.folder} changed or failed while they were loaded")
-        if expected["skipped_files"]:
-            log.warning("Skipping %d bad files in %s", expected["skipped_files"], self.folder)
-        return written["row_count"]
+        return written["row_count"] == self.totals["row_count"]
 
 
 def load_folder(
@@ -184,30 +191,50 @@ def load_folder(
     not_null: Sequence[str] = (),
     skip_bad_files: bool = False,
     replace: bool = False,
+    mirror: bool = False,
 ) -> LoadResult:
     """Append the files under ``folder`` that the table hasn't seen; the files stay in place.
 
-    Columns match by name, ignoring case. A file is bad if any of it is unreadable, a value
-    doesn't convert, or a ``not_null`` column holds a null. When all files are sound the data is
-    read once; only otherwise is each file examined.
+    Columns match by name, ignoring case, and may be ``name=value`` folders. A file is bad if its
+    footer or a matched column is unreadable, a value doesn't convert, or a ``not_null`` column
+    holds a null. Sound files in the table's own types are read once. Only damage that no footer
+    shows costs a second write.
 
     Args:
         skip_bad_files: leave a bad file out whole and go on, instead of raising ``LoadAborted``.
         replace: forget earlier loads, and swap their rows for the folder's in one step.
+        mirror: the folder always holds the whole table. If files that were loaded are gone, it has
+            been rewritten, and appending would double the rows; the load then replaces them.
     """
-    load = _Load(table, folder, not_null)
-    if not replace and table.batches() and not load.leave_out_known_files():
+    source, history = Folder(table.spark, folder), LoadHistory(table, FILE_RESULT)
+    unseen = None
+    if not replace and table.batches():
+        listed, known, identity = source.files(), history.read(), list(FILE_IDENTITY)
+        gone = known.where("rows_loaded > 0").join(listed, identity, "left_anti")
+        if replace := mirror and not gone.isEmpty():
+            log.warning("%s was rewritten, so its rows replace those of %s", folder, table.path)
+        else:
+            unseen = listed.join(known, identity, "left_anti")
+
+    load = _Load(table, source, unseen, not_null)
+    if unseen is not None and not load.totals["files"]:
         log.info("%s: no new files in %s", table.path, folder)
-        return LoadResult(0, load.history.read([]))
-    rows_loaded = load.stage_in_one_pass()
-    if rows_loaded is None:
-        rows_loaded = load.stage_file_by_file(skip_bad_files)
-    load.history.publish(load.batch, replace)
+        return LoadResult(0, history.read([]))
+    if load.totals["doubtful"]:
+        load.inspect("doubtful")
+    if not load.stage(skip_bad_files):
+        load.inspect()
+        if not load.stage(skip_bad_files):
+            raise OSError(f"Files under {folder} changed or failed while they were loaded")
+    history.publish(load.batch, replace)
+
+    if load.totals["bad"]:
+        log.warning("Skipping %d bad files in %s", load.totals["bad"], folder)
     log.info(
         "%s: loaded %d rows from %s; status and rows per file are in %s",
         table.path,
-        rows_loaded,
+        load.totals["row_count"],
         folder,
-        load.history.folder(load.batch),
+        history.folder(load.batch),
     )
-    return LoadResult(rows_loaded, load.history.read([load.batch]))
+    return LoadResult(load.totals["row_count"], history.read([load.batch]))

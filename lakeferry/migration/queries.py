@@ -16,39 +16,41 @@ from lakeferry.migration.enrich import (
     build_wide_table,
     enrich_exports,
     read_clean,
-    replace_wide_table,
+    read_dimensions,
 )
 from lakeferry.migration.ingest import IngestFailed, copy_to_raw, ingest, read_export
 from lakeferry.migration.report import reconcile
 from lakeferry.migration.run import Migration
+from lakeferry.migration.star import build_star, read_star
+from lakeferry.migration.trace import trace_ids
 from lakeferry.migration.transform import quarantine_unrouted, transform
 from lakeferry.operators import gates, routing
 from lakeferry.plans.orders import ORDER_TABLES
 from lakeferry.plans.spec import TableSpec
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS, TRAVEL_TABLES
 from lakeferry.session import concurrently
-from lakeferry.sources.exports import read_table, scan_parquet
+from lakeferry.sources.exports import read_table
 from lakeferry.sources.frames import from_records, union_all
 from lakeferry.sources.lake import Lake, Stage
-from lakeferry.sources.scratch import scratch_folder
 from lakeferry.sources.warehouse import Warehouse
 
 _ALL_TABLES = [*layers.layer_tables(TRAVEL_TABLES), WIDE_TABLE]
 
 
-def _scratch_lake(spark: SparkSession) -> Lake:
-    return Lake(scratch_folder(spark, "lake"))
-
-
 def _exports(folder: str) -> Stage:
     """The exports in the role of the raw zone, which saves copying them there first."""
     return Stage("exports", folder)
 
 
+def _copy_ungated(spark: SparkSession, folder: str, lake: Lake, spec: TableSpec) -> None:
+    export = read_export(spark, folder, spec.name, spec.columns)
+    copy_to_raw(export, export.count(), lake, spec.name)
+
+
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the exports that are present and large enough, up to the first that isn't."""
     try:
-        results = ingest(spark, folder, _scratch_lake(spark))
+        results = ingest(spark, folder, Lake.scratch(spark))
     except IngestFailed as failure:
         results = failure.results
     schema = {
@@ -65,10 +67,10 @@ def _both_outputs(
     spark: SparkSession, folder: str, spec: TableSpec, text_columns: dict[str, str]
 ) -> DataFrame:
     """Transform a table and stack its two folders; error rows hold date text under other names."""
-    lake = _scratch_lake(spark)
+    lake = Lake.scratch(spark)
     transform(spark, spec, lake, source=_exports(folder))
-    clean = scan_parquet(spark, lake.staging.folder(spec.name), spec.staging_schema)
-    errors = scan_parquet(spark, lake.errors.folder(spec.name), spec.error_schema)
+    clean = lake.staging.read_written(spark, spec.name, spec.staging_schema)
+    errors = lake.errors.read_written(spark, spec.name, spec.error_schema)
     return clean.selectExpr("'clean' AS route", "*").unionByName(
         errors.withColumnsRenamed(text_columns).selectExpr("'error' AS route", "*"),
         allowMissingColumns=True,
@@ -93,7 +95,7 @@ def transform_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 def transform_by_spec(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per route and reason for an order book, which needs no code beyond its plan."""
-    lake = _scratch_lake(spark)
+    lake = Lake.scratch(spark)
 
     def routes(spec: TableSpec) -> DataFrame:
         result = transform(spark, spec, lake, source=_exports(folder))
@@ -105,7 +107,7 @@ def transform_by_spec(spark: SparkSession, folder: str) -> DataFrame:
             ],
             {"route": "string", "error_reason": "string", "row_count": "bigint"},
         )
-        errors = scan_parquet(spark, lake.errors.folder(spec.name), {"error_reason": "string"})
+        errors = lake.errors.read_written(spark, spec.name, {"error_reason": "string"})
         errors = errors.groupBy("error_reason").agg(*named(route="'error'", row_count="count(*)"))
         counted = others.where("row_count > 0").unionByName(errors)
         return counted.select(*named(table_name=literal(spec.name)), "*")
@@ -125,12 +127,12 @@ def split_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unrouted_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the rows that are neither clean nor rejected, and list their ids."""
-    lake = _scratch_lake(spark)
+    lake = Lake.scratch(spark)
 
     def quarantined(spec: TableSpec) -> DataFrame:
         quarantine_unrouted(spark, spec, lake, source=_exports(folder))
         schema = {spec.key: "bigint", "null_column": "string"}
-        saved = scan_parquet(spark, lake.quarantine.folder(spec.name), schema)
+        saved = lake.quarantine.read_written(spark, spec.name, schema)
         return saved.select(*named(table_name=literal(spec.name), row_id=spec.key), "null_column")
 
     return union_all(concurrently(spark, [partial(quarantined, spec) for spec in TRAVEL_TABLES]))
@@ -184,11 +186,10 @@ def gate_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the raw tables, then repeat the load to show that no file is taken twice."""
-    lake, warehouse = _scratch_lake(spark), Warehouse.scratch(spark)
+    lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
 
     def load_twice(spec: TableSpec) -> dict:
-        export = read_export(spark, folder, spec.name)
-        copy_to_raw(export, export.count(), lake, spec.name)
+        _copy_ungated(spark, folder, lake, spec)
         return {
             "table_name": spec.name,
             "first_load_rows": layers.load_raw(warehouse, lake.raw, spec).rows_loaded,
@@ -201,16 +202,16 @@ def load_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
     return from_records(spark, loads, schema)
 
 
-def load_result(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the exports into the raw tables and list the status and the rows of each file."""
-    warehouse = Warehouse.scratch(spark)
+def trace_through_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every id's rows in the raw, staging and error stages, read in place by SQL."""
+    lake = Lake.scratch(spark)
 
-    def files(spec: TableSpec) -> DataFrame:
-        result = layers.load_raw(warehouse, _exports(folder), spec)
-        file = named(table_name=literal(spec.name), file_name="substring_index(file_path, '/', -1)")
-        return result.files.select(*file, "status", "skip_reason", "rows_loaded")
+    def traced(spec: TableSpec) -> DataFrame:
+        _copy_ungated(spark, folder, lake, spec)
+        transform(spark, spec, lake)
+        return trace_ids(spark, lake, spec)
 
-    return union_all(concurrently(spark, [partial(files, spec) for spec in TRAVEL_TABLES]))
+    return union_all(concurrently(spark, [partial(traced, spec) for spec in TRAVEL_TABLES]))
 
 
 def _transform_and_load(warehouse: Warehouse, lake: Lake, folder: str, spec: TableSpec) -> None:
@@ -221,7 +222,7 @@ def _transform_and_load(warehouse: Warehouse, lake: Lake, folder: str, spec: Tab
 
 def load_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Transform the exports, fill the typed staging and error tables, and count them."""
-    lake, warehouse = _scratch_lake(spark), Warehouse.scratch(spark)
+    lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
     jobs = [partial(_transform_and_load, warehouse, lake, folder, spec) for spec in TRAVEL_TABLES]
     concurrently(spark, jobs)
     loaded = [table for table in _ALL_TABLES if table.layer in ("staging", "errors")]
@@ -230,15 +231,43 @@ def load_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def bookings_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The table that analysts query: each clean booking beside its customer and its hotel."""
-    return replace_wide_table(Warehouse.scratch(spark), enrich_exports(spark, folder))
+    warehouse = Warehouse.scratch(spark)
 
+    def stage(spec: TableSpec) -> None:
+        layers.staging_table(spec).open(warehouse).append(read_clean(spark, folder, spec))
 
-def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all layers, however small the exports, and say per table whether enough arrived."""
-    lake, warehouse = _scratch_lake(spark), Warehouse.scratch(spark)
+    concurrently(spark, [partial(stage, spec) for spec in TRAVEL_TABLES])
+    return build_wide_table(warehouse)
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean booking exactly once, joined by lasting keys to its customer and its hotel."""
+    warehouse = Warehouse.scratch(spark)
+    build_star(warehouse, read_clean(spark, folder, BOOKINGS), *read_dimensions(spark, folder))
+    customer = ("customer_key", "customer_id", "customer_member", "customer_email")
+    hotel = ("hotel_key", "hotel_id", "hotel_member", "hotel_city")
+    return read_star(warehouse).select("booking_id", "price", "currency", *customer, *hotel)
+
+
+def _load_all_layers(spark: SparkSession, folder: str) -> Warehouse:
+    lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
+    layers.create_layers(warehouse, TRAVEL_TABLES)
     jobs = [partial(_transform_and_load, warehouse, lake, folder, spec) for spec in TRAVEL_TABLES]
     jobs += [partial(layers.load_raw, warehouse, _exports(folder), spec) for spec in TRAVEL_TABLES]
     concurrently(spark, jobs)
+    return warehouse
+
+
+def load_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw, staging and error tables and list the status and the rows of each file."""
+    files = layers.loaded_files(_load_all_layers(spark, folder), layers.layer_tables(TRAVEL_TABLES))
+    name = named(file_name="substring_index(file_path, '/', -1)")
+    return files.select("layer", "table_name", *name, "status", "skip_reason", "rows_loaded")
+
+
+def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all layers, however small the exports, and say per table whether enough arrived."""
+    warehouse = _load_all_layers(spark, folder)
     build_wide_table(warehouse)
     return reconcile(warehouse)
 
@@ -263,14 +292,14 @@ def layer_census(spark: SparkSession, folder: str) -> DataFrame:
 def migrate(spark: SparkSession, folder: str) -> DataFrame:
     """Take the exports through every step and count the ten tables that result."""
     warehouse = Warehouse.scratch(spark)
-    Migration(folder, _scratch_lake(spark), warehouse).run()
+    Migration(folder, Lake.scratch(spark), warehouse).run()
     return layers.census(warehouse, _ALL_TABLES)
 
 
 def migrate_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a restart: halt during the staging loads, resume, then rerun everything."""
     warehouse = Warehouse.scratch(spark)
-    migration = Migration(folder, _scratch_lake(spark), warehouse)
+    migration = Migration(folder, Lake.scratch(spark), warehouse)
     migration.run(stop_after="load_staging_hotels")
     migration.resume()
     restarted = layers.census(warehouse, _ALL_TABLES)

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 
@@ -51,7 +51,9 @@ def layer_counts(
     return from_records(warehouse.spark, reports, schema)
 
 
-def render(report: Sequence[Row], stamp: str, thresholds: Thresholds) -> str:
+def render(
+    report: Sequence[Row], stamp: str, thresholds: Thresholds, durations: Mapping[str, float]
+) -> str:
     """The report as text for people; rates are rounded only here."""
     layout = "{:<16}{:>16}{:>16}{:>16}{:>11}{:>12}  {}"
     lines = [
@@ -67,6 +69,7 @@ def render(report: Sequence[Row], stamp: str, thresholds: Thresholds) -> str:
         f"and an error rate of at most {thresholds.max_error_rate}."
     )
     lines.append(f"Rows in {WIDE_TABLE.name}: {report[0].analytics_rows:,}")
+    lines += [f"Step {step:<27}{seconds:>10.1f} s" for step, seconds in durations.items()]
     return "\n".join(lines) + "\n"
 
 
@@ -116,7 +119,7 @@ def reconcile(
         "run_at",
     )
     stamp = journal.run_at.strftime(RUN_STAMP_FORMAT)
-    text = render(report.collect(), stamp, thresholds)
+    text = render(report.collect(), stamp, thresholds, journal.durations())
     write_text(warehouse.spark, f"{warehouse.folder('audit', 'reports')}/{stamp}.txt", text)
     log.info("%s", text)
     return report

@@ -87,6 +87,7 @@ class Migration:
         if stop_after and not any(stop_after in phase for phase in phases):
             raise ValueError(f"There is no step named {stop_after}")
         journal.begin()
+        layers.create_layers(self.warehouse, self.specs)
         for phase in phases:
             names = list(phase)
             if stop_after in phase:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from lakeferry.functions.sql import named, quote
 from lakeferry.operators import routing
-from lakeferry.operators.gates import require_columns
+from lakeferry.operators.gates import MissingColumns
 from lakeferry.plans.spec import TableSpec
 from lakeferry.session import concurrently
 from lakeferry.sources.exports import scan_parquet
+from lakeferry.sources.folders import Folder
 from lakeferry.sources.lake import Lake, Stage
 from lakeferry.sources.writing import write_measured
 
@@ -33,10 +34,34 @@ class Transformed:
     seconds: float
 
 
-def _read_checked(spark: SparkSession, stage: Stage, spec: TableSpec) -> DataFrame:
-    raw = scan_parquet(spark, stage.locate(spark, spec.name))
-    require_columns(raw, spec.name, spec.columns)
-    return raw
+def _footer_nulls(folder: Folder) -> dict[str, int | None]:
+    """The columns that every file has, with their nulls if every footer states them."""
+    footers = folder.footers().where("file_size > 0")
+    # A nameless column stands for the file itself.
+    columns = footers.selectExpr("inline(array_append(coalesce(columns, array()), NULL))")
+    summary = named(files="count(*)", nulls="if(count(nulls) = count(*), sum(nulls), NULL)")
+    found = {row.name: row for row in columns.groupBy("name").agg(*summary).collect()}
+    return {name: row.nulls for name, row in found.items() if row.files == found[None].files}
+
+
+def _read_checked(spark: SparkSession, stage: Stage, spec: TableSpec) -> tuple[DataFrame, dict]:
+    """The raw rows and the footers' null counts, provided that no file lacks an expected column."""
+    folder = Folder(spark, stage.locate(spark, spec.name))
+    raw, nulls = concurrently(
+        spark,
+        [lambda: scan_parquet(spark, folder.path, spec.columns), lambda: _footer_nulls(folder)],
+    )
+    lacking = [name for name in spec.columns if name not in nulls]
+    if missing := [name for name in lacking if name not in folder.partitioning]:
+        raise MissingColumns(spec.name, missing)
+    return raw, nulls
+
+
+def _null_counts(raw: DataFrame, stated: dict[str, int | None]) -> dict[str, int]:
+    """Only the columns on which the footers are silent are read."""
+    unknown = {n: f"count_if({quote(n)} IS NULL)" for n in raw.columns if stated.get(n) is None}
+    counted = raw.agg(*named(**unknown)).first().asDict() if unknown else {}
+    return {name: (stated | counted)[name] for name in raw.columns}
 
 
 def transform(
@@ -46,20 +71,21 @@ def transform(
     run_at: datetime | None = None,
     source: Stage | None = None,
 ) -> Transformed:
-    """Check a raw table's columns, then replace its clean and error folders.
+    """Check every raw file's columns and report the nulls, then replace both output folders.
 
-    The input is read twice and never shuffled. Null counts and route counts are taken from the
-    raw rows, before any rule or conversion, as they stream into the clean write.
+    The checks go by the footers. The rows are read twice and never shuffled, and their routes are
+    counted as they stream into the clean write.
 
     Args:
         run_at: the time put on every error row; now by default.
         source: where the raw files are, if not in the lake's raw zone.
     """
     started = time.monotonic()
-    raw = _read_checked(spark, source or lake.raw, spec)
+    raw, stated_nulls = _read_checked(spark, source or lake.raw, spec)
+    null_counts = _null_counts(raw, stated_nulls)
+    log.info("%s: nulls per raw column %s", spec.name, null_counts)
 
-    nulls = ", ".join(f"count_if({quote(name)} IS NULL)" for name in raw.columns)
-    measures = named(nulls=f"array({nulls})", **routing.route_counts(spec))
+    measures = named(**routing.route_counts(spec))
     observation = Observation()
     clean = routing.clean_rows(raw.observe(observation, *measures), spec)
     errors = routing.error_rows(raw, spec, run_at or datetime.now(UTC))
@@ -72,9 +98,7 @@ def transform(
     )
 
     counts = observation.get
-    null_counts = dict(zip(raw.columns, counts.pop("nulls")))
     result = Transformed(spec.name, null_counts, **counts, seconds=time.monotonic() - started)
-    log.info("%s: nulls per raw column %s", spec.name, null_counts)
     log.info("%s: %s in %.2f s", spec.name, counts, result.seconds)
     return result
 
@@ -83,7 +107,7 @@ def quarantine_unrouted(
     spark: SparkSession, spec: TableSpec, lake: Lake, source: Stage | None = None
 ) -> int:
     """Save the rows that ``transform`` puts in neither output, and return their count."""
-    raw = _read_checked(spark, source or lake.raw, spec)
+    raw, _ = _read_checked(spark, source or lake.raw, spec)
     unrouted, folder = routing.unrouted_rows(raw, spec), lake.quarantine.folder(spec.name)
     saved = write_measured(unrouted, folder, replace=True, row_count="count(*)")
     log.info("%s: %d unrouted rows saved to %s", spec.name, saved["row_count"], folder)

@@ -10,6 +10,9 @@ from lakeferry.functions.sql import literal, named
 from lakeferry.sources.frames import from_records
 
 DAYS_PER_YEAR = 365.25
+FIT_FROM = date(2022, 1, 1)
+FORECAST_FROM = date(2024, 1, 1)
+HORIZON_DAYS = 28
 
 
 def _design(days: int) -> np.ndarray:
@@ -21,9 +24,9 @@ def _design(days: int) -> np.ndarray:
 
 def forecast_arrivals(
     wide: DataFrame,
-    fit_from: date = date(2022, 1, 1),
-    forecast_from: date = date(2024, 1, 1),
-    horizon_days: int = 28,
+    fit_from: date = FIT_FROM,
+    forecast_from: date = FORECAST_FROM,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Fit each city's daily check-ins by least squares, and set forecasts beside actual counts.
 

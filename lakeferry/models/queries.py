@@ -1,13 +1,14 @@
 """The models as functions of a session and a folder of exports; they save to scratch space."""
 
 from dataclasses import asdict
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.migration.enrich import enrich_exports, read_clean
 from lakeferry.models import arrivals, rules, segments, stays, unusual
-from lakeferry.plans.travel import BOOKINGS, IS_CONFIRMED, TRAVEL_TABLES
+from lakeferry.plans.travel import BOOKINGS, HAS_CONFIRMED_CODE, TRAVEL_TABLES
 from lakeferry.session import concurrently
 from lakeferry.sources.exports import read_table
 from lakeferry.sources.frames import from_records
@@ -32,7 +33,11 @@ def predict_cancellation(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Expected and actual check-ins per city for four weeks, fitted on the two years before."""
-    return arrivals.forecast_arrivals(enrich_exports(spark, folder, IS_CONFIRMED))
+    end = arrivals.FORECAST_FROM + timedelta(arrivals.HORIZON_DAYS)
+    # Valid date text sorts like its dates, so the range can be applied in the scan.
+    in_range = f"check_in >= '{arrivals.FIT_FROM:%Y%m%d}' AND check_in < '{end:%Y%m%d}'"
+    wide = enrich_exports(spark, folder, f"{HAS_CONFIRMED_CODE} AND {in_range}")
+    return arrivals.forecast_arrivals(wide)
 
 
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ CURRENCIES = ("USD", "EUR", "GBP", "JPY", "AUD")
 
 MAX_NIGHTS = 365
 
+# On the raw code, so that it reaches the scan.
+HAS_CONFIRMED_CODE = "booking_status = 1"
 # Conditions on bookings in staging form, which wide rows share.
 IS_CONFIRMED = "status_label = 'CONFIRMED'"
 IS_PLAUSIBLE_STAY = f"stay_duration BETWEEN 1 AND {MAX_NIGHTS}"

@@ -5,21 +5,28 @@ They join the exports on the fly, reading only the columns and bookings that a r
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.migration.enrich import enrich_exports, plausible_stays, read_clean
+from lakeferry.migration.enrich import (
+    enrich,
+    enrich_exports,
+    plausible_stays,
+    read_clean,
+    read_dimensions,
+)
 from lakeferry.operators.routing import is_clean
-from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS, IS_CONFIRMED
+from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HAS_CONFIRMED_CODE, HOTELS
 from lakeferry.reports import customers, hotels, revenue
 from lakeferry.sources.exports import read_table
 from lakeferry.sources.warehouse import Warehouse
 
 
 def _confirmed_stays(spark: SparkSession, folder: str) -> DataFrame:
-    return plausible_stays(enrich_exports(spark, folder, IS_CONFIRMED))
+    stays = plausible_stays(read_clean(spark, folder, BOOKINGS, HAS_CONFIRMED_CODE))
+    return enrich(stays, *read_dimensions(spark, folder))
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Confirmed revenue, rows and customers per currency, broken down by city and then by month."""
-    return revenue.revenue_rollup(enrich_exports(spark, folder, IS_CONFIRMED))
+    return revenue.revenue_rollup(enrich_exports(spark, folder, HAS_CONFIRMED_CODE))
 
 
 def revenue_in_usd(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,12 +64,12 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def signup_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Retention: how many of a month's new customers have a confirmed stay n months later."""
-    confirmed = enrich_exports(spark, folder, IS_CONFIRMED)
+    confirmed = enrich_exports(spark, folder, HAS_CONFIRMED_CODE)
     return customers.signup_cohorts(confirmed, read_clean(spark, folder, CUSTOMERS))
 
 
 def approx_guest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store sketches of confirmed guests per city and month, and roll them up."""
     summaries = customers.guest_summary_table(Warehouse.scratch(spark))
-    summaries.replace(customers.guest_summaries(enrich_exports(spark, folder, IS_CONFIRMED)))
+    summaries.replace(customers.guest_summaries(enrich_exports(spark, folder, HAS_CONFIRMED_CODE)))
     return customers.guest_counts(summaries.read())

@@ -5,11 +5,13 @@ marker has changed nothing, and its retry overwrites the same folder. One job wr
 a time.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.sql import Schema, ddl, named, quote
 from lakeferry.sources.frames import from_records
-from lakeferry.sources.markers import Markers
+from lakeferry.sources.markers import Markers, count_while
 from lakeferry.sources.writing import write_measured
 
 
@@ -26,17 +28,34 @@ class BatchTable:
         self.schema = schema
         self._markers = Markers(spark, path)
 
-    def batches(self, with_history: bool = False) -> list[int]:
-        """The last replacement and all batches appended since, or only those with a history."""
-        return self._markers.last().get("with_history" if with_history else "batches", [])
+    def batches(self) -> range:
+        """The last replacement and all batches appended since."""
+        return range(self._markers.last().get("first", 0), self._markers.count())
+
+    def batches_with_history(self) -> list[int]:
+        """Those of ``batches`` that came with a record of their files."""
+        runs = self._markers.last().get("with_history", [])
+        return [batch for first, last in runs for batch in range(first, last + 1)]
+
+    def batches_since(self, name: str, reached: int) -> range:
+        """The batches from the one on with which a rising progress came that far."""
+        batches = self.batches()
+
+        def is_recent(back: int) -> bool:
+            return (
+                back < len(batches)
+                and self._markers.read(batches[-1 - back])["progress"][name] >= reached
+            )
+
+        return batches[len(batches) - count_while(is_recent) :]
 
     def next_batch(self) -> int:
         """The number under which the next rows are written."""
         return self._markers.count()
 
-    def progress(self, name: str) -> int:
-        """The last number that a write gave under this name, or -1."""
-        return self._markers.last().get("progress", {}).get(name, -1)
+    def progress(self, name: str, default: int = -1) -> int:
+        """The last number that a write gave under this name."""
+        return self._markers.last().get("progress", {}).get(name, default)
 
     def folder(self, batch: int) -> str:
         """Where one batch's files are."""
@@ -44,7 +63,7 @@ class BatchTable:
 
     def retired_folders(self) -> list[str]:
         """The folders of replaced batches, for a retention job to remove once readers are done."""
-        return [self.folder(batch) for batch in range(min(self.batches(), default=0))]
+        return [self.folder(batch) for batch in range(self.batches().start)]
 
     def stage(self, rows: DataFrame, batch: int, **measures: str) -> dict:
         """Write a batch that readers can't see yet, and return aggregates to judge it by."""
@@ -57,20 +76,22 @@ class BatchTable:
     ) -> None:
         """Make a staged batch visible, beside the earlier ones or in their place."""
         last = self._markers.last()
-        kept = {} if replace else last
+        runs = [] if replace else list(last.get("with_history", []))
+        if has_history:
+            runs.append([runs.pop()[0] if runs and runs[-1][1] == batch - 1 else batch, batch])
         description = {
-            "batches": [*kept.get("batches", []), batch],
-            "with_history": kept.get("with_history", []) + ([batch] if has_history else []),
+            "first": batch if replace else last.get("first", 0),
+            "with_history": runs,
             "progress": last.get("progress", {}) | progress,
         }
         self._markers.add(batch, description)
 
-    def append(self, rows: DataFrame, **progress: int) -> None:
-        """Add rows, unless the table has already come that far."""
+    def append(self, rows: DataFrame, notes: Mapping[str, int] = {}, **progress: int) -> None:
+        """Add rows, unless the table has already come that far; ``notes`` need not rise."""
         if all(reached > self.progress(name) for name, reached in progress.items()):
             batch = self.next_batch()
             self.stage(rows, batch)
-            self.publish(batch, **progress)
+            self.publish(batch, **notes, **progress)
 
     def replace(self, rows: DataFrame, **progress: int) -> int:
         """Replace all rows, which may be derived from the table itself; returns their count."""
@@ -79,7 +100,7 @@ class BatchTable:
         self.publish(batch, replace=True, **progress)
         return measured["row_count"]
 
-    def read_batches(self, batches: list[int]) -> DataFrame:
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch_id``."""
         schema = {**self.schema, "batch_id": "bigint"}
         if not batches:
@@ -99,9 +120,9 @@ class BatchTable:
 class KeyedTable:
     """A table in which rows saved for a key take the place of all earlier rows of that key.
 
-    An upsert writes only its own rows. Readers set the overtaken rows aside, and once
-    ``max_batches`` upserts have piled up they are folded into one batch. A key has few rows
-    and is never null.
+    An upsert writes only its own rows. Readers set the overtaken rows aside. Upserts are folded
+    into one batch when they number more than ``max_batches`` and than all those folded before, so
+    folding costs no more than the upserts did. A key has few rows and is never null.
     """
 
     def __init__(
@@ -111,10 +132,11 @@ class KeyedTable:
         self.key = key
         self.max_batches = max_batches
 
-    def upsert(self, rows: DataFrame, **progress: int) -> None:
+    def upsert(self, rows: DataFrame, notes: Mapping[str, int] = {}, **progress: int) -> None:
         """Save rows under their keys, unless the table has already come that far."""
-        self.revisions.append(rows, **progress)
-        if len(self.revisions.batches()) > self.max_batches:
+        self.revisions.append(rows, notes, **progress)
+        batches = self.revisions.batches()
+        if len(batches) > max(self.max_batches, batches.start):
             self.revisions.replace(self.read())
 
     def read(self) -> DataFrame:

@@ -1,10 +1,21 @@
-"""Read tables from a folder that holds one Parquet file, or one folder of them, per table."""
+"""Read tables from a folder that holds one Parquet file, or one folder of them, per table.
 
-from pyspark.sql import DataFrame, SparkSession
+This is the one reader of exports. It takes every file, every file's columns and the columns of
+``name=value`` folders, and it raises where it would otherwise lose or change something.
+"""
 
-from lakeferry.functions.sql import Schema, ddl
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from lakeferry.functions.conversions import converted, read_type
+from lakeferry.functions.sql import Schema, ddl, literal, quote
+from lakeferry.operators.gates import MissingColumns
 from lakeferry.sources import schemas
 from lakeferry.sources.filesystem import exists
+from lakeferry.sources.folders import Folder, MixedLayout
 
 
 def export_path(spark: SparkSession, folder: str, table: str) -> str:
@@ -13,14 +24,63 @@ def export_path(spark: SparkSession, folder: str, table: str) -> str:
     return f"{path}.parquet" if exists(spark, f"{path}.parquet") else path
 
 
-def scan_parquet(
-    spark: SparkSession, path: str, schema: Schema | None = None, **options: str
+def _stored_schema(folder: Folder, hints: Schema) -> StructType:
+    # Only the footers of empty markers have to be passed over; a damaged file still fails the scan.
+    options = dict.fromkeys(("recursiveFileLookup", "mergeSchema", "ignoreCorruptFiles"), "true")
+    try:
+        in_files = folder.spark.read.options(**options).parquet(folder.path)
+    except Exception as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise MixedLayout(f"The files under {folder.path} disagree on a column's type") from error
+    for name, kind in folder.partitioning.items():
+        in_files = in_files.withColumn(name, F.lit(None).cast(hints.get(name, kind)))
+    return in_files.schema
+
+
+def scan_parquet(spark: SparkSession, path: str, hints: Schema = {}, **options: str) -> DataFrame:
+    """Every row and column under a path, as stored; null where a file lacks a column.
+
+    Raises ``MixedLayout`` if files disagree on a type. Folder names have no types of their own,
+    so they take those in ``hints``, or else the narrowest that fits.
+    """
+    folder = Folder(spark, path)
+    reader = spark.read.schema(_stored_schema(folder, hints))
+    return reader.options(**folder.options, **options).parquet(path)
+
+
+def read_declared(
+    reader: DataFrameReader | DataStreamReader, folder: Folder, schema: Schema, path: str
 ) -> DataFrame:
-    """Every Parquet file under a path; without a schema, columns come from the files."""
-    reader = spark.read.options(recursiveFileLookup="true", **options)
-    return (reader.schema(ddl(schema)) if schema else reader).parquet(path)
+    """Read a folder, at once or as a stream, with the given columns and types.
+
+    Raises ``MissingColumns`` for one that is in no file and no folder name, whatever its case. A
+    value that doesn't convert without loss fails the job that reads it.
+    """
+    try:
+        stored = {f.name.lower(): f.dataType.simpleString() for f in _stored_schema(folder, schema)}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = {name.lower(): kind for name, kind in schema.items()}
+    if missing := [name for name in schema if name.lower() not in stored]:
+        raise MissingColumns(folder.path, missing)
+
+    asked = {name: read_type(stored[name.lower()], kind) for name, kind in schema.items()}
+
+    def declared(name: str) -> str:
+        column = quote(name)
+        if asked[name] == schema[name]:
+            return column
+        complaint = literal(f"{folder.path}: a value of {name} is no {schema[name]}")
+        failure = f"if({column} IS NULL, NULL, raise_error({complaint}))"
+        return f"coalesce({converted(column, asked[name], schema[name])}, {failure}) AS {column}"
+
+    rows = reader.options(**folder.options).schema(ddl(asked)).parquet(path)
+    return rows.selectExpr(*map(declared, schema))
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A known input table in its declared schema; narrower numbers in the files are widened."""
-    return scan_parquet(spark, export_path(spark, folder, table), schemas.TABLES[table])
+    """A known input table in its declared schema."""
+    path = export_path(spark, folder, table)
+    return read_declared(spark.read, Folder(spark, path), schemas.TABLES[table], path)

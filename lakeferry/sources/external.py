@@ -24,6 +24,11 @@ def _clause(folder: str) -> str:
     return f"PARTITION ({', '.join(f'{column} = {literal(value)}' for column, value in levels)})"
 
 
+def add_partition(spark: SparkSession, name: str, folder: str) -> None:
+    """Add the partition in one ``column=value`` folder, without looking at the others."""
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {_clause(folder)}")
+
+
 def set_partitions(spark: SparkSession, name: str, folders: Iterable[str]) -> None:
     """Give a table exactly the partitions in some ``column=value`` folders; no file is touched."""
     wanted = set(folders)

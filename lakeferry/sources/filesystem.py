@@ -18,14 +18,21 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return filesystem.exists(path)
 
 
-def is_within(spark: SparkSession, uri: str, folder: str) -> bool:
-    """Whether a location is the folder or lies under it, however the two are spelled."""
+def is_file(spark: SparkSession, uri: str) -> bool:
+    """Whether a location is there and is no folder."""
+    filesystem, path = _resolve(spark, uri)
+    return filesystem.isFile(path)
+
+
+def qualified(spark: SparkSession, uri: str) -> str:
+    """A location in its one full spelling."""
+    filesystem, path = _resolve(spark, uri)
+    return filesystem.makeQualified(path).toString()
 
-    def qualified(location: str) -> str:
-        filesystem, path = _resolve(spark, location)
-        return f"{filesystem.makeQualified(path).toString()}/"
 
-    return qualified(uri).startswith(qualified(folder))
+def is_within(spark: SparkSession, uri: str, folder: str) -> bool:
+    """Whether a location is the folder or lies under it, however the two are spelled."""
+    return f"{qualified(spark, uri)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -37,12 +44,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files match a glob pattern; their names are not fetched."""
-    filesystem, path = _resolve(spark, pattern)
-    return len(filesystem.globStatus(path))
-
-
 def read_text(spark: SparkSession, uri: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = _resolve(spark, uri)
@@ -53,16 +54,21 @@ def read_text(spark: SparkSession, uri: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, uri: str, text: str) -> None:
-    """Write a small UTF-8 file, in place of an earlier one."""
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
+    """Write a small file, in place of an earlier one."""
     filesystem, path = _resolve(spark, uri)
     stream = filesystem.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Write a small UTF-8 file, in place of an earlier one."""
+    write_bytes(spark, uri, text.encode())
+
+
 def publish_text(spark: SparkSession, uri: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and refuse to replace one."""
     folder, name = uri.rsplit("/", 1)

@@ -32,12 +32,12 @@ class LoadHistory:
     def read(self, batches: list[int] | None = None) -> DataFrame:
         """The results of the given loads, or of all that the table holds, with their batch."""
         if batches is None:
-            batches = self._table.batches(with_history=True)
+            batches = self._table.batches_with_history()
         return self._results.read_batches(batches)
 
     def replace_rows(self, rows: DataFrame) -> None:
         """Replace the table's rows but remember its files, so that they aren't loaded again."""
-        if not self._table.batches(with_history=True):
+        if not self._table.batches_with_history():
             self._table.replace(rows)
             return
         batch = self._table.next_batch()

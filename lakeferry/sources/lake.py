@@ -1,10 +1,13 @@
 """The zones of the lake."""
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from lakeferry.functions.sql import Schema, ddl
 from lakeferry.sources.exports import export_path, scan_parquet
+from lakeferry.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -22,35 +25,51 @@ class Stage:
         """Where a table's files are found: its folder, or a single ``<table>.parquet``."""
         return export_path(spark, self.url, table)
 
-    def create_view(self, spark: SparkSession, table: str) -> str:
-        """Make a table's files available to SQL without loading them; returns the view's name."""
+    def read_written(self, spark: SparkSession, table: str, schema: Schema) -> DataFrame:
+        """Columns of a folder that a job has just written in these types."""
+        return spark.read.schema(ddl(schema)).parquet(self.folder(table))
+
+    def create_view(self, spark: SparkSession, table: str, **options: str) -> str:
+        """Let SQL read a table's files in place as ``<stage>_<table>``, and return that name.
+
+        Naming it again replaces the view, so that it sees the files of now; none is touched.
+        """
         view = f"{self.name}_{table}"
-        scan_parquet(spark, self.locate(spark, table)).createOrReplaceTempView(view)
+        scan_parquet(spark, self.locate(spark, table), **options).createOrReplaceTempView(view)
         return view
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Folders under one root, which may be any URI that Spark can write to."""
+    """Folders under one root, which may be any URI that Spark can write to.
+
+    Its stages' names start with ``prefix``, which lets one session work on several lakes.
+    """
 
     root: str
+    prefix: str = ""
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Lake":
+        """An empty lake whose folders and stage names collide with no other."""
+        return cls(scratch_folder(spark, "lake"), f"scratch_{uuid.uuid4().hex[:12]}_")
 
     @property
     def raw(self) -> Stage:
         """Exact copies of the exports."""
-        return Stage("raw_stage", f"{self.root}/raw")
+        return Stage(f"{self.prefix}raw_stage", f"{self.root}/raw")
 
     @property
     def staging(self) -> Stage:
         """Clean, typed rows."""
-        return Stage("staging_stage", f"{self.root}/staging")
+        return Stage(f"{self.prefix}staging_stage", f"{self.root}/staging")
 
     @property
     def errors(self) -> Stage:
         """Rejected rows, with the reason and the time."""
-        return Stage("errors_stage", f"{self.root}/staging/errors")
+        return Stage(f"{self.prefix}errors_stage", f"{self.root}/staging/errors")
 
     @property
     def quarantine(self) -> Stage:
         """Rows set aside for a person to decide on."""
-        return Stage("quarantine_stage", f"{self.root}/quarantine")
+        return Stage(f"{self.prefix}quarantine_stage", f"{self.root}/quarantine")

@@ -1,27 +1,49 @@
 """The small files that say which of a table's batch folders are finished."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from lakeferry.sources.filesystem import count_matches, publish_text, read_text
+from lakeferry.sources.filesystem import exists, publish_text, read_text
+
+
+def count_while(holds: Callable[[int], bool]) -> int:
+    """For how many numbers from 0 a condition holds, in logarithmically many tries."""
+    count, step = 0, 1
+    while holds(count + step - 1):
+        count, step = count + step, step * 2
+    while step := step // 2:
+        count += step * holds(count + step - 1)
+    return count
 
 
 class Markers:
-    """One JSON file per finished batch, numbered from 0. The last one describes the table."""
+    """One JSON file per finished batch, numbered from 0. The last one describes the table.
+
+    They are probed by name and never listed, so a table's age costs nothing.
+    """
 
     def __init__(self, spark: SparkSession, table_path: str):
         self._spark = spark
         self._folder = f"{table_path}/_markers"
+        self._count, self._last = 0, {}
 
     def count(self) -> int:
         """How many batches are finished, which is also the number of the next."""
-        return count_matches(self._spark, f"{self._folder}/*.json")
+        seen = self._count
+        if new := count_while(lambda ahead: exists(self._spark, self._path(seen + ahead))):
+            self._last, self._count = self.read(seen + new - 1), seen + new
+        return seen + new
+
+    def read(self, batch: int) -> dict:
+        """What a finished batch's marker says."""
+        return json.loads(read_text(self._spark, self._path(batch)))
 
     def last(self) -> dict:
         """What the last marker says, or nothing for a new table."""
-        count = self.count()
-        return json.loads(read_text(self._spark, self._path(count - 1))) if count else {}
+        self.count()
+        return self._last
 
     def add(self, batch: int, description: dict) -> None:
         """Finish a batch; raises ``FileExistsError`` if another writer got there first."""

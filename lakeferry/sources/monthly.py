@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.sql import Schema, ddl, named
-from lakeferry.operators.skew import is_small, spread_join
+from lakeferry.operators.skew import spread_join
 from lakeferry.session import concurrently
 from lakeferry.sources.external import create_external_table, set_partitions
 from lakeferry.sources.filesystem import list_names
@@ -39,7 +39,8 @@ class MonthlyTable:
         self._markers = Markers(spark, path)
         self._partitioning = {"batch_id": "bigint", column: "string"}
         create_external_table(spark, name, path, schema, self._partitioning)
-        set_partitions(spark, name, self.folders().values())
+        if self._markers.count():
+            set_partitions(spark, name, self.folders().values())
 
     def folders(self) -> dict[str, str]:
         """The folder, under the table's path, that holds each month now."""
@@ -70,7 +71,8 @@ class MonthlyTable:
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Swap all rows of the given distinct keys for ``rows``; return the keys that had rows.
 
-        Only the months that lose or gain a row are rewritten.
+        Only the months that lose or gain a row are rewritten. Their other rows are shuffled once
+        at most, by the join.
         """
         current, key, months = self.read(), keys.columns, f"collect_set({self.column})"
         stored = spread_join(current.select(*key, self.column), keys, key, "left_semi").distinct()
@@ -83,8 +85,6 @@ class MonthlyTable:
         )
         touched = {*losing["months"], *gaining["months"]}
         kept = spread_join(self._in_months(current, touched), keys, key, "left_anti")
-        # When the keys are broadcast, the rows that stay are still grouped by month.
-        kept = kept if is_small(keys) else self._balanced(kept)
         self._switch(kept.unionByName(self._balanced(rows)), touched)
         return stored.select(*key).distinct()
 

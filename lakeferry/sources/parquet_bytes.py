@@ -25,8 +25,8 @@ UNREADABLE = "unreadable"
 BAD_VALUE = "bad_value"
 
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_ARROW_ERRORS = (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowTypeError)
-_DAMAGE = (*_ARROW_ERRORS, pa.ArrowIndexError, OSError, UnicodeDecodeError)
+CONVERSION_ERRORS = (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowTypeError)
+DAMAGE = (*CONVERSION_ERRORS, pa.ArrowIndexError, OSError, UnicodeDecodeError)
 
 
 def type_family(kind: pa.DataType) -> str:
@@ -53,7 +53,7 @@ def _to_number(values: pa.Array, target: pa.DataType) -> pa.Array:
     return exact.cast(target)
 
 
-def _convert(values: pa.Array, target: pa.DataType) -> pa.Array:
+def convert(values: pa.Array, target: pa.DataType) -> pa.Array:
     """Cast without losing anything, or raise."""
     if values.type == target:
         return values
@@ -77,7 +77,7 @@ def _match_by_name(batch: pa.RecordBatch, target: pa.Schema) -> pa.StructArray:
         if names.count(name) > 1:
             raise pa.ArrowInvalid(f"Several columns are named {name}")
         if name in names:
-            columns.append(_convert(batch.column(names.index(name)), field.type))
+            columns.append(convert(batch.column(names.index(name)), field.type))
         else:
             columns.append(pa.nulls(batch.num_rows, field.type))
     return pa.StructArray.from_arrays(columns, fields=list(target))
@@ -106,12 +106,12 @@ def _examine(content: pa.Buffer, target: pa.Schema, not_null: Sequence[str]):
             chunk_count += 1
             try:
                 chunk = _match_by_name(batch, target)
-            except _ARROW_ERRORS:
+            except CONVERSION_ERRORS:
                 problem = BAD_VALUE
             else:
                 broken = (f"null_{name}" for name in not_null if chunk.field(name).null_count)
                 problem = problem or next(broken, None)
-    except _DAMAGE:
+    except DAMAGE:
         problem = UNREADABLE
     if problem or not row_count:
         return problem, 0, [pa.array([], pa.struct(target))]
@@ -120,6 +120,11 @@ def _examine(content: pa.Buffer, target: pa.Schema, not_null: Sequence[str]):
     return None, row_count, (_match_by_name(batch, target) for batch in _read_batches(content))
 
 
+def problem_of(content: pa.Buffer, target: pa.Schema) -> str | None:
+    """Why a load would refuse a file, or None if it wouldn't."""
+    return _examine(content, target, ())[0]
+
+
 def _decoded_batch(files: pa.RecordBatch, pending: list[tuple]) -> pa.RecordBatch:
     positions, problems, row_counts, numbers, chunks = zip(*pending)
     offsets = pc.cumulative_sum(pa.array([0, *map(len, chunks)], pa.int32()))
@@ -178,7 +183,7 @@ def _footer(content: pa.Buffer) -> tuple[int | None, list | None]:
     try:
         file = pq.ParquetFile(pa.BufferReader(content))
         columns = [(field.name, type_family(field.type)) for field in file.schema_arrow]
-    except _DAMAGE:
+    except DAMAGE:
         return None, None
     return file.metadata.num_rows, columns
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from lakeferry.functions.sql import Schema, literal, quote
 from lakeferry.sources.batches import BatchTable
-from lakeferry.sources.external import create_external_table, set_partitions
+from lakeferry.sources.external import add_partition, create_external_table, set_partitions
 from lakeferry.sources.monthly import MonthlyTable
 from lakeferry.sources.scratch import scratch_folder
 
@@ -23,7 +23,10 @@ class CatalogTable(BatchTable):
 
     def publish(self, batch: int, **how) -> None:
         super().publish(batch, **how)
-        self._show_batches()
+        if how.get("replace") and batch:
+            self._show_batches()
+        else:
+            add_partition(self.spark, self.name, f"batch_id={batch}")
 
     def _show_batches(self) -> None:
         if batches := self.batches():
@@ -55,7 +58,7 @@ class Warehouse:
     def table(self, layer: str, table: str, schema: Schema) -> CatalogTable:
         """Open a table that is written in batches."""
         if (layer, table) not in self._tables:
-            name, folder = self._qualify(layer, table), self.folder(layer, table)
+            name, folder = self.qualify(layer, table), self.folder(layer, table)
             self._tables[layer, table] = CatalogTable(self.spark, folder, schema, name)
         return self._tables[layer, table]
 
@@ -63,10 +66,10 @@ class Warehouse:
         self, layer: str, table: str, schema: Schema, column: str, month: str
     ) -> MonthlyTable:
         """Open a table that is partitioned by the SQL expression ``month``."""
-        name, folder = self._qualify(layer, table), self.folder(layer, table)
+        name, folder = self.qualify(layer, table), self.folder(layer, table)
         return MonthlyTable(self.spark, folder, schema, name, column, month)
 
-    def _qualify(self, layer: str, table: str) -> str:
+    def qualify(self, layer: str, table: str) -> str:
         """A table's full name, in a database that exists."""
         database = quote(self.prefix + layer)
         with self._lock:

@@ -5,10 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeferry.functions.sql import Schema, ddl
+from lakeferry.functions.sql import Schema, literal
 from lakeferry.sources import schemas
 from lakeferry.sources.batches import BatchTable, KeyedTable
-from lakeferry.sources.exports import export_path
+from lakeferry.sources.exports import export_path, read_declared
+from lakeferry.sources.folders import Folder
 from lakeferry.sources.scratch import scratch_scope
 from lakeferry.sources.warehouse import Warehouse
 
@@ -17,12 +18,23 @@ BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, **limit: str) -> DataFrame:
-    """The files of an input table as a stream, in the table's declared schema."""
-    parent, name = export_path(spark, folder, table).rsplit("/", 1)
-    reader = spark.readStream.schema(ddl(schemas.TABLES[table]))
-    reader = reader.options(recursiveFileLookup="true", **(limit or BATCH_LIMIT))
+    """The files of an input table as a stream, in the table's declared schema.
+
+    Whether columns come from folder names is settled at the start, so the stream fails rather than
+    read nulls if such folders turn up later.
+    """
+    source = Folder(spark, export_path(spark, folder, table))
+    parent, name = source.path.rsplit("/", 1)
     # As a pattern the path may name a single file too; a plain path has to be a folder.
-    return reader.parquet(f"{parent}/{{{name}}}")
+    path = source.path if source.partitioning else f"{parent}/{{{name}}}"
+    reader = spark.readStream.options(**(limit or BATCH_LIMIT))
+    rows = read_declared(reader, source, schemas.TABLES[table], path)
+    if source.partitioning:
+        return rows
+    inside = f"substring_index(_metadata.file_path, {literal(f'/{name}')}, -1)"
+    in_such_folder = f"contains(_metadata.file_path, '=') AND {inside} LIKE '%=%/%'"
+    complaint = literal(f"{source.path} has got column=value folders; start the stream again")
+    return rows.where(f"if({in_such_folder}, raise_error({complaint}), true)")
 
 
 class StreamJob(ABC):

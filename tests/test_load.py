@@ -1,13 +1,17 @@
 """Loading folders of files. The junk and damaged files are made up for these tests."""
 
+from decimal import Decimal
+from unittest import mock
+
 import pyarrow as pa
 import pytest
 
 from lakeferry.migration.load import FILE_RESULT, LoadAborted, load_folder
+from lakeferry.sources import folders
 from lakeferry.sources.history import LoadHistory
 from lakeferry.sources.warehouse import Warehouse
 from tests.odd_tables import damaged_parquet
-from tests.support import Stopped, stop_at, tuples, write_file
+from tests.support import Stopped, parquet_bytes, stop_at, tuples, write_file
 
 SCHEMA = {"id": "bigint", "price": "double"}
 SOUND = pa.table({"id": [1, 1, None], "price": [1.5, 1.5, 2.0]})
@@ -124,3 +128,37 @@ def test_rewriting_rows_keeps_the_memory_of_loaded_files(table, folder):
     LoadHistory(table, FILE_RESULT).replace_rows(table.read().distinct())
     assert load_folder(table, str(folder)).rows_loaded == 0
     assert table.count() == 2
+
+
+def test_decimals_keep_their_value_and_rows_their_file(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "FOOTERS_PER_TASK", 1)
+    for name in ("12.00", "12.50"):
+        ids = pa.table({"id": pa.array([Decimal(name)], pa.decimal128(10, 2))})
+        write_file(tmp_path / name, parquet_bytes(ids, store_decimal_as_integer=True))
+    table = warehouse.table("raw", "ids", {"id": "bigint", "source_file": "string"})
+    result = load_folder(table, str(tmp_path), skip_bad_files=True)
+    assert outcomes(result) == {"12.00": ("LOADED", None, 1), "12.50": ("SKIPPED", "bad_value", 0)}
+    assert tuples(table.read()) == [(12, f"file:{tmp_path}/12.00")]
+
+
+def test_text_prices_load_from_a_file_of_any_size(table, tmp_path):
+    content = parquet_bytes(pa.table({"id": [4], "price": ["4.25"]}))
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    # A hole before the footer makes the file 3 GiB long without taking any space.
+    with open(tmp_path / "large.parquet", "wb") as file:
+        file.write(content[:-footer])
+        file.seek(3 * 2**30)
+        file.write(content[-footer:])
+    load_folder(table, str(tmp_path))
+    assert tuples(table.read()) == [(4, 4.25)]
+
+
+def test_faults_that_footers_show_cost_no_second_write(table, folder):
+    for name in ("junk", "comma", "null", "absent"):
+        write_file(folder / name, BAD_FILES[name][0])
+    write_file(folder / "empty", SOUND.slice(0, 0))
+    write_file(folder / "marker", b"")
+    with mock.patch.object(table, "stage", wraps=table.stage) as stage:
+        result = load_folder(table, str(folder), not_null=["price"], skip_bad_files=True)
+    assert (stage.call_count, result.rows_loaded) == (1, 3)
+    assert outcomes(result)["marker"] == ("SKIPPED", "unreadable", 0)

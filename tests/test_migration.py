@@ -1,5 +1,7 @@
 """The migration's steps, their failures and restarts, on generated exports."""
 
+import logging
+import re
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -9,13 +11,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from lakeferry.migration import layers, run
-from lakeferry.migration.enrich import WIDE_TABLE
+from lakeferry.migration.enrich import WIDE_TABLE, read_clean
 from lakeferry.migration.ingest import IngestFailed, ingest
 from lakeferry.migration.journal import Journal, all_attempts
 from lakeferry.migration.report import reconcile
 from lakeferry.migration.run import Migration, StepFailed
+from lakeferry.migration.star import build_star, dimension_table, read_star
 from lakeferry.migration.transform import transform
 from lakeferry.monitoring import audit, runs
+from lakeferry.operators import routing
 from lakeferry.operators.gates import MissingColumns
 from lakeferry.plans.spec import Thresholds
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS, TRAVEL_TABLES
@@ -103,6 +107,7 @@ def test_a_run_leaves_gate_records_dashboard_data_and_a_readable_report(migrated
     reports = Path(migration.warehouse.folder("audit", "reports"))
     text = (reports / f"{journal.run_at:%Y-%m-%d_%H-%M-%S}.txt").read_text()
     assert "hotels 50 45 5 0.90 0.10 PASSED" in " ".join(text.split())
+    assert len(re.findall(r"^Step \w+ +[0-9.]+ s$", text, re.MULTILINE)) == 14
 
 
 def test_a_failed_verdict_is_reported_and_monitoring_reads_the_runs_own_logs(migrated):
@@ -234,3 +239,39 @@ def test_a_run_halts_after_the_named_step(exports, lake, warehouse):
     migration.run(stop_after="load_staging_hotels")
     loaded = {table: rows for table, rows in sizes(warehouse).items() if rows}
     assert loaded == {("raw", "hotels"): 50, ("raw", "bookings"): 500, ("staging", "hotels"): 45}
+
+
+def test_transforming_and_loading_twice_doubles_nothing(spark, exports, lake, warehouse):
+    for _ in range(2):
+        ingest(spark, exports, lake, [HOTELS])
+        transform(spark, HOTELS, lake)
+        # A damaged file, made up for the test.
+        write_file(Path(lake.errors.folder("hotels")) / "junk", b"not a data file")
+        layers.load_raw(warehouse, lake.raw, HOTELS)
+        layers.load_staging(warehouse, lake, HOTELS)
+        layers.load_errors(warehouse, lake, HOTELS)
+    tables = layers.layer_tables([HOTELS])
+    assert list(layers.row_counts(warehouse, tables).values()) == [50, 45, 5]
+    stages = [spark.table(f"{zone}_stage_hotels") for zone in ("raw", "staging", "errors")]
+    assert [stage.count() for stage in stages] == [50, 45, 5]
+    skipped = layers.loaded_files(warehouse, tables).where("status = 'SKIPPED'")
+    assert tuples(skipped.select("layer", "skip_reason")) == [("errors", "unreadable")]
+
+
+def test_nulls_are_reported_before_anything_is_written(spark, exports, lake, caplog):
+    ingest(spark, exports, lake, [HOTELS])
+    with caplog.at_level(logging.INFO), stop_at(routing, "clean_rows"), pytest.raises(Stopped):
+        transform(spark, HOTELS, lake)
+    assert "'city': 3" in caplog.text and not Path(lake.staging.url).exists()
+
+
+def test_members_keep_their_keys_when_the_star_is_built_again(cluster_like, exports):
+    warehouse = Warehouse.scratch(cluster_like)
+    hotels, customers, bookings = (read_clean(cluster_like, exports, s) for s in TRAVEL_TABLES)
+    build_star(warehouse, bookings.where("hotel_id > 20"), customers, hotels.where("hotel_id > 30"))
+    members = dimension_table(warehouse, "hotel")
+    before = set(tuples(members.read().select("hotel_key", "hotel_id")))
+    build_star(warehouse, bookings, customers, hotels)
+    after = tuples(members.read().select("hotel_key", "hotel_id"))
+    assert before < set(after) and len(after) == len(dict(after)) == 51
+    assert read_star(warehouse).count() == 470

@@ -36,6 +36,12 @@ def test_rules_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(booking_status,4\)", plan_of("bookings_errors"))
 
 
+def test_status_and_dates_are_filtered_at_the_scan(plan_of):
+    for name in ("revenue_rollup", "nightly_occupancy", "forecast_arrivals"):
+        assert re.search(r"PushedFilters: .*EqualTo\(booking_status,1\)", plan_of(name))
+    assert "GreaterThanOrEqual(check_in,20220101)" in plan_of("forecast_arrivals")
+
+
 def test_a_report_reads_only_the_columns_it_needs(plan_of):
     read = " ".join(re.findall(r"ReadSchema: (.*)", plan_of("cancellation_rates")))
     assert not re.search(r"booking_id|check_in|check_out|name|country_code", read)

@@ -37,6 +37,14 @@ def test_a_scope_gives_up_only_its_own_scratch_space(spark):
     assert outside.count() == 3
 
 
+def test_a_scope_that_fails_gives_up_its_space_but_not_what_it_kept(spark):
+    with pytest.raises(Stopped), scratch_scope(spark) as keep:
+        inside = materialize(spark.range(3), "numbers")
+        kept = keep(inside)
+        raise Stopped
+    assert not exists(spark, inside.inputFiles()[0]) and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
