@@ -1,7 +1,8 @@
 """Load landed files into a table, under one of three policies for bad and repeated files.
 
-Every file is decoded once. Its verdict is settled before any row is written, and the rows and
-the load's result are published together.
+Which files to take is decided on ids and digests, and their rows go straight from the scan into
+the table: neither bytes nor rows are shuffled or written twice. The rows and the load's result
+are published together.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from lakeferry.functions.sql import named
 from lakeferry.functions.values import first_label
 from lakeferry.landing.checks import CONTENT_DIGEST
+from lakeferry.operators.listed import filter_by_ids
 from lakeferry.operators.skew import spread_join
 from lakeferry.sources import schemas
 from lakeferry.sources.batches import BatchTable
@@ -37,26 +39,41 @@ def landed_bookings(warehouse: Warehouse) -> CatalogTable:
 
 def _decode(table: BatchTable, files: DataFrame, not_null: Sequence[str] = ()) -> DataFrame:
     schema = {name: kind for name, kind in table.schema.items() if name != "file_id"}
-    return materialize(decode_files(files, schema, not_null), "decoded")
+    return decode_files(files, schema, not_null)
 
 
-def _publish(table: BatchTable, decoded: DataFrame, result: DataFrame, unit: str) -> DataFrame:
-    """Save a result, and with it the rows of the files or deliveries that it calls LOADED."""
+def _stage_rows(table: BatchTable, files: DataFrame, not_null: Sequence[str] = ()) -> None:
+    decoded = _decode(table, files.select("file_id", "content"), not_null)
+    table.stage(file_rows(decoded, "file_id"), table.next_batch())
+
+
+def _stage_sound_files(
+    table: BatchTable, files: DataFrame, not_null: Sequence[str] = ()
+) -> DataFrame:
+    """Stage the sound files' rows, and give every file its ``problem`` and ``row_count``.
+
+    A file that gave rows is sound, so only the others are decoded again, for the reason.
+    """
+    _stage_rows(table, files, not_null)
+    staged = table.read_batches([table.next_batch()]).groupBy("file_id")
+    sound = staged.agg(*named(problem="string(NULL)", row_count="count(*)"))
+    others = filter_by_ids(files.select("file_id", "content"), sound.select("file_id"), "left_anti")
+    return sound.unionByName(file_verdicts(_decode(table, others, not_null)))
+
+
+def _publish(table: BatchTable, result: DataFrame) -> DataFrame:
+    """Save a result, and make it visible together with the staged rows."""
     history, batch = LoadHistory(table, dict(result.dtypes)), table.next_batch()
     history.stage(result, batch)
-    saved = history.read([batch]).drop("batch_id")
-    refused = saved.where("status <> 'LOADED'").select(unit)
-    table.stage(file_rows(spread_join(decoded, refused, [unit], "left_anti"), "file_id"), batch)
     history.publish(batch)
-    return saved
+    return history.read([batch]).drop("batch_id")
 
 
 def load_skipping_bad_files(
     table: BatchTable, files: DataFrame, not_null: Sequence[str] = ()
 ) -> DataFrame:
     """Append the sound files and leave each faulty one out whole; one result row per file."""
-    decoded = _decode(table, files.select("file_id", "content"), not_null)
-    result = file_verdicts(decoded).select(
+    result = _stage_sound_files(table, files, not_null).select(
         "file_id",
         *named(
             status="if(problem IS NULL, 'LOADED', 'SKIPPED')",
@@ -64,7 +81,7 @@ def load_skipping_bad_files(
             rows_loaded="row_count",
         ),
     )
-    return _publish(table, decoded, result, "file_id")
+    return _publish(table, result)
 
 
 def load_whole_deliveries(table: BatchTable, files: DataFrame) -> DataFrame:
@@ -84,7 +101,10 @@ def load_whole_deliveries(table: BatchTable, files: DataFrame) -> DataFrame:
             )
         )
     )
-    return _publish(table, decoded, result, "delivery_id")
+    result = materialize(result, "deliveries")
+    sound = result.where("status = 'LOADED'").select("delivery_id")
+    _stage_rows(table, filter_by_ids(files, sound))
+    return _publish(table, result)
 
 
 def landing_history(table: BatchTable) -> DataFrame:
@@ -92,16 +112,6 @@ def landing_history(table: BatchTable) -> DataFrame:
     return LoadHistory(table, LANDING_RESULT).read()
 
 
-def _unseen(files: DataFrame, history: DataFrame) -> DataFrame | None:
-    """The landings that no load has judged, found without reading any content."""
-    ids = files.select("file_id", "landed_at").join(history, "file_id", "left_anti")
-    ids, found = materialize_measured(ids, "unseen", oldest="min(unix_micros(landed_at))")
-    if found["oldest"] is None:
-        return None
-    recent = files.where(f"landed_at >= timestamp_micros({found['oldest']})")
-    return recent.join(ids.select("file_id"), "file_id", "left_semi")
-
-
 def load_new_files(table: BatchTable, files: DataFrame) -> DataFrame:
     """Append the files that are new to the table; one result row per landing not seen before.
 
@@ -109,25 +119,27 @@ def load_new_files(table: BatchTable, files: DataFrame) -> DataFrame:
     an old path, and old bytes under a new one, are loaded.
     """
     history = landing_history(table).drop("batch_id")
-    unseen = _unseen(files, history) if table.batches() else files
-    if unseen is None:
+    if table.batches():
+        files = filter_by_ids(files, files.select("file_id").join(history, "file_id", "left_anti"))
+    offered = files.select("file_id", "file_path", "landed_at", *named(digest=CONTENT_DIGEST))
+    offered, measured = materialize_measured(offered, "offered", files="count(*)")
+    if not measured["files"]:
         return history.limit(0)
-    columns = ("file_id", "file_path", "landed_at", "content")
-    decoded = _decode(table, unseen.select(*columns, *named(digest=CONTENT_DIGEST)))
-    verdicts = file_verdicts(decoded)
 
     # What is in the table already takes precedence; among new landings, the earliest does.
     same_file = ["file_path", "digest"]
-    offered = verdicts.select(*same_file).distinct()
-    loaded = history.where("status = 'LOADED'").join(offered, same_file, "left_semi")
-    claims = verdicts.select(*same_file, "landed_at", "file_id").unionByName(
-        loaded.selectExpr(*same_file, "timestamp(NULL) AS landed_at", "file_id")
-    )
-    firsts = claims.groupBy(*same_file).agg(*named(first="min(struct(landed_at, file_id))"))
-    statuses = {"BAD": "problem IS NOT NULL", "ALREADY_LOADED": "file_id <> first.file_id"}
+    loaded = history.where("status = 'LOADED'")
+    loaded = loaded.join(offered.select(*same_file).distinct(), same_file, "left_semi")
+    claims = offered.unionByName(loaded.select(*same_file, "file_id"), allowMissingColumns=True)
+    firsts = claims.groupBy(*same_file).agg(*named(first="min(struct(landed_at, file_id)).file_id"))
+    offered = materialize(spread_join(offered, firsts, same_file), "offered")
+
+    originals = filter_by_ids(files, offered.where("file_id = first").select("file_id"))
+    verdicts = _stage_sound_files(table, originals).withColumnRenamed("file_id", "first")
+    statuses = {"BAD": "problem IS NOT NULL", "ALREADY_LOADED": "file_id <> first"}
     result = (
-        spread_join(verdicts, firsts, same_file)
+        spread_join(offered, verdicts, ["first"], "left")
         .select("*", *named(status=first_label(statuses, "LOADED")))
         .select("file_id", *same_file, "status", *named(rows_loaded=_ROWS_IF_LOADED))
     )
-    return _publish(table, decoded, result, "file_id")
+    return _publish(table, result)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.sql import literal
-from lakeferry.landing import checks, load
+from lakeferry.landing import checks, deliveries, load, salvage
 from lakeferry.plans.travel import BOOKINGS
 from lakeferry.sources.exports import read_table
 from lakeferry.sources.frames import union_all
@@ -54,6 +54,17 @@ def load_new_files(
     )
 
 
+def migrate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: its rows, the gates that they fail, and how many were published to staging."""
+    verdicts = deliveries.migrate_deliveries(Warehouse.scratch(spark), _files(spark, folder))
+    return verdicts.drop(*(f"{gate}_gate" for gate in deliveries.GATES))
+
+
+def salvage_bad_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The bookings recovered from damaged, badly valued and plain-text files."""
+    return salvage.salvage_files(Warehouse.scratch(spark), _files(spark, folder))
+
+
 def gate_min_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery: whether its files' footers promise enough rows to be worth ingesting."""
     return checks.gate_min_rows(_files(spark, folder), BOOKINGS.min_rows)

@@ -1,5 +1,7 @@
 """Decoding and loading files that arrive as bytes. The damaged files are made up for the tests."""
 
+import re
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -7,10 +9,26 @@ import pyarrow as pa
 import pytest
 
 from lakeferry.landing import load
+from lakeferry.landing.deliveries import migrate_deliveries
+from lakeferry.landing.salvage import salvage_files, salvage_quarantine
+from lakeferry.migration.layers import error_table, staging_table
+from lakeferry.migration.load import load_folder
+from lakeferry.plans.spec import Thresholds
+from lakeferry.plans.travel import BOOKINGS
 from lakeferry.sources import parquet_bytes as decoding
+from lakeferry.sources.batches import BatchTable
 from lakeferry.sources.exports import read_table
+from lakeferry.sources.warehouse import Warehouse
 from tests.odd_tables import damaged_parquet
-from tests.support import Stopped, assert_same_rows, frame, parquet_bytes, stop_at, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    parquet_bytes,
+    stop_at,
+    tuples,
+    write_file,
+)
 
 FILES = {"file_id": "bigint", "content": "binary"}
 BAD = object()
@@ -29,16 +47,25 @@ def decode(spark, contents, schema):
         ("double", [(text, BAD) for text in ("12,50", "1e3", " 1", "", "NaN", "１", "1\n")]),
         ("double", [(True, BAD), (date(2023, 1, 1), BAD), ([1.0], BAD), (None, None)]),
         ("int", [(7, 7), (2**31, BAD), (7.0, 7), (7.5, BAD), ("7", 7), ("7.5", BAD), ("0x7", BAD)]),
+        ("bigint", [(Decimal("12.00"), 12), (Decimal("12.50"), BAD), ("12.00", 12), (1e30, BAD)]),
         ("string", [(" as is ", " as is "), (20230101, "20230101"), (b"\xff", BAD)]),
         ("date", [("2023-01-31", date(2023, 1, 31)), ("2023-02-30", BAD), (20230131, BAD)]),
     ],
 )
-def test_values_convert_only_without_loss(spark, kind, conversions):
+def test_values_convert_only_without_loss(spark, warehouse, tmp_path, kind, conversions):
     contents = [parquet_bytes(pa.table({"X": [given]})) for given, _ in conversions]
     verdicts, rows = decode(spark, contents, {"x": kind})
     assert rows == [(n, wanted) for n, (_, wanted) in enumerate(conversions) if wanted is not BAD]
     assert [v[1] for v in verdicts] == ["bad_value" if w is BAD else None for _, w in conversions]
 
+    for number, content in enumerate(contents):
+        write_file(tmp_path / str(number), content)
+    table = warehouse.table("raw", "converted", {"source_file": "string", "x": kind})
+    files = load_folder(table, str(tmp_path), skip_bad_files=True).files
+    assert tuples(table.read().selectExpr("int(right(source_file, 1))", "x")) == rows
+    number = "int(right(file_path, 1))"
+    assert tuples(files.selectExpr(number, "skip_reason", "rows_loaded")) == verdicts
+
 
 def test_a_large_file_comes_whole_or_not_at_all(spark):
     size = 2 * decoding.CHUNK_ROWS + 5
@@ -89,3 +116,64 @@ def test_the_table_holds_exactly_what_the_result_calls_loaded(
         table.read(), decoding.file_rows(decoding.decode_files(loaded, schema), "file_id")
     )
     assert 0 < table.count() == sum(row.rows_loaded for row in result.collect())
+
+
+def test_neither_bytes_nor_rows_are_shuffled(cluster_like, odd_folder, monkeypatch, capsys):
+    stage = BatchTable.stage
+
+    def explain_and_stage(self, rows, batch, **measures):
+        rows.explain("formatted")
+        return stage(self, rows, batch, **measures)
+
+    monkeypatch.setattr(BatchTable, "stage", explain_and_stage)
+    table = load.landed_bookings(Warehouse.scratch(cluster_like))
+    files = read_table(cluster_like, odd_folder, "booking_files")
+    for seen in (files.where("file_id % 2 = 0"), files):
+        load.load_new_files(table, seen)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(content|rows|price)#", " ".join(shuffled))
+
+
+def test_only_passing_deliveries_are_staged_once_despite_a_stop(spark, warehouse, odd_folder):
+    files = read_table(spark, odd_folder, "booking_files")
+    how = replace(BOOKINGS, min_rows=4), Thresholds(0.5, 0.3)
+    staging, errors = (define(BOOKINGS).open(warehouse) for define in (staging_table, error_table))
+    with stop_at(staging, "publish"), pytest.raises(Stopped):
+        migrate_deliveries(warehouse, files.where("delivery_id < 15"), *how)
+    assert staging.count() == 0
+    for _ in range(2):
+        verdicts = migrate_deliveries(warehouse, files, *how).collect()
+    assert len(verdicts) == files.select("delivery_id").distinct().count()
+    assert {verdict.ratio_gate for verdict in verdicts} == {"PASSED", "FAILED"}
+    assert staging.count() == sum(v.clean_rows for v in verdicts if not v.failed_gates) > 0
+    assert errors.count() == sum(verdict.error_rows for verdict in verdicts)
+
+
+def test_salvage_takes_each_row_once_and_quarantines_the_rest(spark, warehouse):
+    prices = pa.table({"Booking_ID": [1, 2], "price": ["1,50", "1.000,50"]})
+    lines = "3|None|| 1|None|2,5||1\n4|None|1| 1|None|2,5||1\nstray line\n"
+    contents = [
+        parquet_bytes(prices),
+        damaged_parquet(prices),
+        lines.encode(),
+        parquet_bytes(prices)[:-9],
+        b"\xff",
+        b"",
+        parquet_bytes(prices.select(["Booking_ID"])),
+    ]
+    files = frame(spark, FILES, enumerate(contents))
+    assert tuples(salvage_files(warehouse, files)) == [
+        (0, "bad_value", 1, None, None, None, None, 1.5, None, None),
+        (1, "damaged", 1, None, None, None, None, 1.5, None, None),
+        (2, "text", 4, None, 1, " 1", None, 2.5, "", 1),
+    ]
+    assert salvage_files(warehouse, files).count() == 0
+    assert load.landed_bookings(warehouse).count() == 3
+    assert tuples(salvage_quarantine(warehouse).read().select("file_id", "reason")) == [
+        (0, "bad_price"),
+        (1, "unreadable_row_group_1"),
+        (2, "bad_hotel_id"),
+        (2, "wrong_field_count"),
+        (3, "no_footer"),
+        (4, "no_footer"),
+    ]
