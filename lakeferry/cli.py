@@ -4,19 +4,28 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.catalog import AREAS, all_queries, queries_of
-from lakeferry.cutover import changes, repair, snapshots
-from lakeferry.cutover.tables import bookings_by_month, wide_by_month
+from lakeferry.cutover import repair, snapshots
+from lakeferry.cutover.hotels import current_hotels, propagate_snapshot
+from lakeferry.cutover.increments import BookingLayers
+from lakeferry.cutover.tables import MONTH, bookings_by_month, staging_by_month, wide_by_month
+from lakeferry.cutover.verdict import judge_cutover
+from lakeferry.functions.sql import literal
+from lakeferry.landing.deliveries import migrate_deliveries
+from lakeferry.landing.salvage import salvage_files
 from lakeferry.migration import layers
-from lakeferry.migration.enrich import WIDE_TABLE, build_wide_table
+from lakeferry.migration.enrich import build_wide_table
 from lakeferry.migration.ingest import ingest, read_export
 from lakeferry.migration.report import reconcile
 from lakeferry.migration.run import Migration, StepFailed
+from lakeferry.migration.star import build_star
+from lakeferry.migration.trace import trace_ids
 from lakeferry.migration.transform import quarantine_unrouted, transform
 from lakeferry.models.rules import suggest_spec
 from lakeferry.operators.gates import GateFailed
@@ -76,9 +85,14 @@ class Context:
     def source(self, table: str) -> DataFrame:
         return read_table(self.spark, self.args.source, table)
 
+    def staged(self, spec: TableSpec) -> DataFrame:
+        return layers.staging_table(spec).open(self.warehouse).read()
+
     def clean_dimensions(self) -> list[DataFrame]:
-        tables = (layers.staging_table(spec) for spec in (CUSTOMERS, HOTELS))
-        return [table.open(self.warehouse).read() for table in tables]
+        return [self.staged(CUSTOMERS), current_hotels(self.warehouse)]
+
+    def booking_layers(self) -> BookingLayers:
+        return BookingLayers(self.warehouse, *self.clean_dimensions(), self.thresholds)
 
 
 # Each stream's input table, and how its job is made.
@@ -100,6 +114,11 @@ def _location(text: str) -> str:
     return text.rstrip("/") if ":/" in text else str(Path(text).absolute())
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _minimum(text: str) -> tuple[str, int]:
     table, rows = text.split("=")
     return table, int(rows)
@@ -123,6 +142,8 @@ OPTIONS = {
     "--stop-after": {"metavar": "STEP", "help": "halt after this step"},
     "--retry-seconds": {"type": float, "default": 120, "help": "pause before a step's retry"},
     "--replace": {"action": "store_true", "help": "replace the tables instead of appending"},
+    "--check-columns": {"action": "store_true", "help": "fail if an export lacks a column"},
+    "--at": {"type": _instant, "required": True, "help": "when to switch; UTC unless it says"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--output": {"type": _location, "help": "new Parquet folder; default: show the first rows"},
     "--share": {"type": float, "default": 0.05, "help": "share of customers to keep"},
@@ -169,10 +190,10 @@ def _migrate(run: Context) -> None:
     (migration.resume if run.args.resume else migration.run)(run.args.stop_after)
 
 
-@_command("ingest", "--source", "--lake", *_TABLES, "--min-rows")
+@_command("ingest", "--source", "--lake", *_TABLES, "--min-rows", "--check-columns")
 def _ingest(run: Context) -> None:
     """Gate the exports and copy them into the raw zone."""
-    ingest(run.spark, run.args.source, run.lake, run.specs)
+    ingest(run.spark, run.args.source, run.lake, run.specs, run.args.check_columns)
 
 
 @_command("transform", "--lake", *_TABLES)
@@ -183,6 +204,13 @@ def _transform(run: Context) -> None:
         quarantine_unrouted(run.spark, spec, run.lake)
 
 
+@_command("trace", "--lake", *_TABLES)
+def _trace(run: Context) -> None:
+    """Count the ids that were staged, partly staged, rejected or lost, before loading."""
+    for spec in run.specs:
+        trace_ids(run.spark, run.lake, spec).groupBy("table_name", "fate").count().show()
+
+
 @_command("load-raw", "--lake", *_WAREHOUSE, *_TABLES, "--replace")
 def _load_raw(run: Context) -> None:
     """Load new files of the raw zone; a bad file aborts its table's load."""
@@ -205,6 +233,26 @@ def _build_wide(run: Context) -> None:
     build_wide_table(run.warehouse)
 
 
+@_command("build-star", *_WAREHOUSE)
+def _build_star(run: Context) -> None:
+    """Update the star schema from staging; members keep their keys."""
+    build_star(run.warehouse, *map(run.staged, (BOOKINGS, CUSTOMERS, HOTELS)))
+
+
+@_command("migrate-deliveries", "--source", *_WAREHOUSE, *_THRESHOLDS)
+def _migrate_deliveries(run: Context) -> None:
+    """Gate new deliveries of booking files on their rows, and stage those that pass."""
+    files = run.source("booking_files")
+    verdicts = migrate_deliveries(run.warehouse, files, thresholds=run.thresholds)
+    verdicts.groupBy("failed_gates").count().show()
+
+
+@_command("salvage", "--source", *_WAREHOUSE)
+def _salvage(run: Context) -> None:
+    """Recover the readable rows of bad booking files into the raw layer."""
+    salvage_files(run.warehouse, run.source("booking_files")).groupBy("fault").count().show()
+
+
 @_command("reconcile", *_WAREHOUSE, *_TABLES, *_THRESHOLDS)
 def _reconcile(run: Context) -> None:
     """Count the loaded layers and report each table's verdict."""
@@ -224,21 +272,35 @@ def _replay_customers(run: Context) -> None:
     repair.replay_rejected_customers(run.warehouse).groupBy("outcome").count().show()
 
 
-@_command("begin-cutover", *_WAREHOUSE)
+@_command("begin-cutover", *_WAREHOUSE, *_THRESHOLDS)
 def _begin_cutover(run: Context) -> None:
-    """Store the migrated bookings and the wide table by month, ready to be kept current."""
-    warehouse = run.warehouse
-    bookings_by_month(warehouse).replace(layers.raw_table(BOOKINGS).open(warehouse).read())
-    wide_by_month(warehouse).replace(WIDE_TABLE.open(warehouse).read())
+    """Store all four layers of the migrated bookings by month, ready to be kept current."""
+    run.booking_layers().store(layers.raw_table(BOOKINGS).open(run.warehouse).read())
 
 
-@_command("apply-changes", "--source", *_WAREHOUSE)
+@_command("apply-changes", "--source", *_WAREHOUSE, *_THRESHOLDS)
 def _apply_changes(run: Context) -> None:
-    """Merge the change log into both cutover tables."""
-    warehouse, change_log = run.warehouse, run.source("booking_changes")
-    changes.merge_changes(bookings_by_month(warehouse), change_log)
-    wide, errors = wide_by_month(warehouse), changes.rejected_changes(warehouse)
-    changes.refresh_wide_table(wide, errors, change_log, *run.clean_dimensions())
+    """Apply the change log, or any piece of it, to all four layers and reconcile them."""
+    booking_layers = run.booking_layers()
+    booking_layers.apply(run.source("booking_changes"))
+    booking_layers.reports.read().orderBy("load_round", ascending=False).show()
+
+
+@_command("apply-hotels", "--source", *_WAREHOUSE)
+def _apply_hotels(run: Context) -> None:
+    """Carry new snapshots of hotels into the cutover's wide table."""
+    exports, bookings = run.source("hotel_snapshots"), staging_by_month(run.warehouse).read()
+    for day in snapshots.snapshot_dates(exports):
+        hotels = exports.where(f"snapshot_date = {literal(day)}")
+        propagate_snapshot(run.warehouse, day, hotels, bookings, run.staged(CUSTOMERS))
+
+
+@_command("verdict", "--at", "--source", *_WAREHOUSE)
+def _verdict(run: Context) -> None:
+    """Report per month whether the cutover's bookings can take over from a fresh export."""
+    target = bookings_by_month(run.warehouse).read().drop(MONTH)
+    source, changes = run.source("bookings"), run.source("booking_changes")
+    judge_cutover(run.warehouse, source, target, changes, run.args.at)
 
 
 @_command("repair", "--source", *_WAREHOUSE)

@@ -1,6 +1,8 @@
 """Apply the legacy system's change log, and measure how far behind it runs."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -12,10 +14,12 @@ from lakeferry.migration.enrich import enrich
 from lakeferry.operators import routing
 from lakeferry.operators.latest import latest
 from lakeferry.operators.ordered import cumulate, percentile
+from lakeferry.operators.skew import spread_join
 from lakeferry.plans.travel import BOOKINGS
-from lakeferry.sources.batches import BatchTable
-from lakeferry.sources.monthly import MonthlyTable
-from lakeferry.sources.scratch import materialize
+from lakeferry.session import concurrently
+from lakeferry.sources.batches import BatchTable, KeyedTable
+from lakeferry.sources.revised import RevisedTable
+from lakeferry.sources.scratch import materialize, scratch_scope
 from lakeferry.sources.warehouse import CatalogTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,22 +46,43 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest(states, [BOOKINGS.key], CHANGE_ORDER)
 
 
-def merge_changes(table: MonthlyTable, changes: DataFrame) -> Merged:
+@contextmanager
+def unapplied_changes(table: RevisedTable, changes: DataFrame) -> Iterator[DataFrame]:
+    """The ``latest_changes`` that are newer than what the table has seen of their booking.
+
+    They count as seen once the context ends without an error. Deletes are remembered too, so the
+    log may come in any pieces and any order, and a late change neither overwrites nor revives.
+    """
+    schema = {BOOKINGS.key: "bigint", "changed_at": "timestamp", "change_id": "bigint"}
+    seen = KeyedTable(table.spark, f"{table.path}_applied/{table.edition()}", schema, BOOKINGS.key)
+    version = f"struct({', '.join(CHANGE_ORDER)})"
+    applied = seen.read().select(BOOKINGS.key, *named(applied=version))
+    last = latest_changes(changes).join(applied, BOOKINGS.key, "left")
+    with scratch_scope(table.spark):
+        last = last.where(f"applied IS NULL OR {version} > applied").drop("applied")
+        last = materialize(last, "latest-changes")
+        yield last
+        seen.upsert(last)
+
+
+def merge_changes(table: RevisedTable, changes: DataFrame) -> Merged:
     """Leave each changed booking with one row, from its last change, or none after a delete.
 
-    A merge can be repeated, also after a stop. It judges by the log it is given, so pass the
-    whole log whenever older changes may arrive late.
+    Only the new rows are written. A merge can be repeated, also after a stop.
     """
-    last = materialize(latest_changes(changes), "latest-changes")
-    stored = table.replace_keys(last.select(BOOKINGS.key), last.where("NOT is_deleted"))
-    counts = last.join(stored.selectExpr("*", "true AS existed"), BOOKINGS.key, "left").agg(
-        *named(
-            inserted="count_if(NOT is_deleted AND existed IS NULL)",
-            updated="count_if(NOT is_deleted AND existed)",
-            deleted="count_if(is_deleted AND existed)",
+    with unapplied_changes(table, changes) as last:
+        keys, rows = last.select(BOOKINGS.key), last.where("NOT is_deleted")
+        stored = spread_join(table.read().select(BOOKINGS.key), keys, [BOOKINGS.key], "left_semi")
+        stored = stored.distinct().selectExpr("*", "true AS existed")
+        counts = last.join(stored, BOOKINGS.key, "left").agg(
+            *named(
+                inserted="count_if(NOT is_deleted AND existed IS NULL)",
+                updated="count_if(NOT is_deleted AND existed)",
+                deleted="count_if(is_deleted AND existed)",
+            )
         )
-    )
-    merged = Merged(**counts.first().asDict())
+        jobs = [counts.first, lambda: table.replace_keys(keys, rows)]
+        merged = Merged(**concurrently(table.spark, jobs)[0].asDict())
     log.info("%s: %s", table.path, merged)
     return merged
 
@@ -69,7 +94,7 @@ def rejected_changes(warehouse: Warehouse) -> CatalogTable:
 
 
 def refresh_wide_table(
-    wide: MonthlyTable,
+    wide: RevisedTable,
     errors: BatchTable,
     changes: DataFrame,
     customers: DataFrame,
@@ -81,12 +106,12 @@ def refresh_wide_table(
     A booking whose last change is rejected leaves the wide table and is added to ``errors``,
     once however often the same changes are applied.
     """
-    last = materialize(latest_changes(changes), "latest-changes")
-    current = last.where("NOT is_deleted")
-    rejected = routing.error_rows(current, BOOKINGS, run_at or datetime.now(UTC), "change_id")
-    errors.append(rejected.join(errors.read(), "change_id", "left_anti"))
-    refreshed = enrich(routing.clean_rows(current, BOOKINGS), customers, hotels)
-    wide.replace_keys(last.select(BOOKINGS.key), refreshed)
+    with unapplied_changes(wide, changes) as last:
+        current = last.where("NOT is_deleted")
+        rejected = routing.error_rows(current, BOOKINGS, run_at or datetime.now(UTC), "change_id")
+        errors.append(rejected.join(errors.read(), "change_id", "left_anti"))
+        refreshed = enrich(routing.clean_rows(current, BOOKINGS), customers, hotels)
+        wide.replace_keys(last.select(BOOKINGS.key), refreshed)
 
 
 def _backlog(lags: DataFrame) -> DataFrame:

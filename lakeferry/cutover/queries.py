@@ -8,19 +8,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.cutover import changes, repair, snapshots
+from lakeferry.cutover.hotels import hotel_refreshes, propagate_snapshot
+from lakeferry.cutover.increments import BookingLayers
 from lakeferry.cutover.tables import MONTH, bookings_by_month, wide_by_month
+from lakeferry.cutover.verdict import judge_cutover
 from lakeferry.functions.sql import literal, named
-from lakeferry.migration.enrich import enrich, enrich_exports, read_clean
+from lakeferry.migration.enrich import enrich, enrich_exports, read_clean, read_dimensions
 from lakeferry.migration.layers import error_table, staging_table
 from lakeferry.operators.routing import clean_rows, error_rows
-from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS, IS_CONFIRMED
+from lakeferry.operators.skew import spread_join
+from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, IS_CONFIRMED
 from lakeferry.session import concurrently
 from lakeferry.sources.exports import read_table
 from lakeferry.sources.warehouse import Warehouse
 
-
-def _dimensions(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return [read_clean(spark, folder, spec) for spec in (CUSTOMERS, HOTELS)]
+FIRST_INCREMENT_AT = datetime(2024, 3, 16, tzinfo=UTC)
+CUTOVER_AT = datetime(2024, 4, 1, tzinfo=UTC)
 
 
 def merge_booking_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,15 +40,48 @@ def refresh_enriched(spark: SparkSession, folder: str) -> DataFrame:
     wide, errors = wide_by_month(warehouse), changes.rejected_changes(warehouse)
     wide.replace(enrich_exports(spark, folder))
     log = read_table(spark, folder, "booking_changes")
-    changes.refresh_wide_table(wide, errors, log, *_dimensions(spark, folder))
+    changes.refresh_wide_table(wide, errors, log, *read_dimensions(spark, folder))
     return wide.read().drop(MONTH)
 
 
+def migrate_increments(spark: SparkSession, folder: str) -> DataFrame:
+    """The four booking layers' counts and verdict after the bulk load and after each increment."""
+    layers = BookingLayers(Warehouse.scratch(spark), *read_dimensions(spark, folder))
+    layers.store(read_table(spark, folder, "bookings"))
+    log = read_table(spark, folder, "booking_changes")
+    for shipped_by in (FIRST_INCREMENT_AT, CUTOVER_AT):
+        layers.apply(log.where(f"exported_at < {literal(shipped_by)}"))
+        log = log.where(f"exported_at >= {literal(shipped_by)}")
+    layers.apply(log)
+    return layers.reports.read()
+
+
+def propagate_hotel_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table after following every hotel snapshot, with each hotel's last refresh."""
+    warehouse, exports = Warehouse.scratch(spark), read_table(spark, folder, "hotel_snapshots")
+    clean = [read_clean(spark, folder, spec) for spec in (BOOKINGS, CUSTOMERS)]
+    for day in snapshots.snapshot_dates(exports):
+        propagate_snapshot(warehouse, day, exports.where(f"snapshot_date = {literal(day)}"), *clean)
+    wide = wide_by_month(warehouse).read()
+    shown = wide.select("booking_id", "customer_id", wide.colRegex("`hotel_.*`"))
+    refreshes = hotel_refreshes(warehouse).read().groupBy("hotel_id")
+    return spread_join(shown, refreshes.agg(*named(refreshed_on="max(refreshed_on)")), ["hotel_id"])
+
+
+def cutover_verdict(
+    spark: SparkSession, folder: str, cutover_at: datetime = CUTOVER_AT
+) -> DataFrame:
+    """Per check-in month: whether rows and money agree and no change is still on its way."""
+    tables = ("bookings", "bookings_mirror", "booking_changes")
+    inputs = (read_table(spark, folder, table) for table in tables)
+    return judge_cutover(Warehouse.scratch(spark), *inputs, cutover_at)
+
+
 def backfill_enriched(
     spark: SparkSession, folder: str, first_month: str = "2023-01", last_month: str = "2023-12"
 ) -> DataFrame:
     """Correct some months of a wide table built from the faulty mirror, and sum up each month."""
-    wide, dimensions = wide_by_month(Warehouse.scratch(spark)), _dimensions(spark, folder)
+    wide, dimensions = wide_by_month(Warehouse.scratch(spark)), read_dimensions(spark, folder)
     mirror = clean_rows(read_table(spark, folder, "bookings_mirror"), BOOKINGS)
     wide.replace(enrich(mirror, *dimensions))
     corrected = read_table(spark, folder, "bookings")

@@ -18,14 +18,14 @@ from lakeferry.operators.skew import spread_join
 from lakeferry.plans.spec import TableSpec
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS
 from lakeferry.sources.history import LoadHistory
-from lakeferry.sources.monthly import MonthlyTable
+from lakeferry.sources.revised import RevisedTable
 from lakeferry.sources.scratch import materialize, materialize_measured
 from lakeferry.sources.warehouse import CatalogTable, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _compare_months(table: MonthlyTable, source: DataFrame) -> tuple[DataFrame, list[str]]:
+def _compare_months(table: RevisedTable, source: DataFrame) -> tuple[DataFrame, list[str]]:
     """Both sides' fingerprints per month, and the months in which they differ."""
     stored = table.read().drop(table.column)
     compared = group_fingerprints(source, stored, **{table.column: table.month})
@@ -34,7 +34,7 @@ def _compare_months(table: MonthlyTable, source: DataFrame) -> tuple[DataFrame,
     return compared, sorted(measured["months"])
 
 
-def repair_months(table: MonthlyTable, source: DataFrame) -> DataFrame:
+def repair_months(table: RevisedTable, source: DataFrame) -> DataFrame:
     """Rewrite the months in which a stored copy differs from its source, then verify it.
 
     The months switch over together, so a repair that stopped is simply run again.
@@ -68,7 +68,7 @@ def month_range(first: str, last: str) -> list[str]:
 
 
 def backfill_wide_table(
-    wide: MonthlyTable,
+    wide: RevisedTable,
     first_month: str,
     last_month: str,
     raw_bookings: DataFrame,

@@ -1,25 +1,39 @@
 """The tables that are kept by check-in month during the cutover.
 
-Changes and load faults cluster in a few months, so this layout keeps corrections small.
+Load faults cluster in a few months, so this layout keeps corrections small. Changes to single
+bookings and hotels are kept beside the months until there are enough to fold in.
 """
 
 from lakeferry.functions.dates import UNKNOWN_MONTH, month_label, month_of_text
 from lakeferry.migration.enrich import WIDE_COLUMNS
-from lakeferry.sources import schemas
-from lakeferry.sources.monthly import MonthlyTable
+from lakeferry.plans.travel import BOOKINGS
+from lakeferry.sources.revised import RevisedTable
 from lakeferry.sources.warehouse import Warehouse
 
 MONTH = "check_in_month"
 MONTH_OF_RAW_BOOKING = f"coalesce({month_of_text('check_in')}, '{UNKNOWN_MONTH}')"
+_MONTH_OF_CLEAN_BOOKING = month_label("check_in")
 
 
-def bookings_by_month(warehouse: Warehouse) -> MonthlyTable:
+def bookings_by_month(warehouse: Warehouse) -> RevisedTable:
     """The warehouse's copy of the legacy bookings, in their raw form."""
-    month = MONTH_OF_RAW_BOOKING
-    return warehouse.monthly_table("cutover", "bookings", schemas.BOOKINGS, MONTH, month)
+    schema, month = BOOKINGS.columns, MONTH_OF_RAW_BOOKING
+    return RevisedTable(warehouse, "cutover", "bookings", schema, MONTH, month)
 
 
-def wide_by_month(warehouse: Warehouse) -> MonthlyTable:
+def staging_by_month(warehouse: Warehouse) -> RevisedTable:
+    """The clean, typed bookings."""
+    schema, month = BOOKINGS.staging_schema, _MONTH_OF_CLEAN_BOOKING
+    return RevisedTable(warehouse, "cutover", "clean_bookings", schema, MONTH, month)
+
+
+def errors_by_month(warehouse: Warehouse) -> RevisedTable:
+    """The bookings that are rejected as they now stand."""
+    schema, month = BOOKINGS.error_schema, MONTH_OF_RAW_BOOKING
+    return RevisedTable(warehouse, "cutover", "bookings_errors", schema, MONTH, month)
+
+
+def wide_by_month(warehouse: Warehouse) -> RevisedTable:
     """The wide table that is kept current instead of being rebuilt."""
-    month = month_label("check_in")
-    return warehouse.monthly_table("cutover", "bookings_enriched", WIDE_COLUMNS, MONTH, month)
+    schema, month = WIDE_COLUMNS, _MONTH_OF_CLEAN_BOOKING
+    return RevisedTable(warehouse, "cutover", "bookings_enriched", schema, MONTH, month)

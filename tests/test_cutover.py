@@ -2,19 +2,25 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
-from lakeferry.crosscheck import with_layers
+from lakeferry.crosscheck import cross_check_sql, with_layers
 from lakeferry.cutover import changes, queries, repair, snapshots
+from lakeferry.cutover.hotels import hotel_refreshes, propagate_snapshot
+from lakeferry.cutover.increments import BookingLayers
 from lakeferry.cutover.tables import MONTH, bookings_by_month, wide_by_month
+from lakeferry.cutover.verdict import check_log, judge_cutover
 from lakeferry.functions.sql import literal
-from lakeferry.migration.enrich import enrich_exports, read_clean
+from lakeferry.migration.enrich import enrich, enrich_exports, read_clean
 from lakeferry.migration.layers import error_table, staging_table
 from lakeferry.operators import routing
 from lakeferry.operators.gates import GateFailed
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS
+from lakeferry.sources import revised
 from lakeferry.sources.exports import read_table
+from tests.odd_tables import MARCH
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -38,7 +44,7 @@ def dimensions(spark, odd_folder):
 
 
 def changed_months(before, table):
-    after = month_files(table)
+    after = month_files(table.stored)
     return {month for month in {*before, *after} if before.get(month) != after.get(month)}
 
 
@@ -56,10 +62,75 @@ def test_a_merge_counts_its_ids_and_can_be_repeated(warehouse, odd, odd_folder):
     ) == changes.Merged(inserted, updated, deleted)
     assert changes.merge_changes(
         table, odd("booking_changes")
-    ) == changes.Merged(0, inserted + updated, 0)
+    ) == changes.Merged(0, 0, 0)
     assert_matches_sql(table.read().drop(MONTH), queries.merge_booking_changes, odd_folder)
 
 
+def test_the_log_may_come_in_any_pieces_and_order(
+    spark, warehouse, odd, odd_folder, dimensions, monkeypatch
+):
+    monkeypatch.setattr(revised, "MAX_REVISIONS", 2)
+    table, wide = bookings_by_month(warehouse), wide_by_month(warehouse)
+    table.replace(odd("bookings"))
+    wide.replace(enrich_exports(spark, odd_folder))
+    stored = month_files(table.stored), month_files(wide.stored)
+    for turn, number in enumerate((2, 0, 3, 1, 0)):
+        piece = odd("booking_changes").where(f"change_id % 4 = {number}")
+        changes.merge_changes(table, piece)
+        changes.refresh_wide_table(wide, changes.rejected_changes(warehouse), piece, *dimensions)
+        is_folded = turn >= 3
+        assert ((month_files(table.stored), month_files(wide.stored)) != stored) == is_folded
+    for result, query in ((table, queries.merge_booking_changes), (wide, queries.refresh_enriched)):
+        for rows in (result.read(), spark.table(result.name)):
+            assert_matches_sql(rows.drop(MONTH), query, odd_folder)
+
+
+def test_an_increment_that_stops_or_comes_again_changes_no_count(
+    warehouse, odd, odd_folder, dimensions
+):
+    layers = BookingLayers(warehouse, *dimensions)
+    layers.store(odd("bookings"))
+    late, early = (odd("booking_changes").where(f"change_id % 2 = {n}") for n in (0, 1))
+    with stop_at(layers.tables["errors"], "replace_keys"), pytest.raises(Stopped):
+        layers.apply(early, 1)
+    for number, piece in ((1, early), (1, early), (3, late)):
+        layers.apply(piece, number)
+    assert layers.reports.count() == 3
+    expected = tuples(run_sql(odd_folder, cross_check_sql(queries.migrate_increments)))
+    assert tuples(layers.reports.read())[-1] == expected[-1]
+
+
+def test_hotel_and_booking_changes_share_the_wide_table(
+    spark, warehouse, odd, odd_folder, dimensions
+):
+    customers, hotels = dimensions
+    first, second = MARCH.date(), MARCH.date().replace(day=2)
+    clean = read_clean(spark, odd_folder, BOOKINGS)
+    propagate_snapshot(warehouse, first, odd("hotels"), clean, customers)
+    wide, log = wide_by_month(warehouse), odd("booking_changes").where(changes.IS_DELETE)
+    changes.refresh_wide_table(wide, changes.rejected_changes(warehouse), log, *dimensions)
+
+    clean = clean.join(log, "booking_id", "left_anti")
+    expected = enrich(clean, customers, hotels.where("hotel_id <> 1"))
+    for day, closed in ((second, 1), (second, 2), (first, 3)):
+        export = odd("hotels").where(f"hotel_id <> {closed}")
+        assert propagate_snapshot(warehouse, day, export, clean, customers) == expected.count()
+    assert_same_rows(spark.table(wide.name).drop(MONTH), expected)
+    refreshes = hotel_refreshes(warehouse).read().where(f"refreshed_on > {literal(first)}")
+    assert tuples(refreshes) == [(1, second)]
+
+
+def test_a_cutover_verdict_logs_every_check_and_leaves_a_report(warehouse, odd):
+    bookings, instant = odd("bookings"), MARCH.replace(day=3)
+    months = judge_cutover(warehouse, bookings, bookings, odd("booking_changes"), instant).collect()
+    assert {month.failed_checks for month in months} == {"", "backlog"}
+    checks = check_log(warehouse).read()
+    assert checks.count() == 3 * len(months)
+    assert checks.where("status = 'FAILED'").count() == sum(month.backlog > 0 for month in months)
+    [report] = Path(warehouse.folder("audit", "reports")).glob("cutover_*.txt")
+    assert len(report.read_text().splitlines()) == 2 + len(months)
+
+
 def test_a_refresh_logs_rejected_changes_once(spark, warehouse, odd, odd_folder, dimensions):
     wide, errors = wide_by_month(warehouse), changes.rejected_changes(warehouse)
     wide.replace(enrich_exports(spark, odd_folder))
@@ -75,7 +146,7 @@ def test_a_refresh_logs_rejected_changes_once(spark, warehouse, odd, odd_folder,
 def test_a_backfill_leaves_other_months_files_alone(spark, warehouse, odd, odd_folder, dimensions):
     wide = wide_by_month(warehouse)
     wide.replace(enrich_exports(spark, odd_folder))
-    rows, before = tuples(wide.read().where(f"{MONTH} <> '2023-02'")), month_files(wide)
+    rows, before = tuples(wide.read().where(f"{MONTH} <> '2023-02'")), month_files(wide.stored)
     corrected = odd("bookings").where("check_in NOT LIKE '202302%'")
     for _ in range(2):
         repair.backfill_wide_table(wide, "2023-01", "2023-06", corrected, *dimensions)
@@ -94,7 +165,7 @@ def test_a_backfill_needs_a_real_range(months):
 def test_a_repair_restores_the_source_and_then_keeps_every_month(warehouse, odd):
     table = bookings_by_month(warehouse)
     table.replace(odd("bookings_mirror"))
-    before = month_files(table)
+    before = month_files(table.stored)
     actions = dict(
         repair.repair_months(table, odd("bookings")).select(MONTH, "repair_action").collect()
     )
