@@ -13,41 +13,53 @@ from lakeferry.cutover.changes import CHANGE_ORDER, IS_DELETE, latest_changes
 from lakeferry.functions.dates import MICROS_PER_DAY, micros_between
 from lakeferry.functions.sql import literal, named
 from lakeferry.functions.values import first_label
-from lakeferry.migration.enrich import WIDE_COLUMNS, join_dimensions
+from lakeferry.migration.enrich import WIDE_COLUMNS
 from lakeferry.operators import routing
 from lakeferry.operators.gates import ERROR_RATE, slo_verdict
 from lakeferry.operators.latest import earliest
-from lakeferry.operators.skew import spread_join
+from lakeferry.operators.listed import filter_by_ids
+from lakeferry.operators.skew import HotKeys, spread_join
 from lakeferry.plans.spec import ERROR_COLUMNS, Thresholds
 from lakeferry.plans.travel import BOOKINGS
 from lakeferry.sources.batches import BatchTable
 from lakeferry.sources.frames import union_all
-from lakeferry.sources.scratch import materialize
+from lakeferry.sources.scratch import materialize, materialize_measured
 from lakeferry.sources.warehouse import Warehouse
 from lakeferry.streaming.base import StreamJob
 
 _CHANGE = {"change_id": "bigint", "changed_at": "timestamp"}
+_LOWEST = -(2**63)
+_OLDEST_ARRIVAL = "min(if(signal <=> 'START', NULL, unix_micros(changed_at)))"
+# Clean customers and hotels always have these, so a null means that there is none.
+_MATCHES = ["customer_email", "hotel_city"]
 
 
-def _append(log: BatchTable, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch to a log and read it back; if it comes again, it reads back the same."""
-    log.append(rows, stream_batch=batch_id)
+def _append(log: BatchTable, rows: DataFrame, batch_id: int, rising: str) -> DataFrame:
+    """Add a batch to a log and read it back; if it comes again, it reads back the same.
+
+    Each marker notes the ``highest`` value of ``rising`` so far. That rules out all but the recent
+    part of the log without opening it, so a batch costs the same however old the stream is.
+    """
+    if batch_id > log.progress("stream_batch"):
+        number = log.next_batch()
+        highest = f"greatest(max({rising}), {log.progress('highest', _LOWEST)})"
+        log.publish(number, stream_batch=batch_id, **log.stage(rows, number, highest=highest))
     return log.read_batches(log.batches()[-1:]).drop("batch_id")
 
 
 def _first_deliveries(log: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """The batch's changes, each once, without those that the log has from earlier batches.
 
-    Ids rise as changes are shipped, so Parquet statistics rule out most of the log. Unlike
-    streaming deduplication this holds no state in memory and merges copies before the shuffle.
+    Ids rise as changes are shipped, so only the end of the log is read. Unlike streaming
+    deduplication this holds no state in memory and merges copies before the shuffle.
     """
     changes = batch.select(*log.schema).distinct()
     if log.batches():
-        changes = materialize(changes, "changes")
-        lowest = changes.selectExpr("min(change_id)").first()[0]
-        known = log.read().where(f"change_id >= {literal(lowest)}")
-        changes = changes.join(known, "change_id", "left_anti")
-    return _append(log, changes, batch_id)
+        changes, measured = materialize_measured(changes, "changes", lowest="min(change_id)")
+        if measured["lowest"] is not None:
+            known = log.read_batches(log.batches_since("highest", measured["lowest"]))
+            changes = changes.join(known, "change_id", "left_anti")
+    return _append(log, changes, batch_id, "change_id")
 
 
 class MergeChanges(StreamJob):
@@ -83,8 +95,8 @@ class EnrichNewBookings(StreamJob):
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, hotels: DataFrame):
         super().__init__(warehouse)
-        self.customers = customers.select("customer_id", "email")
-        self.hotels = hotels.select("hotel_id", "city")
+        self.customers = customers.select("customer_id", *named(customer_email="email"))
+        self.hotels = hotels.select("hotel_id", *named(hotel_city="city"))
         self.inserts = self._log("inserts", {**_CHANGE, **BOOKINGS.columns})
         shown = ("booking_id", "check_in", "price", "currency", "status_label")
         shown += ("customer_id", "customer_email", "hotel_id", "hotel_city")
@@ -98,9 +110,14 @@ class EnrichNewBookings(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         inserts = _first_deliveries(self.inserts, batch, batch_id)
-        clean = routing.clean_rows(inserts, BOOKINGS, *_CHANGE)
-        enriched = join_dimensions(clean, self.customers, self.hotels)
-        unmatched = clean.join(_append(self.enriched, enriched, batch_id), "change_id", "left_anti")
+        joined = clean = routing.clean_rows(inserts, BOOKINGS, *_CHANGE)
+        hot = HotKeys(clean, ["customer_id"], ["hotel_id"])
+        for dimension, key in ((self.customers, "customer_id"), (self.hotels, "hotel_id")):
+            used = materialize(filter_by_ids(dimension, clean.select(key).distinct()), "used")
+            joined = spread_join(joined, used, [key], "left", keys_like=hot)
+        joined = materialize(joined, "joined")
+        self.enriched.append(joined.dropna(subset=_MATCHES), stream_batch=batch_id)
+        unmatched = joined.where(" OR ".join(f"{name} IS NULL" for name in _MATCHES))
         self.set_aside.append(self._explained(inserts, unmatched), stream_batch=batch_id)
 
     def _explained(self, inserts: DataFrame, unmatched: DataFrame) -> DataFrame:
@@ -110,12 +127,11 @@ class EnrichNewBookings(StreamJob):
         def tagged(rows: DataFrame, reason: str) -> DataFrame:
             return rows.select("*", *named(error_reason=reason, error_timestamp=literal(now)))
 
-        customers = self.customers.selectExpr("customer_id", "true AS has_customer").distinct()
-        unmatched = spread_join(unmatched, customers, ["customer_id"], "left", keys_like=inserts)
+        lacking = "if(customer_email IS NULL, 'no_clean_customer', 'no_clean_hotel')"
         parts = (
             routing.error_rows(inserts, BOOKINGS, now, "change_id"),
             tagged(routing.unrouted_rows(inserts, BOOKINGS), "'null_' || null_column"),
-            tagged(unmatched, "if(has_customer, 'no_clean_hotel', 'no_clean_customer')"),
+            tagged(unmatched, lacking).select(*self.set_aside.schema).distinct(),
         )
         return union_all(part.select(*self.set_aside.schema) for part in parts)
 
@@ -178,12 +194,14 @@ class ErrorRateGate(StreamJob):
 class PendingTimeouts(StreamJob):
     """Follows each booking from its first pending change until it is settled or times out.
 
-    A late change can move that start back, and then any earlier settlement may count. So the
-    changes are logged, and a batch works out afresh the bookings that it affects. Time is the
-    greatest ``changed_at`` seen, never the wall clock.
+    Spark's state store holds each booking's first pending change. A late change can move that start
+    back, and then an earlier settlement may count, so starts and settlements are also logged. A
+    batch reads the log only back to one timeout before its own oldest change. Time is the greatest
+    ``changed_at`` seen, never the wall clock, and is kept with the log's markers.
     """
 
     name = "pending_timeouts"
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, timeout_micros: int = MICROS_PER_DAY):
         super().__init__(warehouse)
@@ -204,31 +222,45 @@ class PendingTimeouts(StreamJob):
             "CANCELLED": "booking_status = 2",
             "PENDING": "booking_status = 3",
         }
-        return stream.select("booking_id", *_CHANGE, *named(signal=first_label(signals)))
+        changes = stream.select("booking_id", *_CHANGE, *named(signal=first_label(signals)))
+        starts = earliest(changes.where("signal = 'PENDING'"), ["booking_id"], CHANGE_ORDER)
+        return changes.unionByName(starts.withColumn("signal", F.lit("START")))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = _append(self.signals, batch, batch_id)
-        signals = self.signals.read()
-        clock = signals.selectExpr("max(unix_micros(changed_at))").first()[0]
-        overdue = f"{literal(clock)} - unix_micros(pending_at) > {self.timeout_micros}"
-        if len(self.signals.batches()) > 1:
-            expired = self.outcomes.read().where(f"outcome = 'OPEN' AND {overdue}")
-            affected = arrived.select("booking_id").union(expired.select("booking_id")).distinct()
-            affected = materialize(affected, "affected")
-            signals = spread_join(signals, affected, ["booking_id"], "left_semi")
-            signals = materialize(signals.where("signal IS NOT NULL"), "signals")
-        self.outcomes.upsert(self._outcomes(signals, overdue), stream_batch=batch_id)
-
-    def _outcomes(self, signals: DataFrame, overdue: str) -> DataFrame:
-        pending = earliest(signals.where("signal = 'PENDING'"), ["booking_id"], CHANGE_ORDER)
-        pending = pending.select(
-            "booking_id", *named(pending_at="changed_at", pending_id="change_id")
+        batch, measured = materialize_measured(batch, "batch", oldest=_OLDEST_ARRIVAL)
+        if measured["oldest"] is None:
+            return
+        pending = batch.where("signal = 'PENDING'").select("change_id").distinct()
+        new_starts = batch.where("signal = 'START'").join(pending, "change_id", "left_semi")
+        news = batch.where("signal IS DISTINCT FROM 'START'").unionByName(new_starts)
+        arrived = _append(self.signals, news, batch_id, "unix_micros(changed_at)")
+
+        clock = self.signals.progress("highest")
+        before = self.outcomes.revisions.progress("clock", measured["oldest"])
+        horizon = min(measured["oldest"], before) - self.timeout_micros
+        recent = self.signals.read_batches(self.signals.batches_since("highest", horizon))
+        recent = recent.drop("batch_id")
+
+        def overdue_at(time: int) -> str:
+            return f"{time} - unix_micros(pending_at) > {self.timeout_micros}"
+
+        touched = arrived.selectExpr("booking_id", "true AS touched").distinct()
+        affected = (
+            earliest(recent.where("signal = 'START'"), ["booking_id"], CHANGE_ORDER)
+            .where(f"unix_micros(changed_at) >= {horizon}")
+            .select("booking_id", *named(pending_at="changed_at", pending_id="change_id"))
+            .join(touched, "booking_id", "left")
+            .where(f"touched OR {overdue_at(clock)} AND NOT {overdue_at(before)}")
         )
+        outcomes = self._outcomes(materialize(affected, "affected"), recent, overdue_at(clock))
+        self.outcomes.upsert(outcomes, stream_batch=batch_id, notes={"clock": clock})
+
+    def _outcomes(self, pending: DataFrame, signals: DataFrame, overdue: str) -> DataFrame:
         in_time = (
             "(changed_at > pending_at OR changed_at = pending_at AND change_id > pending_id) "
             f"AND {micros_between('pending_at', 'changed_at')} <= {self.timeout_micros}"
         )
-        settling = signals.where("signal <> 'PENDING'")
+        settling = signals.where("signal NOT IN ('PENDING', 'START')")
         settling = spread_join(settling, pending, ["booking_id"], condition=in_time)
         settled = earliest(settling.select(*signals.columns), ["booking_id"], CHANGE_ORDER)
         outcome = f"coalesce(signal, if({overdue}, 'TIMED_OUT', 'OPEN'))"

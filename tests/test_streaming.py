@@ -1,11 +1,15 @@
 """Streams give the same result over many batches, in any order, across a stop in mid-batch."""
 
+import os
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakeferry.crosscheck import with_layers
 from lakeferry.migration.enrich import read_clean
 from lakeferry.plans.travel import CUSTOMERS, HOTELS
+from lakeferry.sources import markers
 from lakeferry.sources.batches import BatchTable
 from lakeferry.streaming import changes, loads, queries
 from lakeferry.streaming.base import stream_table
@@ -115,3 +119,32 @@ def test_an_outcome_is_revised_as_time_passes_and_late_changes_arrive(spark, war
         write_file(file, arrow_table(SCHEMAS["booking_changes"], [change]))
         job.catch_up(stream_table(spark, str(tmp_path), "booking_changes"))
         assert tuples(job.outcomes.read().select("booking_id", "outcome")) == [(1, outcome)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "log"), [(changes.PendingTimeouts, "signals"), (changes.ErrorRateGate, "counted")]
+)
+def test_a_batch_reads_only_the_recent_log(spark, warehouse, tmp_path, monkeypatch, make_job, log):
+    for day in range(10):
+        at = MARCH + timedelta(day)
+        change = (day, "update", at, at, day, *[None] * 6, 3, None)
+        file = tmp_path / "booking_changes" / f"{day}.parquet"
+        write_file(file, arrow_table(SCHEMAS["booking_changes"], [change]))
+        os.utime(file, (day, day))
+    job, opened = make_job(warehouse), []
+    table = getattr(job, log)
+    read = table.read_batches
+    monkeypatch.setattr(table, "read_batches", lambda some: opened.append(len(some)) or read(some))
+    job.catch_up(stream_table(spark, str(tmp_path), "booking_changes", maxFilesPerTrigger="1"))
+    assert len(table.batches()) == 10 and max(opened) <= 3
+
+
+def test_an_append_touches_as_many_markers_in_an_old_table_as_in_a_new(warehouse, monkeypatch):
+    table, probes, exists = warehouse.table("raw", "numbers", {"id": "bigint"}), [], markers.exists
+    monkeypatch.setattr(markers, "exists", lambda *where: probes.append(batch) or exists(*where))
+    for batch in range(50):
+        table.publish(table.next_batch(), has_history=True, stream_batch=batch)
+    assert probes.count(49) == probes.count(2)
+    reopened = BatchTable(warehouse.spark, table.path, table.schema)
+    assert reopened.batches_with_history() == list(range(50))
+    assert reopened.batches_since("stream_batch", 37) == range(37, 50)
