@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.sql import literal, named
 from lakeferry.rehearsal import synthetic
-from lakeferry.rehearsal.defects import mark_defects, spoil, spoiled_rows
+from lakeferry.rehearsal.defects import mark_defects, spoiled_rows
 from lakeferry.rehearsal.subset import write_subset
 from lakeferry.sources.exports import read_table
 from lakeferry.sources.frames import union_all
@@ -30,21 +30,3 @@ def rehearsal_subset(spark: SparkSession, folder: str) -> DataFrame:
         return rows.select(*named(table_name=literal(table), **columns))
 
     return union_all(ids(table, rows) for table, rows in subset.items())
-
-
-def generate_hotels(spark: SparkSession, folder: str) -> DataFrame:
-    """A stand-in for the hotels export: its ids, with invented values and known defects."""
-    ids = read_table(spark, folder, "hotels")
-    return spoil(synthetic.sound_hotels(ids), synthetic.hotel_defects(ids.count()))
-
-
-def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """A stand-in for the customers export that keeps its ids and none of its names or emails."""
-    ids = read_table(spark, folder, "customers")
-    return spoil(synthetic.sound_customers(ids), synthetic.customer_defects(ids.count()))
-
-
-def generate_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """A stand-in for the bookings export that keeps its ids, and so its size and its skew."""
-    ids = read_table(spark, folder, "bookings")
-    return spoil(synthetic.sound_bookings(ids), synthetic.booking_defects(ids.count()))

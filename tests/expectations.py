@@ -6,6 +6,7 @@ Each function is named after its query, and takes the query's rows and the data
 import math
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -45,7 +46,7 @@ def _converted(value, column: str):
     if isinstance(value, str) and schemas.BOOKINGS[column] != "string":
         if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value):
             raise ArithmeticError(value)
-        return float(value)
+        return float(value) if column == "price" else int(value)
     return value
 
 
@@ -167,13 +168,77 @@ def schema_drift(result, folder):
     assert_same_rows(result, expected)
 
 
+def migrate_deliveries(result, folder):
+    expected = []
+    for delivery_id, files in _grouped(_landings(folder), lambda file: file.delivery_id).items():
+        files = {(file.file_path, file.content): file for file in files}.values()
+        source = sum(file.footer.metadata.num_rows for file in files if file.footer)
+        judged = [(row[5], row[7]) for file in files for row in file.rows if row[7] is not None]
+        errors = sum(price is None or status == 4 for price, status in judged)
+        clean = len(judged) - errors
+        fails = {
+            "volume": source < 400,
+            "ratio": not source or 10 * clean < 9 * source,
+            "errors": not source or 10 * errors > source,
+        }
+        failed = ",".join(gate for gate in fails if fails[gate])
+        expected.append((delivery_id, source, clean, errors, failed, 0 if failed else clean))
+    assert_same_rows(result, expected)
+
+
+def _salvageable(file: Landing) -> tuple[str, list[list]]:
+    if not file.footer:
+        text = "" if file.content.startswith(b"PAR1") else file.content.decode()
+        lines = [line.split("|") for line in text.split("\n") if line.count("|") == 7]
+        return "text", [[None if value == "None" else value for value in line] for line in lines]
+    records = []
+    for group in range(file.footer.num_row_groups):
+        with suppress(pa.ArrowException, OSError):
+            records += file.footer.read_row_group(group).to_pylist()
+    records = [{name.lower(): value for name, value in record.items()} for record in records]
+    fault = "damaged" if file.problem == "unreadable" else file.problem
+    return fault, [[record.get(name) for name in COLUMNS] for record in records]
+
+
+def salvage_bad_files(result, folder):
+    expected = []
+    for file in _landings(folder):
+        fault, rows = _salvageable(file) if file.problem else (None, [])
+        for row in rows:
+            row[5] = row[5].replace(",", ".") if isinstance(row[5], str) else row[5]
+            with suppress(ArithmeticError):
+                expected.append((file.file_id, fault, *map(_converted, row, COLUMNS)))
+    assert_same_rows(result, expected)
+
+
 def load_result(result, folder):
     loaded = Counter()
-    for table, _, status, reason, rows in tuples(result):
+    for layer, table, _, status, reason, rows in tuples(result):
         assert (status, reason) == ("LOADED", None)
-        loaded[table] += rows
-    sizes = _rows(folder, "SELECT table_name, table_rows FROM layer_sizes WHERE layer = 'raw'")
-    assert dict(loaded) == dict(sizes)
+        loaded[layer, table] += rows
+    sizes = _rows(folder, "FROM layer_sizes WHERE layer <> 'analytics'")
+    assert dict(loaded) == {(layer, table): rows for layer, table, rows in sizes}
+
+
+def build_star_schema(result, folder):
+    def members(table: str, key: str, order: str) -> str:
+        ranking = ", ".join(f"{name} DESC NULLS LAST" for name in order.split())
+        return f"(SELECT DISTINCT ON ({key}) * FROM {table} ORDER BY {key}, {ranking})"
+
+    def kind(key: str, attribute: str) -> str:
+        return f"if({key} IS NULL, 'unknown', if({attribute} IS NULL, 'inferred', 'known'))"
+
+    facts = f"""SELECT booking_id, price, currency,
+            customer_id, {kind("customer_id", "email")}, email,
+            hotel_id, {kind("hotel_id", "city")}, city
+        FROM staging_bookings
+        LEFT JOIN {members("staging_customers", "customer_id", "name email")} USING (customer_id)
+        LEFT JOIN {members("staging_hotels", "hotel_id", "name city")} USING (hotel_id)"""
+    assert_same_rows(result.drop_columns(["customer_key", "hotel_key"]), _rows(folder, facts))
+    for name in ("customer", "hotel"):
+        pairs = set(tuples(result.select([f"{name}_key", f"{name}_id"])))
+        assert len(pairs) == len(dict(pairs)) == len({natural for _, natural in pairs})
+        assert all(key == 0 if natural is None else key > 0 for key, natural in pairs)
 
 
 def _is_close_count(estimate: int, exact: int) -> bool:
@@ -262,36 +327,6 @@ def rehearsal_subset(result, folder):
     assert_same_rows(result, expected)
 
 
-def generate_hotels(result, folder):
-    assert_same_rows(result.select(["hotel_id"]), _rows(folder, "SELECT hotel_id FROM hotels"))
-    assert result["city"].null_count == len(result) * 6 // 100
-    assert result["star_rating"].to_pylist().count(0) == len(result) // 25
-    for _, name, _, country, stars in tuples(result):
-        assert name.endswith(" Hotel") and 1 <= country <= 999 and 0 <= stars <= 5
-
-
-def generate_customers(result, folder):
-    ids = _rows(folder, "SELECT customer_id FROM customers")
-    assert_same_rows(result.select(["customer_id"]), ids)
-    assert result["email"].null_count == len(result) // 20
-    sound = {(date(2018, 1, 1) + timedelta(n)).strftime("%Y%m%d") for n in range(2191)}
-    malformed = Counter(text for text in result["signup_date"].to_pylist() if text not in sound)
-    assert malformed.total() == len(result) // 40
-    assert len(malformed) == min(malformed.total(), 5)
-
-
-def generate_bookings(result, folder):
-    ids = _rows(folder, "SELECT booking_id, customer_id, hotel_id FROM bookings")
-    assert_same_rows(result.select(COLUMNS[:3]), ids)
-    assert result["price"].null_count == len(result) // 50
-    assert result["booking_status"].to_pylist().count(4) == len(result) // 25
-    for *_, check_in, check_out, price, currency, status in tuples(result):
-        assert "20220101" <= check_in < "20240601"
-        assert 1 <= (date.fromisoformat(check_out) - date.fromisoformat(check_in)).days <= 14
-        assert price is None or 50 <= price <= 2000 and price == round(price, 2)
-        assert currency in ("USD", "EUR", "GBP", "JPY", "AUD") and 1 <= status <= 4
-
-
 def forecast_arrivals(result, folder):
     days = [date(2022, 1, 1) + timedelta(t) for t in range(758)]
     angles = 2 * np.pi * np.arange(758) / 365.25
@@ -354,6 +389,7 @@ def segment_customers(result, folder):
     )
     if len(np.unique(points, axis=0)) >= 100:
         assert set(segments) == set(range(5))
+        points = points[:, np.ptp(points, axis=0) > 0]
         points = (points - points.mean(axis=0)) / points.std(axis=0)
         means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
         distances = ((points[:, None] - means[None]) ** 2).sum(axis=2)
