@@ -117,7 +117,7 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 @dataclass(frozen=True)
 class Frequencies:
-    """A sparse matrix, sorted by row: ``terms[term[i]]`` occurs ``count[i]`` times in ``row[i]``."""
+    """A sparse matrix in row order: ``terms[term[i]]`` occurs ``count[i]`` times in ``row[i]``."""
 
     terms: pa.Array
     row: np.ndarray

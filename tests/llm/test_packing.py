@@ -58,7 +58,8 @@ def test_odd_and_hot_rows_pack_tightly_whatever_their_partitions(cluster_like):
     rows = frame(cluster_like, COUNTS, counts).selectExpr("*", "0 AS shard", "0 AS copies")
     placed = pack_sequences(rows, pieces_per_shard=1_000).collect()
     assert padding_share(placed, counts) < 0.02
-    assert max(Counter(piece.sequence_id % 5 for piece in placed if piece.n_tokens).values()) < 1_100
+    shards = Counter(piece.sequence_id % 5 for piece in placed if piece.n_tokens)
+    assert max(shards.values()) < 1_100
     assert bag(placed) == bag(pack_sequences(rows.repartition(5), pieces_per_shard=1_000))
 
 

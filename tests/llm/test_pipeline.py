@@ -11,6 +11,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_ROWS, bag, documents, prose
 from tests.support import arrow_table, write_file
 
 ITEM = prose(900, 40)
+LABELS = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
 QUERIES = {
     name: query
     for name, query in inspect.getmembers(queries, inspect.isfunction)
@@ -21,7 +22,7 @@ QUERIES = {
 def write_corpus(folder, rows) -> str:
     tables = {
         "documents": (DOCUMENTS, rows),
-        "labels": ({"doc_id": "bigint", "quality": "int", "toxic": "int"}, [(0, 1, 0)][: len(rows)]),
+        "labels": (LABELS, [(0, 1, 0)][: len(rows)]),
         "benchmark": ({"item_id": "bigint", "text": "string"}, [(0, ITEM)][: len(rows)]),
         "pages": ({"page_id": "bigint", "url": "string", "html": "string"}, []),
     }

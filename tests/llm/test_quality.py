@@ -38,8 +38,8 @@ def test_measures_match_sql_and_need_no_python(spark, capsys):
 def test_odd_rows_without_trusted_text_go_by_the_rules_alone(cluster_like):
     fifth = " ".join(f"w{n}" for n in [*range(45), *range(5)])
     rows = [*ODD_ROWS, (20, fifth), (21, "a <b>\n\n \n \na <b>\na <b>\r\n"), (22, "a a a a a a")]
-    on_the_threshold = QualityModel(threshold=0.0)
-    judged = judge_quality(documents(cluster_like, rows), ids(cluster_like, [None]), on_the_threshold)
+    table, on_the_threshold = documents(cluster_like, rows), QualityModel(threshold=0.0)
+    judged = judge_quality(table, ids(cluster_like, [None]), on_the_threshold)
     wanted = [(n, *(m := measures(text or "")), 0.0, not m[-1]) for n, text in rows]
     assert bag(judged) == bag(wanted)
 

@@ -54,7 +54,7 @@ def test_a_shared_passage_stays_in_the_first_document_only(spark):
 def test_odd_rows_and_a_hot_passage(cluster_like):
     rng = random.Random(1)
     pool = [prose(seed, rng.choice([1, 2, 5, 8])) + rng.choice(" \n") for seed in range(6)]
-    rows = [(100 + n, "".join(rng.choices(pool, k=12)) + prose(7) * (n % 3 == 0)) for n in range(90)]
+    rows = [(n, "".join(rng.choices(pool, k=12)) + prose(7) * (n < 50)) for n in range(20, 110)]
     cleaned = remove_repeated_sentences(documents(cluster_like, rows + ODD_ROWS))
     assert bag(cleaned.select("doc_id", "kept")) == bag(brute_force(rows + ODD_ROWS))
 

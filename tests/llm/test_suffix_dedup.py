@@ -55,9 +55,11 @@ def test_odd_rows_and_crowded_shards(cluster_like, size, segments_per_shard):
     rng, passage = random.Random(2), prose(50, 60)
     rows = [(100 + n, prose(n, 30) + passage + prose(n % 7, 30)) for n in range(60)]
     rows += [(200 + n, edited(prose(51, 200), 3, rng)) for n in range(60)]
-    rows += [(300, "!" + rng.randbytes(35).hex() * 4), (301, "b" * 201), (302, "c" * 200), *ODD_ROWS]
+    rows += [(300, "!" + rng.randbytes(35).hex() * 4), (301, "b" * 201), (302, "c" * 200)]
+    rows += ODD_ROWS
     cleaned = remove_repeated_bytes(documents(cluster_like, rows), size, segments_per_shard)
-    assert bag(cleaned.selectExpr("doc_id", "kept", "size(removed)")) == bag(brute_force(rows, size))
+    wanted = brute_force(rows, size)
+    assert bag(cleaned.selectExpr("doc_id", "kept", "size(removed)")) == bag(wanted)
 
 
 def test_the_query_matches_brute_force(spark):
