@@ -1,8 +1,12 @@
 """Seeded random choices of rows and keys, made without sorting the table."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,28 +70,64 @@ def with_draws(rows: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
     return _number_copies(rows).select("*", *named(**{n: draw(n) for n in names})).drop("_copy")
 
 
-def smallest_draws(drawn: DataFrame, name: str, count: int) -> str:
-    """SQL that holds for exactly the ``count`` rows whose draw ``name`` is smallest.
+@dataclass(frozen=True)
+class _Search:
+    """A cut-off is the ``rank``-th of the ``size`` draws that, shifted right, equal ``bucket``."""
 
-    The cut-off is found from histograms of the draws' leading bits. Each pass narrows it down
-    to one bucket, until that bucket is small enough to be looked at.
+    name: str
+    rank: int
+    bucket: int = 0
+    shift: int = 64
+    size: float = math.inf
+
+    @property
+    def high(self) -> str:
+        return f"{quote(self.name)}.high"
+
+    @property
+    def holds(self) -> str:
+        in_bucket = f"shiftright({self.high}, {self.shift}) = {self.bucket}L"
+        return in_bucket if self.shift < 64 else "true"
+
+
+def _narrowed(drawn: DataFrame, searches: list[_Search]) -> list[_Search]:
+    """Close in on every cut-off by the next bits of its draw, all in one pass."""
+    buckets = ", ".join(
+        f"if({search.holds}, shiftright({search.high}, {search.shift - _BITS_PER_PASS}), NULL)"
+        for search in searches
+    )
+    counted = drawn.selectExpr(f"posexplode(array({buckets}))").dropna().groupBy("pos", "col")
+    histograms, narrowed = counted.count().toArrow().sort_by("col"), []
+    for position, search in enumerate(searches):
+        histogram = histograms.filter(pc.field("pos") == position)
+        totals = [0, *accumulate(histogram["count"].to_pylist())]
+        rank = min(search.rank, totals[-1])
+        place = bisect_left(totals, rank) - 1
+        bucket, size = (histogram[c][place].as_py() if rank else 0 for c in ("col", "count"))
+        shift = search.shift - _BITS_PER_PASS
+        narrowed.append(_Search(search.name, rank - totals[place], bucket, shift, size))
+    return narrowed
+
+
+def smallest_draws(drawn: DataFrame, cuts: Sequence[tuple[str, int]]) -> list[str]:
+    """For each draw's name and a count: SQL that holds for just that many rows, the smallest.
+
+    The cut-offs are found from histograms of the draws' leading bits. Each pass narrows all of them
+    down to one bucket, until those buckets are small enough to be looked at.
     """
-    if count <= 0:
-        return "false"
-    high, low = f"{quote(name)}.high", f"{quote(name)}.low"
-    candidates, shift = drawn, 64
-    while True:
-        shift -= _BITS_PER_PASS
-        buckets = candidates.groupBy(F.expr(f"shiftright({high}, {shift}) AS bucket")).count()
-        histogram = buckets.toArrow().sort_by("bucket").to_pydict()
-        for bucket, size in zip(histogram["bucket"], histogram["count"]):
-            if count <= size:
-                break
-            count -= size
-        else:
-            return "true"
-        first, last = bucket << shift, ((bucket + 1) << shift) - 1
-        candidates = drawn.where(f"{high} BETWEEN {first}L AND {last}L")
-        if size <= 2**_BITS_PER_PASS:
-            cut_high, cut_low = sorted(candidates.selectExpr(high, low).collect())[count - 1]
-            return f"({high} < {cut_high}L OR {high} = {cut_high}L AND {low} <= {cut_low}L)"
+    searches = [_Search(name, max(count, 0)) for name, count in cuts]
+    if not searches:
+        return []
+    while any(search.size > 2**_BITS_PER_PASS for search in searches):
+        searches = _narrowed(drawn, searches)
+    draws = ", ".join(f"if({search.holds}, {quote(search.name)}, NULL)" for search in searches)
+    candidates = drawn.selectExpr(f"posexplode(array({draws}))").where("col IS NOT NULL").collect()
+
+    def is_chosen(position: int, search: _Search) -> str:
+        if not search.rank:
+            return "false"
+        high, low = sorted(draw for at, draw in candidates if at == position)[search.rank - 1]
+        tie = f"{search.high} = {high}L AND {quote(search.name)}.low <= {low}L"
+        return f"({search.high} < {high}L OR {tie})"
+
+    return [is_chosen(position, search) for position, search in enumerate(searches)]

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import literal, named, quote
 from lakeferry.operators.sampling import smallest_draws, with_draws
-from lakeferry.session import concurrently
 from lakeferry.sources.scratch import materialize
 
 
@@ -35,8 +33,7 @@ def mark_defects(rows: DataFrame, defects: Sequence[Defect], seed: int = 42) ->
     """
     drawn = materialize(with_draws(rows, [f"_{defect.name}" for defect in defects], seed), "draws")
     cuts = [(f"_{defect.name}", count) for defect in defects for count in defect.running_counts()]
-    found = concurrently(rows.sparkSession, [partial(smallest_draws, drawn, *cut) for cut in cuts])
-    is_chosen = dict(zip(cuts, found))
+    is_chosen = dict(zip(cuts, smallest_draws(drawn, cuts)))
 
     hits, new_values = {}, {}
     for defect in defects:
