@@ -2,8 +2,9 @@
 
 A node's density is its characters per tag, scaled down by how much of it is links. The container
 whose children's densities sum highest is the core of the article. The lowest density on the path
-from the body to the core is the threshold that further parts have to reach. Elements that declare
-themselves to be something else are left out first, since density can't tell a comment from prose.
+from the body to the core is the threshold that further parts have to reach. Density can't tell a
+long comment from prose, so elements that declare themselves to be something else are left out
+first, and the core is looked for near the headline.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import named
 from lakeferry.llm.batches import slices
-from lakeferry.llm.dom import CONTAINERS, Node, parse
+from lakeferry.llm.dom import CONTAINERS, HEADINGS, Node, parse
 from lakeferry.llm.steps import use_small_batches
 
 # Tags, ARIA roles and usual class or id words of what surrounds an article.
@@ -30,9 +31,9 @@ _OTHER_NAMES = {
 }
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LISTS = {"ul", "ol", "dl", "table"}
-# A further part of the article has at least this share of the core's density sum.
-_MIN_PART_SHARE = 0.25
+_BOXES = {"div", "section", "ul", "ol", "dl", "table"}
+# A container with less than this share of the greatest density sum is a mere teaser or note.
+_MIN_SHARE = 0.25
 
 
 def _subtree_sums(nodes: list[Node], values: list) -> list:
@@ -110,11 +111,14 @@ class _Page:
 
         self.chars = counted(lengths)
         self.link_chars = counted(n if link else 0 for n, link in zip(lengths, in_link))
+        in_paragraph = _within(nodes, [node.tag == "p" for node in nodes])
+        self.bare_links = counted(node.tag == "a" and not p for node, p in zip(nodes, in_paragraph))
         tags = counted(bool(node.tag) for node in nodes)
         link_tags = counted(node.tag == "a" for node in nodes)
         link_share = self.link_chars[0] / max(self.chars[0], 1)
         counts = zip(self.chars, self.link_chars, tags, link_tags)
         self.density = [composite_density(*node_counts, link_share) for node_counts in counts]
+        self.containers = [number for number, node in enumerate(nodes) if node.tag in CONTAINERS]
         self.density_sum = [0.0] * len(nodes)
         for node, density in zip(nodes[1:], self.density[1:]):
             self.density_sum[node.parent] += density
@@ -125,40 +129,76 @@ class _Page:
             path.append(self.nodes[path[-1]].parent)
         return path
 
-    def _candidates(self) -> list[int]:
-        """The containers; only those in a declared article, unless it is a mere teaser."""
-        containers = [n for n, node in enumerate(self.nodes) if node.tag in CONTAINERS]
-        declared = [number for number in containers if self.in_article[number]]
-        least = _MIN_PART_SHARE * max(self.density_sum[number] for number in containers)
-        return declared if any(self.density_sum[n] >= least for n in declared) else containers
-
-    def content(self) -> list[bool]:
-        """Whether each node belongs to the article."""
-        nodes, candidates = self.nodes, self._candidates()
-        core = max(candidates, key=self.density_sum.__getitem__)
-        path = self._path_to_body(core)
+    def _under(self, roots) -> list[bool]:
+        return _within(self.nodes, [number in roots for number in range(len(self.nodes))])
+
+    def _scope(self, headline: int) -> list[bool]:
+        """The narrowest place with weighty prose: around the headline, or in a declared article."""
+        prose = [0.0] * len(self.nodes)
+        for node, density in zip(self.nodes[1:], self.density[1:]):
+            prose[node.parent] += density * (node.tag not in HEADINGS)
+        least = _MIN_SHARE * max(self.density_sum[number] for number in self.containers)
+        weighty = {n for n in self.containers if self.density_sum[n] >= least and prose[n] > 0}
+        if not self.in_article[headline] and any(self.in_article[n] for n in weighty):
+            return self.in_article
+        holds = _subtree_sums(self.nodes, [n in weighty for n in range(len(self.nodes))])
+        path = self._path_to_body(headline)
+        return self._under({next((number for number in path if holds[number]), 0)})
+
+    def _parts(self, core: int, scope: list[bool]) -> set[int]:
+        """The core, and the containers beside it that reach the threshold and continue it."""
+        nodes, path = self.nodes, self._path_to_body(core)
+        whole = next((number for number in path if nodes[number].tag == "article"), core)
         threshold = min(self.density[number] for number in path)
         too_thin = _within(nodes, [density < threshold for density in self.density])
+        style = nodes[core].tag, nodes[core].attributes.get("class")
+
+        def continues(number: int) -> bool:
+            node = nodes[number]
+            alike = node.tag != "article" and (node.tag, node.attributes.get("class")) == style
+            alike &= self.in_article[number] == self.in_article[core]
+            if alike and node.parent == nodes[core].parent and not self.bare_links[number]:
+                if style[1] or (scope[number] and not scope[0]):
+                    return True
+            weighty = self.density_sum[number] >= _MIN_SHARE * self.density_sum[core]
+            plain = self.density[number] >= self.density[core] / 2
+            return alike and weighty and plain and not too_thin[number]
+
+        return {whole, *filter(continues, set(self.containers) - set(path))}
+
+    def _opening(self, headline: int, core: int) -> set[int]:
+        """A headline that stands before the core, with the plain text that leads from it there."""
+        if not 0 < headline < core:
+            return set()
+        parent, path = self.nodes[headline].parent, set(self._path_to_body(core))
+        between = range(headline, core) if parent in path else ()
+        beside = (n for n in between if self.nodes[n].parent == parent and n not in path)
+        return {headline, *(number for number in beside if not self.bare_links[number])}
+
+    def _fringe(self, core: int) -> list[int]:
+        """Where paragraphs lie loose in the core: the boxes before and after them."""
+        children = [n for n, node in enumerate(self.nodes) if n and node.parent == core]
+        loose = [n for n in children if self.nodes[n].tag not in CONTAINERS and self.chars[n]]
+        own = sum(self.density[n] for n in loose if self.nodes[n].tag not in HEADINGS)
+        if self.in_article[core] or 2 * own <= self.density_sum[core]:
+            return []
+        return [number for number in children if not loose[0] <= number <= loose[-1]]
 
-        least = _MIN_PART_SHARE * self.density_sum[core]
-        parts = {n for n in candidates if not too_thin[n] and self.density_sum[n] >= least}
-        parts -= set(path)
-        parts.add(next((number for number in path if nodes[number].tag == "article"), core))
-        headlines = [n for n, node in enumerate(nodes) if node.tag == "h1" and self.chars[n]]
-        if headlines and headlines[-1] < core and not self.link_chars[headlines[-1]]:
-            parts.add(headlines[-1])
-        chosen = _within(nodes, [number in parts for number in range(len(nodes))])
-
-        link_lists = [
-            chosen[n] and (node.tag in CONTAINERS or node.tag in _LISTS) and self._is_links(n)
-            for n, node in enumerate(nodes)
-        ]
-        dropped = map(max, _within(nodes, link_lists), self.left_out)
+    def content(self) -> list[bool]:
+        """Whether each node belongs to the article."""
+        nodes = self.nodes
+        titles = (n for n, node in enumerate(nodes) if node.tag == "h1")
+        headline = max((n for n in titles if self.chars[n] > self.link_chars[n]), default=0)
+        scope = self._scope(headline)
+        core = max((n for n in self.containers if scope[n]), key=self.density_sum.__getitem__)
+        parts = self._parts(core, scope)
+        chosen = self._under(parts | self._opening(headline, core))
+
+        boxes = (n for n, node in enumerate(nodes) if node.tag in _BOXES or n in parts)
+        link_lists = {n for n in boxes if chosen[n] and 2 * self.link_chars[n] > self.chars[n]}
+        dropped = map(max, self._under({*link_lists, *self._fringe(core)}), self.left_out)
         return [taken and not gone for taken, gone in zip(chosen, dropped)]
 
-    def _is_links(self, number: int) -> bool:
-        return 4 * self.link_chars[number] > 3 * self.chars[number]
-
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line, with single spaces inside."""

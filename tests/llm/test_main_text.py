@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given as for_all
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from lakeferry.llm.main_text import composite_density, extract_main_text, main_text
 from lakeferry.llm.queries import page_texts
 from tests.llm.corpus import bag, given, prose
+from tests.llm.pages import unmarked_page
 from tests.support import data_folder, frame
 
 BLOCKS = ["A headline", prose(1, 60), "Short.", prose(2, 90), prose(3, 40)]
@@ -42,6 +44,15 @@ def test_the_article_is_found(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+def test_unmarked_notices_sidebars_and_comments_are_mostly_left_out():
+    found = true = right = 0
+    for page, blocks in map(unmarked_page, range(1_000, 1_400)):
+        words, wanted = Counter(main_text(page).split()), Counter(" ".join(blocks).split())
+        found, true = found + words.total(), true + wanted.total()
+        right += (words & wanted).total()
+    assert right >= 0.97 * found and right >= 0.99 * true
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p title='a>b'> caf&eacute;&#33;\n &lt;b&gt; <b>bo</b>ld<br>1 < 2 <a href=x>link</a>."
     assert main_text(f"{page}<!-- <p>no --><p hidden>no") == "café! <b> bold 1 < 2 link."
