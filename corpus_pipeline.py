@@ -51,10 +51,15 @@ STAGES = [
 ]
 
 
+def _after(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """Each stage's input lies in its working space, and so goes once its result is written."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    with working_space(spark) as keep:
+        return keep(stage(spark, _after(spark, sf_dir, earlier), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, writing each result as Parquet and rereading it."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with working_space(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    return _after(spark, sf_dir, STAGES)
