@@ -90,7 +90,7 @@ def pack_sequences(
             .append_column("sequence_offset", pa.array(offsets, pa.int32()))
         )
 
-    # The copies of a repeated row go round the shards, so they can't swell one of them.
+    # The copies of a repeated row are dealt over the shards, so they can't swell one of them.
     home = f"pmod(xxhash64(doc_id, doc_offset, n_tokens), {shards})"
     dealt = (
         distinct.where("n_tokens > 0")

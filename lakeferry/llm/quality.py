@@ -3,7 +3,8 @@
 Words and word pairs are hashed into buckets, and one multinomial over the buckets is counted from
 the trusted documents and one from the whole corpus (Xie et al., "Data selection for language
 models via importance resampling", 2023). A document's score is its mean log-likelihood ratio.
-Everything is a Spark expression, and n-grams are summed before they are shuffled.
+Copies of a text count as one, or a large group of them would move every score. Everything is a
+Spark expression, and n-grams are summed before they are shuffled.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from lakeferry.functions.sql import literal, named
 from lakeferry.llm.documents import KEY, keyed
 from lakeferry.llm.steps import settle_measured
+from lakeferry.operators.listed import MAX_BROADCAST_IDS
+from lakeferry.operators.skew import spread_join
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -21,8 +24,9 @@ WINDOW_WORDS = 5
 
 _WORD = literal(r"[^\x20\x09-\x0D]+")
 _WORDS = f"regexp_extract_all(text, {_WORD}, 0)"
-# Weights are whole millionths, so that their sums don't depend on the order of adding.
+# Weights and a copy's share are whole numbers of these parts, so no sum depends on its order.
 _UNIT = 1_000_000
+_SHARES = 5_040
 
 
 @dataclass(frozen=True)
@@ -99,17 +103,30 @@ def _hashed_grams(rows: DataFrame, buckets: int, *carried: str) -> DataFrame:
     return hashed.select(*carried, *named(bucket=f"pmod(gram, {buckets})"))
 
 
+def _with_share(rows: DataFrame) -> DataFrame:
+    """Give each row its ``share`` of its text; the texts stay in place if few have copies."""
+    copied = rows.groupBy("version").agg(*named(copies="count(*)")).where("copies > 1")
+    copied, measured = settle_measured(copied, "copied", size="count(*)")
+    if measured["size"] <= MAX_BROADCAST_IDS:
+        rows = rows.join(F.broadcast(copied), "version", "left")
+    else:
+        rows = spread_join(rows, copied, ["version"], "left")
+    return rows.withColumn("share", F.expr(f"{_SHARES} DIV coalesce(copies, 1)"))
+
+
 def _log_ratios(rows: DataFrame, trusted: DataFrame, model: QualityModel) -> DataFrame:
     """The ``weight`` of each bucket that the corpus uses."""
     ids = trusted.select(*named(doc_id="bigint(doc_id)")).distinct()
     sample = ids.orderBy(F.xxhash64("doc_id")).limit(model.max_trusted)
-    marked = rows.join(F.broadcast(sample.withColumn("mark", F.lit(True))), "doc_id", "left")
-    counts = _hashed_grams(marked, model.buckets, "mark").groupBy("bucket")
-    counts = counts.agg(*named(raw="count(*)", trusted="count(mark)"))
+    sample = F.broadcast(sample.withColumn("mark", F.lit(True)))
+    marked = _with_share(rows).join(sample, "doc_id", "left")
+    counts = _hashed_grams(marked, model.buckets, "share", "mark").groupBy("bucket")
+    counts = counts.agg(*named(raw="sum(share)", trusted="sum(if(mark, share, 0))"))
     counts, totals = settle_measured(counts, "grams", raw="sum(raw)", trusted="sum(trusted)")
 
     expected = F.col("raw") * ((totals["trusted"] or 0) / (totals["raw"] or 1))
-    ratio = (F.col("trusted") + model.smoothing) / (expected + model.smoothing)
+    smoothing = model.smoothing * _SHARES
+    ratio = (F.col("trusted") + smoothing) / (expected + smoothing)
     return counts.select("bucket", F.round(_UNIT * F.ln(ratio)).cast("bigint").alias("weight"))
 
 

@@ -4,6 +4,9 @@ import re
 from collections import Counter
 from importlib.resources import files
 
+import pytest
+
+from lakeferry.llm import quality
 from lakeferry.llm.quality import QualityModel, drop_low_quality, judge_quality
 from lakeferry.llm.queries import quality_verdicts
 from lakeferry.llm.tables import read_corpus_table, trusted_documents
@@ -49,6 +52,13 @@ def test_a_clean_corpus_is_left_alone(spark):
     assert bag(drop_low_quality(table, ids(spark, range(100)))) == bag(table)
 
 
+@pytest.mark.parametrize("trusted, broadcast_ids", [(range(100), 10), (range(200, 450), 0)])
+def test_a_third_of_copies_moves_no_verdict(cluster_like, monkeypatch, trusted, broadcast_ids):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_IDS", broadcast_ids)
+    table = documents(cluster_like, [(n, prose(min(n, 300))) for n in range(450)])
+    assert drop_low_quality(table, ids(cluster_like, trusted)).count() == 450
+
+
 def test_the_ratio_tells_held_out_junk_from_good_text(spark):
     folder = data_folder("sf0.1")
     trusted = trusted_documents(spark, folder).where("doc_id % 3 <> 0")
