@@ -49,6 +49,18 @@ def scan_parquet(spark: SparkSession, path: str, hints: Schema = {}, **options:
     return reader.options(**folder.options, **options).parquet(path)
 
 
+def _stored_types(folder: Folder, declared: Schema) -> Schema:
+    """The types found in a folder, or the declared ones while it has no files."""
+    try:
+        return folder.types_of_file() or {
+            field.name: field.dataType.simpleString() for field in _stored_schema(folder, declared)
+        }
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared
+
+
 def read_declared(
     reader: DataFrameReader | DataStreamReader, folder: Folder, schema: Schema, path: str
 ) -> DataFrame:
@@ -57,12 +69,7 @@ def read_declared(
     Raises ``MissingColumns`` for one that is in no file and no folder name, whatever its case. A
     value that doesn't convert without loss fails the job that reads it.
     """
-    try:
-        stored = {f.name.lower(): f.dataType.simpleString() for f in _stored_schema(folder, schema)}
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        stored = {name.lower(): kind for name, kind in schema.items()}
+    stored = {name.lower(): kind for name, kind in _stored_types(folder, schema).items()}
     if missing := [name for name in schema if name.lower() not in stored]:
         raise MissingColumns(folder.path, missing)
 
@@ -77,7 +84,8 @@ def read_declared(
         return f"coalesce({converted(column, asked[name], schema[name])}, {failure}) AS {column}"
 
     rows = reader.options(**folder.options).schema(ddl(asked)).parquet(path)
-    return rows.selectExpr(*map(declared, schema))
+    as_declared = asked == schema and not folder.partitioning
+    return rows if as_declared else rows.selectExpr(*map(declared, schema))
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

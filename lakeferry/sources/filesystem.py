@@ -54,6 +54,17 @@ def read_text(spark: SparkSession, uri: str) -> str:
         stream.close()
 
 
+def read_end(spark: SparkSession, uri: str, size: int) -> bytes:
+    """Up to ``size`` bytes from the end of a file."""
+    filesystem, path = _resolve(spark, uri)
+    stream = filesystem.open(path)
+    try:
+        stream.seek(max(filesystem.getFileStatus(path).getLen() - size, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
     """Write a small file, in place of an earlier one."""
     filesystem, path = _resolve(spark, uri)

@@ -2,8 +2,8 @@
 
 import math
 import sys
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from lakeferry.functions.sql import Schema, ddl, named
 from lakeferry.functions.values import first_label
 from lakeferry.operators.gates import GateFailed
-from lakeferry.sources.filesystem import is_file, qualified
+from lakeferry.sources.filesystem import is_file, qualified, read_end
 from lakeferry.sources.parquet_bytes import DAMAGE
 
 # The functions below travel with their tasks, so executors need not have this package.
@@ -69,22 +69,25 @@ def _columns(footer: pq.FileMetaData) -> list[tuple]:
     return columns
 
 
+def _footer(read_last: Callable[[int], bytes]) -> tuple[int | None, list | None]:
+    """Trouble with the storage is raised; only what was read can make a file unreadable."""
+    end = read_last(8)
+    tail = read_last(int.from_bytes(end[:4], "little") + 8) if end[4:] == b"PAR1" else b""
+    try:
+        footer = pq.read_metadata(pa.BufferReader(tail))
+        return footer.num_rows, _columns(footer)
+    except DAMAGE:
+        return None, None
+
+
 def _read_footer(stores: dict, uri: str) -> tuple[int | None, list | None]:
-    """Trouble with the storage fails the task; only what was read can make a file unreadable."""
     scheme, host, path, *_ = urlsplit(uri)
     if (scheme, host) not in stores:
         stores[scheme, host] = FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{host}/")
     store, root = stores[scheme, host]
     with store.open_input_file(root.rstrip("/") + unquote(path)) as file:
-        size = file.size()
-        end = file.read_at(min(8, size), max(size - 8, 0))
-        length = int.from_bytes(end[:4], "little") + 8
-        tail = file.read_at(length, size - length) if end[4:] == b"PAR1" and length < size else b""
-    try:
-        footer = pq.read_metadata(pa.BufferReader(tail))
-        return footer.num_rows, _columns(footer)
-    except DAMAGE:
-        return None, None
+        length = file.size()
+        return _footer(lambda size: file.read_at(min(size, length), max(length - size, 0)))
 
 
 def _add_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +103,12 @@ class Folder:
     """All files under a path, or the one that it names, but not hidden ones like ``_SUCCESS``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+        self.spark, self.path, self._is_file = spark, path, is_file(spark, path)
+
+    def types_of_file(self) -> Schema | None:
+        """If the path is one readable file: its columns, for which no job is needed."""
+        columns = self._is_file and _footer(partial(read_end, self.spark, self.path))[1]
+        return {name: kind for name, kind, _ in columns if kind} if columns else None
 
     @cached_property
     def _listing(self) -> DataFrame:
@@ -122,7 +130,7 @@ class Folder:
     @cached_property
     def partitioning(self) -> Schema:
         """The columns held as ``name=value`` folders, each in a type that changes no value."""
-        if is_file(self.spark, self.path):
+        if self._is_file:
             return {}
         depth = qualified(self.spark, self.path).count("/") + 1
         parts = "split(file_path, '/')"
