@@ -60,7 +60,8 @@ def _tally_labels(batches: Iterator) -> Iterator[pa.RecordBatch]:
         is_toxic = batch["label"].to_numpy()[found.row] == 1
         toxic = np.bincount(found.term[is_toxic], minlength=len(found.terms))
         harmless = np.bincount(found.term[~is_toxic], minlength=len(found.terms))
-        yield pa.record_batch({"term": found.terms, "toxic": toxic, "harmless": harmless})
+        tally = pa.record_batch({"term": found.terms, "toxic": toxic, "harmless": harmless})
+        yield tally.filter(toxic + harmless > 0)
 
 
 def _terms_by_number(candidates: list[str], batches: Iterator) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """Lexicon and pattern voters on toxicity, and the terms of a text that they look for.
 
-A text's terms are its lower-case words, their first letters as stems ("idio*"), and the names of
-the patterns that it matches ("<threat>"). A voter fires if the text has one of its terms.
+A text's terms are its lower-case words, their first letters as stems ("idio*"), the stems that
+several of its words share ("idio**"), and the names of the patterns that it matches ("<threat>").
+A voter fires if the text has one of its terms.
 """
 
 from collections.abc import Sequence
@@ -52,22 +53,27 @@ def _among(terms: pa.Array, listed: Sequence[str]) -> np.ndarray:
     return np.asarray(pc.is_in(terms, pa.array(listed, pa.string())))
 
 
+def _starred(terms: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(terms, "*", "")
+
+
 def terms_of(texts: pa.Array, known: Sequence[str] | None = None) -> Frequencies:
     """Which text has which term; with ``known`` terms, the only stems are those among them."""
     rows, words = words_of(texts)
     found = Frequencies.of(rows, words.dictionary_encode())
     terms, rows, numbers = [found.terms], [found.row], [found.term]
 
-    lengths = _STEM_LENGTHS if known is None else {len(t) - 1 for t in known if t.endswith("*")}
-    for length in lengths:
-        starts = pc.utf8_slice_codeunits(found.terms, 0, length)
-        stems = pc.binary_join_element_wise(starts, "*", "")
-        fits = np.asarray(pc.utf8_length(stems)) > length if known is None else _among(stems, known)
-        stems, hits = stems.filter(fits).dictionary_encode(), fits[found.term]
-        own = stems.indices.to_numpy()[fits.cumsum()[found.term[hits]] - 1]
-        numbers.append(sum(map(len, terms)) + own)
-        rows.append(found.row[hits])
-        terms.append(stems.dictionary)
+    wanted = [f"{term.rstrip('*')}*" for term in known or () if term.endswith("*")]
+    for length in _STEM_LENGTHS if known is None else {len(stem) - 1 for stem in wanted}:
+        stems = _starred(pc.utf8_slice_codeunits(found.terms, 0, length))
+        fits = _among(stems, wanted) if wanted else np.asarray(pc.utf8_length(stems)) > length
+        hits = fits[found.term]
+        own = stems.filter(fits).dictionary_encode().take(fits.cumsum()[found.term[hits]] - 1)
+        stemmed = Frequencies.of(found.row[hits], own)
+        for least, names in ((1, stemmed.terms), (2, _starred(stemmed.terms))):
+            rows.append(stemmed.row[stemmed.count >= least])
+            numbers.append(sum(map(len, terms)) + stemmed.term[stemmed.count >= least])
+            terms.append(names)
 
     suspects = _matching(texts, "|".join(PATTERNS.values()))
     for name, pattern in PATTERNS.items():
@@ -88,7 +94,8 @@ def with_lexicons(voters: Sequence[Voter], terms: Sequence[str], lexicons: int)
     taken, overlapping, fresh = set(), set(), []
     given = all_terms(voters)
     for place, term in enumerate([*given, *terms]):
-        stems = {f"{term[:length]}*" for length in _STEM_LENGTHS if length <= len(term.rstrip("*"))}
+        letters = 0 if term.endswith("**") else len(term.rstrip("*"))
+        stems = {f"{term[:length]}*" for length in _STEM_LENGTHS if length <= letters}
         if place >= len(given):
             if term in overlapping or stems & taken:
                 continue

@@ -56,3 +56,9 @@ def test_a_stage_copes_with_odd_rows(spark, tmp_path, name, stage):
 @pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, [])).collect() == []
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"page_texts"}))
+def test_a_corpus_without_any_text_keeps_its_rows(spark, tmp_path, name):
+    result = QUERIES[name](spark, write_corpus(tmp_path, [(0, None), (1, "")]))
+    assert sorted(row.doc_id for row in result.collect()) == [0, 1]

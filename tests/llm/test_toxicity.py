@@ -3,10 +3,12 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 from lakeferry.llm.label_model import fit_label_model
 from lakeferry.llm.queries import toxicity_scores
 from lakeferry.llm.toxicity import score_toxicity
+from lakeferry.llm.voters import listed_terms, terms_of
 from tests.llm.corpus import ODD_ROWS, bag, documents, given, prose
 from tests.support import arrow_table, assert_same_rows, data_folder, frame, write_file
 
@@ -29,6 +31,15 @@ def test_accuracies_and_a_copying_voter_are_found_without_labels():
     assert model.posterior(np.array([[1, 0, 0, 0, 0, 1]]))[0] < 0.5
 
 
+def test_terms_are_words_stems_shared_stems_and_patterns():
+    # The abuse is made up for the test.
+    texts = pa.array(["IDIOT, idiot!", "Idiotic idiots, shut up", "", "idi"])
+    known = ["<dismissal>", "idio*", "idio**", "idiot"]
+    for found in (terms_of(texts), terms_of(texts, known)):
+        listed = [sorted(terms) for terms in listed_terms(found, known, len(texts)).to_pylist()]
+        assert listed == [["idio*", "idiot"], known[:3], [], []]
+
+
 def test_the_classifier_learns_a_word_that_no_voter_knows(spark):
     # The abuse is made up for the test.
     abuse = ["stupid idiot zorblat", "vile dumb zorblat", "Shut up, moron zorblat", "loser scum"]
