@@ -75,18 +75,18 @@ def _crowded_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
     return divisible.groupBy("bucket").agg(*named(crowded=crowded)).where("crowded").drop("crowded")
 
 
+def _shared_start(first: str, last: str, most: str) -> str:
+    """SQL for how far two texts agree, by binary search."""
+    bits, further = f"sequence(int(log2({most} + 1)), 0)", "n + shiftleft(1, bit)"
+    agree = f"{further} <= {most} AND startswith({last}, left({first}, {further}))"
+    return f"aggregate({bits}, 0, (n, bit) -> if({agree}, {further}, n))"
+
+
 def _without_shared_ends(entries: DataFrame) -> DataFrame:
     """Cut off the start and the end that a whole bucket shares, which changes no distance.
 
     Splitting would remove a long shared part only a piece at a time, copying the bucket each time.
     """
-
-    def shared(first: str, last: str, most: str) -> str:
-        """How far two texts agree, by binary search."""
-        further = "n + shiftleft(1, bit)"
-        agree = f"{further} <= {most} AND startswith({last}, left({first}, {further}))"
-        return f"aggregate(sequence(29, 0), 0, (n, bit) -> if({agree}, {further}, n))"
-
     extremes = named(
         shortest="min(length(rest) - coalesce(longer_by, 0))",
         lowest="min(rest)",
@@ -97,14 +97,35 @@ def _without_shared_ends(entries: DataFrame) -> DataFrame:
     ends = (
         entries.groupBy("bucket")
         .agg(*extremes)
-        .select("*", *named(head=shared("lowest", "highest", "shortest")))
-        .select("*", *named(tail=shared("lowest_back", "highest_back", "shortest - head")))
+        .select("*", *named(head=_shared_start("lowest", "highest", "shortest")))
+        .select("*", *named(tail=_shared_start("lowest_back", "highest_back", "shortest - head")))
         .select("bucket", "head", "tail")
     )
     middle = F.expr("substr(rest, head + 1, length(rest) - head - tail)")
     return spread_join(entries, ends, ["bucket"]).withColumn("rest", middle).drop("head", "tail")
 
 
+def _matches(pairs: DataFrame, one: str, other: str, max_edits: int) -> DataFrame:
+    """The pairs in which two columns are within the limit, with their ``edits``.
+
+    Spark's distance is quadratic even with a limit, so it only gets the part that differs.
+    Generators keep each step from being pushed into the next and computed again there.
+    """
+    middles = (f"substr({text}, head + 1, length({text}) - head - tail)" for text in (one, other))
+    steps = {
+        "shortest": f"least(length({one}), length({other}))",
+        "back": f"reverse({one})",
+        "other_back": f"reverse({other})",
+        "head": _shared_start(one, other, "shortest"),
+        "tail": _shared_start("back", "other_back", "shortest - head"),
+        "edits": f"levenshtein({', '.join(middles)}, {max_edits})",
+    }
+    measured = pairs
+    for name, sql in steps.items():
+        measured = measured.withColumn(name, F.expr(f"explode(array({sql}))"))
+    return measured.where("edits >= 0").select(*pairs.columns, "edits")
+
+
 def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
     """The distinct pairs of ``id`` and ``other_id`` whose rests match in some bucket."""
     roles = f"explode(array_append(sequence(0, {max_edits}), int(NULL)))"
@@ -124,12 +145,11 @@ def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
     shorter = entries.where("longer_by IS NULL").drop("longer_by")
     longer = entries.where("longer_by IS NOT NULL")
     longer = longer.withColumnsRenamed({"id": "other_id", "rest": "other_rest"})
-    # A match meets in some bucket where its rests match as well, and those are quicker to compare.
-    rests_match = f"levenshtein(rest, other_rest, {max_edits}) >= 0"
-    matches = f"(longer_by > 0 OR id < other_id) AND {rests_match}"
     # Entries far outnumber the texts that Spark estimates sizes from, so neither is broadcast.
     pairs = spread_join(longer, shorter.hint("merge"), ["bucket"], salt_by=["other_id"])
-    return pairs.where(matches).select("id", "other_id").distinct()
+    pairs = pairs.where("longer_by > 0 OR id < other_id")
+    # A match meets in some bucket where its rests match as well, and those are quicker to compare.
+    return _matches(pairs, "rest", "other_rest", max_edits).select("id", "other_id").distinct()
 
 
 def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -145,6 +165,5 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
         hot = HotKeys(pairs, ["id"], ["other_id"])
         pairs = spread_join(pairs, texts, ["id"], keys_like=hot, salt_by=["other_id"])
         pairs = spread_join(pairs, others, ["other_id"], keys_like=hot, salt_by=["id"])
-        edits = f"explode(array(levenshtein(text, other_text, {max_edits})))"
-        measured = pairs.where("block = other_block").withColumn("edits", F.expr(edits))
+        measured = _matches(pairs.where("block = other_block"), "text", "other_text", max_edits)
         return keep(measured.where("edits > 0").select("block", "text", "other_text", "edits"))

@@ -182,6 +182,15 @@ def test_similar_texts_finds_every_pair_also_in_crowded_buckets(
     )
 
 
+def test_long_texts_that_nearly_all_match_are_compared_by_their_differing_part(spark):
+    cores = sorted({"".join(random.Random(n).choices("abc", k=5)) for n in range(120)})
+    texts = [("town", "by the sea " * 2_000 + core + " with a view" * 900) for core in cores]
+    rows = frame(spark, {"block": "string", "text": "string"}, texts)
+    distances = itertools.starmap(edit_distance, itertools.combinations(cores, 2))
+    expected = [(edits,) for edits in distances if edits <= 2]
+    assert_same_rows(edit_join.similar_texts(rows, 2).select("edits"), expected)
+
+
 def test_fingerprints_ignore_order_and_notice_everything_else(spark):
     base = [("a", None), ("b", "x")]
     variants = {
