@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from lakeferry.llm.batches import as_bytes, byte_kinds, cut_at, rows_of
 
@@ -34,11 +34,11 @@ class PreTokenizer:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._model, self._to_symbols = self._tokenizer.model, normalizers.ByteLevel().normalize_str
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         longest_first = (re.escape(text.encode()) for text in sorted(added, key=len, reverse=True))
         self._special = re.compile(b"|".join(longest_first) or b"(?!)")
+        self._added = set(added)
         self._kinds: dict[str, int] = {}
 
     def _kind_of(self, character: str) -> int:
@@ -85,4 +85,6 @@ class PreTokenizer:
 
     def count_pieces(self, pre_token: str) -> int:
         """How many tokens a pre-token becomes."""
-        return len(self._tokenizer.encode(pre_token, add_special_tokens=False))
+        if pre_token in self._added:
+            return 1
+        return len(self._model.tokenize(self._to_symbols(pre_token)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.sql import named
-from lakeferry.llm.batches import SLICE_BYTES, Frequencies, slices
+from lakeferry.llm.batches import Frequencies, slices
 from lakeferry.llm.documents import KEY, keyed
 from lakeferry.llm.pre_tokens import PreTokenizer, require_byte_level
 from lakeferry.llm.steps import settle
@@ -26,6 +26,8 @@ from lakeferry.llm.steps import settle
 # Together these bound the broadcast at 20 MB. They move work between two joins, never a count.
 BROADCAST_PRE_TOKENS = 500_000
 BROADCAST_PRE_TOKEN_BYTES = 32
+# Work per slice goes by its distinct pre-tokens, so large slices are cheaper.
+_SLICE_BYTES = 5 * 2**20
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Path:
@@ -35,7 +37,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 def _occurrences(definition: Broadcast, batches: Iterator) -> Iterator[pa.RecordBatch]:
     tokenizer = PreTokenizer(definition.value)
-    for batch in slices(batches, limit=2 * SLICE_BYTES):
+    for batch in slices(batches, limit=_SLICE_BYTES):
         counted = tokenizer.split(batch["text"])[1].value_counts()
         yield pa.record_batch(counted.flatten(), ["pre_token", "occurrences"])
 
@@ -52,7 +54,7 @@ def _frequencies(
 ) -> Iterator[pa.RecordBatch]:
     """Per text, the tokens of its frequent pre-tokens and the frequencies of the others."""
     tokenizer = PreTokenizer(definition.value)
-    for batch in slices(batches, limit=2 * SLICE_BYTES):
+    for batch in slices(batches, limit=_SLICE_BYTES):
         rows, pre_tokens = tokenizer.split(batch["text"])
         found = Frequencies.of(rows, pre_tokens.dictionary_encode())
         places = pc.index_in(frequent.value["pre_token"], found.terms).fill_null(-1).to_numpy()
