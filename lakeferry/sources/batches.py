@@ -30,7 +30,8 @@ class BatchTable:
 
     def batches(self) -> range:
         """The last replacement and all batches appended since."""
-        return range(self._markers.last().get("first", 0), self._markers.count())
+        last = self._markers.last()
+        return range(last["first"], self._markers.count()) if last else range(0)
 
     def batches_with_history(self) -> list[int]:
         """Those of ``batches`` that came with a record of their files."""
@@ -80,7 +81,7 @@ class BatchTable:
         if has_history:
             runs.append([runs.pop()[0] if runs and runs[-1][1] == batch - 1 else batch, batch])
         description = {
-            "first": batch if replace else last.get("first", 0),
+            "first": batch if replace or not last else last["first"],
             "with_history": runs,
             "progress": last.get("progress", {}) | progress,
         }

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import pytest
 
 from lakeferry.functions.sql import named
-from lakeferry.operators import components, edit_join, ordered, sampling
+from lakeferry.operators import components, edit_join, listed, ordered, sampling
 from lakeferry.operators.as_of import as_of_join
 from lakeferry.operators.chains import trace_roots
 from lakeferry.operators.compare import group_fingerprints
@@ -57,6 +57,17 @@ def test_spread_join_divides_a_hot_key_that_a_shuffle_has_gathered(cluster_like)
     assert len({task for k, task in tasks if k == 7}) > 1
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("count", [0, 10, 11])
+def test_ids_are_broadcast_only_up_to_their_limit(skewed, monkeypatch, capsys, how, count):
+    monkeypatch.setattr(listed, "MAX_BROADCAST_IDS", 10)
+    ids = skewed.sparkSession.range(count).toDF("k")
+    filtered = listed.filter_by_ids(skewed, ids, how)
+    filtered.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (count == 10)
+    assert tuples(filtered) == tuples(skewed.join(ids, "k", how))
+
+
 def test_running_totals_and_look_backs_cross_range_and_block_bounds(cluster_like, monkeypatch):
     monkeypatch.setattr(ordered, "LOOK_BACK_BLOCK_ROWS", 10)
     rows = cluster_like.range(900).selectExpr(
