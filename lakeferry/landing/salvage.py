@@ -20,7 +20,6 @@ from lakeferry.functions.sql import ddl, named
 from lakeferry.functions.values import first_label
 from lakeferry.landing.load import landed_bookings
 from lakeferry.operators.listed import filter_by_ids
-from lakeferry.sources import schemas
 from lakeferry.sources.batches import BatchTable
 from lakeferry.sources.frames import arrow_schema
 from lakeferry.sources.parquet_bytes import (
@@ -31,6 +30,7 @@ from lakeferry.sources.parquet_bytes import (
     convert,
     problem_of,
 )
+from lakeferry.sources.schemas import BOOKINGS
 from lakeferry.sources.scratch import materialize
 from lakeferry.sources.warehouse import CatalogTable, Warehouse
 
@@ -39,9 +39,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEPARATOR, NULL_TEXT = "|", "None"
 
-_AS_TEXT = {f"text_{name}": "string" for name in schemas.BOOKINGS}
+_AS_TEXT = {f"text_{name}": "string" for name in BOOKINGS}
 _NOTES = {"file_id": "bigint", "fault": "string", "reason": "string", "line": "string"}
-_FOUND = _NOTES | schemas.BOOKINGS | _AS_TEXT
+_FOUND = _NOTES | BOOKINGS | _AS_TEXT
 
 
 def salvage_quarantine(warehouse: Warehouse) -> CatalogTable:
@@ -52,7 +52,7 @@ def salvage_quarantine(warehouse: Warehouse) -> CatalogTable:
 def _columns_of(rows: pa.RecordBatch, target: pa.Schema) -> dict:
     """Each column in its proper type if all of it converts, and as text otherwise."""
     given, columns = dict(zip(map(str.lower, rows.schema.names), rows.columns)), {}
-    for name in schemas.BOOKINGS:
+    for name in BOOKINGS:
         values = given.get(name, pa.nulls(len(rows)))
         try:
             columns[name] = convert(values, target.field(name).type)
@@ -99,7 +99,7 @@ def _open(content: pa.Buffer, target: pa.Schema) -> tuple[str | None, Iterator[d
 
 
 def _recover(found: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    target = pa.schema(map(found.field, schemas.BOOKINGS))
+    target = pa.schema(map(found.field, BOOKINGS))
     for batch in batches:
         for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
             fault, parts = _open(content.as_buffer(), target)
@@ -113,7 +113,7 @@ def _recover(found: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _judged(found: DataFrame) -> DataFrame:
     """Convert what came as text, allowing a decimal comma in prices, or note why it won't."""
     values, refusals = {}, {}
-    for name, kind in schemas.BOOKINGS.items():
+    for name, kind in BOOKINGS.items():
         text = "replace(text_price, ',', '.')" if name == "price" else f"text_{name}"
         values[name] = f"coalesce({name}, {converted(text, 'string', kind)})"
         refusals[f"bad_{name}"] = f"text_{name} IS NOT NULL AND {values[name]} IS NULL"

@@ -1,5 +1,7 @@
 """Sessions and data folders that the tests share."""
 
+from contextlib import chdir
+
 import pytest
 
 from lakeferry.session import build_session
@@ -18,7 +20,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(root / "shared"),
         "spark.sql.warehouse.dir": str(root / "catalog"),
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the workers can't import the package, as on a cluster that lacks it.
+    with chdir(root):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
