@@ -1,22 +1,17 @@
 """The stages together and alone, and every query on empty tables. The corpus is made up."""
 
-import inspect
-
 import pytest
 
 import corpus_pipeline
-from lakeferry.llm import queries
+from lakeferry.catalog import queries_of
+from lakeferry.llm.__main__ import main
 from lakeferry.llm.token_counts import count_tokens, tokenizer_file
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, bag, documents, prose
 from tests.support import arrow_table, write_file
 
 ITEM = prose(900, 40)
 LABELS = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
+QUERIES = queries_of("llm")
 
 
 def write_corpus(folder, rows) -> str:
@@ -62,3 +57,9 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 def test_a_corpus_without_any_text_keeps_its_rows(spark, tmp_path, name):
     result = QUERIES[name](spark, write_corpus(tmp_path, [(0, None), (1, "")]))
     assert sorted(row.doc_id for row in result.collect()) == [0, 1]
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    source, output = write_corpus(tmp_path, [(7, "two words")]), str(tmp_path / "counts")
+    main(["token_counts", "--source", source, "--output", output])
+    assert bag(spark.read.parquet(output)) == bag([(7, 9, 2, False)])
