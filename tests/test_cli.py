@@ -65,6 +65,16 @@ def test_step_by_step_migration_and_cutover(run, spark, odd_folder):
     refreshed = spark.table("steps_cutover.bookings_enriched").select(*WIDE_COLUMNS)
     assert_matches_sql(refreshed, cutover.refresh_enriched, odd_folder)
 
+    further = [
+        "trace --lake lake --table hotels",
+        f"build-star {warehouse}",
+        f"migrate-deliveries {source} {warehouse}",
+        f"salvage {source} {warehouse}",
+        f"apply-hotels {source} {warehouse}",
+        f"verdict --at 2024-03-03 {source} {warehouse}",
+    ]
+    assert [run(command) for command in further] == [0] * len(further)
+
 
 def test_the_guide_describes_every_query():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
