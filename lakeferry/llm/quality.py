@@ -95,9 +95,9 @@ def _with_measures(rows: DataFrame) -> DataFrame:
 
 def _hashed_grams(rows: DataFrame, buckets: int, *carried: str) -> DataFrame:
     """Two rows for each word: its ``bucket``, and that of its pair with the next word."""
-    following = "slice(words, 2, size(words))"
-    pairs = _let("words", _WORDS, f"arrays_zip(words, {following})")
-    paired = rows.selectExpr(*carried, f"inline({pairs}) AS (word, next_word)")
+    words = rows.select(*carried, *named(words=f"explode(array({_WORDS}))"))
+    pairs = "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next_word)"
+    paired = words.selectExpr(*carried, pairs)
     grams = "explode(array(xxhash64(word), xxhash64(word, 2, next_word)))"
     hashed = paired.select(*carried, *named(gram=grams))
     return hashed.select(*carried, *named(bucket=f"pmod(gram, {buckets})"))
