@@ -95,7 +95,8 @@ def _with_score(examples: DataFrame, size: int, vocabulary: list[str]) -> DataFr
     alike = examples.groupBy(*named(terms="sort_array(terms)"))
     alike = alike.agg(*named(texts="count(*)", toxic=f"double(sum({chance}))"))
     both = "stack(2, 1D, toxic + 1e-6, 0D, texts - toxic + 1e-6) AS (label, weight)"
-    training = settle(alike.selectExpr("terms", both).orderBy("terms", "label"), "training")
+    training = alike.selectExpr("terms", both).hint("rebalance", "terms")
+    training = settle(training.sortWithinPartitions("terms", "label"), "training")
     learner = LogisticRegression(
         weightCol="weight", regParam=_PENALTY / size, standardization=False, maxIter=40
     )
