@@ -3,6 +3,10 @@
 Every span of consecutive sentences is hashed, ignoring case and the kind and amount of white
 space. The hashes are joined with their first occurrence in the corpus, and each sentence under a
 later occurrence goes. Texts are shuffled once, to be cut.
+
+Where sentences are so long that a whole passage fits between two spans, spans of words fill the
+gap. They are chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003), so all copies of the
+passage choose the same ones, whatever stands around them.
 """
 
 import re
@@ -24,6 +28,9 @@ from lakeferry.operators.skew import spread_join
 
 # A sentence ends at a stop before white space, at a full-width stop, or with its line.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<!\n)["'”’)\]]*+\s+|(?<=[。！？\n])\s*)""")
+_WORD = re.compile(r"\S+\s*")
+# Words that happen to be whole sentences must not count as a repeat of those.
+_WORD_SPAN_SEED = 1
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -38,15 +45,21 @@ class SpanRule:
 
     A run needs ``sentences`` sentences and ``min_chars`` characters, which spares "Yes. No. Why?".
     With ``ample_chars`` characters it may have fewer, which catches prose with few full stops.
+    A passage of ``passage_words`` words that encloses no such run is stood for by ``span_words`` of
+    its words. With ``passage_words=None`` it goes unnoticed, and only whole sentences are cut.
     """
 
     sentences: int = 3
     min_chars: int = 60
     ample_chars: int = 120
+    passage_words: int | None = 50
+    span_words: int = 40
 
     def __post_init__(self):
         if min(self.sentences, self.min_chars, self.ample_chars) < 1:
             raise ValueError("A span needs at least one sentence and one character")
+        if self.passage_words is not None and not 1 <= self.span_words <= self.passage_words:
+            raise ValueError("Expected 1 <= span_words <= passage_words")
 
     def spans(self, totals: list[int]) -> list[tuple[int, int]]:
         """The shortest such run from and up to each sentence; together they cover all longer ones.
@@ -62,19 +75,56 @@ class SpanRule:
         return sorted(span for span in found if span[0] >= 0 and span[1] < len(totals))
 
 
+def _gaps(spans: list[tuple[int, int]], sentences: int) -> Iterator[tuple[int, int]]:
+    """The longest runs of sentences that hold a span only at their very start or end."""
+    start = 0
+    for first, stop in sorted(spans, key=lambda span: span[1]):
+        if first > start:
+            yield start, stop
+            start = first
+    yield start, sentences
+
+
+def _word_spans(text: str, start: int, stop: int, rule: SpanRule) -> Iterator[tuple]:
+    """Of every passage in a stretch of text, the span of words with the lowest digest."""
+    words = text[start:stop].lower().split()
+    digests = [
+        xxhash.xxh3_128_digest(" ".join(words[at : at + rule.span_words]).encode(), _WORD_SPAN_SEED)
+        for at in range(len(words) - rule.span_words + 1)
+    ]
+    bounds = list(accumulate(map(len, _WORD.findall(text, start, stop)), initial=start))
+    choices = rule.passage_words - rule.span_words + 1
+    passages = range(len(words) - rule.passage_words + 1)
+    for at in {digests.index(min(digests[first : first + choices]), first) for first in passages}:
+        yield bounds[at], bounds[at + rule.span_words], digests[at]
+
+
+def _spans_of(text: str, rule: SpanRule) -> Iterator[tuple]:
+    """Start, stop and digest of a text's spans; those with one digest come in the text's order."""
+    bounds = sentence_bounds(text)
+    sentences = [" ".join(text[a:b].lower().split()) for a, b in pairwise(bounds)]
+    spans = rule.spans([0, *accumulate(map(len, sentences))])
+    for first, stop in spans:
+        digest = xxhash.xxh3_128_digest(" ".join(sentences[first:stop]).encode())
+        yield bounds[first], bounds[stop], digest
+    if rule.passage_words:
+        words, filling = [0, *accumulate(sentence.count(" ") + 1 for sentence in sentences)], set()
+        for first, stop in _gaps(spans, len(sentences)):
+            if words[stop] - words[first] >= rule.passage_words:
+                filling.update(_word_spans(text, bounds[first], bounds[stop], rule))
+        yield from sorted(filling)
+
+
 def _hash_spans(rule: SpanRule, batches: Iterator) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows, digests, starts, stops, repeats = [], [], [], [], []
         for row, text in enumerate(batch["text"].to_pylist()):
-            bounds = sentence_bounds(text)
-            sentences = [" ".join(text[a:b].lower().split()) for a, b in pairwise(bounds)]
             seen = set()
-            for first, stop in rule.spans([0, *accumulate(map(len, sentences))]):
-                digest = xxhash.xxh3_128_digest(" ".join(sentences[first:stop]).encode())
+            for start, stop, digest in _spans_of(text, rule):
                 rows.append(row)
                 digests.append(digest)
-                starts.append(bounds[first])
-                stops.append(bounds[stop])
+                starts.append(start)
+                stops.append(stop)
                 repeats.append(digest in seen)
                 seen.add(digest)
         yield (
@@ -92,6 +142,7 @@ def remove_repeated_sentences(documents: DataFrame, rule: SpanRule = SpanRule())
 
     The first occurrence of a span is the earliest in the document with the lowest id; null ids
     come last. Rows that share that id tie, and all keep it. Null and empty texts give empty text.
+    Only repeated text goes, and every copy of ``rule.passage_words`` words loses a span.
     """
     rows = keyed(documents)
     with working_space(documents.sparkSession) as keep:

@@ -2,10 +2,15 @@
 
 import math
 import random
+import re
+from bisect import bisect_left, bisect_right
 from itertools import pairwise
 
+import pytest
+import xxhash
+
 from lakeferry.llm.queries import sentence_dedup
-from lakeferry.llm.sentence_dedup import remove_repeated_sentences, sentence_bounds
+from lakeferry.llm.sentence_dedup import SpanRule, remove_repeated_sentences, sentence_bounds
 from tests.llm.corpus import ODD_ROWS, bag, documents, given, prose
 from tests.support import data_folder
 
@@ -14,22 +19,46 @@ def sentences_of(text):
     return [text[start:stop] for start, stop in pairwise(sentence_bounds(text))]
 
 
-def brute_force(rows, longest_run=40):
+def rambling(seed, words, words_per_stop):
+    """Words with full stops at random places."""
+    rng = random.Random(seed)
+    bare = prose(seed, words).replace(".", "").split()
+    return " ".join(word + "." * (rng.random() < 1 / words_per_stop) for word in bare)
+
+
+def is_particular(run):
+    chars = sum(map(len, run))
+    return chars >= 120 or (chars >= 60 and len(run) >= 3)
+
+
+def every_span(text, with_words, longest_run=40):
+    bounds = sentence_bounds(text)
+    plain = [" ".join(sentence.lower().split()) for sentence in sentences_of(text)]
+    for start in range(len(plain)):
+        for stop in range(start + 1, min(start + longest_run, len(plain)) + 1):
+            if is_particular(plain[start:stop]):
+                yield tuple(plain[start:stop]), bounds[start], bounds[stop]
+
+    words = list(re.finditer(r"(\S+)\s*", text)) * with_words
+    forties = [" ".join(word[1] for word in words[at : at + 40]) for at in range(len(words))]
+    digests = [xxhash.xxh3_128_digest(forty.lower().encode(), 1) for forty in forties]
+    for first in range(len(words) - 49):
+        start, stop = words[first].start(), words[first + 49].end()
+        if not is_particular(plain[bisect_right(bounds, start) : bisect_left(bounds, stop) - 1]):
+            at = min(range(first, first + 11), key=digests.__getitem__)
+            yield digests[at], words[at].start(), words[at + 39].end()
+
+
+def brute_force(rows, with_words=True):
     first_ids, result = {}, []
     for doc_id, text in sorted(rows, key=lambda row: math.inf if row[0] is None else row[0]):
-        sentences, seen, gone = sentences_of(text or ""), set(), set()
-        plain = [" ".join(sentence.lower().split()) for sentence in sentences]
-        for start in range(len(plain)):
-            for stop in range(start + 1, min(start + longest_run, len(plain)) + 1):
-                run = tuple(plain[start:stop])
-                chars = sum(map(len, run))
-                if chars >= 120 or (chars >= 60 and len(run) >= 3):
-                    if first_ids.setdefault(run, doc_id) != doc_id or run in seen:
-                        gone.update(range(start, stop))
-                    seen.add(run)
-        indent = (text or "")[: sentence_bounds(text or "")[0]]
-        kept = (sentence for number, sentence in enumerate(sentences) if number not in gone)
-        result.append((doc_id, indent + "".join(kept)))
+        text, first_starts = text or "", {}
+        gone = bytearray(len(text))
+        for span, start, stop in every_span(text, with_words):
+            first = first_ids.setdefault(span, doc_id), first_starts.setdefault(span, start)
+            if first != (doc_id, start):
+                gone[start:stop] = b"\1" * (stop - start)
+        result.append((doc_id, "".join(c for c, is_gone in zip(text, gone) if not is_gone)))
     return result
 
 
@@ -51,12 +80,34 @@ def test_a_shared_passage_stays_in_the_first_document_only(spark):
     assert bag(cleaned) == bag([rows[0], (2, f"{prose(3)} {prose(4)}"), *rows[2:]])
 
 
-def test_odd_rows_and_a_hot_passage(cluster_like):
+def test_no_passage_of_fifty_words_escapes_wherever_it_starts(spark):
+    rows = []
+    for n in range(300):
+        passage = rambling(n, 50, [8, 20, 1_000][n % 3])
+        for doc_id in (n, 1_000 + n):
+            before, after = (rambling(doc_id + shift, n % 40, 20) for shift in (2_000, 4_000))
+            rows.append((doc_id, f"{before} before{doc_id} {passage} after{doc_id} {after}"))
+    cleaned = remove_repeated_sentences(documents(spark, rows)).select("doc_id", "kept").collect()
+    assert bag(cleaned) == bag(brute_force(rows))
+    for (doc_id, text), (_, kept) in zip(sorted(rows), sorted(cleaned)):
+        assert (kept == text) == (doc_id < 1_000)
+        assert kept.startswith(text[: text.index("before")])
+        assert kept.endswith(text[text.index("after") :])
+
+
+def test_a_span_of_words_must_fit_its_passage():
+    with pytest.raises(ValueError):
+        SpanRule(passage_words=30)
+
+
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(passage_words=None)])
+def test_odd_rows_and_a_hot_passage(cluster_like, rule):
     rng = random.Random(1)
     pool = [prose(seed, rng.choice([1, 2, 5, 8])) + rng.choice(" \n") for seed in range(6)]
     rows = [(n, "".join(rng.choices(pool, k=12)) + prose(7) * (n < 50)) for n in range(20, 110)]
-    cleaned = remove_repeated_sentences(documents(cluster_like, rows + ODD_ROWS))
-    assert bag(cleaned.select("doc_id", "kept")) == bag(brute_force(rows + ODD_ROWS))
+    rows += [*ODD_ROWS, (200, "la " * 5_000), (201, f"{rambling(201, 70, 1_000)} " * 3)]
+    cleaned = remove_repeated_sentences(documents(cluster_like, rows), rule)
+    assert bag(cleaned.select("doc_id", "kept")) == bag(brute_force(rows, bool(rule.passage_words)))
 
 
 def test_the_query_matches_brute_force(spark):
