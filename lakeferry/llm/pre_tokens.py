@@ -1,10 +1,13 @@
-"""The pre-tokens of a byte-level BPE tokenizer: the stretches of text that no merge crosses."""
+"""A tokenizer's pre-tokens: the stretches of text that no merge crosses."""
 
 import json
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
 from lakeferry.llm.batches import as_bytes, byte_kinds, cut_at, rows_of
@@ -12,10 +15,11 @@ from lakeferry.llm.batches import as_bytes, byte_kinds, cut_at, rows_of
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 # The English endings that byte-level pre-tokenizers keep together with their apostrophe.
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
+# What SentencePiece writes for a space.
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
-def require_byte_level(definition: str) -> None:
-    """Refuse a tokenizer whose pre-tokens aren't the ones that ``PreTokenizer`` cuts."""
+def _require_byte_level(definition: str) -> None:
     parts = json.loads(definition)
     splitter = parts.get("pre_tokenizer") or {}
     options = ("lstrip", "rstrip", "single_word")
@@ -29,7 +33,16 @@ def require_byte_level(definition: str) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
 
 
-class PreTokenizer:
+def _require_plain_pieces(definition: bytes) -> None:
+    model = SentencePieceProcessor(model_proto=definition)
+    probe = "  A\N{FULLWIDTH LATIN CAPITAL LETTER A}\te\N{COMBINING ACUTE ACCENT}\n "
+    pieces = map(model.id_to_piece, range(len(model)))
+    joins_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+    if joins_words or model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):
+        raise ValueError("A SentencePiece model must neither normalise text nor join words")
+
+
+class ByteLevelTokenizer:
     """Cuts many texts at once where the tokenizer would, and counts a pre-token's pieces."""
 
     def __init__(self, definition: str):
@@ -88,3 +101,56 @@ class PreTokenizer:
         if pre_token in self._added:
             return 1
         return len(self._model.tokenize(self._to_symbols(pre_token)))
+
+    def encode(self, pre_token: str) -> list[int]:
+        """The ids of a pre-token's pieces."""
+        if pre_token in self._added:
+            return [self._tokenizer.token_to_id(pre_token)]
+        return [piece.id for piece in self._model.tokenize(self._to_symbols(pre_token))]
+
+
+class SentencePieceTokenizer:
+    """The same for a SentencePiece model, whose pre-tokens are words with the spaces before."""
+
+    def __init__(self, definition: bytes):
+        self._model = SentencePieceProcessor(model_proto=definition)
+
+    def split(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The row and the text of every pre-token; the model puts a space before each text."""
+        data, bounds = as_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))
+        has_text = np.diff(bounds) > 0
+        data = np.insert(data, bounds[:-1][has_text], ord(" "))
+        bounds = bounds + np.append(0, has_text.cumsum())
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return rows_of(cuts[:-1], bounds), cut_at(data, cuts)
+
+    def count_pieces(self, pre_token: str) -> int:
+        """How many tokens a pre-token becomes."""
+        return len(self.encode(pre_token))
+
+    def encode(self, pre_token: str) -> list[int]:
+        """The ids of a pre-token's pieces. The model supplies its first space."""
+        return self._model.encode(pre_token[1:]) or [self._model.piece_to_id(_SPACE_MARK)]
+
+
+def read_definition(path: str | Path) -> str | bytes:
+    """The content of a byte-level BPE ``.json`` or a SentencePiece ``.model`` file.
+
+    Raises:
+        ValueError: the tokenizer's pre-tokens aren't the ones that this module cuts.
+    """
+    path = Path(path)
+    if path.suffix == ".model":
+        _require_plain_pieces(definition := path.read_bytes())
+    else:
+        _require_byte_level(definition := path.read_text("utf-8"))
+    return definition
+
+
+def open_tokenizer(definition: str | bytes) -> ByteLevelTokenizer | SentencePieceTokenizer:
+    """The tokenizer for what ``read_definition`` has read."""
+    kind = SentencePieceTokenizer if isinstance(definition, bytes) else ByteLevelTokenizer
+    return kind(definition)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.sql import named
 from lakeferry.llm.batches import Frequencies, slices
 from lakeferry.llm.documents import KEY, keyed
-from lakeferry.llm.pre_tokens import PreTokenizer, require_byte_level
+from lakeferry.llm.pre_tokens import open_tokenizer, read_definition
 from lakeferry.llm.steps import settle
 
 # Together these bound the broadcast at 20 MB. They move work between two joins, never a count.
@@ -36,14 +36,14 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 
 def _occurrences(definition: Broadcast, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    tokenizer = PreTokenizer(definition.value)
+    tokenizer = open_tokenizer(definition.value)
     for batch in slices(batches, limit=_SLICE_BYTES):
         counted = tokenizer.split(batch["text"])[1].value_counts()
         yield pa.record_batch(counted.flatten(), ["pre_token", "occurrences"])
 
 
 def _pieces(definition: Broadcast, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    tokenizer = PreTokenizer(definition.value)
+    tokenizer = open_tokenizer(definition.value)
     for batch in batches:
         pieces = map(tokenizer.count_pieces, batch["pre_token"].to_numpy(zero_copy_only=False))
         yield batch.append_column("pieces", pa.array(pieces, pa.int32()))
@@ -53,7 +53,7 @@ def _frequencies(
     definition: Broadcast, frequent: Broadcast, batches: Iterator
 ) -> Iterator[pa.RecordBatch]:
     """Per text, the tokens of its frequent pre-tokens and the frequencies of the others."""
-    tokenizer = PreTokenizer(definition.value)
+    tokenizer = open_tokenizer(definition.value)
     for batch in slices(batches, limit=_SLICE_BYTES):
         rows, pre_tokens = tokenizer.split(batch["text"])
         found = Frequencies.of(rows, pre_tokens.dictionary_encode())
@@ -97,17 +97,16 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, repeated rows included.
 
-    Counts equal those of the ``tokenizers`` library without added tokens, truncation or padding;
-    a special string inside a text is one token. Null and empty texts have none.
+    Counts equal those of ``tokenizers`` or ``sentencepiece`` without added tokens, truncation or
+    padding. A special string inside a text is one token for the first and plain text for the
+    second. Null and empty texts have no tokens.
 
     Args:
-        tokenizer: the JSON file of a byte-level BPE tokenizer. Executors need no copy of it.
+        tokenizer: a byte-level BPE ``.json`` or SentencePiece ``.model``. Executors need no copy.
         broadcast_limit: how many pre-tokens may be joined without a shuffle.
     """
     context = documents.sparkSession.sparkContext
-    definition = Path(tokenizer).read_text("utf-8")
-    require_byte_level(definition)
-    definition = context.broadcast(definition)
+    definition = context.broadcast(read_definition(tokenizer))
     rows = keyed(documents).select(*KEY, "doc_id", "text", *named(n_bytes="octet_length(text)"))
 
     schema = "pre_token string, occurrences bigint"

@@ -5,16 +5,20 @@ import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from lakeferry.llm.pre_tokens import PreTokenizer
+from lakeferry.llm.pre_tokens import open_tokenizer, read_definition
 from lakeferry.llm.queries import token_counts
 from lakeferry.llm.token_counts import count_tokens, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, bag, documents, given
 from tests.support import data_folder
 
 TOKENIZER = Tokenizer.from_file(str(tokenizer_file()))
-SPLITTER = PreTokenizer(tokenizer_file().read_text("utf-8"))
+SPLITTER = open_tokenizer(read_definition(tokenizer_file()))
+PIECE_FILE = tokenizer_file("piece_bpe_32k.model")
+PIECE_MODEL = SentencePieceProcessor(model_file=str(PIECE_FILE))
+PIECE_SPLITTER = open_tokenizer(read_definition(PIECE_FILE))
 FRAGMENTS = [*" \n\t'sldre1!é 　\x1c", "  ", "'ll", "'ve", "<|endoftext|>", "<|end"]
 
 
@@ -33,10 +37,26 @@ def test_pre_tokens_encode_as_the_whole_text_does(texts):
         own = pre_tokens.filter(rows == row).to_pylist()
         ids = [number for piece in own for number in TOKENIZER.encode(piece).ids]
         assert ids == TOKENIZER.encode(text).ids
+        assert ids == [number for piece in own for number in SPLITTER.encode(piece)]
         if "<|endoftext|>" not in text:
             assert len(own) == len(TOKENIZER.pre_tokenizer.pre_tokenize_str(text))
 
 
+@settings(max_examples=400, deadline=None, database=None)
+@for_all(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "▁", "<s>"]) | st.text()).map("".join)))
+def test_words_encode_as_sentencepiece_does_the_whole_text(texts):
+    rows, pre_tokens = PIECE_SPLITTER.split(pa.array(texts, pa.string()))
+    for row, text in enumerate(texts):
+        own = map(PIECE_SPLITTER.encode, pre_tokens.filter(rows == row).to_pylist())
+        assert [number for ids in own for number in ids] == PIECE_MODEL.encode(text)
+
+
+def test_odd_rows_count_as_sentencepiece_does(cluster_like):
+    counts = count_tokens(documents(cluster_like, ODD_ROWS), PIECE_FILE, broadcast_limit=50)
+    wanted = [(doc_id, len(PIECE_MODEL.encode(text or ""))) for doc_id, text in ODD_ROWS]
+    assert bag(counts.drop("n_bytes")) == bag(wanted)
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 50])
 def test_odd_rows_count_alike_through_both_joins(cluster_like, broadcast_limit):
     counts = count_tokens(documents(cluster_like, ODD_ROWS), tokenizer_file(), broadcast_limit)
