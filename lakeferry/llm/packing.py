@@ -14,17 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import named
+from lakeferry.functions.sql import ddl, named
 from lakeferry.llm.steps import settle_measured
 
 # What a sequence of each length costs: a fixed overhead, its tokens, and attention between them.
 COSTS = {length: 128 + length + length**2 / 32_768 for length in (512, 1024, 2048, 4096, 8192)}
 PIECES_PER_SHARD = 20_000
 
-_PLACED = (
-    "doc_id bigint, doc_offset bigint, n_tokens int, "
-    "sequence_id bigint, sequence_length int, sequence_offset int"
-)
+_PLACE = "sequence_id bigint, sequence_length int, sequence_offset int"
+
+
+def greatest_length(costs: Mapping[int, float]) -> int:
+    """The permitted length beyond which a document is cut."""
+    if not costs or min(costs) < 1:
+        raise ValueError("At least one sequence length is needed, and all must be positive")
+    return max(costs)
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int]]:
@@ -53,7 +57,10 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int
 
 
 def pack_sequences(
-    counts: DataFrame, costs: Mapping[int, float] = COSTS, pieces_per_shard: int = PIECES_PER_SHARD
+    counts: DataFrame,
+    costs: Mapping[int, float] = COSTS,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Place every token of rows with ``doc_id`` and ``n_tokens`` in exactly one sequence.
 
@@ -65,22 +72,22 @@ def pack_sequences(
     Args:
         costs: the permitted lengths, and what one sequence of each costs.
         pieces_per_shard: about how many pieces one task packs together.
+        carry: further columns that each piece keeps, to tell apart documents that share an id.
     """
-    if not costs or min(costs) < 1:
-        raise ValueError("At least one sequence length is needed, and all must be positive")
-    costs, longest = dict(costs), max(costs)
-    sized = counts.select(*named(doc_id="bigint(doc_id)", total="greatest(bigint(n_tokens), 0)"))
-    starts = f"explode(sequence(0, greatest(total - 1, 0), {longest})) AS doc_offset"
-    pieces = sized.selectExpr("*", starts).select(
-        "doc_id", "doc_offset", *named(n_tokens=f"int(least(total - doc_offset, {longest}))")
+    costs, longest = dict(costs), greatest_length(costs)
+    sized = counts.select(
+        *carry, *named(doc_id="bigint(doc_id)", total="greatest(bigint(n_tokens), 0)")
     )
+    starts = f"explode(sequence(0, greatest(total - 1, 0), {longest})) AS doc_offset"
+    size = named(n_tokens=f"int(least(total - doc_offset, {longest}))")
+    pieces = sized.selectExpr("*", starts).select("doc_id", "doc_offset", *size, *carry)
     distinct = pieces.groupBy(*pieces.columns).agg(*named(copies="count(*)"))
     distinct, measured = settle_measured(distinct, "pieces", pieces="sum(copies)")
     shards = math.ceil((measured["pieces"] or 1) / pieces_per_shard)
 
     def pack(shard: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")]
-        shard = shard.sort_by(order)
+        ties = ((name, "ascending") for name in ("doc_id", "doc_offset", *carry))
+        shard = shard.sort_by([("n_tokens", "descending"), *ties])
         numbers, lengths, offsets = zip(*best_fit(shard["n_tokens"].to_pylist(), costs))
         first_id = shard["shard"][0].as_py()
         return (
@@ -98,6 +105,6 @@ def pack_sequences(
         .withColumn("copy", F.expr(f"explode(sequence(turn, copies - 1, {shards}))"))
         .select(*pieces.columns, *named(shard=f"({home} + turn) % {shards}"))
     )
-    placed = dealt.groupBy("shard").applyInArrow(pack, _PLACED)
+    placed = dealt.groupBy("shard").applyInArrow(pack, f"{ddl(dict(pieces.dtypes))}, {_PLACE}")
     empty = distinct.where("n_tokens = 0").select(*pieces.columns)
     return placed.unionByName(empty, allowMissingColumns=True)
