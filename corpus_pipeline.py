@@ -5,16 +5,23 @@ but the last return the columns that they were given. Null and empty texts leave
 stage, and repeated rows in the second, but each stage copes with them on its own as well.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.llm.decontamination import drop_contaminated
 from lakeferry.llm.packing import pack_sequences
 from lakeferry.llm.pii import redact_personal_data
 from lakeferry.llm.quality import drop_low_quality
+from lakeferry.llm.sequences import token_sequences
 from lakeferry.llm.simhash import drop_near_duplicates
 from lakeferry.llm.steps import working_space
+from lakeferry.llm.stored import StoredStages
 from lakeferry.llm.tables import read_corpus_table, trusted_documents
 from lakeferry.llm.token_counts import count_tokens, tokenizer_file
+from lakeferry.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +70,31 @@ def _after(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, writing each result as Parquet and rereading it."""
     return _after(spark, sf_dir, STAGES)
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like ``run``, but keep every stage under ``output``, and fill the sequences with their ids.
+
+    Returns the rows of each stored stage, by the name under which ``StoredStages`` reads it. After
+    a stop, the same call goes on behind the last finished stage. Changed input needs a new output.
+    """
+    stored, docs = StoredStages(spark, output), read_corpus_table(spark, sf_dir, "documents")
+    cleaning = dict(STAGES[:-1])
+    for name, stage in cleaning.items():
+        docs = stored.finish(name, sf_dir, partial(stage, spark, docs, sf_dir))
+    stored.finish("sequences", sf_dir, partial(token_sequences, docs, tokenizer_file()))
+    return {name: stored.record(name)["row_count"] for name in (*cleaning, "sequences")}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Export the corpus that the arguments name, and print the rows of each stage."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and write training sequences.")
+    parser.add_argument("--source", required=True, help="folder of input tables")
+    parser.add_argument("--output", required=True, help="new folder, or that of a stopped run")
+    args = parser.parse_args(argv)
+    for name, rows in export(build_session(), args.source, args.output).items():
+        print(f"{name:<28}{rows:>16,}")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,10 +1,13 @@
 """The stages together and alone, and every query on empty tables. The corpus is made up."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakeferry.catalog import queries_of
 from lakeferry.llm.__main__ import main
+from lakeferry.llm.stored import StoredStages
 from lakeferry.llm.token_counts import count_tokens, tokenizer_file
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, bag, documents, prose
 from tests.support import arrow_table, write_file
@@ -40,6 +43,29 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert bag(packed) == bag(count_tokens(wanted, tokenizer_file()).drop("n_bytes"))
 
 
+def test_a_stopped_export_goes_on_and_writes_the_redacted_tokens(spark, tmp_path, monkeypatch):
+    rows = [(0, prose(0)), (1, f"{prose(1)} jo@mail.example"), (2, prose(0)), (3, "too short")]
+    source, output = write_corpus(tmp_path, rows), str(tmp_path / "corpus")
+    stages = corpus_pipeline.STAGES
+
+    def failing(spark, docs, folder):
+        return docs.where("isnull(assert_true(doc_id < 0))")
+
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(SparkRuntimeException):
+        corpus_pipeline.export(spark, source, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    assert list(corpus_pipeline.export(spark, source, output).values()) == [3, 2, 2, 2, 1]
+
+    ((_, ids, pieces),) = StoredStages(spark, output).read("sequences").collect()
+    decode = Tokenizer.from_file(str(tokenizer_file())).decode
+    texts = {doc_id: decode(ids[at : at + size]) for at, size, doc_id, _ in pieces}
+    assert texts == {0: prose(0), 1: f"{prose(1)} [EMAIL]"}
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.export(spark, write_corpus(tmp_path / "other", rows), output)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_copes_with_odd_rows(spark, tmp_path, name, stage):
     table = documents(spark, ODD_ROWS)
