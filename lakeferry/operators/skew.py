@@ -114,11 +114,13 @@ def spread_join(
             its ``HotKeys``.
         salt_by: columns that tell apart the rows of a hot key, even if an earlier shuffle gathered
             them in one partition. By default the first other column of 64-bit numbers.
-        lookup_repeats: the lookup may have hot keys of its own; for inner joins only.
+        lookup_repeats: the lookup may have hot keys of its own. This is for inner joins, and for
+            left joins without a condition, which then find their unmatched rows apart.
     """
-    if how not in (("inner",) if lookup_repeats else ("inner", "left", "left_semi", "left_anti")):
+    both_salted = ("inner",) if condition else ("inner", "left")
+    if how not in (both_salted if lookup_repeats else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"A {how} join would return the copies that salting makes")
-    salts = []
+    salts, unmatched = [], None
     if not is_small(lookup):
         if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
             raise TypeError(f"The join keys {keys} have different types on the two sides")
@@ -127,6 +129,11 @@ def spread_join(
         if salt_by is None:
             salt_by = [n for n, kind in rows.dtypes if kind == "bigint" and n not in keys][:1]
         hot_in_lookup = lookup_repeats and HotKeys(lookup, keys).pieces(keys)
+        if hot_in_lookup and how == "left":
+            present, how = lookup.select(*keys).distinct(), "inner"
+            unmatched = spread_join(
+                rows, present, keys, "left_anti", keys_like=keys_like, salt_by=salt_by
+            )
         if hot_in_rows := keys_like.pieces(keys):
             salts.append("_row_salt")
             rows, lookup = _salted(rows, lookup, hot_in_rows, salts[-1], salt_by)
@@ -138,4 +145,5 @@ def spread_join(
     if condition:
         terms.append(f"({condition})")
     joined = rows.join(lookup.withColumnsRenamed(partners), F.expr(" AND ".join(terms)), how)
-    return joined.drop(*salts, *partners.values())
+    joined = joined.drop(*salts, *partners.values())
+    return joined if unmatched is None else joined.unionByName(unmatched, allowMissingColumns=True)

@@ -114,7 +114,7 @@ class EnrichNewBookings(StreamJob):
         hot = HotKeys(clean, ["customer_id"], ["hotel_id"])
         for dimension, key in ((self.customers, "customer_id"), (self.hotels, "hotel_id")):
             used = materialize(filter_by_ids(dimension, clean.select(key).distinct()), "used")
-            joined = spread_join(joined, used, [key], "left", keys_like=hot)
+            joined = spread_join(joined, used, [key], "left", keys_like=hot, lookup_repeats=True)
         joined = materialize(joined, "joined")
         self.enriched.append(joined.dropna(subset=_MATCHES), stream_batch=batch_id)
         unmatched = joined.where(" OR ".join(f"{name} IS NULL" for name in _MATCHES))

@@ -33,13 +33,24 @@ def test_spread_join_equals_a_plain_join(cluster_like, skewed, how):
     assert tuples(spread_join(skewed, lookup, ["k"], how)) == tuples(skewed.join(lookup, "k", how))
 
 
-def test_spread_join_with_hot_keys_on_both_sides(cluster_like, skewed):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_spread_join_with_hot_keys_on_both_sides(cluster_like, skewed, how):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN 8 ELSE id END"
     lookup = cluster_like.range(0, 60, 1, 6).selectExpr(f"{key} AS k", "id AS w")
-    joined = spread_join(skewed, lookup, ["k"], lookup_repeats=True)
-    assert tuples(joined) == tuples(skewed.join(lookup, "k"))
+    joined = spread_join(skewed, lookup, ["k"], how, lookup_repeats=True)
+    assert tuples(joined) == tuples(skewed.join(lookup, "k", how))
     with pytest.raises(ValueError):
-        spread_join(skewed, lookup, ["k"], "left", lookup_repeats=True)
+        spread_join(skewed, lookup, ["k"], "left", condition="v < w", lookup_repeats=True)
+    with pytest.raises(ValueError):
+        spread_join(skewed, lookup, ["k"], "left_semi", lookup_repeats=True)
+
+
+def test_a_left_join_divides_a_key_that_is_hot_in_the_lookup_alone(cluster_like):
+    lookup = cluster_like.range(0, 3000, 1, 6).selectExpr("if(id % 3 = 0, 7, id) AS k", "id AS w")
+    rows = cluster_like.range(500).toDF("k")
+    joined = spread_join(rows, lookup, ["k"], "left", lookup_repeats=True)
+    tasks = joined.selectExpr("k", "spark_partition_id()").collect()
+    assert len({task for k, task in tasks if k == 7}) > 1
 
 
 def test_spread_join_divides_copies_of_a_hot_row_among_tasks(cluster_like, skewed):
