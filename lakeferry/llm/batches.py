@@ -79,6 +79,24 @@ def code_points(data: np.ndarray) -> np.ndarray:
     return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
 
 
+def fold(texts: pa.Array, in_word: Callable[[str], bool] = str.isalnum) -> tuple[np.ndarray, ...]:
+    """The folded characters of texts in a row, where each came from, and the texts' bounds.
+
+    Words are put in lower case, and whatever stands between two of them becomes one space.
+    """
+    points = code_points(as_bytes(texts)[0])
+    bounds = np.append(0, pc.utf8_length(texts).to_numpy().cumsum())
+    table = np.zeros(points.max(initial=127) + 1, np.uint32)
+    present = [*range(128), *np.unique(points[points > 127]).tolist()]
+    table[present] = [ord(c.lower()[0] if in_word(c) else " ") for c in map(chr, present)]
+    folded = table.take(points)
+    is_kept = folded != ord(" ")
+    is_kept[1:] |= folded[:-1] != ord(" ")
+    is_kept[bounds[bounds < len(points)]] = True
+    origins = np.flatnonzero(is_kept)
+    return folded[origins], origins, np.searchsorted(origins, bounds)
+
+
 def byte_kinds(data: np.ndarray, kind_of: Callable[[str], int]) -> np.ndarray:
     """For each UTF-8 byte, the kind of its character; each distinct one is judged once."""
     ascii_kinds = bytes(kind_of(chr(point)) for point in range(128)).ljust(256)

@@ -20,15 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import named
-from lakeferry.llm.batches import (
-    as_bytes,
-    code_points,
-    gram_hashes,
-    ranges,
-    runs,
-    slices,
-    stretches,
-)
+from lakeferry.llm.batches import fold, gram_hashes, ranges, runs, slices, stretches
 from lakeferry.llm.documents import KEY, keyed
 from lakeferry.llm.steps import settle, settle_measured
 from lakeferry.sources.frames import union_all
@@ -68,21 +60,6 @@ class MatchRule:
         return min(math.floor(self.error_rate * length + 1e-9), length // self.q - 1)
 
 
-def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The folded characters of texts in a row, where each came from, and the texts' bounds."""
-    points = code_points(as_bytes(texts)[0])
-    bounds = np.append(0, pc.utf8_length(texts).to_numpy().cumsum())
-    table = np.zeros(points.max(initial=127) + 1, np.uint32)
-    present = [*range(128), *np.unique(points[points > 127]).tolist()]
-    table[present] = [ord(c.lower()[0] if c.isalnum() else " ") for c in map(chr, present)]
-    folded = table.take(points)
-    is_kept = folded != ord(" ")
-    is_kept[1:] |= folded[:-1] != ord(" ")
-    is_kept[bounds[bounds < len(points)]] = True
-    origins = np.flatnonzero(is_kept)
-    return folded[origins], origins, np.searchsorted(origins, bounds)
-
-
 def _passages(rule: MatchRule, batches: Iterator) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         characters, _, bounds = fold(batch["text"])

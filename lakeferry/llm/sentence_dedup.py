@@ -10,27 +10,26 @@ passage choose the same ones, whatever stands around them.
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import chain, repeat
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import named
-from lakeferry.llm.batches import slices
+from lakeferry.llm.batches import fold, rows_of, runs, slices, slide
 from lakeferry.llm.documents import KEY, keyed, remove_ranges
 from lakeferry.llm.steps import settle, working_space
 from lakeferry.operators.skew import spread_join
 
 # A sentence ends at a stop before white space, at a full-width stop, or with its line.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<!\n)["'”’)\]]*+\s+|(?<=[。！？\n])\s*)""")
-_WORD = re.compile(r"\S+\s*")
-# Words that happen to be whole sentences must not count as a repeat of those.
-_WORD_SPAN_SEED = 1
+_SPACE = ord(" ")
+_HASHED_BYTES = 2**18
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -61,82 +60,92 @@ class SpanRule:
         if self.passage_words is not None and not 1 <= self.span_words <= self.passage_words:
             raise ValueError("Expected 1 <= span_words <= passage_words")
 
-    def spans(self, totals: list[int]) -> list[tuple[int, int]]:
+    def spans(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shortest such run from and up to each sentence; together they cover all longer ones.
 
         ``totals`` holds the characters before each sentence, and then those of all.
         """
-        found = set()
-        for at, total in enumerate(totals):
-            stop = min(at + self.sentences, bisect_left(totals, total + self.ample_chars))
-            found.add((at, max(stop, bisect_left(totals, total + self.min_chars))))
-            start = max(at - self.sentences, bisect_right(totals, total - self.ample_chars) - 1)
-            found.add((min(start, bisect_right(totals, total - self.min_chars) - 1), at))
-        return sorted(span for span in found if span[0] >= 0 and span[1] < len(totals))
-
-
-def _gaps(spans: list[tuple[int, int]], sentences: int) -> Iterator[tuple[int, int]]:
-    """The longest runs of sentences that hold a span only at their very start or end."""
-    start = 0
-    for first, stop in sorted(spans, key=lambda span: span[1]):
-        if first > start:
-            yield start, stop
-            start = first
-    yield start, sentences
-
-
-def _word_spans(text: str, start: int, stop: int, rule: SpanRule) -> Iterator[tuple]:
-    """Of every passage in a stretch of text, the span of words with the lowest digest."""
-    words = text[start:stop].lower().split()
-    digests = [
-        xxhash.xxh3_128_digest(" ".join(words[at : at + rule.span_words]).encode(), _WORD_SPAN_SEED)
-        for at in range(len(words) - rule.span_words + 1)
-    ]
-    bounds = list(accumulate(map(len, _WORD.findall(text, start, stop)), initial=start))
-    choices = rule.passage_words - rule.span_words + 1
-    passages = range(len(words) - rule.passage_words + 1)
-    for at in {digests.index(min(digests[first : first + choices]), first) for first in passages}:
-        yield bounds[at], bounds[at + rule.span_words], digests[at]
-
-
-def _spans_of(text: str, rule: SpanRule) -> Iterator[tuple]:
-    """Start, stop and digest of a text's spans; those with one digest come in the text's order."""
-    bounds = sentence_bounds(text)
-    sentences = [" ".join(text[a:b].lower().split()) for a, b in pairwise(bounds)]
-    spans = rule.spans([0, *accumulate(map(len, sentences))])
-    for first, stop in spans:
-        digest = xxhash.xxh3_128_digest(" ".join(sentences[first:stop]).encode())
-        yield bounds[first], bounds[stop], digest
-    if rule.passage_words:
-        words, filling = [0, *accumulate(sentence.count(" ") + 1 for sentence in sentences)], set()
-        for first, stop in _gaps(spans, len(sentences)):
-            if words[stop] - words[first] >= rule.passage_words:
-                filling.update(_word_spans(text, bounds[first], bounds[stop], rule))
-        yield from sorted(filling)
-
-
-def _hash_spans(rule: SpanRule, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        rows, digests, starts, stops, repeats = [], [], [], [], []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            seen = set()
-            for start, stop, digest in _spans_of(text, rule):
-                rows.append(row)
-                digests.append(digest)
-                starts.append(start)
-                stops.append(stop)
-                repeats.append(digest in seen)
-                seen.add(digest)
-        yield (
-            batch.select(KEY)
-            .take(pa.array(rows, pa.int32()))
-            .append_column("digest", pa.array(digests, pa.binary()))
+        at = np.arange(len(totals))
+        needs = self.min_chars, self.ample_chars
+        least, ample = (totals.searchsorted(totals + chars) for chars in needs)
+        stops = np.maximum(np.minimum(at + self.sentences, ample), least)
+        least, ample = (totals.searchsorted(totals - chars, "right") - 1 for chars in needs)
+        starts = np.minimum(np.maximum(at - self.sentences, ample), least)
+        forward, backward = (at << 32 | stops)[stops < len(at)], (starts << 32 | at)[starts >= 0]
+        found = np.sort(np.append(forward, backward))
+        return np.divmod(found[runs(found)[0]], 2**32)
+
+
+class _Folded:
+    """Texts in a row, in lower case and with single spaces. A span has the space after it."""
+
+    def __init__(self, texts: pa.Array):
+        self._texts = texts.to_pylist()
+        self._offsets = np.cumsum([0, *map(len, self._texts)])
+        self._characters, origins, self._bounds = fold(texts, lambda c: not c.isspace())
+        self._origins = np.append(origins, self._offsets[-1])
+        self._after_space = np.append(False, self._characters == _SPACE)
+
+    def sentence_spans(self, rule: SpanRule) -> np.ndarray:
+        """Starts and stops, in order."""
+        bounds = list(map(sentence_bounds, self._texts))
+        rows = np.arange(len(bounds)).repeat(list(map(len, bounds)))
+        edges = self._origins.searchsorted(np.fromiter(chain(*bounds), int) + self._offsets[rows])
+        lengths = (np.diff(edges) - self._after_space[edges[1:]]).clip(0)
+        first, stop = rule.spans(np.append(0, lengths.cumsum()))
+        return edges[np.stack([first, stop])[:, rows[first] == rows[stop]]]
+
+    def word_spans(self, rule: SpanRule, sentence_spans: np.ndarray) -> np.ndarray:
+        """Of each passage that encloses no sentence span, the span with the longest first word."""
+        is_start = self._after_space.copy()
+        is_start[self._bounds] = True
+        edges = np.flatnonzero(is_start)
+        starts, stops = np.stack([edges[:-1], edges[1:]])[:, self._characters[edges[:-1]] != _SPACE]
+        rows = rows_of(starts, self._bounds)
+
+        # For each word: the earliest stop of the sentence spans that start behind its own start.
+        nearest = np.full(len(starts) + 1, len(self._characters))
+        np.minimum.at(nearest, starts.searchsorted(sentence_spans[0]), sentence_spans[1])
+        nearest = np.minimum.accumulate(nearest[::-1])[::-1][1:]
+        first = np.arange(len(starts) - rule.passage_words + 1)
+        last = first + rule.passage_words - 1
+        bare = first[(rows[first] == rows[last]) & (nearest[first] >= stops[last])]
+
+        ranks = (starts - stops + self._after_space[stops]) << 32 | np.arange(len(starts))
+        chosen = slide(ranks, rule.passage_words - rule.span_words + 1, np.minimum)[bare] % 2**32
+        chosen = chosen[runs(chosen)[0]]
+        return np.stack([starts[chosen], stops[chosen + rule.span_words - 1]])
+
+    def hashed(self, keys: pa.RecordBatch, spans: np.ndarray, seed: int) -> pa.RecordBatch:
+        """Ordered spans with their text's key, their place there, and whether they recur in it."""
+        starts, stops = spans
+        rows, raw = rows_of(starts, self._bounds), self._characters.tobytes()
+        trimmed = self._characters.itemsize * np.stack([starts, stops - self._after_space[stops]])
+        contents = (raw[start:stop] for start, stop in zip(*trimmed.tolist()))
+        digests = pa.array(list(map(xxhash.xxh3_128_digest, contents, repeat(seed))), pa.binary())
+        own = rows << 32 | digests.dictionary_encode().indices.to_numpy()
+        again = np.ones(len(rows), bool)
+        again[np.unique(own, return_index=True)[1]] = False
+        starts, stops = self._origins[spans] - self._offsets[rows]
+        return (
+            keys.take(rows)
+            .append_column("digest", digests)
             .append_column("start", pa.array(starts, pa.int32()))
             .append_column("stop", pa.array(stops, pa.int32()))
-            .append_column("again", pa.array(repeats, pa.bool_()))
+            .append_column("again", pa.array(again))
         )
 
 
+def _hash_spans(rule: SpanRule, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, limit=_HASHED_BYTES):
+        texts, keys = _Folded(batch["text"]), batch.select(KEY)
+        spans = texts.sentence_spans(rule)
+        yield texts.hashed(keys, spans, seed=0)
+        if rule.passage_words:
+            # Words that happen to be whole sentences must not count as a repeat of those.
+            yield texts.hashed(keys, texts.word_spans(rule, spans), seed=1)
+
+
 def remove_repeated_sentences(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Per row: ``doc_id``, the text ``kept`` and the code-point ranges ``removed``.
 

@@ -7,7 +7,6 @@ from bisect import bisect_left, bisect_right
 from itertools import pairwise
 
 import pytest
-import xxhash
 
 from lakeferry.llm.queries import sentence_dedup
 from lakeferry.llm.sentence_dedup import SpanRule, remove_repeated_sentences, sentence_bounds
@@ -40,13 +39,12 @@ def every_span(text, with_words, longest_run=40):
                 yield tuple(plain[start:stop]), bounds[start], bounds[stop]
 
     words = list(re.finditer(r"(\S+)\s*", text)) * with_words
-    forties = [" ".join(word[1] for word in words[at : at + 40]) for at in range(len(words))]
-    digests = [xxhash.xxh3_128_digest(forty.lower().encode(), 1) for forty in forties]
     for first in range(len(words) - 49):
         start, stop = words[first].start(), words[first + 49].end()
         if not is_particular(plain[bisect_right(bounds, start) : bisect_left(bounds, stop) - 1]):
-            at = min(range(first, first + 11), key=digests.__getitem__)
-            yield digests[at], words[at].start(), words[at + 39].end()
+            at = max(range(first, first + 11), key=lambda number: len(words[number][1]))
+            forty = " ".join(word[1].lower() for word in words[at : at + 40])
+            yield forty, words[at].start(), words[at + 39].end()
 
 
 def brute_force(rows, with_words=True):
