@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.sql import named
 from lakeferry.llm.batches import slices
+from lakeferry.llm.copies import Copies
 from lakeferry.llm.label_model import LabelModel
 from lakeferry.llm.steps import settle, settle_measured
 from lakeferry.llm.voters import Voter, all_terms, cast_ballots, listed_terms, terms_of, votes_in
+from lakeferry.operators.skew import spread_join
 from lakeferry.sources.frames import union_all
 
 # A word leans to toxic texts if it is in more of them than expected by this many deviations.
@@ -26,12 +28,12 @@ class Induction:
     """How lexicons are learnt.
 
     Attributes:
-        max_per_class: the labelled ids of each class that are used, those with the lowest hash.
-            One of Spark's bitmaps has to hold them, so 32,768 is the most.
+        max_per_class: the labelled texts of each class that are used, those with the lowest hash.
+            Copies count as one. One of Spark's bitmaps has to hold them, so 32,768 is the most.
         min_texts: the toxic texts that a term has to add to those of the terms before it.
         min_ratio: how many times greater their share has to be than its share of harmless texts.
-        max_terms: the size of the model: how many terms compete for the lexicons, and how many
-            further words the classifier weighs.
+        max_terms: how many further words the classifier weighs, and how many candidates for the
+            lexicons are fetched at a time. The lexicons that labels induce don't depend on it.
         voters: the lexicons over which the winners are dealt.
     """
 
@@ -46,12 +48,19 @@ class Induction:
             raise ValueError("Between 1 and 32,768 labelled documents per class can be used")
 
 
-def _labelled_sample(rows: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """The ``text`` and ``label`` of up to ``size`` ids per class, with their ``number`` in it."""
-    drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
+def _labelled_sample(rows: DataFrame, labels: DataFrame, copies: Copies, size: int) -> DataFrame:
+    """The ``text`` and ``label`` of up to ``size`` texts per class, with their ``number`` in it.
+
+    A group of copies gives one text to each class in which it has a label, since a near copy may
+    differ from the others by just the abuse.
+    """
+    labelled = spread_join(rows.select("doc_id", "version"), labels, ["doc_id"])
+    once = copies.with_original(labelled).groupBy("original", "label")
+    once = settle(once.agg(*named(version="min(version)")), "representatives")
+    drawn = once.withColumn("draw", F.xxhash64("version"))
     ids = union_all(drawn.where(f"label = {label}").orderBy("draw").limit(size) for label in (0, 1))
     ids = ids.select("*", *named(number="row_number() OVER (PARTITION BY label ORDER BY draw) - 1"))
-    return rows.join(F.broadcast(ids), "doc_id").select("number", "label", "text")
+    return rows.join(F.broadcast(ids), "version").select("number", "label", "text").distinct()
 
 
 def _tally_labels(batches: Iterator) -> Iterator[pa.RecordBatch]:
@@ -70,22 +79,47 @@ def _terms_by_number(candidates: list[str], batches: Iterator) -> Iterator[pa.Re
         yield pa.record_batch({"number": batch["number"], "terms": terms})
 
 
-def _greedy_cover(texts_of: dict[str, int], needed: dict[str, float], least: int) -> list[str]:
-    """The surest terms first, each judged by the texts still open, so no bystander is taken."""
-    chosen = []
+def _label_counts(sample: DataFrame) -> DataFrame:
+    """In how many ``toxic`` and ``harmless`` texts each term is."""
+    tallies = sample.mapInArrow(_tally_labels, "term string, toxic bigint, harmless bigint")
+    return tallies.groupBy("term").agg(*named(toxic="sum(toxic)", harmless="sum(harmless)"))
+
+
+def _texts_of(texts: DataFrame, terms: list[str]) -> dict[str, int]:
+    """Per term, a bit for the ``number`` of each text that has it."""
+    found = texts.mapInArrow(partial(_terms_by_number, terms), "number int, terms array<string>")
+    bitmaps = found.select("number", *named(term="explode(terms)")).groupBy("term")
+    bitmaps = bitmaps.agg(F.bitmap_construct_agg("number")).collect()
+    return {term: int.from_bytes(bits, "little") for term, bits in bitmaps}
+
+
+def _greedy_cover(
+    texts_of: dict[str, int], needed: dict[str, float], least: int, rival: tuple | None
+) -> Iterator[tuple[str, int]]:
+    """The surest terms first, each judged by the texts still open, so no bystander is taken.
+
+    Each comes with the texts that it covers. ``rival`` is the rank of the best term that is not at
+    hand; ranks only worsen as texts are covered, so a term that beats it is the best of all.
+    """
     while True:
         texts_of = {t: b for t, b in texts_of.items() if b.bit_count() >= max(needed[t], least)}
         if not texts_of:
-            return chosen
-        chosen.append(min(texts_of, key=lambda t: (needed[t] / texts_of[t].bit_count(), len(t), t)))
-        covered = texts_of[chosen[-1]]
+            return
+        rank = min((needed[t] / bits.bit_count(), len(t), t) for t, bits in texts_of.items())
+        if rival and rival < rank:
+            return
+        covered = texts_of[rank[-1]]
+        yield rank[-1], covered
         texts_of = {term: bits & ~covered for term, bits in texts_of.items()}
 
 
-def marking_terms(rows: DataFrame, labels: DataFrame, rule: Induction) -> list[str]:
-    """The words and stems that mark the rows whose ``label`` is 1, the surest first."""
+def marking_terms(rows: DataFrame, labels: DataFrame, copies: Copies, rule: Induction) -> list[str]:
+    """The words and stems that mark the rows whose ``label`` is 1, the surest first.
+
+    Candidates are fetched in batches, counted anew in the uncovered texts, until none qualifies.
+    """
     sample, sizes = settle_measured(
-        _labelled_sample(rows, labels, rule.max_per_class),
+        _labelled_sample(rows, labels, copies, rule.max_per_class),
         "labelled",
         toxic="count_if(label = 1)",
         harmless="count_if(label = 0)",
@@ -93,22 +127,27 @@ def marking_terms(rows: DataFrame, labels: DataFrame, rule: Induction) -> list[s
     if not (sizes["toxic"] and sizes["harmless"]):
         return []
 
-    tallies = sample.mapInArrow(_tally_labels, "term string, toxic bigint, harmless bigint")
+    least, at_once = max(rule.min_texts, 1), max(rule.max_terms, 1)
+    qualifies = f"toxic >= greatest(needed, {least})"
     per_harmless = rule.min_ratio * sizes["toxic"] / sizes["harmless"]
-    counts = tallies.groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), ((F.sum("harmless") + 0.5) * per_harmless).alias("needed")
-    )
-    marking = counts.where(f"toxic >= greatest(needed, {rule.min_texts})")
-    marking = settle(marking.orderBy(F.desc("toxic"), "term").limit(rule.max_terms), "candidates")
-    needed = dict(marking.select("term", "needed").collect())
-
-    found = sample.where("label = 1").mapInArrow(
-        partial(_terms_by_number, list(needed)), "number int, terms array<string>"
-    )
-    bitmaps = found.select("number", *named(term="explode(terms)")).groupBy("term")
-    bitmaps = bitmaps.agg(F.bitmap_construct_agg("number")).collect()
-    texts_of = {term: int.from_bytes(bits) for term, bits in bitmaps}
-    return _greedy_cover(texts_of, needed, max(rule.min_texts, 1))
+    counts = _label_counts(sample).withColumn("needed", (F.col("harmless") + 0.5) * per_harmless)
+    candidates = marking = settle(counts.where(qualifies), "candidates")
+    uncovered = toxic = sample.where("label = 1")
+    chosen, covered = [], 0
+    while True:
+        ranked = candidates.select(*named(doubt="needed / toxic", letters="length(term)"), "*")
+        best = ranked.orderBy("doubt", "letters", "term").take(at_once + 1)
+        needed = {row.term: row.needed for row in best[:at_once]}
+        rival = next(((row.doubt, row.letters, row.term) for row in best[at_once:]), None)
+        for term, texts in _greedy_cover(_texts_of(uncovered, list(needed)), needed, least, rival):
+            chosen.append(term)
+            covered |= texts
+        if not rival:
+            return chosen
+        flags = F.lit(bytes(covered >> number & 1 for number in range(sizes["toxic"])))
+        uncovered = toxic.where(F.substring(flags, F.col("number") + 1, 1) == F.lit(b"\0"))
+        candidates = _label_counts(uncovered).join(marking.select("term", "needed"), "term")
+        candidates = candidates.where(qualifies)
 
 
 def _tally_verdicts(
@@ -127,15 +166,16 @@ def _tally_verdicts(
 
 
 def leaning_terms(
-    rows: DataFrame, size: int, voters: Sequence[Voter], model: LabelModel, limit: int
+    rows: DataFrame, copies: Copies, voters: Sequence[Voter], model: LabelModel, limit: int
 ) -> dict[str, bool]:
-    """The terms that lean most to the texts which the model calls toxic, among all ``size`` rows.
+    """The terms that lean most to the texts which the model calls toxic; copies count as one.
 
     Each comes with whether it is telling enough to vote by itself. For that, toxic texts count
     only as far as their ballots differ, so the words of one much-copied text don't qualify.
     """
+    texts = copies.original_texts(rows)
     schema = "term string, toxic bigint, harmless bigint, kinds bigint"
-    tallies = rows.select("text").mapInArrow(partial(_tally_verdicts, voters, model), schema)
+    tallies = texts.mapInArrow(partial(_tally_verdicts, voters, model), schema)
     counts = tallies.groupBy("term").agg(
         *named(toxic="sum(toxic)", harmless="sum(harmless)", varied="bit_count(bit_or(kinds))")
     )
@@ -144,7 +184,7 @@ def leaning_terms(
     leaning = (toxic - (toxic + harmless) * prior) / F.sqrt((toxic + harmless) * prior + 1)
     share = (varied + 0.01) / (varied + harmless + 0.02)
     surprise = varied * F.ln(share / prior) + harmless * F.ln((1 - share) / (1 - prior))
-    telling = (share >= max(0.5, prior)) & (surprise >= math.log(size + 1))
+    telling = (share >= max(0.5, prior)) & (surprise >= math.log(copies.groups + 1))
     judged = counts.where(leaning >= _MIN_LEANING).withColumn("telling", telling)
     best = judged.orderBy(F.desc("telling"), leaning.desc(), "term").limit(limit)
     return dict(settle(best.select("term", "telling"), "leaning").collect())

@@ -3,8 +3,8 @@
 Lexicons and patterns vote on every document: given ones, and ones learnt from labels and from the
 company that words keep. A generative label model learns from the counts of their joint
 votes how accurate and how correlated they are, and turns the votes into a posterior label. A
-logistic regression on terms is then trained on those labels, over the whole corpus. Texts are
-scanned, but never shuffled.
+logistic regression on terms is then trained on those labels, over the whole corpus. A text and
+its copies, exact or near, count once for the lexicons and the label model.
 """
 
 import math
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.sql import named
 from lakeferry.llm.batches import slices
+from lakeferry.llm.copies import Copies
 from lakeferry.llm.documents import keyed
 from lakeferry.llm.label_model import LabelModel, fit_label_model
 from lakeferry.llm.lexicons import Induction, leaning_terms, marking_terms
@@ -53,7 +54,8 @@ def _vote(
         found = terms_of(batch["text"], all_terms(voters))
         ballots = cast_ballots(voters, found, len(batch))
         terms = listed_terms(found, vocabulary, len(batch))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ballot": ballots, "terms": terms})
+        keys = {"doc_id": batch["doc_id"], "version": batch["version"]}
+        yield pa.record_batch({**keys, "ballot": ballots, "terms": terms})
 
 
 def _poll(
@@ -62,13 +64,15 @@ def _poll(
     """Per row: the voters' ``ballot``, its ``terms`` of the vocabulary, and any ``label``."""
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS} voters are supported; merge some lexicons")
-    schema = "doc_id bigint, ballot bigint, terms array<string>"
-    voted = rows.select("doc_id", "text").mapInArrow(partial(_vote, voters, vocabulary), schema)
+    schema = "doc_id bigint, version bigint, ballot bigint, terms array<string>"
+    texts = rows.select("doc_id", "version", "text")
+    voted = texts.mapInArrow(partial(_vote, voters, vocabulary), schema)
     return settle(spread_join(settle(voted, "ballots"), labels, ["doc_id"], "left"), "polled")
 
 
-def _fit_voters(polled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    tally = polled.groupBy("ballot", "label").count().toArrow()
+def _fit_voters(polled: DataFrame, copies: Copies, voters: Sequence[Voter]) -> LabelModel:
+    once = copies.with_original(polled).select("original", "ballot", "label").distinct()
+    tally = once.groupBy("ballot", "label").count().toArrow()
     tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
     votes, counts = votes_in(tally["ballot"].to_numpy(), len(voters)), tally["count"].to_numpy()
     labels = tally["label"].cast(pa.float64()).fill_null(np.nan).to_numpy()
@@ -134,14 +138,15 @@ def score_toxicity(
     marked = marked.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     with working_space(documents.sparkSession) as keep:
         labels = settle(marked.groupBy("doc_id").agg(*named(label="max(toxic)")), "labels")
-        learnt = marking_terms(rows, labels, induction)
+        copies = Copies(rows)
+        learnt = marking_terms(rows, labels, copies, induction)
         first_voters = with_lexicons(voters, learnt, induction.voters)
-        first_model = _fit_voters(_poll(rows, labels, first_voters, []), first_voters)
+        first_model = _fit_voters(_poll(rows, labels, first_voters, []), copies, first_voters)
 
-        leaning = leaning_terms(rows, size, first_voters, first_model, induction.max_terms)
+        leaning = leaning_terms(rows, copies, first_voters, first_model, induction.max_terms)
         learnt += sorted(term for term, telling in leaning.items() if telling)
         voters = with_lexicons(voters, learnt, induction.voters)
         vocabulary = sorted({*leaning, *all_terms(voters)})
         polled = _poll(rows, labels, voters, vocabulary)
-        examples = _with_posterior(polled, _fit_voters(polled, voters))
+        examples = _with_posterior(polled, _fit_voters(polled, copies, voters))
         return keep(_with_score(examples, size, vocabulary).select("doc_id", "score", "posterior"))

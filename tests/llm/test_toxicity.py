@@ -5,7 +5,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
+from lakeferry.llm.copies import Copies
+from lakeferry.llm.documents import keyed
 from lakeferry.llm.label_model import fit_label_model
+from lakeferry.llm.lexicons import Induction, marking_terms
 from lakeferry.llm.queries import toxicity_scores
 from lakeferry.llm.toxicity import score_toxicity
 from lakeferry.llm.voters import listed_terms, terms_of
@@ -59,6 +62,30 @@ def test_odd_rows_and_labels(cluster_like):
     assert bag(scored.selectExpr("doc_id", "score >= 0.5")) == bag(wanted)
 
 
+def test_copies_of_a_long_toxic_text_crowd_out_no_abuse(spark):
+    # The abuse is made up for the test.
+    abuse, long = ["grmbl", "zorblat", "fnargh"], " ".join(f"w{n}" for n in range(6_000))
+    rows = [(n, f"{prose(n, 30)} {abuse[n % 3] * (n < 36)}") for n in range(400)]
+    copies = [(1_000 + n, f"{long} grmbl {f'x{n}' * (n % 2)}") for n in range(60)]
+    labels = [(n, int(n < 36 or n >= 1_000)) for n, _ in [*rows[6:], *copies]]
+    scored = score_toxicity(documents(spark, [*rows, *copies]), frame(spark, LABELS, labels))
+    flagged = {row.doc_id for row in scored.where("score >= 0.5").collect()}
+    assert flagged == {*range(36), *range(1_000, 1_060)}
+
+
+def test_lexicons_depend_neither_on_copies_nor_on_the_batch_of_candidates(spark):
+    # The abuse is made up for the test.
+    abuse = ["grmbl"] * 7 + ["zorb"] * 5 + ["fna"] * 3 + [""] * 200
+    texts = [(f"{prose(n, 8)} {word}", int(bool(word))) for n, word in enumerate(abuse)]
+    long = " ".join(f"w{n}" for n in range(3_000))
+    texts += [(f"{long} x{n // 2}", 1) for n in range(40)]
+    rows = keyed(documents(spark, [(n, text) for n, (text, _) in enumerate(texts)]))
+    labels = frame(spark, LABELS, [(n, label) for n, (_, label) in enumerate(texts)])
+    labels, copies = labels.toDF("doc_id", "label"), Copies(rows)
+    for rule in (Induction(), Induction(max_terms=2)):
+        assert marking_terms(rows, labels, copies, rule) == ["grmb*", "zorb", "fna"]
+
+
 def test_held_out_documents_are_classified(spark):
     scored = toxicity_scores(spark, data_folder("sf0.1")).where("held_out")
     predicted = dict(scored.select("doc_id", "predicted").collect())
