@@ -1,11 +1,12 @@
 """Find benchmark text in documents, even where it has been edited.
 
-Items are cut into overlapping passages. By the q-gram lemma, a passage of m characters that
-matches with k edits shares at least m + 1 - q(k + 1) q-grams with the text, all within k diagonals
-of each other. Shared q-grams are therefore counted in overlapping bands of diagonals, and only the
-bands that reach the bound are aligned (Rasmussen, Stoye and Myers, 2006). No match is missed.
+A passage is a stretch of an item, at any offset. By the q-gram lemma, a passage of m characters
+that matches with k edits shares at least m + 1 - q(k + 1) q-grams with the text, all within k
+diagonals of each other. The q-grams of whole items are therefore indexed, and the shared ones are
+counted in a window that slides along overlapping bands of diagonals. Only the passages that reach
+the bound in a band are aligned (Rasmussen, Stoye and Myers, 2006). No match is missed.
 
-Passages are broadcast in blocks of bounded size, so documents are searched where they lie.
+Items are broadcast in blocks of bounded size, so documents are searched where they lie.
 """
 
 import math
@@ -28,9 +29,12 @@ from lakeferry.sources.frames import union_all
 PASSAGES_PER_BLOCK = 10_000
 _SEARCHED_BYTES = 2**19
 _HITS_AT_ONCE = 2**20
-_BANDS_AT_ONCE = 2**12
+_ALIGNED_AT_ONCE = 2**12
+_ROWS_AT_ONCE = 16
+_OFFSETS_PER_PIECE = 2**10
 _SLOTS = 2**22
-# Folding leaves no control characters, so two can stand between texts and before short passages.
+_PLACE = 2**32 - 1
+# Folding leaves no control characters, so two can stand between texts and behind short passages.
 _GAP, _ANYTHING = 0, 1
 
 
@@ -39,127 +43,222 @@ class MatchRule:
     """What counts as leaked. Case is ignored, and all else but letters and digits is one space.
 
     Attributes:
-        passage_chars: the length of a passage. Passages overlap by half, so any stretch of an item
-            half as long again holds one. A shorter item is one passage.
+        passage_chars: the length of a passage; one starts at every character of an item. A shorter
+            item is a passage as a whole.
         error_rate: the edits allowed per character of a passage, as far as one q-gram survives.
         q: the length of the grams.
         min_chars: an item shorter than this, such as "Yes", is no evidence and is not looked for.
+        passage_words: so many words in a row are a passage too, if they have fewer characters.
     """
 
     passage_chars: int = 100
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 24
+    passage_words: int = 13
 
     def __post_init__(self):
         if not (1 <= self.q <= self.min_chars <= self.passage_chars and self.error_rate >= 0):
             raise ValueError("Expected 1 <= q <= min_chars <= passage_chars and a rate from 0")
+        if self.passage_words < 1:
+            raise ValueError("A passage needs at least one word")
 
     def edit_budget(self, length: int) -> int:
         """The edits with which a passage of this length still matches."""
         return min(math.floor(self.error_rate * length + 1e-9), length // self.q - 1)
 
 
-def _passages(rule: MatchRule, batches: Iterator) -> Iterator[pa.RecordBatch]:
+def _pieces(rule: MatchRule, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    """Folded items; long ones in pieces that overlap, so that every passage is whole in one.
+
+    A piece has one more character at each end, which tells whether a word ends there.
+    """
+    size = _OFFSETS_PER_PIECE + rule.passage_chars + 1
     for batch in slices(batches):
         characters, _, bounds = fold(batch["text"])
-        rows, passages = [], []
+        rows, pieces = [], []
         for row in range(len(batch)):
             item = characters[bounds[row] : bounds[row + 1]].tobytes().decode("utf-32-le").strip()
-            last = max(len(item) - rule.passage_chars, 0)
+            last, framed = max(len(item) - rule.passage_chars, 0), f" {item} "
             if len(item) >= rule.min_chars:
-                for start in (*range(0, last, -(-rule.passage_chars // 2)), last):
+                for start in range(0, last + 1, _OFFSETS_PER_PIECE):
                     rows.append(row)
-                    passages.append(item[start : start + rule.passage_chars])
+                    pieces.append(framed[start : start + size])
         items = batch["item_id"].take(pa.array(rows, pa.int32()))
-        yield pa.record_batch({"item_id": items, "passage": pa.array(passages, pa.string())})
+        yield pa.record_batch({"item_id": items, "piece": pa.array(pieces, pa.string())})
+
+
+class _Passages:
+    """Passages by their bounds among ``size`` characters, with both starts and stops rising."""
+
+    def __init__(self, starts: np.ndarray, stops: np.ndarray, size: int, rule: MatchRule):
+        self._starts, self._stops, self._q = starts, stops, rule.q
+        self._reach = rule.passage_chars - rule.q
+        lengths = range(rule.passage_chars + 1)
+        needed = np.array([n + 1 - rule.q * (rule.edit_budget(n) + 1) for n in lengths], np.int32)
+        self._needed = needed[stops - starts]
+        # For the gram at each place, the lowest bound among the passages that hold it.
+        self._least = np.full(size, needed.max())
+        for bound in np.unique(self._needed)[::-1]:
+            opened = np.bincount(starts[self._needed == bound], minlength=size)
+            closed = np.bincount(stops[self._needed == bound] - rule.q + 1, minlength=size)
+            self._least[(opened - closed).cumsum() > 0] = bound
+        self._fewest = self._needed.min(initial=needed.max())
+
+    def promising(self, hits: np.ndarray) -> Iterator[np.ndarray]:
+        """The band, start and stop of passages that meet the lemma's bound.
+
+        Args:
+            hits: the band and the place of each shared gram, in one number and sorted.
+        """
+        ahead = hits[self._fewest - 1 :]
+        firsts = np.flatnonzero(ahead - hits[: len(ahead)] <= self._reach)
+        heads = hits[firsts]
+        lasts = hits.take(firsts + self._least[heads & _PLACE] - 1, mode="clip")
+        firsts = firsts[lasts - heads <= self._reach]
+        bands, places = hits[firsts] >> 32, hits[firsts] & _PLACE
+        # A passage is taken up at its first hit in a band, so it starts behind the hit before.
+        before = np.where(firsts > 0, hits[firsts - 1] - (bands << 32), -1)
+        lows = np.searchsorted(self._starts, before, "right")
+        lows = np.maximum(lows, np.searchsorted(self._stops, places + self._q))
+        sizes = (np.searchsorted(self._starts, places, "right") - lows).clip(0)
+        for start, stop in stretches(sizes, _HITS_AT_ONCE):
+            passages = ranges(lows[start:stop], sizes[start:stop])
+            band = bands[start:stop].repeat(sizes[start:stop])
+            last = firsts[start:stop].repeat(sizes[start:stop]) + self._needed[passages] - 1
+            reached = hits.take(last, mode="clip") - (band << 32) + self._q
+            enough = (last < len(hits)) & (reached <= self._stops[passages])
+            passages = passages[enough]
+            yield np.stack([band[enough], self._starts[passages], self._stops[passages]])
 
 
 class PassageIndex:
-    """The q-grams of a block of folded passages, which are padded in front to one length."""
+    """The q-grams of a block of pieces of items, and the passages in them."""
 
-    def __init__(self, passages: list[str], rule: MatchRule):
+    def __init__(self, pieces: list[str], rule: MatchRule):
         self._q, self._width = rule.q, rule.passage_chars
-        self.lengths = np.array([len(passage) for passage in passages], np.int64)
-        self._budgets = np.array([rule.edit_budget(length) for length in self.lengths], np.int64)
-        self._needed = self.lengths + 1 - rule.q * (self._budgets + 1)
+        self._budgets = np.array([rule.edit_budget(length) for length in range(self._width + 1)])
         # A band is two neighbouring cells of diagonals, and a cell is wider than any budget.
-        self._slack = rule.edit_budget(self._width)
-        self._cell_bits = self._slack.bit_length()
-        self._diagonals = self._slack + (2 << self._cell_bits)
+        self._cell_bits = rule.edit_budget(self._width).bit_length()
+        self._diagonals = 2 << self._cell_bits
         self.margin = self._width + self._diagonals
 
-        padded = "".join(passage.rjust(self._width, chr(_ANYTHING)) for passage in passages)
-        characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-        self._passages = characters.reshape(-1, self._width)
-        ends = self._width * (1 + np.arange(len(passages)))
-        places = ranges(ends - self.lengths, self.lengths - rule.q + 1)
-        slots = self._slots(characters)[places]
-        passage, offset = np.divmod(places[slots.argsort()], self._width)
-        self._entries = (passage << 32) - offset
+        self._characters = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
+        # Alignment compares narrow codes, and a character that no item has is as good as a gap.
+        alphabet = np.union1d(self._characters, [_GAP, _ANYTHING])
+        self._codes = np.zeros(alphabet[-1] + 2, np.min_scalar_type(len(alphabet)))
+        self._codes[alphabet] = np.arange(len(alphabet))
+        self._coded = self._codes[self._characters]
+        lengths = np.array([len(piece) - 2 for piece in pieces], np.int64)
+        firsts = (lengths + 2).cumsum() - lengths - 1
+        self._kinds = [
+            _Passages(*bounds, len(self._characters), rule)
+            for bounds in (self._by_length(firsts, lengths), self._by_words(firsts, lengths, rule))
+        ]
+        places = ranges(firsts, lengths - rule.q + 1)
+        slots = self._slots(self._characters)[places]
+        self._places = places[slots.argsort()]
         self._counts = np.bincount(slots, minlength=_SLOTS).astype(np.int32)
         self._firsts = self._counts.cumsum(dtype=np.int32) - self._counts
 
+    def _by_length(self, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        widths = np.minimum(lengths, self._width)
+        starts = ranges(firsts, lengths - widths + 1)
+        return starts, starts + widths.repeat(lengths - widths + 1)
+
+    def _by_words(
+        self, firsts: np.ndarray, lengths: np.ndarray, rule: MatchRule
+    ) -> tuple[np.ndarray, ...]:
+        spaces = np.flatnonzero(self._characters == ord(" "))
+        starts, stops = spaces[: -rule.passage_words] + 1, spaces[rule.passage_words :]
+        in_one_piece = stops <= (firsts + lengths)[np.searchsorted(firsts, starts, "right") - 1]
+        fits = in_one_piece & (stops - starts >= rule.min_chars) & (stops - starts < self._width)
+        return starts[fits], stops[fits]
+
     def _slots(self, characters: np.ndarray) -> np.ndarray:
         """Grams that share a slot only add to the counts, which can't lose a match."""
         return gram_hashes(characters, self._q).view(np.int64) & (_SLOTS - 1)
 
-    def _promising_bands(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """The passage and first diagonal, in one number, of bands that meet the lemma's bound."""
+    def _promising(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The band, start and stop of the passages to align, some thousands at a time."""
         slots = self._slots(text)
         counts = self._counts[slots]
         for start, stop in stretches(counts, _HITS_AT_ONCE):
-            places = start + np.flatnonzero(counts[start : stop + self.margin])
-            hits = self._entries[ranges(self._firsts[slots[places]], counts[places])]
-            cells = np.sort((hits + places.repeat(counts[places])) >> self._cell_bits)
-            firsts, shared = runs(cells)
-            cells = cells[firsts]
-            shared[:-1] += np.where(cells[1:] == cells[:-1] + 1, shared[1:], 0)
-            bands = cells << self._cell_bits
-            bands = bands[shared >= self._needed[bands >> 32]]
-            for first in range(0, len(bands), _BANDS_AT_ONCE):
-                yield bands[first : first + _BANDS_AT_ONCE]
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The edit distance of each passage to the text, by the diagonal on which it ends."""
-        regions = text[starts + np.arange(self.margin)[:, None]]
-        steps = np.arange(self._diagonals, dtype=np.int32)[:, None]
-        edits = np.zeros((self._diagonals, len(starts)), np.int32)
-        for row, wanted in enumerate(self._passages[passages].T):
+            shared = start + np.flatnonzero(counts[start : stop + self.margin])
+            places = self._places[ranges(self._firsts[slots[shared]], counts[shared])]
+            cells = (shared.repeat(counts[shared]) - places) >> self._cell_bits
+            hits = (cells << 32) + places
+            hits = np.sort(np.concatenate([hits, hits - (1 << 32)]))
+            hits = hits[runs(hits)[0]]
+            for kind in self._kinds:
+                for found in kind.promising(hits):
+                    for first in range(0, found.shape[1], _ALIGNED_AT_ONCE):
+                        yield found[:, first : first + _ALIGNED_AT_ONCE]
+
+    def _advance(self, edits: np.ndarray, regions: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """The edits by diagonal after more characters of the passages, exact within any budget."""
+        for row, wanted in enumerate(passages):
             differs = (regions[row : row + self._diagonals] != wanted) & (wanted != _ANYTHING)
-            reached = edits + differs
+            reached = edits + differs.view(np.uint8)
             np.minimum(reached[:-1], edits[1:] + 1, out=reached[:-1])
-            edits = np.minimum.accumulate(reached - steps) + steps
+            for step in (1 << bit for bit in range(self._cell_bits)):
+                np.minimum(reached[step:], reached[:-step] + step, out=reached[step:])
+            edits = reached
         return edits
 
+    def _align(self, text: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """Align passages in their bands, and give each up once it has spent its budget."""
+        edits = np.zeros((self._diagonals, candidates.shape[1]), np.min_scalar_type(self.margin))
+        steps = np.arange(_ROWS_AT_ONCE + self._diagonals)[:, None]
+        bands, starts, stops = candidates
+        for row in range(0, self._width, _ROWS_AT_ONCE):
+            places = starts + row + steps[:_ROWS_AT_ONCE]
+            passages = self._coded.take(places, mode="clip")
+            passages[places >= stops] = _ANYTHING
+            regions = text.take(starts + row + (bands << self._cell_bits) + steps, mode="clip")
+            edits = self._advance(edits, regions, passages)
+            alive = edits.min(0) <= self._budgets[stops - starts]
+            bands, starts, stops = bands[alive], starts[alive], stops[alive]
+            edits = edits.compress(alive, axis=1)
+            if not alive.any():
+                break
+        ends = stops + (bands << self._cell_bits) + edits.argmin(0)
+        return np.stack([starts, stops - starts, ends, edits.min(0)])
+
     def search(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """Passages, ends and edits of the matches in folded text with a ``margin`` at both ends."""
-        for bands in self._promising_bands(text):
-            passages, starts = bands >> 32, (bands & 0xFFFFFFFF) - self._slack
-            edits = self._align(text, passages, starts)
-            found = np.stack([passages, starts + self._width + edits.argmin(0), edits.min(0)])
-            yield found[:, found[2] <= self._budgets[passages]]
+        """The matches in folded text with a ``margin`` at both ends.
+
+        Each is the place of its passage among the pieces, its length, its end and its edits.
+        """
+        coded = self._codes.take(text, mode="clip")
+        for candidates in self._promising(text):
+            if (found := self._align(coded, candidates)).size:
+                yield found
 
 
 def _search(rule: MatchRule, block: Broadcast, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    index = PassageIndex(block.value["passage"].to_pylist(), rule)
+    index = PassageIndex(block.value["piece"].to_pylist(), rule)
     items = block.value["item_id"].combine_chunks()
+    piece_ends = pc.utf8_length(block.value["piece"]).to_numpy().cumsum()
     for batch in slices(batches, limit=_SEARCHED_BYTES):
         characters, origins, bounds = fold(batch["text"])
         spaced = np.insert(characters, bounds.repeat(index.margin), _GAP)
         gaps = index.margin * (1 + np.arange(len(bounds)))
-        for passages, ends, edits in index.search(spaced):
+        for places, lengths, ends, edits in index.search(spaced):
             rows = np.searchsorted(bounds + gaps, ends) - 1
-            span = np.stack([ends - index.lengths[passages], ends - 1]) - gaps[rows]
+            pieces = np.searchsorted(piece_ends, places)
+            span = np.stack([ends - lengths, ends - 1]) - gaps[rows]
             span = span.clip(bounds[rows], bounds[rows + 1] - 1)
             first, last = origins[span] - origins[bounds[rows]]
+            # A quotation matches at one offset after the other, and leaves the task as one row.
+            heads, _ = runs(rows << 32 | pieces)
             yield (
                 batch.drop_columns("text")
-                .take(rows)
-                .append_column("item_id", items.take(passages))
-                .append_column("start", pa.array(first, pa.int32()))
-                .append_column("stop", pa.array(last + 1, pa.int32()))
-                .append_column("edits", pa.array(edits, pa.int32()))
+                .take(rows[heads])
+                .append_column("item_id", items.take(pieces[heads]))
+                .append_column("start", pa.array(np.minimum.reduceat(first, heads), pa.int32()))
+                .append_column("stop", pa.array(np.maximum.reduceat(last, heads) + 1, pa.int32()))
+                .append_column("edits", pa.array(np.minimum.reduceat(edits, heads), pa.int32()))
             )
 
 
@@ -168,14 +267,14 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, rule: MatchRule, block_size: i
     items = benchmark.select(
         *named(item_id="bigint(item_id)", text="make_valid_utf8(coalesce(string(text), ''))")
     )
-    passages = items.mapInArrow(partial(_passages, rule), "item_id bigint, passage string")
-    passages, measured = settle_measured(passages.distinct(), "passages", size="count(*)")
-    blocks = max(math.ceil(measured["size"] / block_size), 1)
+    pieces = items.mapInArrow(partial(_pieces, rule), "item_id bigint, piece string")
+    pieces, measured = settle_measured(pieces.distinct(), "pieces", size="sum(length(piece))")
+    blocks = max(math.ceil((measured["size"] or 0) / (block_size * rule.passage_chars)), 1)
 
     schema = "id bigint, version bigint, item_id bigint, start int, stop int, edits int"
     matches = []
     for number in range(blocks):
-        block = passages.where(f"pmod(xxhash64(item_id, passage), {blocks}) = {number}").toArrow()
+        block = pieces.where(f"pmod(xxhash64(item_id, piece), {blocks}) = {number}").toArrow()
         search = partial(_search, rule, rows.sparkSession.sparkContext.broadcast(block))
         matches.append(rows.select(*KEY, "text").mapInArrow(search, schema))
     extent = named(start="min(start)", stop="max(stop)", edits="min(edits)")
@@ -193,7 +292,7 @@ def find_contamination(
     A leak has the ``item_id``, the fewest ``edits`` of a matching passage, and the code points
     from ``start`` to ``stop`` in which the item's matches lie, give or take their edits. Null and
     empty texts match nothing on either side, repeated items count once, and repeated documents
-    each come back.
+    each come back. One scan looks for as much text as ``passages_per_block`` passages end to end.
     """
     rows = keyed(documents)
     found = _leaks(rows, benchmark, rule, passages_per_block).groupBy(*KEY)

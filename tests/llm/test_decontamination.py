@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -18,25 +19,36 @@ def folded(text):
     return re.sub(r"[\W_]+", " ", text.lower())
 
 
-def edit_distance_within(passage, text):
-    characters, steps = np.array([*map(ord, text)]), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for character in passage:
+def edit_distances_within(passages, text):
+    characters, steps = np.array([*map(ord, text)]), np.arange(len(text) + 1, dtype=np.int32)
+    row = np.zeros((len(passages), len(text) + 1), np.int32)
+    for wanted in np.array([[*map(ord, passage)] for passage in passages]).T:
         reached = row + 1
-        reached[1:] = np.minimum(reached[1:], row[:-1] + (characters != ord(character)))
-        row = np.minimum.accumulate(reached - steps) + steps
-    return int(row.min())
+        reached[:, 1:] = np.minimum(reached[:, 1:], row[:, :-1] + (characters != wanted[:, None]))
+        row = np.minimum.accumulate(reached - steps, axis=1) + steps
+    return row.min(axis=1).tolist()
+
+
+def passages_of(item, rule):
+    size, words = rule.passage_chars, item.split()
+    yield from (item[at : at + size] for at in range(max(len(item) - size, 0) + 1))
+    for at in range(len(words) - rule.passage_words + 1):
+        if rule.min_chars <= len(passage := " ".join(words[at : at + rule.passage_words])) < size:
+            yield passage
 
 
 def brute_force(rows, items, rule):
     for item_id, item in items:
-        item, size = folded(item).strip(), rule.passage_chars
-        last = max(len(item) - size, 0)
-        passages = [item[at : at + size] for at in [*range(0, last, size // 2), last]]
+        passages = sorted(passages_of(folded(item).strip(), rule), key=len)
         for doc_id, text in rows:
-            edits = min(edit_distance_within(passage, folded(text)) for passage in passages)
-            if edits <= rule.edit_budget(len(passages[0])):
-                yield doc_id, item_id, edits
+            matching = [
+                edits
+                for length, alike in groupby(passages, len)
+                for edits in edit_distances_within(list(alike), folded(text))
+                if edits <= rule.edit_budget(length)
+            ]
+            if matching:
+                yield doc_id, item_id, min(matching)
 
 
 @pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, 0.2, 4, 20)])
@@ -48,13 +60,35 @@ def test_no_match_within_the_budget_is_missed(cluster_like, rule):
         item = items[n % 4][1]
         leak = edited(item, rng.randrange(len(item) // 4), rng)
         rows.append((n, prose(n, 20) * (n % 3 > 0) + leak + prose(-n, 20) * (n % 5 > 0)))
+    # Heavier damage, made up for the test, leaves texts that even the lenient rule must refuse.
+    rows += [(160 + n, edited(item, len(item), rng)) for n, (_, item) in enumerate(items * 4)]
     table, benchmark = documents(cluster_like, rows), frame(cluster_like, BENCHMARK, items)
     found = find_contamination(table, benchmark, rule, passages_per_block=6)
     wanted = list(brute_force(rows, items, rule))
-    assert 40 < len(wanted) < 160
+    assert 40 < len(wanted) < len(rows)
     assert bag(found.selectExpr("doc_id", "inline(leaks)").drop("start", "stop")) == bag(wanted)
 
 
+@pytest.mark.parametrize("edits", [0, 10, 11])
+def test_excerpts_are_found_at_every_offset(spark, edits):
+    item = "".join(random.Random(1).choices("abcdefghij", k=1_300))
+    excerpts = [list(item[at : at + 100]) for at in range(len(item) - 99)]
+    # The damage is made up for the test.
+    for excerpt in excerpts:
+        excerpt[7 : 7 + 8 * edits : 8] = "x" * edits
+    table = documents(spark, [(n, f"zzz {''.join(text)} zzz") for n, text in enumerate(excerpts)])
+    clean = drop_contaminated(table, frame(spark, BENCHMARK, [(1, item)]))
+    assert clean.count() == (len(excerpts) if edits > 10 else 0)
+
+
+def test_thirteen_words_are_found_at_every_offset(spark):
+    words = prose(700, 300).split()
+    rows = [(at, f"zzz {' '.join(words[at : at + 13])} zzz") for at in range(len(words) - 12)]
+    table = documents(spark, [*rows, (-1, " ".join(words[20:26]))])
+    clean = drop_contaminated(table, frame(spark, BENCHMARK, [(1, " ".join(words))]))
+    assert bag(clean.select("doc_id")) == bag([(-1,)])
+
+
 def test_odd_rows_and_items(cluster_like):
     item, long = prose(600, 30)[:-1], prose(6, 20_000)
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "one"), (None, "a" * 120)]
