@@ -24,9 +24,8 @@ WINDOW_WORDS = 5
 
 _WORD = literal(r"[^\x20\x09-\x0D]+")
 _WORDS = f"regexp_extract_all(text, {_WORD}, 0)"
-# Weights and a copy's share are whole numbers of these parts, so no sum depends on its order.
+# Weights and trusted fractions are whole numbers of these parts, so no sum depends on its order.
 _UNIT = 1_000_000
-_SHARES = 5_040
 
 
 @dataclass(frozen=True)
@@ -103,15 +102,22 @@ def _hashed_grams(rows: DataFrame, buckets: int, *carried: str) -> DataFrame:
     return hashed.select(*carried, *named(bucket=f"pmod(gram, {buckets})"))
 
 
-def _with_share(rows: DataFrame) -> DataFrame:
-    """Give each row its ``share`` of its text; the texts stay in place if few have copies."""
-    copied = rows.groupBy("version").agg(*named(copies="count(*)")).where("copies > 1")
+def _distinct_texts(rows: DataFrame, sample: DataFrame) -> DataFrame:
+    """Each ``text`` once, with the fraction of its rows that the sample marks as ``trust``.
+
+    Texts without copies stay in place if few have any.
+    """
+    rows = rows.select("doc_id", "text", *named(content="xxhash64(text)"))
+    copied = rows.groupBy("content").agg(*named(copies="count(*)")).where("copies > 1")
     copied, measured = settle_measured(copied, "copied", size="count(*)")
     if measured["size"] <= MAX_BROADCAST_IDS:
-        rows = rows.join(F.broadcast(copied), "version", "left")
+        rows = rows.join(F.broadcast(copied), "content", "left")
     else:
-        rows = spread_join(rows, copied, ["version"], "left")
-    return rows.withColumn("share", F.expr(f"{_SHARES} DIV coalesce(copies, 1)"))
+        rows = spread_join(rows, copied, ["content"], "left")
+    rows = rows.join(sample, "doc_id", "left").withColumn("trust", F.expr(f"if(mark, {_UNIT}, 0)"))
+    once = rows.where("copies IS NOT NULL").groupBy("text")
+    once = once.agg(*named(trust="ceil(sum(trust) / count(*))"))
+    return rows.where("copies IS NULL").select("text", "trust").unionByName(once)
 
 
 def _log_ratios(rows: DataFrame, trusted: DataFrame, model: QualityModel) -> DataFrame:
@@ -119,13 +125,12 @@ def _log_ratios(rows: DataFrame, trusted: DataFrame, model: QualityModel) -> Dat
     ids = trusted.select(*named(doc_id="bigint(doc_id)")).distinct()
     sample = ids.orderBy(F.xxhash64("doc_id")).limit(model.max_trusted)
     sample = F.broadcast(sample.withColumn("mark", F.lit(True)))
-    marked = _with_share(rows).join(sample, "doc_id", "left")
-    counts = _hashed_grams(marked, model.buckets, "share", "mark").groupBy("bucket")
-    counts = counts.agg(*named(raw="sum(share)", trusted="sum(if(mark, share, 0))"))
+    counts = _hashed_grams(_distinct_texts(rows, sample), model.buckets, "trust").groupBy("bucket")
+    counts = counts.agg(*named(raw="count(*)", trusted="sum(trust)"))
     counts, totals = settle_measured(counts, "grams", raw="sum(raw)", trusted="sum(trusted)")
 
     expected = F.col("raw") * ((totals["trusted"] or 0) / (totals["raw"] or 1))
-    smoothing = model.smoothing * _SHARES
+    smoothing = model.smoothing * _UNIT
     ratio = (F.col("trusted") + smoothing) / (expected + smoothing)
     return counts.select("bucket", F.round(_UNIT * F.ln(ratio)).cast("bigint").alias("weight"))
 

@@ -59,6 +59,17 @@ def test_a_third_of_copies_moves_no_verdict(cluster_like, monkeypatch, trusted,
     assert drop_low_quality(table, ids(cluster_like, trusted)).count() == 450
 
 
+@pytest.mark.parametrize("is_trusted", [False, True])
+def test_scores_do_not_depend_on_the_number_of_copies(spark, is_trusted):
+    def scores(copies):
+        table = documents(spark, [(n, prose(min(n, 20), 12)) for n in range(20 + copies)])
+        trusted = ids(spark, range(10, 20 + copies * is_trusted))
+        judged = judge_quality(table, trusted).where("doc_id <= 20")
+        return bag(judged.select("doc_id", "log_ratio"))
+
+    assert scores(1) == scores(2_521) == scores(5_041)
+
+
 def test_the_ratio_tells_held_out_junk_from_good_text(spark):
     folder = data_folder("sf0.1")
     trusted = trusted_documents(spark, folder).where("doc_id % 3 <> 0")
