@@ -52,7 +52,7 @@ def propagate_snapshot(
             changed = row_differences(clean, applied.read()).select(HOTELS.key).distinct()
             changed, staged = materialize(changed, "changed"), staging_form(clean, HOTELS)
             if applied.batches():
-                affected = filter_by_ids(bookings, changed)
+                affected, staged = (filter_by_ids(rows, changed) for rows in (bookings, staged))
                 wide.replace_keys(changed, enrich(affected, customers, staged))
             else:
                 wide.replace(enrich(bookings, customers, staged))

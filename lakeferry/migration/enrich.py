@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.functions.sql import one_row_each
 from lakeferry.migration.layers import LayerTable, staging_table
 from lakeferry.operators.routing import clean_rows
-from lakeferry.operators.skew import HotKeys, spread_join
+from lakeferry.operators.skew import HotKeys, fits_broadcast, is_small, spread_join
 from lakeferry.plans.spec import TableSpec
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS, IS_PLAUSIBLE_STAY
 from lakeferry.session import concurrently
@@ -37,23 +37,28 @@ WIDE_COLUMNS = {
 }
 WIDE_TABLE = LayerTable("analytics", "bookings_enriched", WIDE_COLUMNS)
 
+# The wide rows of this many bookings take about 300 MB, which a task can sort without spilling.
+BOOKINGS_PER_TASK = 1_000_000
+
+
+def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.toDF(*(c if c == f"{prefix}_id" else f"{prefix}_{c}" for c in rows.columns))
+
 
 def join_dimensions(bookings: DataFrame, customers: DataFrame, hotels: DataFrame) -> DataFrame:
     """Add ``customer_*`` and ``hotel_*`` columns; a repeated customer or hotel multiplies rows.
 
     Neither dimension is assumed to be small, and an id that is hot on either side is spread
-    over many tasks. Customers go first: that join is the likelier one to shuffle, and the
-    bookings are still narrow then.
+    over many tasks. Hotels that prove few enough are broadcast, so the bookings are shuffled once
+    at most. Otherwise hotels go first, so that names and emails never travel with the bookings.
     """
-    joined, hot = bookings, HotKeys(bookings, ["customer_id"], ["hotel_id"])
-    sides = (("customer", customers, "hotel_id"), ("hotel", hotels, "customer_id"))
-    for prefix, dimension, other_key in sides:
-        key = f"{prefix}_id"
-        renamed = dimension.toDF(*(c if c == key else f"{prefix}_{c}" for c in dimension.columns))
-        joined = spread_join(
-            joined, renamed, [key], keys_like=hot, salt_by=[other_key], lookup_repeats=True
-        )
-    return joined
+    customers, hotels = _prefixed(customers, "customer"), _prefixed(hotels, "hotel")
+    hot = HotKeys(bookings, ["customer_id"], ["hotel_id"])
+    join = partial(spread_join, keys_like=hot, lookup_repeats=True, rows_per_task=BOOKINGS_PER_TASK)
+    with_customers = partial(join, lookup=customers, keys=["customer_id"], salt_by=["hotel_id"])
+    if is_small(hotels) or fits_broadcast(hotels):
+        return with_customers(bookings).join(hotels.hint("broadcast"), "hotel_id")
+    return with_customers(join(bookings, hotels, ["hotel_id"], salt_by=["customer_id"]))
 
 
 def enrich(bookings: DataFrame, customers: DataFrame, hotels: DataFrame) -> DataFrame:

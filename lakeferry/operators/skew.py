@@ -19,16 +19,33 @@ SLOTS_PER_PIECE = 16
 # The counts only steer the salting, so a sample of a large input is enough.
 SAMPLED_BYTES = 256 * 2**20
 MIN_SAMPLED_SHARE = 1e-4
+# The broadcast threshold is held against estimates from compressed files, so it has to be cautious.
+# A size in memory that was measured may be this many times as large: 120 MB by default.
+MEASURED_BROADCAST_FACTOR = 12
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold; runs no job."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows without nested columns make a hash table of modest size; measures them."""
+    allowed = MEASURED_BROADCAST_FACTOR * _broadcast_threshold(rows)
+    if allowed <= 0:
+        return False
+    texts = [quote(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    # A word for each column, and four for the null flags, the padding and the table's entry.
+    sizes = [str(8 * (len(rows.columns) + 4)), *(f"coalesce(octet_length({t}), 0)" for t in texts)]
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= allowed
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -59,10 +76,14 @@ class HotKeys:
 
     def pieces(self, keys: Sequence[str]) -> str | None:
         """SQL for how many pieces a key's rows should be cut into, or None if no key is hot."""
-        return self._found[self._key_lists.index(tuple(keys))]
+        return self._found[0][self._key_lists.index(tuple(keys))]
+
+    def row_count(self) -> float:
+        """About how many rows there are."""
+        return self._found[1]
 
     @cached_property
-    def _found(self) -> list[str | None]:
+    def _found(self) -> tuple[list[str | None], float]:
         pieces = PIECES_PER_PARTITION * shuffle_partitions(self._rows)
         slots = [slot_of(keys, SLOTS_PER_PIECE * pieces) for keys in self._key_lists]
         columns = self._rows.select(*sorted({key for keys in self._key_lists for key in keys}))
@@ -72,7 +93,8 @@ class HotKeys:
         sizes = [{} for _ in slots]
         for position, number, size in zip(*(column.to_pylist() for column in counts.columns)):
             sizes[position][number] = size
-        return [_pieces_sql(slot, counted, pieces) for slot, counted in zip(slots, sizes)]
+        hot = [_pieces_sql(slot, counted, pieces) for slot, counted in zip(slots, sizes)]
+        return hot, sum(sizes[0].values()) / share
 
 
 def _salted(
@@ -100,6 +122,7 @@ def spread_join(
     keys_like: DataFrame | HotKeys | None = None,
     salt_by: Sequence[str] | None = None,
     lookup_repeats: bool = False,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be heavily skewed, to ``lookup``.
 
@@ -116,11 +139,13 @@ def spread_join(
             them in one partition. By default the first other column of 64-bit numbers.
         lookup_repeats: the lookup may have hot keys of its own. This is for inner joins, and for
             left joins without a condition, which then find their unmatched rows apart.
+        rows_per_task: shuffle into more partitions than the session's, if those would each get
+            more of ``rows`` than this.
     """
     both_salted = ("inner",) if condition else ("inner", "left")
     if how not in (both_salted if lookup_repeats else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"A {how} join would return the copies that salting makes")
-    salts, unmatched = [], None
+    salts, unmatched, tasks = [], None, 0
     if not is_small(lookup):
         if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
             raise TypeError(f"The join keys {keys} have different types on the two sides")
@@ -140,6 +165,11 @@ def spread_join(
         if hot_in_lookup:
             salts.append("_partner_salt")
             lookup, rows = _salted(lookup, rows, hot_in_lookup, salts[-1])
+        if rows_per_task:
+            tasks = math.ceil(keys_like.row_count() / rows_per_task)
+    if tasks and tasks > shuffle_partitions(rows):
+        by = [quote(key) for key in (*keys, *salts)]
+        rows, lookup = rows.repartition(tasks, *by), lookup.repartition(tasks, *by)
     partners = {key: f"_lookup_{key}" for key in (*keys, *salts)}
     terms = [f"{quote(key)} = {quote(partner)}" for key, partner in partners.items()]
     if condition:
