@@ -18,6 +18,7 @@ from lakeferry.session import concurrently
 from lakeferry.sources.exports import export_path, scan_parquet
 from lakeferry.sources.filesystem import is_within
 from lakeferry.sources.lake import Lake
+from lakeferry.sources.writing import TABLE_CODEC
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def copy_to_raw(export: DataFrame, row_count: int, lake: Lake, table: str) -> in
     spark, started, target = export.sparkSession, time.monotonic(), lake.raw.folder(table)
     per_core = math.ceil(row_count / spark.sparkContext.defaultParallelism)
     writer = export.write.option("maxRecordsPerFile", max(per_core, MIN_ROWS_PER_FILE))
-    writer.mode("overwrite").parquet(target)
+    writer.mode("overwrite").parquet(target, compression=TABLE_CODEC)
     copied = spark.read.schema(export.schema).parquet(target).count()
     seconds = time.monotonic() - started
     log.info("%s: copied %d rows to %s in %.2f s", table, copied, target, seconds)

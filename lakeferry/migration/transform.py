@@ -15,7 +15,7 @@ from lakeferry.session import concurrently
 from lakeferry.sources.exports import scan_parquet
 from lakeferry.sources.folders import Folder
 from lakeferry.sources.lake import Lake, Stage
-from lakeferry.sources.writing import write_measured
+from lakeferry.sources.writing import TABLE_CODEC, write_measured
 
 log = logging.getLogger(__name__)
 
@@ -89,11 +89,12 @@ def transform(
     observation = Observation()
     clean = routing.clean_rows(raw.observe(observation, *measures), spec)
     errors = routing.error_rows(raw, spec, run_at or datetime.now(UTC))
+    how = {"mode": "overwrite", "compression": TABLE_CODEC}
     concurrently(
         spark,
         [
-            lambda: clean.write.mode("overwrite").parquet(lake.staging.folder(spec.name)),
-            lambda: errors.write.mode("overwrite").parquet(lake.errors.folder(spec.name)),
+            lambda: clean.write.parquet(lake.staging.folder(spec.name), **how),
+            lambda: errors.write.parquet(lake.errors.folder(spec.name), **how),
         ],
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.functions.sql import Schema, ddl, named, quote
 from lakeferry.sources.frames import from_records
 from lakeferry.sources.markers import Markers, count_while
-from lakeferry.sources.writing import write_measured
+from lakeferry.sources.writing import TABLE_CODEC, write_measured
 
 
 class BatchTable:
@@ -69,8 +69,8 @@ class BatchTable:
     def stage(self, rows: DataFrame, batch: int, **measures: str) -> dict:
         """Write a batch that readers can't see yet, and return aggregates to judge it by."""
         columns = [f"CAST({quote(n)} AS {kind}) AS {quote(n)}" for n, kind in self.schema.items()]
-        typed = rows.selectExpr(*columns)
-        return write_measured(typed, self.folder(batch), replace=True, **measures)
+        typed, folder = rows.selectExpr(*columns), self.folder(batch)
+        return write_measured(typed, folder, replace=True, codec=TABLE_CODEC, **measures)
 
     def publish(
         self, batch: int, *, replace: bool = False, has_history: bool = False, **progress: int

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, Observation
 
 from lakeferry.functions.sql import named
 
+# For the lake and the warehouse, which hold every row several times over and keep it for long.
+TABLE_CODEC = "zstd"
 
-def write_measured(rows: DataFrame, path: str, *, replace: bool = False, **measures: str) -> dict:
-    """Write rows and take aggregates of them in the same pass."""
+
+def write_measured(
+    rows: DataFrame, path: str, *, replace: bool = False, codec: str | None = None, **measures: str
+) -> dict:
+    """Write rows, by default in the session's codec, and take aggregates in the same pass."""
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *named(**measures))
-    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path, compression=codec)
     return observation.get if measures else {}
 
 

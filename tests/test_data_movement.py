@@ -2,11 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
+
 from lakeferry.migration import enrich
+from lakeferry.migration.run import Migration
 from lakeferry.operators import skew
 from lakeferry.operators.routing import clean_rows
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS
 from lakeferry.sources.scratch import materialize
+from lakeferry.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
 
@@ -76,3 +80,18 @@ def test_more_bookings_are_joined_by_more_tasks(spark, cluster_like, capsys, mon
     assert len(shuffles(wide, capsys)) == 4
     assert wide.rdd.getNumPartitions() == 10
     assert_same_rows(wide, enrich.enrich(*staged(spark)))
+
+
+def codecs(folder) -> set[str]:
+    footers = map(pq.read_metadata, folder.rglob("*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_every_copy_of_the_bookings_is_stored_compactly(spark, lake, tmp_path):
+    for name, rows in exports(spark).items():
+        rows.write.parquet(str(tmp_path / "exports" / name))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "compact_")
+    Migration(str(tmp_path / "exports"), lake, warehouse).run(stop_after="build_analytics")
+    for zone in ("lake/raw", "lake/staging", "warehouse/raw", "warehouse/staging"):
+        assert codecs(tmp_path / zone / "bookings") == {"ZSTD"}
+    assert codecs(tmp_path / "warehouse/analytics") == {"ZSTD"}
