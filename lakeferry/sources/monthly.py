@@ -3,6 +3,8 @@
 New content for some months is written to ``batch_id=N/<month>``, and one marker then switches
 those months over. No folder in use is ever overwritten, so the content may be derived from the
 table itself, and a job that stops has changed nothing.
+
+Rows that come in bulk aren't shuffled: each task writes one file for every month that it holds.
 """
 
 from collections.abc import Collection
@@ -18,6 +20,7 @@ from lakeferry.sources.filesystem import list_names
 from lakeferry.sources.frames import from_records
 from lakeferry.sources.markers import Markers
 from lakeferry.sources.scratch import materialize_measured
+from lakeferry.sources.writing import TABLE_CODEC
 
 # A month is written by up to this many tasks, and by more once adaptive execution finds it large.
 STRIPES_PER_MONTH = 8
@@ -62,7 +65,7 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store rows as the whole table."""
-        self._switch(self._balanced(self._with_month(rows)), self.folders())
+        self._switch(self._with_month(rows), self.folders())
 
     def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
         """Give the months the rows that belong to them, or none; other months aren't touched."""
@@ -107,7 +110,8 @@ class MonthlyTable:
     def _switch(self, rows: DataFrame, replaced: Collection[str]) -> None:
         batch = self._markers.count()
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.column).parquet(f"{self.path}/batch_id={batch}")
+        target = f"{self.path}/batch_id={batch}"
+        writer.partitionBy(self.column).parquet(target, compression=TABLE_CODEC)
         folders = {month: at for month, at in self.folders().items() if month not in replaced}
         folders |= self._written(batch)
         self._markers.add(batch, folders)

@@ -3,12 +3,16 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
+from lakeferry.cutover.increments import BookingLayers
+from lakeferry.cutover.tables import MONTH
 from lakeferry.migration import enrich
 from lakeferry.migration.run import Migration
 from lakeferry.operators import skew
 from lakeferry.operators.routing import clean_rows
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS
+from lakeferry.sources.monthly import MonthlyTable
 from lakeferry.sources.scratch import materialize
 from lakeferry.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
@@ -95,3 +99,25 @@ def test_every_copy_of_the_bookings_is_stored_compactly(spark, lake, tmp_path):
     for zone in ("lake/raw", "lake/staging", "warehouse/raw", "warehouse/staging"):
         assert codecs(tmp_path / zone / "bookings") == {"ZSTD"}
     assert codecs(tmp_path / "warehouse/analytics") == {"ZSTD"}
+
+
+@pytest.fixture
+def monthly_writes(monkeypatch):
+    """The frames that monthly tables write."""
+    written, switch = [], MonthlyTable._switch
+
+    def noting(table, rows, replaced):
+        written.append(rows)
+        switch(table, rows, replaced)
+
+    monkeypatch.setattr(MonthlyTable, "_switch", noting)
+    return written
+
+
+def test_the_layers_are_stored_by_month_without_a_shuffle(spark, tmp_path, monthly_writes, capsys):
+    tables = staged(spark)
+    layers = BookingLayers(Warehouse(spark, str(tmp_path), "unshuffled_"), *tables[1:])
+    layers.store(exports(spark)["bookings"])
+    assert [shuffles(rows, capsys) for rows in monthly_writes] == [[]] * 4
+    assert codecs(tmp_path / "cutover") == {"ZSTD"}
+    assert_same_rows(layers.tables["wide"].read().drop(MONTH), enrich.enrich(*tables))
