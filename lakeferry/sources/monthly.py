@@ -69,7 +69,7 @@ class MonthlyTable:
 
     def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
         """Give the months the rows that belong to them, or none; other months aren't touched."""
-        self._switch(self._balanced(self._in_months(self._with_month(rows), months)), months)
+        self._switch(self._in_months(self._with_month(rows), months), months)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Swap all rows of the given distinct keys for ``rows``; return the keys that had rows.

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeferry.cutover.increments import BookingLayers
-from lakeferry.cutover.tables import MONTH
+from lakeferry.cutover.repair import backfill_wide_table
+from lakeferry.cutover.tables import MONTH, wide_by_month
 from lakeferry.migration import enrich
 from lakeferry.migration.run import Migration
 from lakeferry.operators import skew
@@ -121,3 +122,11 @@ def test_the_layers_are_stored_by_month_without_a_shuffle(spark, tmp_path, month
     assert [shuffles(rows, capsys) for rows in monthly_writes] == [[]] * 4
     assert codecs(tmp_path / "cutover") == {"ZSTD"}
     assert_same_rows(layers.tables["wide"].read().drop(MONTH), enrich.enrich(*tables))
+
+
+def test_a_backfill_does_not_shuffle_its_wide_rows(spark, warehouse, monthly_writes, capsys):
+    wide, tables = wide_by_month(warehouse), staged(spark)
+    backfill_wide_table(wide, "2023-02", "2023-03", exports(spark)["bookings"], *tables[1:])
+    assert [shuffles(rows, capsys) for rows in monthly_writes] == [[]]
+    expected = enrich.enrich(*tables).where("month(check_in) IN (2, 3)")
+    assert_same_rows(wide.read().drop(MONTH), expected)
