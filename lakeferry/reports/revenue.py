@@ -11,17 +11,45 @@ from lakeferry.operators.latest import latest
 BASE_CURRENCY = "USD"
 
 
+def _monthly_revenue(wide: DataFrame) -> DataFrame:
+    """Per currency, city and month: rows, revenue, and counts of customers that can be added up.
+
+    Besides counting in each of their months, a customer is new to a city in just one of them, and
+    new to a currency in just one. The window sees one row per city and month of a customer.
+    """
+    visits = (
+        wide.select("*", *named(month="trunc(check_in, 'month')"))
+        .groupBy("currency", "hotel_city", "month", "customer_id")
+        .agg(*named(booking_rows="count(*)", revenue="sum(price)"))
+    )
+    in_order = "OVER (PARTITION BY customer_id, currency ORDER BY hotel_city, month)"
+    places = named(
+        is_first=f"row_number() {in_order} = 1",
+        has_moved=f"hotel_city IS DISTINCT FROM lag(hotel_city) {in_order}",
+    )
+    sums = named(
+        booking_rows="sum(booking_rows)",
+        revenue="sum(revenue)",
+        customers="count(customer_id)",
+        new_to_city="count(customer_id) FILTER (WHERE is_first OR has_moved)",
+        new_to_currency="count(customer_id) FILTER (WHERE is_first)",
+    )
+    return visits.select("*", *places).groupBy("currency", "hotel_city", "month").agg(*sums)
+
+
 def revenue_rollup(wide: DataFrame) -> DataFrame:
     """Revenue by currency, city and check-in month, with subtotals; currencies never mix."""
     month = ["currency", "hotel_city", "month"]
     grains = value_map("grouping_id()", {0b000: "month", 0b001: "city", 0b011: "currency"})
     measures = {
-        "booking_rows": "count(*)",
-        "revenue": "sum(price)",
-        "distinct_customers": "count(DISTINCT customer_id)",
+        "booking_rows": "sum(booking_rows)",
+        "revenue": "sum(revenue)",
+        "distinct_customers": f"""CASE {grains} WHEN 'month' THEN sum(customers)
+            WHEN 'city' THEN sum(new_to_city) ELSE sum(new_to_currency) END""",
     }
+    # The subtotals are added up from the months, so the wide rows aren't copied once per grain.
     return (
-        wide.select("*", *named(month="trunc(check_in, 'month')"))
+        _monthly_revenue(wide)
         .groupingSets([month, month[:2], month[:1]], *month)
         .agg(*named(grain=grains, **measures))
         .select(

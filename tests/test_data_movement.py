@@ -13,6 +13,7 @@ from lakeferry.migration.run import Migration
 from lakeferry.operators import skew
 from lakeferry.operators.routing import clean_rows
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS
+from lakeferry.reports.revenue import revenue_rollup
 from lakeferry.sources.monthly import MonthlyTable
 from lakeferry.sources.scratch import materialize
 from lakeferry.sources.warehouse import Warehouse
@@ -130,3 +131,22 @@ def test_a_backfill_does_not_shuffle_its_wide_rows(spark, warehouse, monthly_wri
     assert [shuffles(rows, capsys) for rows in monthly_writes] == [[]]
     expected = enrich.enrich(*tables).where("month(check_in) IN (2, 3)")
     assert_same_rows(wide.read().drop(MONTH), expected)
+
+
+def test_revenue_subtotals_count_customers_without_copying_them(spark, capsys):
+    wide = spark.range(600).selectExpr(
+        "nullif(id % 23, 0) AS customer_id",
+        "string(nullif(id % 2, 0)) AS currency",
+        "string(nullif(id % 7 % 3, 0)) AS hotel_city",
+        "add_months(DATE '2023-01-05', int(nullif(id % 5, 0))) AS check_in",
+        "double(id - 100) AS price",
+    )
+    rollup = revenue_rollup(wide)
+    rollup.explain("formatted")
+    [copied] = re.findall(r"^\(\d+\) Expand.*\n(.*)", capsys.readouterr().out, re.MULTILINE)
+    assert "customer_id" not in copied
+    plain = """SELECT decode(grouping_id(), 0, 'month', 1, 'city', 'currency'),
+            currency, hotel_city, month, count(*), sum(price), count(DISTINCT customer_id)
+        FROM (SELECT *, coalesce(date_format(check_in, 'yyyy-MM'), 'unknown') AS month FROM {wide})
+        GROUP BY currency, ROLLUP (hotel_city, month)"""
+    assert_same_rows(rollup, spark.sql(plain, wide=wide))
