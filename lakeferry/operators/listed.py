@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import quote
+from lakeferry.functions.sql import named, quote
 from lakeferry.operators.skew import spread_join
 from lakeferry.sources.scratch import materialize_measured
 
 # About 100 MB as a hash table: worth sending to every executor to spare a shuffle of whole files.
 MAX_BROADCAST_IDS = 2_000_000
+# With this many ids to a word of 64 bits, a Bloom filter takes few other ids for listed ones.
+IDS_PER_WORD = 8
 
 
 def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -27,3 +29,20 @@ def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> Da
     if measured["size"] > MAX_BROADCAST_IDS:
         return spread_join(rows, ids, [key], how)
     return rows.join(F.broadcast(ids), key, how).select(*rows.columns)
+
+
+def without_many_ids(rows: DataFrame, ids: DataFrame, id_count: int) -> DataFrame:
+    """An exact anti join with one column of about ``id_count`` ids, too many to broadcast.
+
+    A Bloom filter of bounded size is broadcast in their place. The rows that it clears stay where
+    they lie; only the others, from a second scan, are shuffled to meet the ids.
+    """
+    (key,) = ids.columns
+    words = min(id_count // IDS_PER_WORD + 1, MAX_BROADCAST_IDS)
+    word = f"pmod(xxhash64({quote(key)}), {words})"
+    bits = " | ".join(f"shiftleft(1L, pmod(hash({quote(key)}, {seed}), 64))" for seed in range(3))
+    bloom = F.broadcast(ids.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})")))
+    may_be_listed = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    cleared, doubtful = (rows.join(bloom, may_be_listed, how) for how in ("left_anti", "left_semi"))
+    unlisted = spread_join(doubtful, ids, [key], "left_anti", keys_like=rows, lookup_is_large=True)
+    return cleared.unionByName(unlisted)

@@ -123,6 +123,7 @@ def spread_join(
     salt_by: Sequence[str] | None = None,
     lookup_repeats: bool = False,
     rows_per_task: int | None = None,
+    lookup_is_large: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be heavily skewed, to ``lookup``.
 
@@ -141,12 +142,13 @@ def spread_join(
             left joins without a condition, which then find their unmatched rows apart.
         rows_per_task: shuffle into more partitions than the session's, if those would each get
             more of ``rows`` than this.
+        lookup_is_large: never broadcast it, however small Spark estimates it to be.
     """
     both_salted = ("inner",) if condition else ("inner", "left")
     if how not in (both_salted if lookup_repeats else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"A {how} join would return the copies that salting makes")
     salts, unmatched, tasks = [], None, 0
-    if not is_small(lookup):
+    if lookup_is_large or not is_small(lookup):
         if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
             raise TypeError(f"The join keys {keys} have different types on the two sides")
         if not isinstance(keys_like, HotKeys):
@@ -170,6 +172,8 @@ def spread_join(
     if tasks and tasks > shuffle_partitions(rows):
         by = [quote(key) for key in (*keys, *salts)]
         rows, lookup = rows.repartition(tasks, *by), lookup.repartition(tasks, *by)
+    if lookup_is_large:
+        lookup = lookup.hint("merge")
     partners = {key: f"_lookup_{key}" for key in (*keys, *salts)}
     terms = [f"{quote(key)} = {quote(partner)}" for key, partner in partners.items()]
     if condition:

@@ -10,10 +10,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from lakeferry.functions.sql import Schema, listed, named, quote
+from lakeferry.operators.listed import without_many_ids
 from lakeferry.operators.skew import spread_join
 from lakeferry.sources.warehouse import Warehouse
 
 MAX_REVISIONS = 16
+# About 25 MB as a hash table; one job may read several revised tables at once.
+MAX_BROADCAST_KEYS = 500_000
 
 
 class RevisedTable:
@@ -41,8 +44,12 @@ class RevisedTable:
         """All rows with their month, as of now; later writes don't change the result."""
         if not (key := self._key()):
             return self.stored.read()
-        keys, rows = self._pending(key)
-        untouched = spread_join(self.stored.read(), keys, [key], "left_anti")
+        keys, rows, key_count = self._pending(key)
+        stored = self.stored.read()
+        if key_count > MAX_BROADCAST_KEYS:
+            untouched = without_many_ids(stored, keys, key_count)
+        else:
+            untouched = stored.join(keys.hint("broadcast"), key, "left_anti").select(stored.columns)
         return untouched.unionByName(rows.select("*", *named(**{self.column: self.month})))
 
     def replace(self, rows: DataFrame) -> None:
@@ -72,7 +79,8 @@ class RevisedTable:
     def fold(self) -> None:
         """Write the revisions into the months concerned. Readers see the same rows throughout."""
         if key := self._key():
-            self.stored.replace_keys(*self._pending(key))
+            keys, rows, _ = self._pending(key)
+            self.stored.replace_keys(keys.distinct(), rows)
             self._clear()
 
     def _key(self) -> str | None:
@@ -80,12 +88,20 @@ class RevisedTable:
         position = self._revisions.progress("key_position")
         return list(self.schema)[position] if position >= 0 else None
 
-    def _pending(self, key: str) -> tuple[DataFrame, DataFrame]:
-        """The revised keys, and their newest rows."""
+    def _pending(self, key: str) -> tuple[DataFrame, DataFrame, int]:
+        """The keys of every revision, their newest rows, and how many those keys are.
+
+        They are counted because Spark's estimate for one column of these files is far too low.
+        """
         revisions = self._revisions.read_batches(self._revisions.batches())
-        newest = revisions.where("is_marker").groupBy(key).agg(*named(batch_id="max(batch_id)"))
-        rows = spread_join(revisions.where("NOT is_marker"), newest, [key, "batch_id"], "left_semi")
-        return newest.select(key), rows.select(*self.schema)
+        markers, rows = revisions.where("is_marker"), revisions.where("NOT is_marker")
+        key_count = markers.count()
+        newest = markers.groupBy(key).agg(*named(batch_id="max(batch_id)"))
+        if key_count > MAX_BROADCAST_KEYS:
+            rows = spread_join(rows, newest, newest.columns, "left_semi", lookup_is_large=True)
+        else:
+            rows = rows.join(newest.hint("broadcast"), newest.columns, "left_semi")
+        return markers.select(key), rows.select(*self.schema), key_count
 
     def _clear(self, **progress: int) -> None:
         if self._revisions.batches():

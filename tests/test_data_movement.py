@@ -10,10 +10,11 @@ from lakeferry.cutover.repair import backfill_wide_table
 from lakeferry.cutover.tables import MONTH, wide_by_month
 from lakeferry.migration import enrich
 from lakeferry.migration.run import Migration
-from lakeferry.operators import skew
+from lakeferry.operators import listed, skew
 from lakeferry.operators.routing import clean_rows
 from lakeferry.plans.travel import BOOKINGS, CUSTOMERS, HOTELS
 from lakeferry.reports.revenue import revenue_rollup
+from lakeferry.sources import revised
 from lakeferry.sources.monthly import MonthlyTable
 from lakeferry.sources.scratch import materialize
 from lakeferry.sources.warehouse import Warehouse
@@ -150,3 +151,37 @@ def test_revenue_subtotals_count_customers_without_copying_them(spark, capsys):
         FROM (SELECT *, coalesce(date_format(check_in, 'yyyy-MM'), 'unknown') AS month FROM {wide})
         GROUP BY currency, ROLLUP (hotel_city, month)"""
     assert_same_rows(rollup, spark.sql(plain, wide=wide))
+
+
+@pytest.fixture
+def revised_wide(cluster_like):
+    """A wide table with null and repeated ids, a tenth of it revised, and the rows it now holds."""
+    rows = enrich.enrich(*staged(cluster_like)).replace(1, None, "booking_id")
+    rows, wide = materialize(rows, "wide"), wide_by_month(Warehouse.scratch(cluster_like))
+    wide.replace(rows)
+    for step, kept in ((10, 20), (40, 80)):
+        keys = cluster_like.range(0, 1000, step).toDF("booking_id")
+        wide.replace_keys(keys, rows.where(f"booking_id % {kept} = 0"))
+    return wide, rows.where("(booking_id % 20 = 10 OR booking_id % 80 = 40) IS NOT TRUE")
+
+
+def test_few_revised_keys_shuffle_no_wide_row(revised_wide, capsys):
+    wide, expected = revised_wide
+    assert not any("email" in moved for moved in shuffles(wide.read(), capsys))
+    assert_same_rows(wide.read().drop(MONTH), expected)
+
+
+def test_many_revised_keys_shuffle_little_more_than_their_own_rows(revised_wide, monkeypatch):
+    (wide, expected), shuffled = revised_wide, []
+
+    def counting(rows, *args, **how):
+        shuffled.append(rows.count())
+        return skew.spread_join(rows, *args, **how)
+
+    monkeypatch.setattr(revised, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(listed, "spread_join", counting)
+    assert_same_rows(wide.read().drop(MONTH), expected)
+    monkeypatch.setattr(listed, "MAX_BROADCAST_IDS", 1)
+    assert_same_rows(wide.read().drop(MONTH), expected)
+    roomy_filter, full_filter = shuffled
+    assert roomy_filter < expected.count() / 4 < full_filter
